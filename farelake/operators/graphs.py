@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> Da
     while not merged.select(F.col("root").alias("node")).join(merged, "node", "semi").isEmpty():
         merged = materialize(_follow(merged, "root", merged))
     rest = connected_components(_follow(_follow(edges, "a", merged), "b", merged), local_limit)
-    return materialize(_follow(merged, "root", rest).unionByName(rest))
+    return materialize(rest.unionByName(_follow(merged, "root", rest)))
 
 
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

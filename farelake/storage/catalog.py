@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +22,8 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 def table_folder(spark: SparkSession, name: str, suffix: str = "") -> Folder:
     """The folder for the files of `namespace.table`, inside the namespace's location."""
     namespace, table = checked_name(name, r"\w+\.\w+").split(".")
-    return Folder(spark, spark.catalog.getDatabase(namespace).locationUri) / (table.lower() + suffix)
+    location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+    return Folder(spark, location) / (table.lower() + suffix)
 
 
 def attach_table(

@@ -27,15 +27,16 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the table's contents. A label that is already stored changes nothing."""
-        self._store(rows, _WHOLE, label, self._loads())
+        self._store(rows, _WHOLE, label)
 
     def _loads(self) -> list[str]:
         """Load ids, oldest first, each `<number>-<whole or changes>-<label>`."""
         prefix = f"{LOAD}="
         return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
 
-    def _store(self, rows: DataFrame, kind: str, label: str | None, loads: list[str]) -> None:
-        load_id = _load_labelled(label, loads)
+    def _store(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        loads = self._loads()
+        load_id = next((load for load in loads if load.split("-", 2)[2] == label), None)
         if load_id is None:
             current = _current(loads)
             self._drop([{LOAD: load} for load in loads if load not in current])
@@ -56,7 +57,7 @@ class KeyedTable(SnapshotTable):
     """A table with one row for each key, null keys included.
 
     A write stores only the rows that changed, so its cost follows the batch and not the table. The
-    view picks each key's newest row. Once `max_loads` loads have piled up they are folded into one.
+    view picks each key's newest row. More than `max_loads` loads are folded into one.
     """
 
     def __init__(
@@ -81,12 +82,11 @@ class KeyedTable(SnapshotTable):
         Where the boolean column `delete_if` is true, the key is deleted instead. A label that is
         already stored changes nothing.
         """
-        loads = self._loads()
-        if len(_current(loads)) >= self.max_loads and not _load_labelled(label, loads):
-            self.replace(self.read())
-            loads = self._loads()
         removed = F.col(delete_if) if delete_if else F.lit(False)
-        self._store(rows.withColumn(_REMOVED, removed), _CHANGES, label, loads)
+        self._store(rows.withColumn(_REMOVED, removed), _CHANGES, label)
+        # Folding comes last, because `rows` may have been planned against the loads that it outdates.
+        if len(_current(self._loads())) > self.max_loads:
+            self.replace(self.read())
 
     def accumulate(self, sums: DataFrame, label: str | None = None) -> None:
         """Add `sums`, one row for each key, to the stored totals. A stored label adds nothing."""
@@ -110,10 +110,6 @@ class KeyedTable(SnapshotTable):
         return f"SELECT {self._column_list()} FROM {rows} AND NOT {_REMOVED}"
 
 
-def _load_labelled(label: str | None, loads: list[str]) -> str | None:
-    return next((load for load in loads if load.split("-", 2)[2] == label), None)
-
-
 def _current(loads: list[str]) -> list[str]:
     """The newest whole load and the changes since."""
     wholes = [place for place, load in enumerate(loads) if load.split("-")[1] == _WHOLE]

@@ -44,7 +44,12 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     messages = message_stream(spark, args.format, dict(args.option))
     log = ProgressLog(workspace)
     medallion = medallion_pipeline(
-        messages, workspace, every=args.every, start=args.start, probe=probe_input
+        messages,
+        workspace,
+        every=args.every,
+        start=args.start,
+        batch_size=args.batch_size,
+        probe=probe_input,
     )
     try:
         while medallion.keeps_running(LOG_EVERY_SECONDS):
@@ -70,8 +75,8 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Delete the silver rows that were ingested before a UTC day."""
-    maintenance.expire_silver(_layers(spark, args), args.before)
+    """Delete the rows that reached bronze or silver before a UTC day. The hops may keep running."""
+    _layers(spark, args).tables()[args.table].expire(args.before)
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
@@ -82,7 +87,8 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver or gold from the layer before it, if its checkpoint is lost."""
     layers = _layers(spark, args)
-    for layer, recover in (("silver", maintenance.recover_silver), ("gold", maintenance.recover_gold)):
+    steps = {"silver": maintenance.recover_silver, "gold": maintenance.recover_gold}
+    for layer, recover in steps.items():
         print(f"{layer}: {'rebuilt' if recover(layers) else 'caught up'}")
 
 
@@ -148,11 +154,13 @@ def _parser() -> ArgumentParser:
     run.add_argument("--option", help="an option of the source, such as path=/feed", **pairs)
     run.add_argument("--every", help="run until stopped, with a batch every '30 seconds', say")
     run.add_argument("--start", choices=(EARLIEST, LATEST), default=EARLIEST)
+    run.add_argument("--batch-size", help="limit on a batch of silver and gold, such as 500g")
     show = add_on_layers("show", _show)
     show.add_argument("table", choices=("bronze", "silver", "gold", "progress"))
     show.add_argument("--rows", type=int, default=20)
     add_on_layers("purge", _purge)
     expire = add_on_layers("expire", _expire)
+    expire.add_argument("table", choices=("bronze", "silver"))
     expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     add_on_layers("restate", _restate)
     add_on_layers("recover", _recover)

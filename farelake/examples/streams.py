@@ -18,11 +18,13 @@ from farelake.streaming.state import running_totals
 
 
 def deliveries_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`message_stream`: open a feed by format and options, and count what each partition delivers."""
-    messages = message_stream(spark, "parquet", {"path": dataset_pattern(data_dir, "trip_messages")})
+    """`message_stream`: open a feed by format and options; count each partition's deliveries."""
+    options = {"path": dataset_pattern(data_dir, "trip_messages")}
+    messages = message_stream(spark, "parquet", options)
+    keys = ["partition_id"]
     measures = {"deliveries": F.count("*"), "last_sequence_number": F.max("sequence_number")}
-    totals = running_totals(messages, ["partition_id"], measures)
-    return keep_updated(totals, Workspace.scratch(spark), "examples.Feed", ["partition_id"]).finish()
+    totals = running_totals(messages, keys, measures)
+    return keep_updated(totals, Workspace.scratch(spark), "examples.Feed", keys).finish()
 
 
 def table_followed_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def table_followed_as_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_followed_past_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`ignore_deletes`: the same copy is unharmed when its source is purged between the two loads."""
+    """`ignore_deletes`: a copy is unharmed when its source is purged between two loads."""
     return _follow_two_loads(spark, data_dir, purge_between=True)
 
 
@@ -62,7 +64,8 @@ def gold_previewed(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_cab_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """`running_totals`: each cab's all-time trips and passengers."""
     measures = {"trips": F.count("*"), "passengers": sum_measure("passengercount")}
-    totals = running_totals(stream_dataset(spark, data_dir, "trip_archive"), ["publisher"], measures)
+    archive = stream_dataset(spark, data_dir, "trip_archive")
+    totals = running_totals(archive, ["publisher"], measures)
     return keep_updated(totals, Workspace.scratch(spark), "examples.Cabs", ["publisher"]).finish()
 
 

@@ -16,7 +16,8 @@ def totals_in_new_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """`create_namespace`: a namespace at its own location, which plain Spark can then save into."""
     workspace = Workspace.scratch(spark)
     name = f"{workspace.namespace('reports')}.vendor_totals"
-    gold_vendor_totals(read_dataset(spark, data_dir, "silver_taxi")).write.saveAsTable(name, "parquet")
+    totals = gold_vendor_totals(read_dataset(spark, data_dir, "silver_taxi"))
+    totals.write.saveAsTable(name, "parquet")
     return lowercase_columns(spark.table(name))
 
 

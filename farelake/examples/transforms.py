@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake import schemas
 from farelake.functions.instants import epoch_millis_to_timestamp, utc, utc_date
 from farelake.functions.measures import latest_timestamp, narrow_to_int, round_total, sum_measure
 from farelake.operators.columns import (
@@ -24,10 +23,9 @@ from farelake.plans.layers import (
     silver_trips,
     stamp_ingestion,
 )
+from farelake.schemas import BRONZE, POSITION, TRIP, pick
 from farelake.sources.datasets import read_dataset
 
-POSITION = ("partition_id", "sequence_number")
-
 
 def message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`decode_body`: the payload of every message as text."""
@@ -37,7 +35,7 @@ def message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`parse_json`: how many messages are readable, by the fields that they mistype."""
     texts = decode_body(read_dataset(spark, data_dir, "trip_messages"))
-    parsed = parse_json(texts, "body", schemas.TRIP, into="trip", mistyped="mistyped")
+    parsed = parse_json(texts, "body", TRIP, into="trip", mistyped="mistyped")
     readable = F.col("trip").isNotNull().alias("readable")
     return group_totals(parsed, [readable, "mistyped"], {"messages": F.count("*")})
 
@@ -46,7 +44,7 @@ def message_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`flatten_fields`: the two zones of every message, lifted out of the parsed struct."""
     zones = ["puLocationId", "doLocationId"]
     texts = decode_body(read_dataset(spark, data_dir, "trip_messages"), keep=POSITION)
-    parsed = parse_json(texts, "body", schemas.pick(schemas.TRIP, zones), into="trip")
+    parsed = parse_json(texts, "body", pick(TRIP, zones), into="trip")
     return lowercase_columns(flatten_fields(parsed, "trip", zones, keep=POSITION))
 
 
@@ -65,7 +63,7 @@ def archive_without_whereabouts(spark: SparkSession, data_dir: str) -> DataFrame
 def archive_as_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """`conform_schema`: the archive, matched by name to bronze's declared columns."""
     archive = read_dataset(spark, data_dir, "trip_archive")
-    return lowercase_columns(conform_schema(archive, schemas.BRONZE))
+    return lowercase_columns(conform_schema(archive, BRONZE))
 
 
 def trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +91,8 @@ def daily_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """`narrow_to_int`: the passengers of each pickup day, as a 32-bit number."""
     silver = read_dataset(spark, data_dir, "silver_taxi")
     day = utc_date("pickup_datetime").alias("pickup_day")
-    return group_totals(silver, [day], {"passengers": narrow_to_int(sum_measure("passenger_count"))})
+    passengers = narrow_to_int(sum_measure("passenger_count"))
+    return group_totals(silver, [day], {"passengers": passengers})
 
 
 def rate_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,8 @@ def cab_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """`latest_timestamp`: when each gateway last sent a message."""
     messages = read_dataset(spark, data_dir, "trip_messages")
-    return group_totals(messages, ["partition_key"], {"last_seen": latest_timestamp("enqueued_time")})
+    last_seen = latest_timestamp("enqueued_time")
+    return group_totals(messages, ["partition_key"], {"last_seen": last_seen})
 
 
 def bronze_as_batch(spark: SparkSession, data_dir: str) -> DataFrame:

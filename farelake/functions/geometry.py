@@ -1,4 +1,4 @@
-"""Boxes, grids and polygons in the plane of degrees. A polygon is an array of `lon`, `lat` corners."""
+"""Boxes, grids and polygons in the plane of degrees. A polygon is an array of `lon` and `lat`."""
 
 from __future__ import annotations
 

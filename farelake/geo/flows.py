@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.measures import finite_sum, round_total
 from farelake.operators.graphs import pagerank
-from farelake.operators.quantiles import exact_quantiles, value_counts
+from farelake.operators.quantiles import exact_quantiles
 from farelake.operators.totals import group_totals
 from farelake.plans.trips import is_typical_duration, reported_minutes
 from farelake.sources.datasets import read_dataset
@@ -17,25 +17,31 @@ PAIR = ["from_zone", "to_zone"]
 
 
 def flow_matrix(archive: DataFrame, zones: DataFrame) -> DataFrame:
-    """For each ordered pair of zones: trips, their surplus over the way back, money and median time."""
+    """For each ordered pair of zones: trips, their surplus over the way back, money and time."""
     trips = archive.withColumnsRenamed({"pulocationid": "from_zone", "dolocationid": "to_zone"})
     minutes = F.when(is_typical_duration(reported_minutes()), reported_minutes())
-    durations = value_counts(trips.dropna(subset=PAIR), PAIR, minutes, {"amount": finite_sum("totalamount")})
-    totals = group_totals(durations, PAIR, {"trips": F.sum("rows"), "amount": round_total(F.sum("amount"))})
-    flows = totals.join(exact_quantiles(durations, PAIR, {"median_minutes": 0.5}), PAIR, "left")
+    sums = {"trips": F.count("*"), "amount": finite_sum("totalamount")}
+    flows = exact_quantiles(trips.dropna(subset=PAIR), PAIR, minutes, {"median_minutes": 0.5}, sums)
     for end in ("from", "to"):
         names = zones.select("location_id", "zone_name").toDF(f"{end}_zone", f"{end}_name")
         flows = flows.join(names, f"{end}_zone", "left")
 
-    both_ways = F.sum("trips").over(Window.partitionBy(F.least(*PAIR), F.greatest(*PAIR)))
-    net = F.when(F.col("from_zone") == F.col("to_zone"), 0).otherwise(2 * F.col("trips") - both_ways)
+    there = F.col("trips")
+    both_ways = F.sum(there).over(Window.partitionBy(F.least(*PAIR), F.greatest(*PAIR)))
+    back = F.when(F.col("from_zone") == F.col("to_zone"), there).otherwise(both_ways - there)
     return flows.select(
-        *PAIR, "from_name", "to_name", "trips", net.alias("net_trips"), "amount", "median_minutes"
+        *PAIR,
+        "from_name",
+        "to_name",
+        "trips",
+        (there - back).alias("net_trips"),
+        round_total("amount").alias("amount"),
+        "median_minutes",
     )
 
 
 def rank_zones(archive: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each zone's trips out and in, and its PageRank with every trip between known zones as a link."""
+    """Each zone's trips out and in, and its PageRank. Every trip between known zones is a link."""
     nodes = zones.select(F.col("location_id").alias("node"))
     ends = [F.col("pulocationid").alias("source"), F.col("dolocationid").alias("target")]
     links = materialize(

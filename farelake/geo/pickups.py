@@ -24,22 +24,22 @@ _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 def hotspot_regions(
     archive: DataFrame, city: Box = CITY, cells_per_degree: int = 1024, busy_factor: int = 2
 ) -> DataFrame:
-    """Map cells with `busy_factor` times the pickups of the average used cell, grouped into regions.
+    """The map's busy cells, grouped into regions.
 
-    Busy cells that touch, by a side or a corner, are one region, named after its first cell.
+    A cell is busy if it has `busy_factor` times the pickups of the average cell that has any. Busy
+    cells that touch, by a side or a corner, are one region, named after its first cell.
     """
-    cell = _cell(*(F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in "xy"))
-    counts = group_totals(pickup_points(archive, city), [cell.alias("node")], {"pickups": F.count("*")})
-    cells = materialize(counts)
+    cell = _cell(*(F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in ("x", "y")))
+    points = pickup_points(archive, city)
+    cells = materialize(group_totals(points, [cell.alias("node")], {"pickups": F.count("*")}))
     used, pickups = cells.agg(F.count("*"), F.sum("pickups")).first()
     busy = cells.where(F.col("pickups") * used >= busy_factor * (pickups or 0))
 
     x, y = F.col("node.x"), F.col("node.y")
-    neighbours = F.explode(F.array(*(_cell(x + dx, y + dy) for dx, dy in _NEIGHBOUR_STEPS)))
-    touching = busy.select("node", neighbours).toDF("a", "b").join(busy.select("node").toDF("b"), "b")
-    members = busy.join(connected_components(touching), "node", "left").withColumn(
-        "root", F.coalesce("root", "node")
-    )
+    neighbour = F.explode(F.array(*(_cell(x + dx, y + dy) for dx, dy in _NEIGHBOUR_STEPS)))
+    steps = busy.select(F.col("node").alias("a"), neighbour.alias("b"))
+    regions = connected_components(steps.join(busy.select(F.col("node").alias("b")), "b"))
+    members = busy.join(regions, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = {"region_cells": F.count("*"), "region_pickups": F.sum("pickups")}
     return members.join(group_totals(members, ["root"], sizes), "root").select(
         x.alias("cell_x"),
@@ -52,7 +52,7 @@ def hotspot_regions(
 
 
 def stand_positions(archive: DataFrame, stands: int = 20, city: Box = CITY) -> DataFrame:
-    """Stands at the k-means centres of the pickups, with the pickups and squared distance of each."""
+    """Stands at the k-means centres of the pickups, with the pickups and the cost of each."""
     clusters = k_means(pickup_points(archive, city), stands, city)
     numbered = [(number, *cluster) for number, cluster in enumerate(clusters, start=1)]
     return small_frame(archive.sparkSession, numbered, STANDS)

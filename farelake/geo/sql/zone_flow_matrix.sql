@@ -5,7 +5,10 @@ WITH flows AS (
         count(*) AS trips,
         round(sum(totalamount) FILTER (isfinite(totalamount)), 2) AS amount,
         list(minutes ORDER BY minutes) FILTER (minutes BETWEEN 1 AND 360) AS durations
-    FROM (SELECT *, (tpepdropoffdatetime::HUGEINT - tpeppickupdatetime) / 60000 AS minutes FROM trip_archive)
+    FROM (
+        SELECT *, (tpepdropoffdatetime::HUGEINT - tpeppickupdatetime) / 60000 AS minutes
+        FROM trip_archive
+    )
     WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL
     GROUP BY from_zone, to_zone
 )

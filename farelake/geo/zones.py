@@ -1,7 +1,7 @@
 """Finding the zone that holds a position.
 
-Zones are indexed by the cells of a grid. A trip joins its one cell and tests the few zones there, so
-there is no cross join, and no shuffle of the trips while the index is small enough to broadcast.
+Zones are indexed by the cells of a grid. A trip joins its one cell and tests the few zones there,
+so trips are not even shuffled while the index is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ _CELL = ["grid_column", "grid_row"]
 
 
 def with_enclosing_zone(points: DataFrame, zones: DataFrame, lon: Column, lat: Column) -> DataFrame:
-    """Add `enclosing_zone`: the smallest id among the zones whose boundary holds the point, or null."""
+    """Add `enclosing_zone`: the smallest id of a zone whose boundary holds the point, or null."""
     lons, lats = F.col("boundary.lon"), F.col("boundary.lat")
     polygons = zones.where(is_polygon("boundary")).select(
         F.struct("location_id", polygon_edges("boundary").alias("edges")).alias("zone"),
@@ -51,7 +51,7 @@ def with_enclosing_zone(points: DataFrame, zones: DataFrame, lon: Column, lat: C
 
 
 def pickup_zones(archive: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each trip's pickup zone: the one it `reported` if that is on the map, else the one `located`."""
+    """Each trip's pickup zone: the one it `reported` if that is on the map, else one `located`."""
     mapped = zones.where(F.col("boundary").isNotNull()).select(
         F.col("location_id").alias("pulocationid"), F.col("location_id").alias("reported_zone")
     )

@@ -1,4 +1,4 @@
-"""The packaged jobs by name. A job takes a session and a folder of input tables and returns rows."""
+"""The packaged jobs by name. A job takes a session and a folder of tables, and returns rows."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Results that are kept current as trips stream in.
 
-None of them depends on the order of the rows or on how they fall into batches, and none turns a late
-row away. Each `keep_*` function starts a stream, which runs until stopped if it is given `every` and
-otherwise until its input is used up. The job beside it runs that stream over a folder of tables.
+None of them depends on the order of the rows or on how they fall into batches, and none turns a
+late row away. Each `keep_*` function starts a stream, which runs until stopped if it is given
+`every`, and otherwise until its input is used up. The job beside it runs it on a folder of tables.
 """

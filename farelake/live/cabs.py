@@ -1,4 +1,4 @@
-"""Live views of each cab: its shifts, where it last was, and trips that it cannot both have made."""
+"""Live views of each cab: its shifts, where it last was, and trips that contradict each other."""
 
 from __future__ import annotations
 
@@ -16,14 +16,14 @@ from farelake.sources.datasets import stream_dataset
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LiveResult, start_stream
 from farelake.streaming.sessions import Sessions
-from farelake.streaming.sinks import keep_appended, keep_updated
+from farelake.streaming.sinks import arrivals_sink, keep_appended, keep_updated
 from farelake.streaming.state import first_arrivals, running_totals
 
 
 def keep_cab_shifts(
     messages: DataFrame, workspace: Workspace, every: str | None = None, rest: timedelta = 2 * HOUR
 ) -> LiveResult:
-    """Each cab's shifts and takings. A pickup more than `rest` after the last begins a new shift."""
+    """Each cab's shifts and takings. A pickup more than `rest` after the last begins a shift."""
     trips = (
         bronze_trips(messages, ["tpepPickupDateTime", "totalAmount"], keep=["publisher"])
         .withColumn("pickup", exact_timestamp("tpepPickupDateTime"))
@@ -47,7 +47,7 @@ def keep_cab_shifts(
 def keep_latest_cab_state(
     messages: DataFrame, workspace: Workspace, every: str | None = None
 ) -> LiveResult:
-    """Each cab's last drop-off. One dated after its own message is a wrong clock, and is ignored."""
+    """Each cab's last drop-off, ignoring any that a wrong clock dates after its own message."""
     tie_breakers = ["enqueued_time", "sequence_number", "partition_id"]
     state = {"vendorID": "vendor_id", "doLocationId": "zone_id", "endLon": "lon", "endLat": "lat"}
     dropoff = F.col("tpepDropoffDateTime")
@@ -75,12 +75,15 @@ def keep_overlapping_trips(
     itself, so messages are parsed once and a batch costs only the lookups of its own trips.
     """
     times = ["tpepPickupDateTime", "tpepDropoffDateTime"]
-    reported = bronze_trips(messages.where(F.col("publisher").isNotNull()), times, keep=["publisher"])
-    possible = reported.where(is_possible_duration(reported_minutes()))
-    identity = ["publisher", "pickup", "dropoff"]
-    trips = first_arrivals(possible.toDF(*identity), identity)
+    from_cabs = messages.where(F.col("publisher").isNotNull())
+    reported = (
+        bronze_trips(from_cabs, times, keep=["publisher"])
+        .where(is_possible_duration(reported_minutes()))
+        .toDF("publisher", "pickup", "dropoff")
+    )
+    trips = first_arrivals(reported, reported.columns)
     known = workspace.append_table("streaming_silver.CabTrips", trips.schema)
-    feeder = start_stream(trips, known.append, [known], workspace.checkpoint(known), "update", every)
+    feeder = arrivals_sink(trips, known, workspace.checkpoint(known), every)
     if every is None:
         feeder.awaitTermination()
 

@@ -66,7 +66,8 @@ def keep_top_routes(
     Counts only grow, so a route can enter the leaderboard only in a batch that changes it. Ranking
     the stored leaders together with the changed routes is therefore enough.
     """
-    routes = bronze_trips(messages, ["puLocationId", "doLocationId"], keep=["enqueued_time"]).select(
+    trips = bronze_trips(messages, ["puLocationId", "doLocationId"], keep=["enqueued_time"])
+    routes = trips.select(
         utc_date("enqueued_time").alias("feed_day"),
         F.col("puLocationId").alias("from_zone"),
         F.col("doLocationId").alias("to_zone"),

@@ -22,19 +22,17 @@ ALERTS = schema_of(
 def silences(activity: DataFrame, patience: timedelta) -> DataFrame:
     """The silences between and after each gateway's sessions of activity.
 
-    An alert stays open, with a null `resumed_at`, until the gateway is heard from. It is measured up
-    to the newest message of the whole feed, so a job that merely runs behind raises no alarm.
+    An alert stays open, with a null `resumed_at`, until the gateway is heard from. It is measured
+    up to the newest message of the whole feed, so a job that merely runs behind raises no alarm.
     """
+    next_session = F.lead("first_at").over(Window.partitionBy("partition_key").orderBy("first_at"))
+    pauses = activity.where(F.col("partition_key").isNotNull()).select(
+        "partition_key", F.col("last_at").alias("silent_from"), next_session.alias("resumed_at")
+    )
     feed_clock = activity.agg(F.max("last_at")).scalar()
-    resumed_at = F.lead("first_at").over(Window.partitionBy("partition_key").orderBy("first_at"))
-    silence = micros_between("silent_from", F.coalesce("resumed_at", feed_clock))
-    return (
-        activity.where(F.col("partition_key").isNotNull())
-        .select("partition_key", F.col("last_at").alias("silent_from"), resumed_at.alias("resumed_at"))
-        .withColumn("silence", silence)
-        .where(F.col("silence") > micros(patience))
-        .withColumn("silent_seconds", floor_div("silence", micros(SECOND)))
-        .drop("silence")
+    length = micros_between("silent_from", F.coalesce("resumed_at", feed_clock))
+    return pauses.where(length > micros(patience)).withColumn(
+        "silent_seconds", floor_div(length, micros(SECOND))
     )
 
 
@@ -59,6 +57,6 @@ def keep_gateway_alerts(
 def stream_gateway_silences(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Raise an alert for each gateway that sends nothing for over an hour; close it when it does."""
+    """Raise an alert when a gateway is silent for over an hour, and close it when it resumes."""
     messages = stream_dataset(spark, data_dir, "trip_messages")
     return keep_gateway_alerts(messages, workspace or Workspace.scratch(spark)).finish()

@@ -1,4 +1,4 @@
-"""Hourly figures that stop changing, with a side table for the trips that come too late for them."""
+"""Hourly figures that stop changing, and a side table for trips that come too late for them."""
 
 from __future__ import annotations
 
@@ -43,21 +43,23 @@ def keep_closing_hours(
             hours.accumulate(_hourly(batch.where(~is_late), "on_time"), label)
 
     def read() -> DataFrame:
-        both = hours.read().unionByName(_hourly(late_trips.read(), "late"), allowMissingColumns=True)
+        late_hours = _hourly(late_trips.read(), "late")
+        both = hours.read().unionByName(late_hours, allowMissingColumns=True)
         measures = {}
         for kind in ("on_time", "late"):
             measures[f"{kind}_trips"] = F.zeroifnull(F.sum(f"{kind}_trips"))
             measures[f"{kind}_amount"] = round_total(F.sum(f"{kind}_amount"))
         return group_totals(both, ["hour_start"], measures)
 
-    query = start_stream(trips, route, [hours, late_trips], workspace.checkpoint(hours), every=every)
+    checkpoint = workspace.checkpoint(hours)
+    query = start_stream(trips, route, [hours, late_trips], checkpoint, every=every)
     return LiveResult(query, read)
 
 
 def stream_late_trip_routing(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Close each pickup hour two hours after its end, and show what came in time and what did not."""
+    """Close each pickup hour two hours after its end; show what came in time and what did not."""
     messages = stream_dataset(spark, data_dir, "trip_messages")
     return keep_closing_hours(messages, workspace or Workspace.scratch(spark)).finish()
 

@@ -1,10 +1,12 @@
 WITH gaps AS (
-    SELECT publisher, pickup, total, pickup - lag(pickup) OVER (PARTITION BY publisher ORDER BY pickup) AS gap
+    SELECT *, pickup - lag(pickup) OVER (PARTITION BY publisher ORDER BY pickup) AS gap
     FROM ($timed_messages)
     WHERE publisher IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 2 * 3600000) OVER (PARTITION BY publisher ORDER BY pickup) AS shift
+    SELECT
+        *,
+        count(*) FILTER (gap > 2 * 3600000) OVER (PARTITION BY publisher ORDER BY pickup) AS shift
     FROM gaps
 )
 SELECT

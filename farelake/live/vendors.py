@@ -30,15 +30,15 @@ def keep_deduplicated_totals(
     """
     fields = ["vendorID", "totalAmount", "tripDistance", "passengerCount"]
     digested = messages.withColumn("digest", F.unhex(F.sha2("body", 256)))
-    parsed = bronze_trips(digested, fields, keep=["publisher", "digest"])
-    # The digest implies the vendor. As a key, that text does not force a sort-based aggregation.
-    new_trips = first_arrivals(parsed, ["publisher", "digest", "vendorID"])
+    identity = ["publisher", "digest"]
+    new_trips = first_arrivals(bronze_trips(digested, fields, keep=identity), identity)
 
     def sums(trips: DataFrame) -> DataFrame:
         measures = {**gold_sums(*fields[1:]), "trips": F.count("*")}
         return group_totals(trips, [F.col("vendorID").alias("vendor_id")], measures)
 
-    table = workspace.keyed_table("streaming_gold.TaxiDistinct", sums(new_trips).schema, ["vendor_id"])
+    schema = sums(new_trips).schema
+    table = workspace.keyed_table("streaming_gold.TaxiDistinct", schema, ["vendor_id"])
 
     def add(batch: DataFrame, label: str) -> None:
         table.accumulate(sums(batch), label)
@@ -47,8 +47,10 @@ def keep_deduplicated_totals(
     return LiveResult(query, lambda: finish_totals(table.read()))
 
 
-def keep_hourly_totals(silver: DataFrame, workspace: Workspace, every: str | None = None) -> LiveResult:
-    """Gold's totals for each vendor and pickup hour. A late trip corrects the hour it belongs to."""
+def keep_hourly_totals(
+    silver: DataFrame, workspace: Workspace, every: str | None = None
+) -> LiveResult:
+    """Gold's totals for each vendor and pickup hour. A late trip corrects its own hour."""
     keys = ["vendor_id", "hour_start"]
     timed = silver.where(F.col("pickup_datetime").isNotNull())
     hourly = timed.withColumn("hour_start", period_start("pickup_datetime", HOUR))

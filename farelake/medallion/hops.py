@@ -34,13 +34,15 @@ def start_silver(
 ) -> StreamingQuery:
     """Append a stream of bronze rows to silver."""
     table = layers.silver
-    return append_sink(silver_trips(bronze, clock), table, layers.workspace.checkpoint(table), every)
+    trips = silver_trips(bronze, clock)
+    return append_sink(trips, table, layers.workspace.checkpoint(table), every)
 
 
 def start_gold(silver: DataFrame, layers: Layers, every: str | None = None) -> StreamingQuery:
     """Add a stream of silver rows to the vendor totals, and replace gold after each batch."""
     table = layers.gold
-    return complete_sink(gold_vendor_totals(silver), table, layers.workspace.checkpoint(table), every)
+    totals = gold_vendor_totals(silver)
+    return complete_sink(totals, table, layers.workspace.checkpoint(table), every)
 
 
 def catch_up_silver(layers: Layers) -> None:
@@ -82,18 +84,22 @@ def medallion_pipeline(
     names: LayerNames | None = None,
     every: str | None = None,
     start: str = EARLIEST,
+    batch_size: str | None = None,
     probe: Callable[[str, DataFrame], DataFrame] = lambda hop, source: source,
 ) -> Medallion:
     """Set up the layers if absent and run all three hops over a stream of messages.
 
     With `every`, the hops run side by side and this returns at once. Without, each runs in turn
-    until its input is used up. `probe` may attach metrics to the input of each hop.
+    until its input is used up. `batch_size`, such as "500g", bounds what silver and gold read in
+    one batch, so that a long backlog is committed in steps. `probe` may attach metrics to the input
+    of each hop.
     """
     layers = set_up_layers(workspace, names)
+    limit = {"maxBytesPerTrigger": batch_size} if batch_size else {}
     hops = {
         "bronze": (partial(start_bronze, start=start), messages),
-        "silver": (start_silver, layers.bronze.stream()),
-        "gold": (start_gold, layers.silver.stream()),
+        "silver": (start_silver, layers.bronze.stream(**limit)),
+        "gold": (start_gold, layers.silver.stream(**limit)),
     }
     medallion = Medallion(layers, {})
     try:

@@ -16,7 +16,7 @@ from farelake.storage.daily import DailyTable
 
 
 def all_layer_rows(layers: Layers) -> DataFrame:
-    """Every stored row of the three layers under common column names, null where a layer has none."""
+    """Every stored row of the three layers under common column names."""
     bronze = layers.bronze.read().select(
         F.lit("bronze").alias("layer"),
         F.col("vendorID").alias("vendor_id"),

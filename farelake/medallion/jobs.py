@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake import schemas
 from farelake.medallion.hops import medallion_pipeline, start_bronze, start_gold, start_silver
 from farelake.medallion.inspection import daily_layout
 from farelake.medallion.layers import Layers
@@ -20,13 +19,12 @@ from farelake.medallion.upsert import merge_vendor_totals
 from farelake.operators.columns import lowercase_columns
 from farelake.operators.decoding import utf8_text
 from farelake.plans.layers import bronze_trips, silver_trips
+from farelake.schemas import POSITION, SILVER, TRIP_FIELDS
 from farelake.sources.datasets import read_dataset, stream_dataset
 from farelake.storage.workspace import Workspace
 from farelake.streaming.preview import stream_preview
 from farelake.streaming.sinks import keep_appended
 
-POSITION = ("partition_id", "sequence_number")
-
 
 def ingest_messages_to_bronze(
     spark: SparkSession,
@@ -82,7 +80,7 @@ def backfill_gold_from_messages(
 def upsert_gold_totals(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Open the vendor totals from silver, then merge each batch of bronze into the rows it affects."""
+    """Open the vendor totals from silver, then merge each batch of bronze into those it affects."""
     history = read_dataset(spark, data_dir, "silver_taxi")
     trips = silver_trips(stream_dataset(spark, data_dir, "bronze_taxi"))
     return merge_vendor_totals(history, trips, workspace or Workspace.scratch(spark)).finish()
@@ -93,7 +91,7 @@ def compact_silver_by_day(
 ) -> DataFrame:
     """Copy silver into a folder laid out by pickup day, and report on each day's files."""
     workspace = workspace or Workspace.scratch(spark)
-    table = workspace.daily_table("streaming_silver.TaxiByPickup", schemas.SILVER, "pickup_day")
+    table = workspace.daily_table("streaming_silver.TaxiByPickup", SILVER, "pickup_day")
     compact_by_pickup_day(read_dataset(spark, data_dir, "silver_taxi"), table)
     return daily_layout(table)
 
@@ -116,7 +114,7 @@ def parse_all_trip_fields(
 ) -> DataFrame:
     """Stream messages into a flat table of all 21 trip fields."""
     messages = stream_dataset(spark, data_dir, "trip_messages")
-    trips = lowercase_columns(bronze_trips(messages, schemas.TRIP_FIELDS, keep=POSITION))
+    trips = lowercase_columns(bronze_trips(messages, TRIP_FIELDS, keep=POSITION))
     workspace = workspace or Workspace.scratch(spark)
     return keep_appended(trips, workspace, "streaming_bronze.TaxiAllFields").finish()
 

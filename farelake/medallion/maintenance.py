@@ -7,8 +7,6 @@ Stop the hops before such a step.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from farelake.medallion.layers import Layers
 from farelake.operators.columns import conform_schema
 from farelake.plans.layers import bronze_trips, gold_vendor_totals, silver_trips, stamp_ingestion
 from farelake.storage.daily import DailyTable
+from farelake.storage.folders import unique_name
 from farelake.streaming.runner import CheckpointMismatch, skip_to_end
 from farelake.streaming.sinks import cached
 
@@ -84,8 +83,8 @@ def widen_bronze(layers: Layers) -> None:
 def trips_missing_from(silver: DataFrame, candidates: DataFrame) -> DataFrame:
     """The distinct trips of `candidates` that `silver` lacks.
 
-    One aggregation over both sides stands in for a distinct and an anti join. It treats null and NaN
-    as values, and merges copies, such as the many all-null rows, before the shuffle.
+    One aggregation over both sides stands in for a distinct and an anti join. It treats null and
+    NaN as values, and merges copies, such as the many all-null rows, before the shuffle.
     """
     held = silver.select(*TRIP_COLUMNS, F.lit(True).alias("held"))
     offered = candidates.select(*TRIP_COLUMNS, F.lit(False).alias("held"))
@@ -96,7 +95,9 @@ def trips_missing_from(silver: DataFrame, candidates: DataFrame) -> DataFrame:
 def merge_archive(layers: Layers, archive: DataFrame, clock: Column | None = None) -> str:
     """Insert the archived trips that silver lacks, and return the id of the load that has them."""
     missing = trips_missing_from(layers.silver.read(), silver_trips(archive))
-    return layers.silver.insert(stamp_ingestion(missing, clock))
+    load_id = f"archive-{unique_name()}"
+    layers.silver.append(stamp_ingestion(missing, clock), load_id)
+    return load_id
 
 
 def without_repeats(silver: DataFrame) -> DataFrame:
@@ -112,15 +113,6 @@ def restate_without_repeats(layers: Layers) -> None:
     rebuild_gold(layers)
 
 
-def expire_silver(layers: Layers, before: date) -> None:
-    """Delete the silver rows ingested before a UTC day. Gold keeps them in its totals.
-
-    Whole partitions are dropped and nothing is rewritten, so the hops may keep running. Rows that
-    gold has not read by then never reach it.
-    """
-    layers.silver.expire(before)
-
-
 def compact_by_pickup_day(silver: DataFrame, table: DailyTable) -> None:
     """Replace the rows of `table` with silver's, in a few well-sized files for each pickup day."""
     rows = conform_schema(silver, schemas.SILVER)

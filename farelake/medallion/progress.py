@@ -125,8 +125,9 @@ def _traced(batches: DataFrame, before: DataFrame) -> DataFrame:
         F.struct("started_at", "finished_at", "oldest_enqueued", "taken_up_at").alias("origin"),
     )
     reads = batches.withColumn("read", F.explode_outer(F.sequence("first_input", "last_input")))
-    # A hop numbers its batches anew after a rebuild; the latest earlier one is the one that was read.
-    was_read = (F.col("read") == F.col("source")) & (F.col("origin.started_at") < F.col("finished_at"))
+    # A hop numbers its batches anew after a rebuild. The one that was read is the latest so far.
+    began_before = F.col("origin.started_at") < F.col("finished_at")
+    was_read = (F.col("read") == F.col("source")) & began_before
     return (
         reads.join(sources, was_read, "left")
         .groupBy(*LOG_SCHEMA.names, "read")
@@ -141,11 +142,14 @@ def _traced(batches: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def _with_backlog(batches: DataFrame) -> DataFrame:
-    """A batch's rows join the backlog once all are ready, and leave it just after the batch begins."""
+    """A batch's rows join the backlog once all are ready, and leave it as the batch begins."""
+
+    def event(at: Column, begins: bool, change: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(begins).alias("begins"), change.alias("change"))
+
     rows = F.col("input_rows")
-    ready_at = F.least("ready_at", "started_at")
-    joins = F.struct(ready_at.alias("at"), F.lit(False).alias("begins"), rows.alias("change"))
-    leaves = F.struct(F.col("started_at").alias("at"), F.lit(True).alias("begins"), (-rows).alias("change"))
+    joins = event(F.least("ready_at", "started_at"), False, rows)
+    leaves = event(F.col("started_at"), True, -rows)
     so_far = Window.partitionBy("hop").orderBy("at", "begins")
     return (
         batches.select("*", F.inline(F.array(joins, leaves)))

@@ -30,6 +30,7 @@ from farelake.medallion.progress import ProgressLog, probe_input
 from farelake.operators.columns import lowercase_columns
 from farelake.operators.frames import small_frame
 from farelake.operators.joins import join_null_safe
+from farelake.operators.totals import group_totals
 from farelake.plans.layers import TOTAL, gold_vendor_totals
 from farelake.schemas import BIGINT, INT, STRING, TRIP_FIELDS, schema_of
 from farelake.sources.datasets import read_dataset, stream_dataset
@@ -77,7 +78,7 @@ class FeedReplay:
 
 
 def setup_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the layers up, fill them, set them up again and purge them; list their columns and rows."""
+    """Set the layers up, fill them, set them up again and purge them; list columns and rows."""
     layers = set_up_layers(_filled_layers(spark, data_dir).workspace)
     before = layer_row_counts(layers)
     layers.purge()
@@ -138,7 +139,9 @@ def ingest_from_start_position(
     return lowercase_columns(layers.bronze.read())
 
 
-def widen_bronze_schema(spark: SparkSession, data_dir: str, widen_at: datetime = MIDWEEK) -> DataFrame:
+def widen_bronze_schema(
+    spark: SparkSession, data_dir: str, widen_at: datetime = MIDWEEK
+) -> DataFrame:
     """Switch on all 21 trip fields in mid-feed, without replaying it, and return bronze."""
     feed = FeedReplay(read_dataset(spark, data_dir, "trip_messages"))
     layers = Layers(Workspace.scratch(spark))
@@ -151,7 +154,7 @@ def widen_bronze_schema(spark: SparkSession, data_dir: str, widen_at: datetime =
 
 
 def catch_up_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring gold up to date when the feed, bronze and silver each hold rows that nobody has read."""
+    """Bring gold up to date when the feed, bronze and silver each hold unread rows."""
     layers = Layers(Workspace.scratch(spark))
     layers.bronze.insert(read_dataset(spark, data_dir, "bronze_taxi"))
     layers.silver.insert(read_dataset(spark, data_dir, "silver_taxi"))
@@ -168,7 +171,8 @@ def replay_after_checkpoint_loss(
     layers = Layers(Workspace.scratch(spark))
     layers.bronze.insert(trips.where(early))
     catch_up_silver(layers)
-    layers.workspace = replace(layers.workspace, checkpoints=scratch_path(spark))
+    # The same tables with an empty checkpoint folder are what a loss leaves behind.
+    layers = Layers(replace(layers.workspace, checkpoints=scratch_path(spark)))
     layers.bronze.insert(trips.where(~early))
     maintenance.recover_silver(layers)
     return reconcile_by_day(layers.bronze.read(), layers.silver.read())
@@ -187,17 +191,19 @@ def merge_archive_into_silver(
 
 
 def restate_gold_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove re-sent trips from silver, rebuild gold and show how much each vendor was overcounted."""
+    """Remove re-sent trips from silver, rebuild gold, and show each vendor's overcount."""
     layers = Layers(Workspace.scratch(spark))
-    silver = read_dataset(spark, data_dir, "silver_taxi")
-    layers.silver.insert(silver)
+    layers.silver.insert(read_dataset(spark, data_dir, "silver_taxi"))
+    measures = {"rows_before": F.count("*"), "amount_before": round_total(sum_measure(TOTAL))}
+    before = materialize(group_totals(layers.silver.read(), ["vendor_id"], measures))
     maintenance.restate_without_repeats(layers)
-    before = silver.select("vendor_id", TOTAL, F.lit(1).alias("rows"))
-    after = layers.silver.read().select("vendor_id", F.lit(None), F.lit(-1))
-    overcount = before.union(after).groupBy("vendor_id").agg(
-        F.sum("rows").alias("rows_removed"), round_total(sum_measure(TOTAL)).alias("amount_before")
+    after = rows_per_vendor(layers.silver.read(), "vendor_id", "rows_after")
+    removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
+    overcount = join_null_safe(before, after, ["vendor_id"])
+    gold = lowercase_columns(layers.gold.read())
+    return join_null_safe(gold, overcount, ["vendor_id"]).select(
+        *gold.columns, removed, "amount_before"
     )
-    return join_null_safe(lowercase_columns(layers.gold.read()), overcount, ["vendor_id"])
 
 
 def expire_old_silver_rows(
@@ -211,19 +217,17 @@ def expire_old_silver_rows(
     layers = Layers(Workspace.scratch(spark))
     layers.silver.insert(silver.where(F.col("ingestion_date") < expire_at))
     catch_up_gold(layers)
-    maintenance.expire_silver(layers, before=keep_from)
+    layers.silver.expire(before=keep_from)
     layers.silver.insert(silver.where(F.col("ingestion_date") >= expire_at))
     catch_up_gold(layers)
-    kept = layers.silver.read().groupBy("vendor_id").agg(
-        F.count("*").alias("rows_kept"), F.min("ingestion_date").alias("oldest_kept")
-    )
-    return gold_with_counts(layers, kept)
+    kept = {"rows_kept": F.count("*"), "oldest_kept": F.min("ingestion_date")}
+    return gold_with_counts(layers, group_totals(layers.silver.read(), ["vendor_id"], kept))
 
 
 def stream_hop_progress(
     spark: SparkSession, data_dir: str, pauses: Sequence[datetime] = (MIDWEEK,)
 ) -> DataFrame:
-    """Run the three hops side by side while the feed arrives; log their rates, backlogs and delays."""
+    """Run the hops side by side while the feed arrives; log their rates, backlogs and delays."""
     feed = FeedReplay(read_dataset(spark, data_dir, "trip_messages"))
     workspace = Workspace.scratch(spark)
     log = ProgressLog(workspace)

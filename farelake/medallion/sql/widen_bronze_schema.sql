@@ -20,4 +20,7 @@ SELECT
     if(wide, tipamount, NULL) AS tipamount,
     if(wide, tollsamount, NULL) AS tollsamount,
     totalamount
-FROM (SELECT *, enqueued_time >= TIMESTAMPTZ '2024-04-04 00:00:00+00' AS wide FROM ($parsed_messages))
+FROM (
+    SELECT *, enqueued_time >= TIMESTAMPTZ '2024-04-04 00:00:00+00' AS wide
+    FROM ($parsed_messages)
+)

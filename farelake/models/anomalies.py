@@ -17,7 +17,7 @@ from farelake.functions.measures import clamp, finite_or_null
 from farelake.operators.joins import Lookup
 from farelake.operators.ordered import with_place
 from farelake.operators.regression import fit_plane
-from farelake.plans.trips import CITY, is_metered, reported_minutes
+from farelake.plans.trips import AGREED_RATE, AIRPORT_RATE, CITY, is_metered, reported_minutes
 from farelake.quality.fares import component_total
 from farelake.sources.datasets import read_dataset
 from farelake.storage.scratch import materialize
@@ -26,7 +26,7 @@ from farelake.storage.scratch import materialize
 FLAG_SCORE = 5.0
 
 # Each signal's least spread, for those on which nearly all trips agree exactly.
-MIN_SPREAD = {"pace": 0.05, "fare": 0.03, "route": 0.1, "tip": 0.15, "total": 0.1}
+MIN_SPREAD = {"pace": 0.05, "fare": 0.03, "route": 0.1, "tip": 0.15, "total": 0.05}
 
 # A cab is taken for an average one until it has about this many trips of its own.
 PRIOR_TRIPS = 20
@@ -40,7 +40,7 @@ def score_trips(archive: DataFrame) -> DataFrame:
     """Each trip's `score`, the length of its vector of signals, and `main_signal`, the strongest.
 
     - `pace`: the minutes for the distance
-    - `fare`: the fare for the distance and the minutes
+    - `fare`: the fare, unless it is a fixed one, for the distance and the minutes
     - `route`: the distance for the straight line between pickup and drop-off
     - `tip`: the tip for the fare
     - `total`: the total for the sum of the charges
@@ -68,21 +68,23 @@ def rank_cabs(scores: DataFrame) -> DataFrame:
     """Each cab's trips, its flagged trips, and its rank by `cab_score`, their smoothed share."""
     flagged = F.col("score") >= FLAG_SCORE
     usual_share = scores.agg(F.avg(flagged.cast("double"))).first()[0] or 0.0
-    share = (F.col("cab_flagged_trips") + PRIOR_TRIPS * usual_share) / (F.col("cab_trips") + PRIOR_TRIPS)
+    smoothed = F.col("cab_flagged_trips") + PRIOR_TRIPS * usual_share
+    share = smoothed / (F.col("cab_trips") + PRIOR_TRIPS)
     cabs = (
         scores.where(F.col("publisher").isNotNull())
         .groupBy("publisher")
         .agg(F.count("*").alias("cab_trips"), F.count_if(flagged).alias("cab_flagged_trips"))
         .withColumn("cab_score", share)
     )
-    return _ranked(cabs, "cab_score", "publisher", "cab_rank")
+    return with_place(cabs, [F.desc("cab_score"), "publisher"], "cab_rank")
 
 
 def unusual_trips(archive: DataFrame) -> DataFrame:
-    """Every trip with its score and its rank, 1 being the most unusual, and the standing of its cab."""
+    """Every trip with its score, its rank, 1 being the most unusual, and its cab's standing."""
     scores = materialize(score_trips(archive))
-    cabs = Lookup(materialize(rank_cabs(scores)), ["publisher"], weight="cab_trips")
-    return cabs.join(_ranked(scores, "score", "trip_id", "trip_rank"), spread_by="trip_id")
+    cabs = Lookup(rank_cabs(scores), ["publisher"], weight="cab_trips")
+    ranked = with_place(scores, [F.desc("score"), "trip_id"], "trip_rank")
+    return cabs.join(ranked, spread_by="trip_id")
 
 
 def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +92,10 @@ def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_trips(read_dataset(spark, data_dir, "trip_archive"))
 
 
-def _ranked(rows: DataFrame, score: str, key: str, name: str) -> DataFrame:
-    return with_place(rows.withColumn("_descending", -F.col(score)), ["_descending", key], name).drop("_descending")
-
-
 def _signals(archive: DataFrame) -> list[Column]:
-    """Ratios as differences of asinh, which acts like a logarithm but takes zero and less as well."""
-    miles, fare, tip, total = map(finite_or_null, ("tripdistance", "fareamount", "tipamount", "totalamount"))
+    """Ratios as differences of asinh, which acts like a logarithm but also takes zero and less."""
+    miles, fare = finite_or_null("tripdistance"), finite_or_null("fareamount")
+    tip, total = finite_or_null("tipamount"), finite_or_null("totalamount")
     size, time, price = F.asinh(miles), F.asinh(reported_minutes()), F.asinh(F.abs(fare))
     metered = archive.where(is_metered(reported_minutes(), miles, fare))
     curve = fit_plane(metered, [], price, size, time).first()
@@ -105,11 +104,12 @@ def _signals(archive: DataFrame) -> list[Column]:
     east = (F.col("endlon") - F.col("startlon")) * F.cos(F.radians("startlat"))
     straight = _MILES_PER_DEGREE * F.hypot(east, F.col("endlat") - F.col("startlat"))
     on_map = CITY.holds("startlon", "startlat") & CITY.holds("endlon", "endlat")
+    by_meter = ~F.coalesce(F.col("ratecodeid").isin(AIRPORT_RATE, AGREED_RATE), F.lit(False))
     signals = {
         "pace": time - size,
-        "fare": price - usual_price,
+        "fare": F.when(by_meter, price - usual_price),
         "route": F.when(on_map, size - F.asinh(straight)),
         "tip": F.asinh(F.try_divide(tip, fare)),
-        "total": F.asinh(total - component_total()),
+        "total": F.asinh((total - component_total()) / (F.abs(fare) + 1)),
     }
     return [finite_or_null(signal).alias(name) for name, signal in signals.items()]

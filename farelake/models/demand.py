@@ -26,8 +26,10 @@ WEEKLY_DECAY = 0.95
 PRIOR_PICKUPS = 200 * HOURS_PER_WEEK
 
 
-def forecast_week(archive: DataFrame, zones: DataFrame, week_start: datetime, weeks: int) -> DataFrame:
-    """Forecast the 168 hours from `week_start` from the `weeks` before, beside what really happened."""
+def forecast_week(
+    archive: DataFrame, zones: DataFrame, week_start: datetime, weeks: int
+) -> DataFrame:
+    """Forecast the 168 hours from `week_start` from the `weeks` before, beside the real counts."""
     slots = materialize(_weekly_slots(archive, zones, week_start, weeks))
     history = F.col("history")
 
@@ -42,7 +44,8 @@ def forecast_week(archive: DataFrame, zones: DataFrame, week_start: datetime, we
     city_share = _blend(pickups_by("slot"), F.lit(city), day_share * time_share)
     share = _blend(history, pickups_by("borough"), city_share)
     level = pickups_by("borough") / sum(WEEKLY_DECAY**age for age in range(weeks))
-    return slots.select("borough", "hour_start", "actual_pickups", (level * share).alias("forecast_pickups"))
+    forecast = (level * share).alias("forecast_pickups")
+    return slots.select("borough", "hour_start", "actual_pickups", forecast)
 
 
 def forecast_borough_demand(
@@ -57,7 +60,9 @@ def _blend(pickups: Column, total: Column, prior_share: Column) -> Column:
     return (pickups + PRIOR_PICKUPS * prior_share) / (total + PRIOR_PICKUPS)
 
 
-def _weekly_slots(archive: DataFrame, zones: DataFrame, week_start: datetime, weeks: int) -> DataFrame:
+def _weekly_slots(
+    archive: DataFrame, zones: DataFrame, week_start: datetime, weeks: int
+) -> DataFrame:
     """Every borough and hour of the week, with its decayed `history` and its `actual_pickups`."""
     start, week = epoch_millis(week_start), millis(timedelta(weeks=1))
     pickup, hour = F.col("tpeppickupdatetime"), F.col("hour")
@@ -71,11 +76,12 @@ def _weekly_slots(archive: DataFrame, zones: DataFrame, week_start: datetime, we
     zeros = boroughs.select("borough").distinct().select("borough", every_hour, F.lit(0))
 
     age = -floor_div(hour, HOURS_PER_WEEK) - 1
+    weight = F.when(hour < 0, F.pow(WEEKLY_DECAY, age)).otherwise(0)
     slots = group_totals(
         counted.select("borough", "hour", "pickups").union(zeros),
         ["borough", F.pmod(hour, F.lit(HOURS_PER_WEEK)).alias("slot")],
         {
-            "history": F.sum(F.when(hour < 0, F.col("pickups") * F.pow(WEEKLY_DECAY, age)).otherwise(0)),
+            "history": F.sum(F.col("pickups") * weight),
             "actual_pickups": F.sum(F.when(hour >= 0, F.col("pickups"))),
         },
     )

@@ -3,7 +3,7 @@ WITH trips AS (
     FROM ($measured_silver)
     WHERE minutes BETWEEN 1 AND 360 AND miles > 0 AND miles <= 200 AND fare > 0 AND fare <= 500
 ),
--- Each price is the slope of the fare on what is left of its factor once the other is accounted for.
+-- Each price is the slope of the fare on what the other factor does not explain of its own.
 separated AS (
     SELECT
         *,
@@ -33,5 +33,7 @@ tariffs AS (
     GROUP BY vendor_id
 )
 SELECT vendors.*, base_fare, per_mile, per_minute, rmse
-FROM (SELECT vendor_id, count(*) AS trips FROM trips GROUP BY vendor_id HAVING count(*) >= 30) AS vendors
+FROM (
+    SELECT vendor_id, count(*) AS trips FROM trips GROUP BY vendor_id HAVING count(*) >= 30
+) AS vendors
 LEFT JOIN tariffs ON tariffs.vendor_id IS NOT DISTINCT FROM vendors.vendor_id

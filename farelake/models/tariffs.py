@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.measures import clamp
@@ -11,10 +11,11 @@ from farelake.operators.joins import Lookup
 from farelake.operators.regression import fit_plane
 from farelake.plans.layers import bronze_trips
 from farelake.plans.trips import MAX_FARE, is_metered, reported_minutes, silver_minutes
-from farelake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
+from farelake.schemas import BIGINT, BOOLEAN, DOUBLE, POSITION, STRING, schema_of
 from farelake.sources.datasets import read_dataset, stream_dataset
 from farelake.storage.workspace import Workspace
-from farelake.streaming.runner import LiveResult, start_stream
+from farelake.streaming.runner import LiveResult
+from farelake.streaming.sinks import arrivals_sink
 from farelake.streaming.state import first_arrivals
 
 FARE_MODEL, FARE_SCORES = "streaming_models.FareTariffs", "streaming_gold.FareScores"
@@ -32,13 +33,16 @@ _USUAL_ERRORS = 2.5
 
 
 def metered_trips(silver: DataFrame) -> DataFrame:
-    """`vendor_id`, `fare`, `miles` and `minutes` of the trips where all three figures are plausible."""
-    trips = silver.select("vendor_id", "fair_amount", "trip_distance", silver_minutes())
-    return trips.toDF("vendor_id", "fare", "miles", "minutes").where(is_metered("minutes", "miles", "fare"))
+    """`vendor_id`, `fare`, `miles` and `minutes` of the trips where all three are plausible."""
+    return (
+        silver.select("vendor_id", "fair_amount", "trip_distance", silver_minutes())
+        .toDF("vendor_id", "fare", "miles", "minutes")
+        .where(is_metered("minutes", "miles", "fare"))
+    )
 
 
 def vendor_tariffs(trips: DataFrame) -> DataFrame:
-    """The least-squares tariff of each vendor with enough `metered_trips`; null if it is ambiguous."""
+    """The least-squares tariff of each vendor with enough `metered_trips`; null if ambiguous."""
     fits = fit_plane(trips, ["vendor_id"], F.col("fare"), F.col("miles"), F.col("minutes"))
     return (
         fits.where(F.col("rows") >= MIN_TRIPS)
@@ -68,26 +72,26 @@ def train_fare_model(silver: DataFrame) -> DataFrame:
     return fallback.unionByName(vendors.drop("rmse"))
 
 
-def score_fares(messages: DataFrame, model: DataFrame) -> DataFrame:
-    """The `fare`, `expected_fare` and `excess` of each message with a metered trip, batch or stream."""
-    position = ["partition_id", "sequence_number"]
+def metered_messages(messages: DataFrame) -> DataFrame:
+    """Like `metered_trips`, from messages, after the position of each in the feed."""
     fields = ["vendorID", "tpepPickupDateTime", "tpepDropoffDateTime", "tripDistance", "fareAmount"]
-    trips = (
-        bronze_trips(messages, fields, keep=position)
-        .select(*position, "vendorID", "fareAmount", "tripDistance", reported_minutes())
-        .toDF(*position, "vendor_id", "fare", "miles", "minutes")
+    return (
+        bronze_trips(messages, fields, keep=POSITION)
+        .select(*POSITION, "vendorID", "fareAmount", "tripDistance", reported_minutes())
+        .toDF(*POSITION, "vendor_id", "fare", "miles", "minutes")
         .where(is_metered("minutes", "miles", "fare"))
     )
-    city = model.where("is_city").first()
-    tariffs = Lookup(model.where(~F.col("is_city")), ["vendor_id"], weight="trips")
 
-    def price(name: str) -> Column:
-        return F.coalesce(name, F.lit(city[name]))
 
-    metered = price("base_fare") + price("per_mile") * F.col("miles") + price("per_minute") * F.col("minutes")
+def score_fares(trips: DataFrame, model: DataFrame) -> DataFrame:
+    """The `fare`, `expected_fare` and `excess` of each of `metered_messages`, batch or stream."""
+    city = model.where("is_city").first()
+    tariffs = Lookup(model.where(~F.col("is_city")), ["vendor_id"], weight="trips")
+    base_fare, per_mile, per_minute = (F.coalesce(name, F.lit(city[name])) for name in PRICES)
+    metered = base_fare + per_mile * F.col("miles") + per_minute * F.col("minutes")
     return (
         tariffs.join(trips, spread_by="sequence_number")
-        .select(*position, "fare", clamp(metered, 0.0, MAX_FARE).alias("expected_fare"))
+        .select(*POSITION, "fare", clamp(metered, 0.0, MAX_FARE).alias("expected_fare"))
         .withColumn("excess", F.col("fare") - F.col("expected_fare"))
     )
 
@@ -99,9 +103,10 @@ def keep_fare_scores(
     model = workspace.snapshot_table(FARE_MODEL, MODEL_SCHEMA)
     if model.read().isEmpty():
         model.replace(train_fare_model(history))
-    scores = first_arrivals(score_fares(messages, model.read()), ["partition_id", "sequence_number"])
+    trips = first_arrivals(metered_messages(messages), POSITION)
+    scores = score_fares(trips, model.read())
     table = workspace.append_table(FARE_SCORES, scores.schema)
-    query = start_stream(scores, table.append, [table], workspace.checkpoint(table), "update", every)
+    query = arrivals_sink(scores, table, workspace.checkpoint(table), every)
     return LiveResult(query, table.read)
 
 
@@ -113,7 +118,7 @@ def fit_vendor_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fare_scoring(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Learn expected fares from silver and score the live feed against them, to reveal overcharging."""
+    """Learn expected fares from silver and score the live feed by them, to reveal overcharging."""
     messages = stream_dataset(spark, data_dir, "trip_messages")
     history = read_dataset(spark, data_dir, "silver_taxi")
     return keep_fare_scores(messages, history, workspace or Workspace.scratch(spark)).finish()

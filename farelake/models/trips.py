@@ -26,6 +26,7 @@ from farelake.functions.instants import (
 from farelake.functions.measures import clamp, is_finite
 from farelake.operators.totals import group_totals
 from farelake.plans.trips import (
+    AIRPORT_RATE,
     LONGEST_TRIP,
     MAX_PASSENGERS,
     is_plausible_distance,
@@ -37,8 +38,6 @@ from farelake.storage.scratch import materialize
 
 TEST_FROM = utc(2024, 1, 15)
 
-AIRPORT_RATE = 2
-
 # What to predict when there is nothing to learn from.
 DEFAULT_MINUTES, DEFAULT_TIP_CHANCE = 15.0, 0.5
 
@@ -115,7 +114,8 @@ def predict_card_tipping(
         .withColumn("tipped", tip > 0)
     )
     training, test = _split(trips, test_from)
-    return tip_probability(test, fit_tip_model(training)).select("trip_id", "tipped", "tip_probability")
+    rated = tip_probability(test, fit_tip_model(training))
+    return rated.select("trip_id", "tipped", "tip_probability")
 
 
 def _split(trips: DataFrame, test_from: datetime) -> tuple[DataFrame, DataFrame]:
@@ -127,7 +127,8 @@ def _with_traits(trips: DataFrame) -> DataFrame:
     """Add `traits`, a struct with few possible values. A missing or absurd input is null in it."""
     pickup = exact_timestamp("tpeppickupdatetime")
     miles, riders = F.col("tripdistance"), F.col("passengercount")
-    log_miles = F.rint(F.log(F.greatest(miles, F.lit(_SHORTEST_MILES))) * _DISTANCE_STEPS) / _DISTANCE_STEPS
+    step = F.rint(F.log(F.greatest(miles, F.lit(_SHORTEST_MILES))) * _DISTANCE_STEPS)
+    log_miles = step / _DISTANCE_STEPS
     traits = F.struct(
         hour_of_day(pickup).alias("hour"),
         (weekday(pickup) > 5).alias("weekend"),
@@ -155,6 +156,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _training_cells(trips: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, int]:
-    """Trips merged by their traits, with `features`, `weight` and `measures`; and how many there were."""
-    cells = materialize(group_totals(_with_traits(trips), ["traits"], {"weight": F.count("*"), **measures}))
+    """Trips merged by their traits, with `features`, `weight` and `measures`; and their number."""
+    merged = group_totals(_with_traits(trips), ["traits"], {"weight": F.count("*"), **measures})
+    cells = materialize(merged)
     return _with_features(cells), cells.agg(F.sum("weight")).first()[0] or 0

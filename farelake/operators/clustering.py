@@ -68,8 +68,8 @@ def _with_nearest(points: DataFrame, centres: list[Position]) -> DataFrame:
     return (
         points.withColumn("distances", F.expr(f"array({distances})"))
         .withColumn("distance", F.array_min("distances"))
-        .withColumn("nearest", F.expr("int(array_position(distances, distance))"))
-        .withColumns({"cx": F.element_at(xs, F.col("nearest")), "cy": F.element_at(ys, F.col("nearest"))})
+        .withColumn("nearest", F.expr("array_position(distances, distance) - 1"))
+        .withColumns({"cx": xs[F.col("nearest")], "cy": ys[F.col("nearest")]})
     )
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
 
-JSON_WHITESPACE = " \t\r\n"
-
 # The parser's default limits would call a message broken for one long number or one deeply nested
 # value under a key that nobody reads.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "maxNumLen": "100000", "maxNestingDepth": "100000"}
@@ -21,9 +21,24 @@ def utf8_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def decode_body(rows: DataFrame, column: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+def parser_text(payload: Column) -> Column:
+    """Bytes as text for the JSON parser or a regular expression, which read it as `utf8_text`.
+
+    Both replace ill-formed sequences by themselves, and differ from Unicode's advice only for those
+    that start with byte ED. Repairing just such payloads saves a tenth of the time to parse a feed.
+    """
+    needs_repair = F.contains(payload, F.lit(b"\xed"))
+    return F.when(needs_repair, utf8_text(payload)).otherwise(payload.cast("string"))
+
+
+def decode_body(
+    rows: DataFrame,
+    column: str = "body",
+    keep: Sequence[str] = (),
+    decode: Callable[[Column], Column] = utf8_text,
+) -> DataFrame:
     """Only the payload, as text, after the columns in `keep`."""
-    return rows.select(*keep, utf8_text(F.col(column)).alias(column))
+    return rows.select(*keep, decode(F.col(column)).alias(column))
 
 
 def computed_once(value: Column) -> Column:
@@ -35,6 +50,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether the text is null, or nothing but JSON's white space."""
+    return text.isNull() | text.rlike(r"\A[ \t\r\n]*\z")
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value.
 
@@ -82,8 +102,7 @@ def parse_json(
 
 
 def _is_object(text: Column) -> Column:
-    opens_object = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
-    return opens_object & F.try_parse_json(text).isNotNull()
+    return text.rlike(r"\A[ \t\r\n]*\{") & F.try_parse_json(text).isNotNull()
 
 
 def _value_sql(field: StructField, column: str) -> str:
@@ -92,7 +111,7 @@ def _value_sql(field: StructField, column: str) -> str:
     if not isinstance(field.dataType, DoubleType):
         return value
     spelling = f"get_json_object(`{column}`, '$.{field.name}')"
-    refused = f"abs({value}) = double('inf') AND {spelling} IN ('+INF', '-INF', '+Infinity')"
+    refused = f"abs({value}) <=> double('inf') AND {spelling} IN ('+INF', '-INF', '+Infinity')"
     return f"if({refused}, NULL, {value})"
 
 

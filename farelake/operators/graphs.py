@@ -47,11 +47,8 @@ def pagerank(
             .agg(F.sum(F.col("score") * F.col("weight") / F.col("weight_out")).alias("inflow"))
         )
         score = (1 - damping + damping * stranded) / size + damping * F.zeroifnull("inflow")
-        scores = materialize(
-            scores.join(inflow, "node", "left").select(
-                "node", "weight_out", score.alias("score"), F.abs(score - F.col("score")).alias("moved")
-            )
-        )
+        step = {"score": score, "moved": F.abs(score - F.col("score"))}
+        scores = materialize(scores.join(inflow, "node", "left").withColumns(step).drop("inflow"))
         stranded, moved = scores.agg(stranded_score, F.sum("moved")).first()
     return scores.select("node", "score")
 
@@ -81,7 +78,8 @@ def connected_components(edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> Da
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their roots, where they have one."""
     step = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    return rows.join(step, column, "left").withColumn(column, F.coalesce("_root", column)).drop("_root")
+    joined = rows.join(step, column, "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
 def _pagerank_in_memory(

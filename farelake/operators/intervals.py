@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Grids of cells 2**bits wide: for milliseconds, about 0.06 s, 2 s, 1 minute and 35 minutes.
@@ -12,32 +12,34 @@ GRID_BITS = (6, 11, 16, 21)
 def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """`key`, `first` and `second` for each two distinct intervals of a key that overlap.
 
-    Intervals are half-open ranges of bigints, not empty, and at most a few dozen of the widest cells
-    long. `first` and `second` are structs of `start` and `end`, in that order. Works on streams.
+    Intervals are half-open ranges of bigints, not empty, and at most a few dozen of the widest
+    cells long. `first` and `second` are structs of `start` and `end`, the smaller one first. Works
+    on streams.
 
     Every interval lives on the finest grid whose cells are as wide as it is long, and looks for
     partners in the cells it touches on that grid and the coarser ones. What it meets there is about
     as long as the cell and so is likely to overlap it. With a single grid, many tiny intervals in
     one cell would all be compared with each other.
     """
-    grids = F.array(*map(F.lit, GRID_BITS))
     length = F.col(end) - F.col(start)
-    usable = F.filter(grids, lambda bits: (F.pow(2, bits) >= length) | (bits == GRID_BITS[-1]))
-    spans = intervals.select(key, F.struct(start, end).alias("span"), usable.alias("grids"))
+    finer = (F.when(length <= 2**bits, bits) for bits in GRID_BITS[:-1])
+    home = F.coalesce(*finer, F.lit(GRID_BITS[-1]))
+    spans = intervals.select(key, F.struct(start, end).alias("span"), home.alias("home"))
 
-    def cells(on_grids: DataFrame) -> DataFrame:
+    def cells(bits: Column) -> DataFrame:
         touched = f"sequence(shiftright(span.{start}, bits), shiftright(span.{end} - 1, bits))"
+        on_grids = spans.withColumn("bits", bits).where(F.col("bits") >= F.col("home"))
         return on_grids.withColumn("cell", F.explode(F.expr(touched)))
 
-    residents = cells(spans.select(key, "span", F.col("grids")[0].alias("bits")))
-    seekers = cells(spans.select(key, "span", F.posexplode("grids").alias("grids_up", "bits")))
-    met = residents.withColumnRenamed("span", "resident").join(seekers, [key, "bits", "cell"])
+    residents = cells(F.col("home")).drop("home").withColumnRenamed("span", "resident")
+    seekers = cells(F.explode(F.lit(list(GRID_BITS)))).withColumnRenamed("span", "seeker")
+    met = residents.join(seekers, [key, "bits", "cell"])
 
-    resident, seeker = F.col("resident"), F.col("span")
+    resident, seeker = F.col("resident"), F.col("seeker")
     overlap = (resident[start] < seeker[end]) & (seeker[start] < resident[end])
     # A pair can meet in several cells, and from both sides if they live on the same grid.
-    overlap_begins_here = F.expr(f"shiftright(greatest(resident.{start}, span.{start}), bits) = cell")
-    from_one_side = (F.col("grids_up") > 0) | (resident < seeker)
-    return met.where(overlap & overlap_begins_here & from_one_side).select(
+    begins_here = F.expr(f"shiftright(greatest(resident.{start}, seeker.{start}), bits) = cell")
+    from_one_side = (F.col("home") < F.col("bits")) | (resident < seeker)
+    return met.where(overlap & begins_here & from_one_side).select(
         key, F.least(resident, seeker).alias("first"), F.greatest(resident, seeker).alias("second")
     )

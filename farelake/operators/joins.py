@@ -17,12 +17,9 @@ def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, in which null matches null."""
-    packed = F.struct(*keys)
-    return (
-        left.withColumn("_key", packed)
-        .join(right.withColumn("_key", packed).drop(*keys), "_key", how)
-        .drop("_key")
-    )
+    twins = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
@@ -35,7 +32,7 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
 
 
 class Lookup:
-    """A table with one row for each key, to be joined to many rows without a slow task.
+    """A table with a row or a few for each key, to be joined to many rows without a slow task.
 
     It is measured once and broadcast if it is small. Otherwise the join shuffles, and hot keys are
     salted: their rows are dealt out over several tasks, each with its own copy of the looked-up

@@ -12,20 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.totals import group_totals
 from farelake.storage.scratch import materialize
 
 SLICE = "_slice"
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Store `rows` in slices of about equal size, numbered along `order` in the column `SLICE`.
-
-    Use this where the data has no natural slices, such as hours. The bounds come from a sample, so
-    the rows are stored to make sure that every later step sees the same ones.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -43,31 +35,43 @@ def scan_in_order(
     """
     running = running or {}
     peeked = None if peek is None else F.struct(*order, *peek)
-    sliced = rows.withColumn(SLICE, slice_by)
+    # Spark sorts fastest when the first column alone, as eight bytes, tells most rows apart.
+    sliced = rows.withColumn(SLICE, slice_by).withColumn("_hash", F.xxhash64(*keys, SLICE))
+    same_slice = ["_hash", *keys, SLICE]
 
-    summary = [combine(name).alias(name) for name, combine in running.items()]
+    # Each slice gets an opening row, with the totals of the earlier slices and the next one's head.
     across = Window.partitionBy(*keys).orderBy(SLICE)
-    handover = {name: F.lag(combine(name).over(across)).over(across) for name, combine in running.items()}
-    if peeked is not None:
-        summary.append(F.min(peeked).alias("next"))
-        handover["next"] = F.lead("next").over(across)
-    openers = sliced.groupBy(*keys, SLICE).agg(*summary).withColumns(handover)
-
-    within = Window.partitionBy(*keys, SLICE).orderBy("_is_row", *order)
+    within = Window.partitionBy(*same_slice).orderBy("_is_row", *order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = {name: combine(name).over(so_far) for name, combine in running.items()}
+    summary = {name: combine(name) for name, combine in running.items()}
+    opening = {name: F.lag(total.over(across)).over(across) for name, total in summary.items()}
+    results = {name: total.over(so_far) for name, total in summary.items()}
     if peeked is not None:
+        summary["next"] = F.min(peeked)
+        opening["next"] = F.lead("next").over(across)
         results["next"] = F.coalesce(F.lead(peeked).over(within), F.first("next").over(so_far))
+
+    openers = group_totals(sliced, same_slice, summary).withColumns(opening)
     return (
         sliced.withColumn("_is_row", F.lit(True))
         .unionByName(openers.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
         .withColumns(results)
         .where("_is_row")
-        .drop("_is_row", SLICE)
+        .drop("_is_row", "_hash", SLICE)
     )
 
 
-def with_place(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending `order`, which must tell them apart."""
-    sliced = sorted_slices(rows, order).withColumn(name, F.lit(1).cast("bigint"))
-    return scan_in_order(sliced, [], order, F.col(SLICE), running={name: F.sum})
+def with_place(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 along `order`, which must tell them apart.
+
+    The slices are the partitions of a global sort. Their bounds come from a sample, so the sorted
+    rows are stored to make sure that counting and numbering see the same ones.
+    """
+    marks = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = materialize(rows.orderBy(*order).withColumns(marks))
+    slices = numbered.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.orderBy(SLICE)) - F.col("last")
+    shifts = slices.select(SLICE, shift.alias("_shift"))
+    # There is one shift for each shuffle partition, however many rows there are.
+    shifted = numbered.join(F.broadcast(shifts), SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")

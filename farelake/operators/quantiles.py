@@ -1,63 +1,119 @@
-"""Exact quantiles for each key, however many of the rows one key has.
+"""Exact quantiles for each key, without sorting the values or gathering a key in one task.
 
-Spark's `percentile` gathers a key's values in one task. Here equal values are counted first, the
-counts are cut into sorted slices, and only the slices that hold a wanted place are searched.
+Spark's `percentile` does the latter. Here one pass counts each key's values in logarithmic bands,
+which tells in which band each wanted place lies. A second pass sorts just those bands. A band that
+is still too large for one task is first narrowed down by further counting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import join_null_safe
-from farelake.operators.ordered import SLICE, sorted_slices
+from farelake.functions.measures import finite_or_null
+from farelake.operators.joins import Lookup
 from farelake.operators.totals import group_totals
+from farelake.storage.scratch import materialize
 
+SORT_LIMIT = 200_000
 
-def value_counts(
-    rows: DataFrame, keys: Sequence[str], value: Column, sums: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """A stored table of each key's distinct `value`s, with their `rows` and any further `sums`.
-
-    It is the input of `exact_quantiles`, and spares a second scan for a report's other figures.
-    """
-    counts = group_totals(rows, [*keys, value.alias("value")], {"rows": F.count("*"), **(sums or {})})
-    return sorted_slices(counts, [*keys, "value"])
+# Each band is about 3% wider than the one before, so all doubles fall into fewer than 46,000.
+_BANDS_PER_E = 32
+_PARTS_PER_NARROWING = 8192
 
 
 def exact_quantiles(
-    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    quantiles: Mapping[str, float],
+    sums: Mapping[str, Column] | None = None,
+    sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
-    """For each key with non-null values: their number, `values`, and each named quantile.
+    """One row for each key, with any `sums` over its rows and the named quantiles of `value`.
 
-    The quantile p of n values is the one at place ceil(p * n) in ascending order. `counts` comes
-    from `value_counts` and may have been filtered.
+    The quantile p of n values is the one at place ceil(p * n) in ascending order. Only finite
+    values count, and a key without any has null quantiles. `sums` are aggregates that add up, and
+    cost no extra pass. `rows` are read at least twice, so they should be stored or cheap.
     """
-    counts = counts.where(F.col("value").isNotNull()).select(*keys, SLICE, "value", "rows")
-    places = {name: _place(fraction, F.col("total")) for name, fraction in quantiles.items()}
+    sums = sums or {}
+    magnitude = F.signum("value") * F.log1p(F.abs("value"))
+    banded = rows.withColumn("value", finite_or_null(value)).withColumn(
+        "band", F.floor(magnitude * _BANDS_PER_E)
+    )
+    # A search says that a key's quantile is at `place` of the `size` values from `low` to `high`.
+    searches = materialize(_first_searches(banded, keys, quantiles, sums))
+    too_large = (F.col("size") > sort_limit) & (F.col("low") < F.col("high"))
+    while not searches.where(too_large).isEmpty():
+        narrowed = _narrow(banded, keys, searches.where(too_large))
+        searches = materialize(searches.where(~too_large).unionByName(narrowed))
 
-    whole_key = Window.partitionBy(*keys)
-    slices = group_totals(counts, [*keys, SLICE], {"size": F.sum("rows")}).withColumns(
+    settled = F.col("low").eqNullSafe(F.col("high"))
+    known = searches.where(settled).withColumns({"value": F.col("low"), "copies": F.col("size")})
+    candidates = _values_in_range(banded, keys, searches.where(~settled)).unionByName(known)
+    ascending = Window.partitionBy(*keys, "quantile").orderBy("value")
+    ranked = candidates.repartition(*keys).withColumn("reach", F.sum("copies").over(ascending))
+    reached = F.col("reach") >= F.col("place")
+    picks = {
+        name: F.min(F.when(reached & (F.col("quantile") == number), F.col("value")))
+        for number, name in enumerate(quantiles)
+    }
+    return group_totals(ranked, keys, {**{name: F.max(name) for name in sums}, **picks})
+
+
+def _first_searches(
+    banded: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    sums: Mapping[str, Column],
+) -> DataFrame:
+    extent = {"size": F.count("value"), "low": F.min("value"), "high": F.max("value")}
+    in_order = Window.partitionBy(*keys).orderBy("band")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = group_totals(banded, [*keys, "band"], {**extent, **sums}).withColumns(
         {
-            "before": F.sum("size").over(whole_key.orderBy(SLICE)) - F.col("size"),
+            "before": F.sum("size").over(in_order) - F.col("size"),
             "total": F.sum("size").over(whole_key),
+            **{name: F.sum(name).over(whole_key) for name in sums},
         }
     )
-    holds_place = [(place - F.col("before")).between(1, F.col("size")) for place in places.values()]
-    searched = join_null_safe(counts, slices.where(reduce(or_, holds_place)), [*keys, SLICE])
+    places = F.array(*(_place(p, F.col("total")) - F.col("before") for p in quantiles.values()))
+    return (
+        bands.select("*", F.posexplode(places).alias("quantile", "place"))
+        .where(F.col("place").between(1, F.col("size")) | (F.col("total") == 0))
+        .drop("before", "total")
+    )
 
-    ascending = Window.partitionBy(*keys, SLICE).orderBy("value")
-    ranked = searched.withColumn("last_place", F.col("before") + F.sum("rows").over(ascending))
-    picks = {
-        name: F.min(F.when(F.col("last_place") >= place, F.col("value")))
-        for name, place in places.items()
-    }
-    return group_totals(ranked, keys, {"values": F.max("total"), **picks})
+
+def _narrow(banded: DataFrame, keys: Sequence[str], searches: DataFrame) -> DataFrame:
+    """Cut each search's range into equal parts, and keep the part that holds its place."""
+    way_up = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
+    extent = {"size": F.sum("copies"), "low": F.min("value"), "high": F.max("value")}
+    search = [name for name in searches.columns if name not in extent]
+    parts = group_totals(
+        _values_in_range(banded, keys, searches),
+        [*search, F.floor(way_up * _PARTS_PER_NARROWING).alias("part")],
+        extent,
+    )
+    reach = F.sum("size").over(Window.partitionBy(*keys, "quantile").orderBy("part"))
+    return (
+        parts.withColumn("place", F.col("place") - (reach - F.col("size")))
+        .where(F.col("place").between(1, F.col("size")))
+        .drop("part")
+    )
+
+
+def _values_in_range(banded: DataFrame, keys: Sequence[str], searches: DataFrame) -> DataFrame:
+    """Each search beside every `value` in its range, which stands for `copies` rows."""
+    lookup = Lookup(searches, [*keys, "band"], weight="size")
+    values = banded.select(*keys, "band", "value", F.lit(1).alias("copies"))
+    if not lookup.is_small:
+        values = group_totals(values, [*keys, "band", "value"], {"copies": F.count("*")})
+    paired = lookup.join(values, "inner", spread_by="value")
+    return paired.where(F.col("value").between(F.col("low"), F.col("high")))
 
 
 def _place(quantile: float, total: Column) -> Column:

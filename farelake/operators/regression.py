@@ -33,12 +33,13 @@ def fit_plane(rows: DataFrame, keys: Sequence[str], y: Column, a: Column, b: Col
     determinant = F.when(solvable, aa * bb - ab * ab)
     slope_a = F.try_divide(ay * bb - by * ab, determinant)
     slope_b = F.try_divide(by * aa - ay * ab, determinant)
+    intercept = F.col("mean_y") - slope_a * F.col("mean_a") - slope_b * F.col("mean_b")
     unexplained = yy - slope_a * ay - slope_b * by
     return moments.select(
         *keys,
         "rows",
         "mean_y",
-        (F.col("mean_y") - slope_a * F.col("mean_a") - slope_b * F.col("mean_b")).alias("intercept"),
+        intercept.alias("intercept"),
         slope_a.alias("slope_a"),
         slope_b.alias("slope_b"),
         F.sqrt(F.when(unexplained < 0, 0.0).otherwise(unexplained)).alias("rmse"),

@@ -15,7 +15,7 @@ from farelake import schemas
 from farelake.functions.instants import epoch_millis_to_timestamp
 from farelake.functions.measures import latest_timestamp, narrow_to_int, round_total, sum_measure
 from farelake.operators.columns import conform_schema, flatten_fields, rename_columns
-from farelake.operators.decoding import decode_body, parse_json
+from farelake.operators.decoding import decode_body, parse_json, parser_text
 from farelake.operators.totals import group_totals
 
 # Bronze columns that reach silver unchanged, and their names there.
@@ -38,7 +38,7 @@ def bronze_trips(
 
     An unreadable message stays, as a row of nulls, so that bronze accounts for the whole feed.
     """
-    decoded = decode_body(messages, keep=tuple(keep))
+    decoded = decode_body(messages, keep=keep, decode=parser_text)
     parsed = parse_json(decoded, "body", schemas.pick(schemas.TRIP, fields), into="trip")
     return flatten_fields(parsed, "trip", fields, keep)
 

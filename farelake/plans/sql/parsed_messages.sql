@@ -1,9 +1,11 @@
--- Every message with its 21 trip fields. `->` keeps a string's quotes, so no text passes for a number.
+-- Every message with its 21 trip fields. `->` keeps quotes, so no text passes for a number.
 SELECT
     * EXCLUDE (whole_number, named_number),
     doc ->> 'vendorID' AS vendorid,
-    try_cast(regexp_extract(doc -> 'tpepPickupDateTime', whole_number) AS BIGINT) AS tpeppickupdatetime,
-    try_cast(regexp_extract(doc -> 'tpepDropoffDateTime', whole_number) AS BIGINT) AS tpepdropoffdatetime,
+    try_cast(regexp_extract(doc -> 'tpepPickupDateTime', whole_number) AS BIGINT)
+        AS tpeppickupdatetime,
+    try_cast(regexp_extract(doc -> 'tpepDropoffDateTime', whole_number) AS BIGINT)
+        AS tpepdropoffdatetime,
     try_cast(regexp_extract(doc -> 'passengerCount', whole_number) AS INT) AS passengercount,
     try_cast(regexp_replace(doc -> 'tripDistance', named_number, '\1') AS DOUBLE) AS tripdistance,
     doc ->> 'puLocationId' AS pulocationid,

@@ -17,6 +17,9 @@ MAX_MILES = 200
 MAX_FARE = 500
 MAX_PASSENGERS = 8
 
+# The rate codes of fares that do not follow the meter.
+AIRPORT_RATE, AGREED_RATE = 2, 5
+
 CITY = Box(west=-41.12, south=36.0, east=-40.88, north=36.2)
 
 
@@ -26,7 +29,7 @@ def silver_minutes() -> Column:
 
 
 def reported_minutes() -> Column:
-    """How long a trip lasted by its epoch milliseconds, in a message, in bronze or in the archive."""
+    """How long a trip lasted by its epoch milliseconds, in bronze or in the archive."""
     return millis_between("tpepPickupDateTime", "tpepDropoffDateTime") / millis(MINUTE)
 
 

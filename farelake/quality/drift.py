@@ -6,17 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.text import ascii_lower
-from farelake.operators.decoding import JSON_OPTIONS, computed_once, utf8_text
+from farelake.operators.decoding import JSON_OPTIONS, computed_once, parser_text
+from farelake.operators.totals import group_totals
 from farelake.schemas import TRIP_FIELDS
 from farelake.sources.datasets import read_dataset
 
+# The whole or the fractional digits of a number that ends a member's value. Putting a 1 in their
+# place changes no key, no type, and not whether the text is JSON.
+_VALUE_DIGITS = r'\d(?<=[:" -][1-9]|\.\d)\d*+(?=(?:\.\d++)?"?(?:,\s*+"\w|\s*+\}\z))'
+
 # A JSON string, captured after its opening quote. The closing quote is optional so that a message
 # that was cut off inside a string is still scanned only once.
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
 # The JSON type that a value has if its marked text begins with this character.
-_TYPE_BY_INITIAL = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TYPE_BY_INITIAL = {
+    _STRING_MARK: "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+}
 
 
 def key_usage(messages: DataFrame) -> DataFrame:
@@ -24,20 +35,23 @@ def key_usage(messages: DataFrame) -> DataFrame:
 
     Bodies that are not JSON objects, or that give a key twice, are ignored.
     """
+    # Messages differ mostly in their digits. With those levelled, few are left to parse.
+    shape = F.regexp_replace(parser_text(F.col("body")), _VALUE_DIGITS, "1").alias("shape")
+    shapes = group_totals(messages, [shape], _sightings(F.lit(1), "enqueued_time", "enqueued_time"))
+
     # Read as a map of texts, "7" and 7 look alike. So every string, keys too, is marked beforehand.
-    marked = F.regexp_replace(utf8_text(F.col("body")), _JSON_STRING, f'"{_STRING_MARK}$1')
-    members = computed_once(F.from_json(marked, "map<string, string>", JSON_OPTIONS))
-    keys = F.map_keys("members")
-    usage = (
-        messages.select("enqueued_time", members.alias("members"))
+    marked = F.regexp_replace("shape", _JSON_STRING, f'"{_STRING_MARK}$1')
+    parsed = computed_once(F.from_json(marked, "map<string, string>", JSON_OPTIONS))
+    keys = F.map_keys("object")
+    members = (
+        shapes.withColumn("object", parsed)
         .where(F.array_size(F.array_distinct(keys)) == F.array_size(keys))
-        .select("enqueued_time", F.explode("members"))
-        .groupBy("key", _json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("enqueued_time").alias("first_seen"),
-            F.max("enqueued_time").alias("last_seen"),
-        )
+        .select("*", F.explode("object"))
+    )
+    usage = group_totals(
+        members,
+        ["key", _json_type(F.col("value")).alias("json_type")],
+        _sightings(F.col("messages"), "first_seen", "last_seen"),
     )
     key = F.substr("key", F.lit(len(_STRING_MARK) + 1))
     status = (
@@ -45,9 +59,8 @@ def key_usage(messages: DataFrame) -> DataFrame:
         .when(ascii_lower(key).isin(*(name.lower() for name in TRIP_FIELDS)), "wrong_case")
         .otherwise("unknown")
     )
-    return usage.select(
-        key.alias("json_key"), "json_type", status.alias("status"), "messages", "first_seen", "last_seen"
-    )
+    sightings = ["messages", "first_seen", "last_seen"]
+    return usage.select(key.alias("json_key"), "json_type", status.alias("status"), *sightings)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +68,10 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_usage(read_dataset(spark, data_dir, "trip_messages"))
 
 
+def _sightings(count: Column, first: str, last: str) -> dict[str, Column]:
+    return {"messages": F.sum(count), "first_seen": F.min(first), "last_seen": F.max(last)}
+
+
 def _json_type(value: Column) -> Column:
     """The parser writes integers as bare digits, and gives every other number a point or a name."""
     kind = F.when(value.isNull(), "null")

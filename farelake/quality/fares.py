@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.measures import finite_or_null, is_finite, round_total
 from farelake.operators.joins import Lookup
-from farelake.operators.quantiles import exact_quantiles, value_counts
+from farelake.operators.quantiles import exact_quantiles
 from farelake.sources.datasets import read_dataset
 from farelake.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ def charge_components() -> list[Column]:
     text = F.col("improvementsurcharge")
     surcharge = F.when(text.rlike(_MONEY_TEXT), text.try_cast("double"))
     parts = ("fareamount", "extra", "mtatax", surcharge, "tipamount", "tollsamount")
-    return [part if part is surcharge else finite_or_null(part) for part in parts]
+    return [finite_or_null(part) if isinstance(part, str) else part for part in parts]
 
 
 def component_total() -> Column:
@@ -53,18 +53,18 @@ def mismatched_totals(archive: DataFrame) -> DataFrame:
 
 def route_fences(trips: DataFrame) -> DataFrame:
     """Each route's trips, median fare and Tukey's upper fence, from exact quartiles."""
-    fares = value_counts(trips, ROUTE, F.col("fareamount"))
-    quartiles = exact_quantiles(fares, ROUTE, {"q1": 0.25, "median_fare": 0.5, "q3": 0.75})
+    wanted = {"q1": 0.25, "median_fare": 0.5, "q3": 0.75}
+    count = {"route_trips": F.count("*")}
+    routes = exact_quantiles(trips, ROUTE, F.col("fareamount"), wanted, count)
     fence = F.col("q3") + FENCE_SPREADS * (F.col("q3") - F.col("q1"))
-    return quartiles.select(
-        *ROUTE, F.col("values").alias("route_trips"), "median_fare", fence.alias("upper_fence")
-    )
+    return routes.withColumn("upper_fence", fence).drop("q1", "q3")
 
 
 def fare_outliers(archive: DataFrame) -> DataFrame:
     """The trips whose fare lies above the fence of their route."""
     fare = F.col("fareamount")
-    trips = archive.select("trip_id", *ROUTE, fare).dropna(subset=ROUTE).where(is_finite(fare) & (fare > 0))
+    paid = archive.where(is_finite(fare) & (fare > 0))
+    trips = paid.select("trip_id", *ROUTE, fare).dropna(subset=ROUTE)
     fences = Lookup(materialize(route_fences(trips)), ROUTE, weight="route_trips")
     compared = fences.join(trips, "inner", spread_by="trip_id")
     return compared.where(fare - F.col("upper_fence") > FENCE_MARGIN)

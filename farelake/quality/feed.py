@@ -1,4 +1,4 @@
-"""The health of the broker feed, from the message envelopes: what was lost and where the load is."""
+"""The health of the feed, from the message envelopes: what was lost and where the load is."""
 
 from __future__ import annotations
 
@@ -40,8 +40,8 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
 def partition_load(messages: DataFrame) -> DataFrame:
     """For each partition and hour: volume, redeliveries, share of the feed and busiest gateway."""
     slot = ["partition_id", "hour_start"]
-    # Sequence numbers are nearly consecutive, so bitmaps of 64 count the distinct ones exactly while
-    # shuffling far fewer rows. Redeliveries equal their original, so the counts of gateways add up.
+    # Sequence numbers are nearly consecutive, so bitmaps of 64 count the distinct ones exactly with
+    # a smaller shuffle. Redeliveries equal their original, so the counts of gateways add up.
     bitmaps = group_totals(
         messages.withColumn("hour_start", period_start("enqueued_time", HOUR)),
         [*slot, "partition_key", F.shiftright("sequence_number", 6)],
@@ -54,7 +54,8 @@ def partition_load(messages: DataFrame) -> DataFrame:
 
     sums = {name: F.sum(name) for name in ("deliveries", "redeliveries", "body_bytes")}
     gateways = group_totals(bitmaps, [*slot, "partition_key"], sums)
-    standing = F.when(F.col("partition_key").isNotNull(), F.struct(-F.col("deliveries"), "partition_key"))
+    has_gateway = F.col("partition_key").isNotNull()
+    standing = F.when(has_gateway, F.struct(-F.col("deliveries"), "partition_key"))
     load = group_totals(gateways, slot, {**sums, "top_gateway": F.min(standing).partition_key})
     hour_share = F.col("deliveries") / F.sum("deliveries").over(Window.partitionBy("hour_start"))
     return load.select(*slot, *sums, hour_share.alias("hour_share"), "top_gateway")

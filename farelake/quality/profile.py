@@ -9,17 +9,18 @@ from pyspark.sql.types import FractionalType, IntegralType, StringType, StructFi
 from farelake.functions.measures import finite_or_null
 from farelake.sources.datasets import read_dataset
 
-# Distinct values are counted in a column of their own kind: as doubles, large integers would collide.
+# Distinct values are counted in a column of their own kind: as doubles, large integers collide.
 _KINDS = {"string": StringType, "bigint": IntegralType, "double": FractionalType}
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row for each column: its nulls, its non-finite values, and what the remaining ones are like.
+    """One row for each column: its nulls, its non-finite values, and what the others are like.
 
     The distinct count is exact. For text, the range and the mean describe the length.
     """
     fields = rows.schema.fields
-    unsupported = [field.name for field in fields if not isinstance(field.dataType, (*_KINDS.values(),))]
+    supported = tuple(_KINDS.values())
+    unsupported = [field.name for field in fields if not isinstance(field.dataType, supported)]
     if unsupported:
         raise TypeError(f"only text and number columns can be profiled, not {unsupported}")
     summary = rows.agg(F.array(*map(_summary, fields)).alias("columns")).select(F.inline("columns"))

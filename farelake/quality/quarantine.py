@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake import schemas
 from farelake.medallion.layers import Layers
-from farelake.operators.decoding import JSON_WHITESPACE, is_json, parse_json, utf8_text
+from farelake.operators.decoding import is_blank, is_json, parse_json, parser_text
 from farelake.sources.datasets import stream_dataset
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LiveResult, start_stream
@@ -26,10 +26,10 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     - `no_vendor`: `vendorID` is missing or null
     """
     text = F.col("text")
-    decoded = messages.withColumn("text", utf8_text(F.col("body")))
+    decoded = messages.withColumn("text", parser_text(F.col("body")))
     parsed = parse_json(decoded, "text", schemas.TRIP, into="trip", mistyped="bad_fields")
     unreadable = (
-        F.when(text.isNull() | (F.ltrim(text, F.lit(JSON_WHITESPACE)) == ""), "empty")
+        F.when(is_blank(text), "empty")
         .when(is_json(text), "not_object")
         .otherwise("not_json")
     )
@@ -42,7 +42,9 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumns(verdict).drop("text")
 
 
-def start_screened_bronze(messages: DataFrame, layers: Layers, every: str | None = None) -> LiveResult:
+def start_screened_bronze(
+    messages: DataFrame, layers: Layers, every: str | None = None
+) -> LiveResult:
     """Append good messages to bronze and bad ones, byte for byte, to the quarantine, the result.
 
     It uses bronze's checkpoint, so it can take over from the plain hop in mid-feed.

@@ -2,7 +2,8 @@ WITH hourly AS (
     SELECT
         *,
         date_trunc('hour', enqueued_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
-        count(partition_key) OVER (PARTITION BY partition_id, hour_start, partition_key) AS gateway_rows
+        count(partition_key) OVER (PARTITION BY partition_id, hour_start, partition_key)
+            AS gateway_rows
     FROM trip_messages
 )
 SELECT

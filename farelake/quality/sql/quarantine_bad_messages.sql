@@ -1,9 +1,12 @@
 WITH checked AS (
     SELECT *, concat_ws(
         ',',
-        if(tpeppickupdatetime IS NULL AND (doc ->> 'tpepPickupDateTime') IS NOT NULL, 'tpepPickupDateTime', NULL),
-        if(tpepdropoffdatetime IS NULL AND (doc ->> 'tpepDropoffDateTime') IS NOT NULL, 'tpepDropoffDateTime', NULL),
-        if(passengercount IS NULL AND (doc ->> 'passengerCount') IS NOT NULL, 'passengerCount', NULL),
+        if(tpeppickupdatetime IS NULL AND (doc ->> 'tpepPickupDateTime') IS NOT NULL,
+            'tpepPickupDateTime', NULL),
+        if(tpepdropoffdatetime IS NULL AND (doc ->> 'tpepDropoffDateTime') IS NOT NULL,
+            'tpepDropoffDateTime', NULL),
+        if(passengercount IS NULL AND (doc ->> 'passengerCount') IS NOT NULL,
+            'passengerCount', NULL),
         if(tripdistance IS NULL AND (doc ->> 'tripDistance') IS NOT NULL, 'tripDistance', NULL),
         if(startlon IS NULL AND (doc ->> 'startLon') IS NOT NULL, 'startLon', NULL),
         if(startlat IS NULL AND (doc ->> 'startLat') IS NOT NULL, 'startLat', NULL),

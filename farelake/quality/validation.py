@@ -30,10 +30,11 @@ MAX_AGE_AT_INGESTION = 720 * HOUR
 def rule_breaches() -> dict[str, Column]:
     """When a row breaks each rule. A null, NaN or infinite value breaks only `missing_value`."""
     distance, fare, total = map(finite_or_null, ("trip_distance", "fair_amount", TOTAL))
-    others = ("vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "ingestion_date")
+    times = ("pickup_datetime", "dropoff_datetime", "ingestion_date")
+    values = ("vendor_id", *times, "passenger_count", distance, fare, total)
     age = micros_between("pickup_datetime", "ingestion_date")
     return {
-        "missing_value": reduce(or_, map(F.isnull, (distance, fare, total, *others))),
+        "missing_value": reduce(or_, map(F.isnull, values)),
         "bad_duration": ~is_possible_duration(silver_minutes()),
         "bad_clock": ~age.between(0, micros(MAX_AGE_AT_INGESTION)),
         "bad_distance": ~is_plausible_distance(distance),

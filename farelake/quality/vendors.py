@@ -7,32 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.instants import HOUR, SECOND, micros, micros_between
-from farelake.operators.joins import join_null_safe
-from farelake.operators.quantiles import exact_quantiles, value_counts
+from farelake.operators.quantiles import exact_quantiles
 from farelake.sources.datasets import read_dataset
 
-LAG_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
+LAG_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99, "max_seconds": 1}
 
 
 def ingestion_lag(silver: DataFrame) -> DataFrame:
     """For each vendor, the seconds from drop-off to silver. Negative lags are only counted."""
     lag = micros_between("dropoff_datetime", "ingestion_date") / micros(SECOND)
-    lags = value_counts(silver.where(F.col("dropoff_datetime").isNotNull()), ["vendor_id"], lag)
-    seconds = F.col("value")
-
-    def trips_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
-
-    totals = lags.groupBy("vendor_id").agg(
-        trips_where(seconds >= 0).alias("trips"),
-        trips_where(seconds < 0).alias("future_trips"),
-        trips_where(seconds > HOUR / SECOND).alias("over_one_hour"),
-        F.max(F.when(seconds >= 0, seconds)).alias("max_seconds"),
-    )
-    quantiles = exact_quantiles(lags.where(seconds >= 0), ["vendor_id"], LAG_QUANTILES)
-    return join_null_safe(totals, quantiles, ["vendor_id"], "left").select(
-        "vendor_id", "trips", "future_trips", "over_one_hour", *LAG_QUANTILES, "max_seconds"
-    )
+    counts = {
+        "trips": F.count_if(lag >= 0),
+        "future_trips": F.count_if(lag < 0),
+        "over_one_hour": F.count_if(lag > HOUR / SECOND),
+    }
+    ended = silver.where(F.col("dropoff_datetime").isNotNull())
+    return exact_quantiles(ended, ["vendor_id"], F.when(lag >= 0, lag), LAG_QUANTILES, counts)
 
 
 def normal_vendor_id(vendor_id: Column) -> Column:

@@ -20,9 +20,8 @@ from farelake.functions.instants import (
     utc_date,
     weekday,
 )
-from farelake.operators.joins import join_null_safe
 from farelake.operators.ordered import scan_in_order
-from farelake.operators.quantiles import exact_quantiles, value_counts
+from farelake.operators.quantiles import exact_quantiles
 from farelake.operators.totals import group_totals
 from farelake.plans.trips import (
     LONGEST_TRIP,
@@ -40,7 +39,7 @@ SKETCH_BITS = 14
 
 
 def weekly_profile(silver: DataFrame) -> DataFrame:
-    """Trips, distance, speed and exact duration quantiles for each UTC weekday and hour of pickup."""
+    """Trips, distance, speed and exact duration quantiles by UTC weekday and hour of pickup."""
     trips = silver.select(
         weekday("pickup_datetime").alias("day_of_week"),
         hour_of_day("pickup_datetime").alias("hour_of_day"),
@@ -48,22 +47,26 @@ def weekly_profile(silver: DataFrame) -> DataFrame:
         "trip_distance",
     ).where(is_typical_duration("minutes") & is_plausible_distance("trip_distance"))
     slot = ["day_of_week", "hour_of_day"]
-    durations = value_counts(trips, slot, F.col("minutes"), {"miles": F.sum("trip_distance")})
-    hours = F.sum(F.col("value") * F.col("rows")) / (HOUR / MINUTE)
-    measures = {
-        "trips": F.sum("rows"),
-        "mean_distance": F.sum("miles") / F.sum("rows"),
-        "speed_mph": F.sum("miles") / hours,
+    quantiles = {"median_minutes": 0.5, "p90_minutes": 0.9}
+    sums = {
+        "trips": F.count("*"),
+        "miles": F.sum("trip_distance"),
+        "hours": F.sum("minutes") / (HOUR / MINUTE),
     }
-    quantiles = exact_quantiles(durations, slot, {"median_minutes": 0.5, "p90_minutes": 0.9})
-    return group_totals(durations, slot, measures).join(quantiles.drop("values"), slot)
+    return exact_quantiles(trips, slot, F.col("minutes"), quantiles, sums).select(
+        *slot,
+        "trips",
+        (F.col("miles") / F.col("trips")).alias("mean_distance"),
+        (F.col("miles") / F.col("hours")).alias("speed_mph"),
+        *quantiles,
+    )
 
 
 def hourly_peaks(silver: DataFrame) -> DataFrame:
     """The most trips under way at one instant of each hour, and the first such instant.
 
-    A trip is cut at the hours it crosses, and counts as starting anew in each. Hours then owe nothing
-    to each other, and are swept in parallel over their net changes for each instant.
+    A trip is cut at the hours it crosses, and counts as starting anew in each. Hours then owe
+    nothing to each other, and are swept in parallel over their net changes for each instant.
     """
     hour_length = micros(HOUR)
     pickup, dropoff = F.unix_micros("pickup_datetime"), F.unix_micros("dropoff_datetime")
@@ -81,7 +84,8 @@ def hourly_peaks(silver: DataFrame) -> DataFrame:
     )
     under_way = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
     standing = F.struct(under_way.alias("trips"), (-F.col("at")).alias("earliness"))
-    peaks = changes.withColumn("standing", standing).groupBy("hour").agg(F.max("standing").alias("peak"))
+    swept = changes.withColumn("standing", standing)
+    peaks = group_totals(swept, ["hour"], {"peak": F.max("standing")})
     return peaks.select(
         F.timestamp_micros(hour_start).alias("hour_start"),
         F.col("peak.trips").alias("peak_trips"),
@@ -97,7 +101,7 @@ def cab_waits(archive: DataFrame, longest_wait: timedelta = 2 * HOUR) -> DataFra
     times = ["tpeppickupdatetime", "tpepdropoffdatetime"]
     trips = (
         archive.where(F.col("publisher").isNotNull() & is_possible_duration(reported_minutes()))
-        .groupBy("publisher", *times)
+        .groupBy(*times, "publisher")
         .agg(F.min_by(F.struct("pulocationid", "dolocationid"), "trip_id").alias("first_report"))
         .select("publisher", *times, "first_report.*")
     )
@@ -113,18 +117,15 @@ def cab_waits(archive: DataFrame, longest_wait: timedelta = 2 * HOUR) -> DataFra
 
 def idle_time_by_zone(archive: DataFrame) -> DataFrame:
     """The number, mean and exact median of the waits that follow a drop-off in each zone."""
-    waits = value_counts(
-        cab_waits(archive), ["zone_id"], F.col("minutes"), {"same_zone": F.count_if("same_zone")}
-    )
-    measures = {
-        "waits": F.sum("rows"),
-        "mean_minutes": F.sum(F.col("value") * F.col("rows")) / F.sum("rows"),
-        "same_zone_waits": F.sum("same_zone"),
+    waits = materialize(cab_waits(archive))
+    sums = {
+        "waits": F.count("*"),
+        "waited": F.sum("minutes"),
+        "same_zone_waits": F.count_if("same_zone"),
     }
-    medians = exact_quantiles(waits, ["zone_id"], {"median_minutes": 0.5})
-    return join_null_safe(group_totals(waits, ["zone_id"], measures), medians, ["zone_id"]).select(
-        "zone_id", "waits", "mean_minutes", "median_minutes", "same_zone_waits"
-    )
+    zones = exact_quantiles(waits, ["zone_id"], F.col("minutes"), {"median_minutes": 0.5}, sums)
+    mean = (F.col("waited") / F.col("waits")).alias("mean_minutes")
+    return zones.select("zone_id", "waits", mean, "median_minutes", "same_zone_waits")
 
 
 def active_cabs(archive: DataFrame) -> DataFrame:
@@ -132,10 +133,11 @@ def active_cabs(archive: DataFrame) -> DataFrame:
 
     Trips are reduced to one HyperLogLog sketch for each day; the longer spans are unions of those.
     """
-    trips = archive.select(utc_date(exact_timestamp("tpeppickupdatetime")).alias("pickup_day"), "publisher")
+    day = utc_date(exact_timestamp("tpeppickupdatetime")).alias("pickup_day")
+    trips = archive.select(day, "publisher").dropna()
     # The sketch would pass over an empty name, but not over its hash.
     cabs = F.hll_sketch_agg(F.xxhash64("publisher"), SKETCH_BITS)
-    days = materialize(group_totals(trips.dropna(), ["pickup_day"], {"trips": F.count("*"), "cabs": cabs}))
+    days = materialize(group_totals(trips, ["pickup_day"], {"trips": F.count("*"), "cabs": cabs}))
 
     later_days = F.date_add("pickup_day", F.col("days_later")).alias("pickup_day")
     weeks = group_totals(

@@ -3,7 +3,8 @@ WITH trips AS (
     FROM trip_archive
     WHERE publisher IS NOT NULL
         AND tpepdropoffdatetime::HUGEINT - tpeppickupdatetime BETWEEN 1 AND 6 * 3600000
-    QUALIFY trip_id = min(trip_id) OVER (PARTITION BY publisher, tpeppickupdatetime, tpepdropoffdatetime)
+    QUALIFY trip_id
+        = min(trip_id) OVER (PARTITION BY publisher, tpeppickupdatetime, tpepdropoffdatetime)
 ),
 pauses AS (
     SELECT

@@ -13,7 +13,8 @@ SELECT
     today.* EXCLUDE (total),
     round(today.total, 2) AS amount,
     round(sum(other.total) FILTER (other.pickup_day > today.pickup_day - 7), 2) AS amount_7_days,
-    round(sum(other.total) FILTER (other.pickup_day = today.pickup_day - 7), 2) AS amount_week_before
+    round(sum(other.total) FILTER (other.pickup_day = today.pickup_day - 7), 2)
+        AS amount_week_before
 FROM days AS today
 JOIN days AS other
     ON other.vendor_id IS NOT DISTINCT FROM today.vendor_id

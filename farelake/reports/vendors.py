@@ -34,7 +34,7 @@ def gold_history(silver: DataFrame) -> DataFrame:
 
 
 def period_rollup(silver: DataFrame) -> DataFrame:
-    """Totals by vendor and day, by vendor and month, by vendor, and over all, told apart by `grain`.
+    """Totals by vendor and day, by vendor and month, by vendor and over all, as `grain` says.
 
     The coarser grains are built from the daily totals, so each trip is aggregated once.
     """
@@ -44,7 +44,8 @@ def period_rollup(silver: DataFrame) -> DataFrame:
         "distance": finite_sum("trip_distance"),
         "passengers": F.sum("passenger_count"),
     }
-    days = group_totals(silver, ["vendor_id", utc_date("pickup_datetime").alias("pickup_day")], measures)
+    day = utc_date("pickup_datetime").alias("pickup_day")
+    days = group_totals(silver, ["vendor_id", day], measures)
     totals = [
         F.zeroifnull(F.sum("trips")).alias("trips"),
         round_total(F.sum("amount")).alias("amount"),
@@ -64,7 +65,8 @@ def period_rollup(silver: DataFrame) -> DataFrame:
     )
     # Unlike a grouping set, a plain aggregate has its one row even when there are no trips.
     overall = days.agg(F.lit("all").alias("grain"), *totals)
-    return by_vendor.unionByName(overall, allowMissingColumns=True).select("grain", *keys, *measures)
+    report = by_vendor.unionByName(overall, allowMissingColumns=True)
+    return report.select("grain", *keys, *measures)
 
 
 def daily_trend(silver: DataFrame) -> DataFrame:
@@ -76,14 +78,15 @@ def daily_trend(silver: DataFrame) -> DataFrame:
     )
     market = group_totals(days, ["pickup_day"], {"all_trips": F.sum("trips")})
     calendar = Window.partitionBy("vendor_id").orderBy(F.unix_date("pickup_day"))
+    trailing_week, a_week_before = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-7, -7)
     return days.join(market, "pickup_day").select(
         "vendor_id",
         "pickup_day",
         "trips",
         (F.col("trips") / F.col("all_trips")).alias("trip_share"),
         round_total("revenue").alias("amount"),
-        round_total(F.sum("revenue").over(calendar.rangeBetween(-6, 0))).alias("amount_7_days"),
-        round_total(F.sum("revenue").over(calendar.rangeBetween(-7, -7))).alias("amount_week_before"),
+        round_total(F.sum("revenue").over(trailing_week)).alias("amount_7_days"),
+        round_total(F.sum("revenue").over(a_week_before)).alias("amount_week_before"),
     )
 
 

@@ -49,6 +49,9 @@ MESSAGE = schema_of(
     body=BINARY,
 )
 
+# Deliveries that are equal in these columns are the same message.
+POSITION = ("partition_id", "sequence_number")
+
 # The JSON keys of a trip message and their types, as cabs send them.
 TRIP = schema_of(
     vendorID=STRING,

@@ -50,7 +50,8 @@ class SnapshotTable(Table):
         return f"{self._storage} WHERE " + (f"{LOAD} IN ({listed})" if loads else "false")
 
     def _view_query(self) -> str:
-        return f"SELECT {self._column_list()} FROM {self._current_rows_sql(_current(self._loads()))}"
+        rows = self._current_rows_sql(_current(self._loads()))
+        return f"SELECT {self._column_list()} FROM {rows}"
 
 
 class KeyedTable(SnapshotTable):
@@ -76,7 +77,9 @@ class KeyedTable(SnapshotTable):
         """Make `rows`, one for each key, the table's contents."""
         super().replace(rows.withColumn(_REMOVED, F.lit(False)), label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, delete_if: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, delete_if: str | None = None
+    ) -> None:
         """Update the keys that the table knows and insert the others; `rows` has one row for each.
 
         Where the boolean column `delete_if` is true, the key is deleted instead. A label that is
@@ -84,7 +87,7 @@ class KeyedTable(SnapshotTable):
         """
         removed = F.col(delete_if) if delete_if else F.lit(False)
         self._store(rows.withColumn(_REMOVED, removed), _CHANGES, label)
-        # Folding comes last, because `rows` may have been planned against the loads that it outdates.
+        # Folding comes last, because `rows` may have been planned on the loads that it outdates.
         if len(_current(self._loads())) > self.max_loads:
             self.replace(self.read())
 
@@ -97,12 +100,19 @@ class KeyedTable(SnapshotTable):
         )
         self.upsert(totals, label)
 
+    def read_where(self, condition: str) -> DataFrame:
+        """The rows that meet an SQL condition, which is applied as the files are scanned.
+
+        No update may make a row stop meeting it, or that row's older state would show.
+        """
+        return self.spark.sql(self._view_query(condition))
+
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(_REMOVED, BooleanType())])
 
-    def _view_query(self) -> str:
+    def _view_query(self, condition: str = "true") -> str:
         loads = _current(self._loads())
-        rows = self._current_rows_sql(loads)
+        rows = f"{self._current_rows_sql(loads)} AND ({condition})"
         if len(loads) > 1:
             keys = ", ".join(f"`{key}`" for key in self.keys)
             age = f"row_number() OVER (PARTITION BY {keys} ORDER BY {LOAD} DESC)"

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -61,6 +61,8 @@ class Table:
         """
         known = self.spark.catalog.tableExists(self.name)
         if known:
+            if not self.spark.catalog.tableExists(self._storage):
+                raise ValueError(f"{self.name} is taken by a table that is not written in loads")
             self.schema = self.spark.table(self.name).schema
         partitioning = [StructField(column, StringType()) for column in self.partition_columns]
         columns = StructType([*self._stored_schema(), *partitioning])
@@ -171,30 +173,29 @@ class Table:
 class AppendTable(Table):
     """A table that grows by loads and can itself be read as a stream.
 
-    With `dated_by`, the name of a timestamp column, each load is divided by that column's UTC day.
-    Old days can then be deleted without rewriting a file, so no stream sees a kept row twice.
+    Rows are filed under a UTC day: that of the timestamp column `dated_by`, or else the day on
+    which they are written. Old days can then be deleted without rewriting a file, so no stream
+    sees a kept row twice.
     """
 
+    partition_columns = (LOAD, DAY)
+
     def __init__(
         self, spark: SparkSession, name: str, schema: StructType, dated_by: str | None = None
     ):
         super().__init__(spark, name, schema)
         self.dated_by = dated_by
-        if dated_by:
-            self.partition_columns = (LOAD, DAY)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add a batch as it is partitioned. A label that is already stored adds nothing."""
+        """Add a batch, unshuffled, as the load `label`. If that is already stored, do nothing."""
         self._publish(rows, label)
 
-    def insert(self, rows: DataFrame) -> str:
-        """Add rows in bulk, and return the id of their load."""
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows in bulk."""
         if self.dated_by:
             # History spans many days. Without this, every task would write a small file for each.
             rows = rows.withColumn(DAY, utc_date(self.dated_by)).hint("rebalance", DAY)
-        load_id = f"bulk-{unique_name()}"
-        self._publish(rows, load_id)
-        return load_id
+        self._publish(rows, f"bulk-{unique_name()}")
 
     def replace(self, rows: DataFrame) -> None:
         """Swap all rows for `rows`, which may be computed from the table itself.
@@ -207,10 +208,11 @@ class AppendTable(Table):
         self._delete(earlier)
 
     def expire(self, before: date) -> None:
-        """Delete the rows whose `dated_by` lies before a UTC day."""
-        if not self.dated_by:
-            raise ValueError(f"{self.name} is not divided by day")
-        if type(before) is not date:
+        """Delete the rows that are filed under earlier days.
+
+        Streams may keep running. They retract nothing, and never see rows they had yet to read.
+        """
+        if isinstance(before, datetime):
             raise TypeError("rows expire by whole days: pass a date")
         self._delete(part for part in self._partitions() if part[DAY] < before.isoformat())
 
@@ -220,7 +222,8 @@ class AppendTable(Table):
         stored = {name.lower() for name in self.spark.table(self._storage).columns}
         added = StructType([field for field in schema if field.name.lower() not in stored])
         if added:
-            self.spark.sql(f"ALTER TABLE {self._storage} ADD COLUMNS ({added.toNullable().toDDL()})")
+            columns = added.toNullable().toDDL()
+            self.spark.sql(f"ALTER TABLE {self._storage} ADD COLUMNS ({columns})")
         self.schema = self.spark.table(self._storage).drop(*self.partition_columns).schema
         self._update_view()
 
@@ -246,14 +249,14 @@ class AppendTable(Table):
         if self.dated_by:
             rows.withColumn(DAY, utc_date(self.dated_by)).write.partitionBy(DAY).parquet(staged.uri)
             return bool(_days_in(staged))
-        rows.write.parquet(staged.uri)
-        # Only a write's first task leaves a file when it has no rows.
-        files = [name for name in staged.names() if name.endswith(".parquet")]
-        return len(files) > 1 or not self.spark.read.schema(rows.schema).parquet(staged.uri).isEmpty()
+        today = staged / f"{DAY}={datetime.now(timezone.utc).date()}"
+        rows.write.parquet(today.uri)
+        # Only the first task leaves a file when it has no rows, so a second file proves rows.
+        if sum(name.endswith(".parquet") for name in today.names()) > 1:
+            return True
+        return not self.spark.read.schema(rows.schema).parquet(today.uri).isEmpty()
 
     def _partitions_of(self, load_id: str, folder: Folder) -> list[Partition]:
-        if not self.dated_by:
-            return super()._partitions_of(load_id, folder)
         return [{LOAD: load_id, DAY: day} for day in _days_in(folder)]
 
 

@@ -42,7 +42,9 @@ class Workspace:
         """A throwaway workspace, whose names cannot collide with tables that matter."""
         return cls(spark, scratch_path(spark), suffix=_SCRATCH_MARK + unique_name())
 
-    def append_table(self, name: str, schema: StructType, dated_by: str | None = None) -> AppendTable:
+    def append_table(
+        self, name: str, schema: StructType, dated_by: str | None = None
+    ) -> AppendTable:
         """The append-only table `namespace.table`, created if absent."""
         return self._table(AppendTable, name, schema, dated_by=dated_by)
 
@@ -81,6 +83,6 @@ class Workspace:
 
 
 def drop_scratch_workspaces(spark: SparkSession) -> None:
-    """Drop the tables of the scratch workspaces that this process made, once their rows are read."""
+    """Drop the scratch workspaces that this process made. Read their results first."""
     for row in spark.sql(f"SHOW SCHEMAS LIKE '*{_SCRATCH_MARK}*'").collect():
         spark.sql(f"DROP SCHEMA IF EXISTS {row[0]} CASCADE")

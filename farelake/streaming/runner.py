@@ -81,9 +81,10 @@ def start_stream(
 ) -> StreamingQuery:
     """Start or resume a stream that hands each batch, with its label, to `store`.
 
-    `tables` are those that `store` writes. With `every`, such as "30 seconds", the stream runs until
-    it is stopped; without, it ends when the input that is there now is used up. `start` is where a
-    stateless stream begins the first time, `earliest` or `latest`; after that, saved progress rules.
+    `tables` are those that `store` writes. With `every`, such as "30 seconds", the stream runs
+    until it is stopped; without, it ends when the input that is there now is used up. `start` is
+    where a stateless stream begins the first time, `earliest` or `latest`. After that, saved
+    progress overrides it.
     """
     if start not in (EARLIEST, LATEST):
         raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")

@@ -1,8 +1,8 @@
 """Sessions over a stream whose rows may be late by any amount.
 
-Spark's `session_window` sends all rows of a key to one task and, unless it re-emits every session in
-every batch, needs a watermark that turns late rows away. Here the sessions live in a table, and each
-batch rewrites the few that it touches.
+Spark's `session_window` sends all rows of a key to one task and, unless it emits every session in
+every batch, needs a watermark that turns late rows away. Here the sessions live in a table, and
+each batch rewrites the few that it touches.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.instants import micros, micros_between, period_number
+from farelake.functions.measures import clamp
 from farelake.operators.joins import join_null_safe
 from farelake.operators.totals import group_totals
 from farelake.storage.results import KeyedTable
 from farelake.storage.workspace import Workspace
 from farelake.streaming.sinks import cached
 
+# Time is cut into this many eras from the epoch on; the first and the last are open-ended.
+_ERA, _ERAS = timedelta(days=1000), 50
+
 
 @dataclass(frozen=True)
 class Sessions:
@@ -41,10 +45,9 @@ class Sessions:
     def update(self, table: KeyedTable, events: DataFrame, label: str | None = None) -> None:
         """Fold a batch of events into the stored sessions, which it may extend or join."""
         with cached(self._pieces(events)) as pieces:
-            parts = pieces.withColumn("stored", F.lit(False)).unionByName(
-                self._within_reach(table.read(), pieces).withColumn("stored", F.lit(True))
-            )
-            table.upsert(self._merged(parts), label, delete_if="absorbed")
+            fresh = pieces.withColumn("stored", F.lit(False))
+            stored = self._within_reach(table, pieces).withColumn("stored", F.lit(True))
+            table.upsert(self._merged(fresh.unionByName(stored)), label, delete_if="absorbed")
 
     def _pieces(self, events: DataFrame) -> DataFrame:
         """Events within one period of length `gap` share a session, so they are added up at once.
@@ -55,23 +58,36 @@ class Sessions:
         measures = {"first_at": F.min(self.time), "last_at": F.max(self.time), **self.sums}
         return group_totals(events, [self.key, period], measures).drop("period")
 
-    def _within_reach(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        reach = group_totals(pieces, [self.key], {"from": F.min("first_at"), "to": F.max("last_at")})
-        apart = F.greatest(micros_between("last_at", "from"), micros_between("to", "first_at"))
-        return join_null_safe(stored, reach, [self.key]).where(apart <= micros(self.gap)).drop("from", "to")
+    def _within_reach(self, table: KeyedTable, pieces: DataFrame) -> DataFrame:
+        """The stored sessions that `pieces` might touch."""
+        extent = {
+            "reach_from": F.unix_micros(F.min("first_at")) - micros(self.gap),
+            "reach_to": F.unix_micros(F.max("last_at")) + micros(self.gap),
+        }
+        touches = "unix_micros(last_at) >= {} AND unix_micros(first_at) <= {}".format
+        # History far from the batch is not even shuffled. The batch's extent is taken for each era,
+        # so that a few rows from 1970 do not stretch it over everything.
+        era = clamp(period_number("first_at", _ERA), 0, _ERAS)
+        extents = group_totals(pieces, [era], extent).select(*extent).collect()
+        near = table.read_where(" OR ".join(touches(*row) for row in extents) or "false")
+
+        reach = group_totals(pieces, [self.key], extent)
+        return join_null_safe(near, reach, [self.key]).where(touches(*extent)).drop(*extent)
 
     def _merged(self, parts: DataFrame) -> DataFrame:
         """The sessions that `parts` form, and a deletion for each stored one whose start moved."""
         in_order = Window.partitionBy(self.key).orderBy("first_at")
+        first_at, start = F.col("first_at"), F.col("session_start")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = micros_between(reached, "first_at") <= micros(self.gap)
-        opens_at = F.when(continues, F.lit(None)).otherwise(F.col("first_at"))
-        moved = F.col("stored") & (F.col("first_at") != F.col("start"))
+        continues = micros_between(reached, first_at) <= micros(self.gap)
+        moved = F.col("stored") & (first_at != start)
+        # A part that moved appears twice: once in its session, and once as its own deletion.
+        absorbed = F.explode(F.when(moved, F.lit([False, True])).otherwise(F.lit([False])))
         marked = (
-            parts.withColumn("opens_at", opens_at)
-            .withColumn("start", F.max("opens_at").over(in_order))
-            .withColumn("absorbed", F.explode(F.array_distinct(F.array(F.lit(False), moved))))
-            .withColumn("first_at", F.when(F.col("absorbed"), F.col("first_at")).otherwise(F.col("start")))
+            parts.withColumn("opens_at", F.when(continues, None).otherwise(first_at))
+            .withColumn("session_start", F.max("opens_at").over(in_order))
+            .withColumn("absorbed", absorbed)
+            .withColumn("first_at", F.when(F.col("absorbed"), first_at).otherwise(start))
         )
         measures = {"last_at": F.max("last_at"), **{name: F.sum(name) for name in self.sums}}
         return group_totals(marked, [self.key, "first_at", "absorbed"], measures)

@@ -1,4 +1,4 @@
-"""One sink for each output mode. All of them resume from their checkpoint and store a batch once.
+"""Sinks into tables. All of them resume from their checkpoint and store each batch once.
 
 `every` and `start` are explained at `start_stream`.
 """
@@ -42,6 +42,13 @@ def update_sink(
     return start_stream(stream, table.upsert, [table], checkpoint, "update", every)
 
 
+def arrivals_sink(
+    stream: DataFrame, table: AppendTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the rows of a stream that has been through `first_arrivals`."""
+    return start_stream(stream, table.append, [table], checkpoint, "update", every)
+
+
 def keep_appended(
     stream: DataFrame, workspace: Workspace, name: str, every: str | None = None
 ) -> LiveResult:
@@ -59,7 +66,11 @@ def keep_complete(
 
 
 def keep_updated(
-    stream: DataFrame, workspace: Workspace, name: str, keys: Sequence[str], every: str | None = None
+    stream: DataFrame,
+    workspace: Workspace,
+    name: str,
+    keys: Sequence[str],
+    every: str | None = None,
 ) -> LiveResult:
     """Run `update_sink` into a table of the workspace, created if absent."""
     table = workspace.keyed_table(name, stream.schema, keys)

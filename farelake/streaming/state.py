@@ -28,11 +28,13 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Rows with the same key must be copies of each other.
 
-    `dropDuplicates` would send all copies of a row to one task, which a sender stuck in a retry loop
-    can swamp. An aggregation merges them on the map side. It notes the earliest and the latest batch
-    time of each key, and those are equal only in the key's first batch. Batch times are saved with
-    the offsets, so a replay decides the same way.
+    `dropDuplicates` would send all copies of a row to one task, which a sender stuck in a retry
+    loop can swamp. An aggregation merges them on the map side. It notes the earliest and the latest
+    batch time of each key, and those are equal only in the key's first batch. Batch times are saved
+    with the offsets, so a replay decides the same way.
     """
+    # Copies agree on their texts too. As keys, these do not force a sort-based aggregation.
+    keys = [name for name, kind in stream.dtypes if name in keys or kind == "string"]
     measures = {
         "_first_batch": F.min("_batch_time"),
         "_last_batch": F.max("_batch_time"),

@@ -26,7 +26,10 @@ MONEY = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.25, 500.0, 500.01, 9
 MILES = [None, math.nan, math.inf, 0.0, -0.0, -1.0, 200.0, 200.01]
 DURATIONS = [-MINUTE, 0, 1, 900, MINUTE - 1, MINUTE, HOUR, 2 * HOUR, 6 * HOUR, 6 * HOUR + 1000]
 CLOCKS = [None, 0, -1500, -HOUR, -1, 1_712_000_000, 1_712_000_000_000_000, 2**63 - 1, -(2**63)]
-UNREADABLE = [None, b"", b" \t\r\n", b"junk", b'{"vendorID":"4"', b"[{}]", b"null", b"12", b"\xff\x8b"]
+PAYMENTS = ["1", "1", "1", "2", " CARD ", "Cash", "\t1", "", None]
+SURCHARGES = [" 0.30 ", "0,3", "", ".3", "3e-1", "0.3\n", None]
+MINUTES_TO_BROKER = [0, 30, 30, 90, 150, 180, 3000]
+UNREADABLE = [None, b"", b" \t\r\n", b"junk", b'{"vendorID":"4"', b"[{}]", b"null", b"12", b"\xff"]
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -57,7 +60,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
 def _zone(location_id: str, borough: str | None, *corners: tuple) -> dict:
     boundary = [{"lon": lon, "lat": lat} for lon, lat in corners] or None
-    return {"location_id": location_id, "zone_name": borough, "borough": borough, "boundary": boundary}
+    names = {"location_id": location_id, "zone_name": borough, "borough": borough}
+    return {**names, "boundary": boundary}
 
 
 ZONES = [
@@ -103,11 +107,11 @@ def _trips(chance: random.Random, count: int, start, days: int) -> list[dict]:
                 "endLat": mostly(chance.gauss(lat, 0.02), [None, 0.0]),
                 "rateCodeId": mostly(1, [None, 2, 99]),
                 "storeAndFwdFlag": mostly("N", [None, "Y"]),
-                "paymentType": chance.choice(["1", "1", "1", "2", " CARD ", "Cash", "\t1", "", None]),
+                "paymentType": chance.choice(PAYMENTS),
                 "fareAmount": mostly(fare, MONEY),
                 "extra": mostly(0.5, MONEY),
                 "mtaTax": 0.5,
-                "improvementSurcharge": mostly("0.3", [" 0.30 ", "0,3", "", ".3", "3e-1", "0.3\n", None]),
+                "improvementSurcharge": mostly("0.3", SURCHARGES),
                 "tipAmount": mostly(tip, MONEY),
                 "tollsAmount": mostly(0.0, MONEY),
                 "totalAmount": mostly(round(fare + tip + 1.3, 2), money),
@@ -173,7 +177,7 @@ def _messages(chance: random.Random, trips: list[dict]) -> list[dict]:
         sent = pickup if pickup and pickup.year == 2024 else utc(2024, 4, 4)
         envelope = {
             "partition_id": partition,
-            "enqueued_time": sent + timedelta(minutes=chance.choice([0, 30, 30, 90, 150, 180, 3000])),
+            "enqueued_time": sent + timedelta(minutes=chance.choice(MINUTES_TO_BROKER)),
             "partition_key": chance.choice(["gw-a", "gw-a", "gw-a", "gw-b", "gw-B", "", None]),
             "publisher": chance.choice(CABS),
         }

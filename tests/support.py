@@ -26,7 +26,7 @@ def message(body: dict | str | bytes | None, number: int = 0, **envelope) -> dic
         body = json.dumps(body)
     if isinstance(body, str):
         body = body.encode()
-    defaults = {"partition_id": "0", "enqueued_time": NOON, "partition_key": "gw", "publisher": "cab"}
+    defaults = dict(partition_id="0", enqueued_time=NOON, partition_key="gw", publisher="cab")
     return {"sequence_number": number, **defaults, **envelope, "body": body}
 
 

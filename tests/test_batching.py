@@ -34,7 +34,7 @@ STREAMED_TABLE = {
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
-def test_three_shuffled_batches_and_a_crash_equal_one_batch(spark, workspace, folders, tmp_path, name):
+def test_shuffled_batches_and_a_crash_equal_one_batch(spark, workspace, folders, tmp_path, name):
     job, streamed = JOBS[name], STREAMED_TABLE[name]
     tables = {table: pq.read_table(f"{folders['awkward']}/{table}.parquet") for table in DATASETS}
     rows = tables.pop(streamed)

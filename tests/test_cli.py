@@ -30,8 +30,11 @@ def test_the_layers_can_be_run_and_looked_after(run, tmp_path):
     run("restate", *lake)
     assert "12.5" in run("show", "gold", *lake)
     assert run("recover", *lake) == "silver: caught up\ngold: caught up\n"
-    run("expire", *lake, "--before", "9999-01-01")
-    assert "acme" not in run("show", "silver", *lake)
+    for layer in ("bronze", "silver"):
+        run("expire", layer, *lake, "--before", "2000-01-01")
+        assert "acme" in run("show", layer, *lake)
+        run("expire", layer, *lake, "--before", "9999-01-01")
+        assert "acme" not in run("show", layer, *lake)
     assert "tipAmount" in run("show", "bronze", *lake, "--all-fields")
     run("purge", *lake)
     assert "acme" not in run("show", "gold", *lake)

@@ -20,10 +20,11 @@ DAY_MILLIS = 86_400_000
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_amount_quantiles_keep_their_rank_error_over_batches(spark, workspace, folders, tmp_path, tables):
+def test_amount_quantiles_keep_their_rank_error(spark, workspace, folders, tmp_path, tables):
     chance = random.Random(2)
     rising = sorted(chance.lognormvariate(3, 1) for _ in range(60_000))
-    rows = read_rows(folders[tables], "silver_taxi") + [{"vendor_id": "17", TOTAL: x} for x in rising]
+    rows = read_rows(folders[tables], "silver_taxi")
+    rows += [{"vendor_id": "17", TOTAL: total} for total in rising]
     for first in range(0, len(rows), 15_000):
         add_file(tmp_path, "silver_taxi", rows[first : first + 15_000])
     silver = stream_dataset(spark, str(tmp_path), "silver_taxi", maxFilesPerTrigger="1")

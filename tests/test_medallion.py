@@ -249,7 +249,8 @@ def test_a_preview_shows_rows_of_the_feed(spark, folders):
     messages = read_dataset(spark, folders["awkward"], "trip_messages")
     envelope = ["partition_id", "sequence_number", "enqueued_time", "size"]
     sized = messages.withColumn("size", F.length("body"))
-    everything = Counter(map(repr, tuples(bronze_trips(sized, ["vendorID", "totalAmount"], envelope))))
+    trips = bronze_trips(sized, ["vendorID", "totalAmount"], envelope)
+    everything = Counter(map(repr, tuples(trips)))
     shown = Counter(map(repr, tuples(jobs.preview_message_stream(spark, folders["awkward"]))))
     assert shown.total() == 100 and shown <= everything
 
@@ -263,7 +264,7 @@ def test_streams_leave_the_session_as_they_found_it(spark, lake):
 def test_progress_accounts_for_every_message_at_every_hop(spark, folders):
     messages = read_rows(folders["small"], "trip_messages")
     oldest = min(row["enqueued_time"] for row in messages)
-    log = sorted(records(stream_hop_progress(spark, folders["small"])), key=lambda row: row["batch_id"])
+    log = records(stream_hop_progress(spark, folders["small"]).orderBy("batch_id"))
     for hop in ("bronze", "silver", "gold"):
         batches = [row for row in log if row["hop"] == hop]
         first, last = batches[0], batches[-1]

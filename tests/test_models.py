@@ -65,7 +65,8 @@ def test_tipping(spark, folders, tables):
 
 @pytest.mark.parametrize("tables", ["small", "sample", "awkward"])
 def test_demand(spark, folders, tables):
-    boroughs = {zone["location_id"]: zone["borough"] for zone in read_rows(folders[tables], "taxi_zones")}
+    zones = read_rows(folders[tables], "taxi_zones")
+    boroughs = {zone["location_id"]: zone["borough"] for zone in zones}
     pickups = Counter(
         (boroughs.get(trip["pulocationid"]), trip["tpeppickupdatetime"] // 3_600_000)
         for trip in read_rows(folders[tables], "trip_archive")
@@ -87,7 +88,9 @@ def test_demand(spark, folders, tables):
 @pytest.mark.parametrize("tables", ["small", "sample", "awkward"])
 def test_fare_scores(spark, folders, tables):
     result = as_pandas(stream_fare_scoring(spark, folders[tables]))
-    metered = "minutes BETWEEN 1 AND 360 AND miles > 0 AND miles <= 200 AND fare > 0 AND fare <= 500"
+    metered = """
+        minutes BETWEEN 1 AND 360 AND miles > 0 AND miles <= 200 AND fare > 0 AND fare <= 500
+    """
     usable = f"""
         SELECT DISTINCT partition_id, sequence_number, fare FROM (
             SELECT *, fareamount AS fare, tripdistance AS miles,
@@ -111,7 +114,7 @@ def test_fare_scores(spark, folders, tables):
 
 
 def test_the_fare_model_is_kept_across_a_restart(spark, workspace, tmp_path):
-    ride = {"pickup_datetime": NOON, "dropoff_datetime": NOON + timedelta(minutes=5), "trip_distance": 1}
+    ride = dict(pickup_datetime=NOON, dropoff_datetime=NOON + timedelta(minutes=5), trip_distance=1)
     body = {"tpepPickupDateTime": 0, "tpepDropoffDateTime": 300_000, "tripDistance": 1}
     for number, fare in enumerate([10.0, 90.0]):
         add_file(tmp_path, "silver_taxi", [{**ride, "fair_amount": fare}])
@@ -121,22 +124,23 @@ def test_the_fare_model_is_kept_across_a_restart(spark, workspace, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "held_out_from", "answers", "compared"),
+    ("job", "held_out_from", "answers", "key"),
     [
-        (predict_trip_duration, TEST_FROM, {"fareamount": 1.0}, ["trip_id", "predicted_minutes"]),
-        (predict_card_tipping, TEST_FROM, {"tipamount": 0.0, "totalamount": 0.0}, ["trip_id", "tip_probability"]),
-        (forecast_borough_demand, FORECAST_FROM, {"pulocationid": "1"}, ["hour_start", "forecast_pickups"]),
+        (predict_trip_duration, TEST_FROM, {"fareamount": 1.0}, "trip_id"),
+        (predict_card_tipping, TEST_FROM, {"tipamount": 0.0, "totalamount": 0.0}, "trip_id"),
+        (forecast_borough_demand, FORECAST_FROM, {"pulocationid": "1"}, "hour_start"),
     ],
 )
-def test_held_out_answers_do_not_reach_a_model(spark, folders, tmp_path, job, held_out_from, answers, compared):
+def test_answers_do_not_reach_a_model(spark, folders, tmp_path, job, held_out_from, answers, key):
     archive = read_rows(folders["small"], "trip_archive")
     for trip in archive:
         if held_out_from <= (trip["tpeppickupdatetime"] or 0) < 2**62:
             trip.update(answers, tpepdropoffdatetime=trip["tpeppickupdatetime"] + 120_000)
     zones = read_rows(folders["small"], "taxi_zones")
-    honest = job(spark, folders["small"]).select(*compared)
+    honest = job(spark, folders["small"])
     altered = job(spark, write_tables(tmp_path, trip_archive=archive, taxi_zones=zones))
-    assert_same_rows(altered.select(*compared).join(honest, compared[0], "semi"), honest)
+    compared = [key, honest.columns[-1]]
+    assert_same_rows(altered.join(honest, key, "semi").select(*compared), honest.select(*compared))
 
 
 @pytest.mark.parametrize("training_trips", [0, 1, 40])
@@ -144,7 +148,7 @@ def test_held_out_answers_do_not_reach_a_model(spark, folders, tmp_path, job, he
 def test_predictions_without_any_variety_to_learn_from(spark, tmp_path, job, training_trips):
     ride = {"tripdistance": 2.0, "paymenttype": "1", "tipamount": 1.0}
     archive = [
-        {"trip_id": number, "tpeppickupdatetime": pickup, "tpepdropoffdatetime": pickup + 600_000, **ride}
+        dict(ride, trip_id=number, tpeppickupdatetime=pickup, tpepdropoffdatetime=pickup + 600_000)
         for number, pickup in enumerate([0] * training_trips + [TEST_FROM])
     ]
     ((_, _, prediction),) = job(spark, write_tables(tmp_path, trip_archive=archive)).collect()
@@ -153,10 +157,11 @@ def test_predictions_without_any_variety_to_learn_from(spark, tmp_path, job, tra
 
 def test_a_rigged_meter_ranks_its_cab_first(spark, folders, tmp_path):
     archive = read_rows(folders["sample"], "trip_archive")
-    rigged = [trip for trip in archive if 5 < (trip["fareamount"] or 0) < (trip["totalamount"] or 0)][::200]
-    for trip in rigged:
-        padding = 2 * trip["fareamount"]
-        trip.update(publisher="rigged", fareamount=1.5 * padding, totalamount=trip["totalamount"] + padding)
+    paid = [trip for trip in archive if 5 < (trip["fareamount"] or 0) < (trip["totalamount"] or 0)]
+    for trip in paid[::200]:
+        trip["publisher"] = "rigged"
+        trip["totalamount"] += 2 * trip["fareamount"]
+        trip["fareamount"] *= 3
     result = as_pandas(score_unusual_trips(spark, write_tables(tmp_path, trip_archive=archive)))
     caught = result[result.publisher == "rigged"]
     assert set(caught.cab_rank) == {1}
@@ -166,5 +171,6 @@ def test_a_rigged_meter_ranks_its_cab_first(spark, folders, tmp_path):
 
 def test_every_trip_gets_a_finite_score_and_its_own_rank(spark, folders):
     result = as_pandas(score_unusual_trips(spark, folders["awkward"])).sort_values("trip_rank")
-    assert list(result.trip_rank) == list(range(1, len(read_rows(folders["awkward"], "trip_archive")) + 1))
+    trips = len(read_rows(folders["awkward"], "trip_archive"))
+    assert list(result.trip_rank) == list(range(1, trips + 1))
     assert np.isfinite(result.score).all() and result.score.is_monotonic_decreasing

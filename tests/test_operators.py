@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations
 
@@ -12,16 +13,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.functions.geometry import Box
+from farelake.operators import joins
 from farelake.operators.clustering import k_means
 from farelake.operators.frames import small_frame
 from farelake.operators.graphs import connected_components, pagerank
 from farelake.operators.intervals import overlapping_pairs
 from farelake.operators.joins import Lookup
-from farelake.operators.ordered import SLICE, scan_in_order, with_place
-from farelake.operators.quantiles import exact_quantiles, value_counts
+from farelake.operators.ordered import scan_in_order, with_place
+from farelake.operators.quantiles import exact_quantiles
 from farelake.operators.regression import fit_plane
 from farelake.schemas import BIGINT, DOUBLE, STRING, schema_of
-from tests.support import assert_same_rows, records, settings
+from tests.support import assert_same_rows, records, settings, tuples
 
 # One key has about half of the rows.
 KEYS = ["hot"] * 4 + ["a", "b", "", None]
@@ -44,19 +46,26 @@ def like_large_data(spark):
         yield
 
 
-def test_quantiles_are_exact_across_slices(spark, like_large_data, chance):
-    rows = [(chance.choice(KEYS), chance.choice([1.0, None, chance.random()])) for _ in range(3000)]
-    rows += [("single", 4.0), ("blank", None), *(("hundred", float(n)) for n in range(1, 101))]
-    quantiles = {"low": 0.07, "half": 0.5, "high": 0.99, "top": 1}
-    counts = value_counts(small_frame(spark, rows, schema_of(key=STRING, x=DOUBLE)), ["key"], F.col("x"))
-    assert counts.where("key = 'hot'").select(SLICE).distinct().count() > 3
+@pytest.mark.parametrize(("sort_limit", "broadcast"), [(10_000, True), (5, True), (5, False)])
+def test_quantiles_are_exact(spark, like_large_data, chance, monkeypatch, sort_limit, broadcast):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows, limit_bytes: broadcast)
+    odd = [None, math.nan, math.inf, 0.0, 1e308, -1e308, 5e-324]
+    rows = [
+        (chance.choice(KEYS), chance.choice([1.0, 1 + chance.random() / 1e9, -chance.random()]))
+        for _ in range(3000)
+    ]
+    rows += [("odd", x) for x in odd] + [("hundred", float(n)) for n in range(1, 101)]
+    rows += [("single", 4.0), ("blank", None)]
+    wanted = {"p07": 0.07, "p50": 0.5, "p99": 0.99, "top": 1}
 
     expected = []
-    for key in {*KEYS, "single", "hundred"}:
-        values = sorted(x for owner, x in rows if owner == key and x is not None)
-        places = (math.ceil(Fraction(str(p)) * len(values)) for p in quantiles.values())
-        expected.append((key, len(values), *(values[place - 1] for place in places)))
-    assert_same_rows(exact_quantiles(counts, ["key"], quantiles), expected)
+    for key, count in Counter(key for key, _ in rows).items():
+        values = sorted(x for owner, x in rows if owner == key and x is not None and x < math.inf)
+        places = (math.ceil(Fraction(str(p)) * len(values)) for p in wanted.values())
+        expected.append((key, count, *(values[place - 1] if values else None for place in places)))
+    table = small_frame(spark, rows, schema_of(key=STRING, x=DOUBLE))
+    result = exact_quantiles(table, ["key"], F.col("x"), wanted, {"n": F.count("*")}, sort_limit)
+    assert tuples(result) == tuples(expected)
 
 
 def test_a_scan_carries_totals_and_next_rows_across_slices(spark, chance):
@@ -85,7 +94,8 @@ def test_overlaps_are_found_once_at_every_scale(spark, chance):
     rows |= {("a", 2**63 - 90, 2**63 - 1), ("a", 2**63 - 2, 2**63 - 1), ("a", -(2**63), 1 - 2**63)}
     table = small_frame(spark, rows, schema_of(key=STRING, begins=BIGINT, ends=BIGINT))
     pairs = overlapping_pairs(table, "key", "begins", "ends").select("key", "first.*", "second.*")
-    expected = [(*a, *b[1:]) for a, b in combinations(sorted(rows), 2) if a[0] == b[0] and b[1] < a[2]]
+    same_key = ((a, b) for a, b in combinations(sorted(rows), 2) if a[0] == b[0])
+    expected = [(*a, *b[1:]) for a, b in same_key if b[1] < a[2]]
     assert_same_rows(pairs.toDF(*"abcde"), expected)
 
 
@@ -97,7 +107,8 @@ def test_a_large_lookup_spreads_its_hot_key(spark, like_large_data, chance, how)
     table = small_frame(spark, known.items(), schema_of(key=STRING, weight=BIGINT))
     expected = [(*fact, known.get(fact[0])) for fact in facts if how == "left" or fact[0] in known]
 
-    small, large = Lookup(table, ["key"], "weight"), Lookup(table, ["key"], "weight", limit_bytes=10)
+    small = Lookup(table, ["key"], "weight")
+    large = Lookup(table, ["key"], "weight", limit_bytes=10)
     assert small.is_small and not large.is_small
     for lookup in (small, large):
         assert_same_rows(lookup.join(rows, how, spread_by="number"), expected)

@@ -22,7 +22,9 @@ REPORTS = {
 }
 
 
-@pytest.mark.parametrize(("job", "shuffles"), [(bronze_as_batch, 0), (silver_as_batch, 0), (gold_as_batch, 1)])
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [(bronze_as_batch, 0), (silver_as_batch, 0), (gold_as_batch, 1)]
+)
 def test_only_gold_shuffles(spark, folders, job, shuffles):
     plan = physical_plan(job(spark, folders["small"]))
     assert plan.count("Exchange") == shuffles

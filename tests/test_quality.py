@@ -116,11 +116,10 @@ def test_vendor_spellings_against_brute_force(spark, folders, tables):
     for spelling in trips.keys() - {None}:
         normal = unicodedata.normalize("NFKC", spelling).lower().strip(" ")
         groups[str(int(normal)) if re.fullmatch("[0-9]+", normal) else normal].append(spelling)
-    expected = [
-        (spelling, normal, max(sorted(group), key=trips.get), trips[spelling], sum(map(trips.get, group)))
-        for normal, group in groups.items()
-        for spelling in group
-        if len(group) > 1
-    ]
+    expected = []
+    for normal, group in groups.items():
+        if len(group) > 1:
+            main, merged = max(sorted(group), key=trips.get), sum(map(trips.get, group))
+            expected += [(spelling, normal, main, trips[spelling], merged) for spelling in group]
     assert expected
     assert_same_rows(vendor_id_variants(spark, folders[tables]), expected)

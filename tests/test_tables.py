@@ -44,7 +44,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(workspace, pairs):
     table.replace(pairs(("a", 1)))
     entries = table.folder.names()
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(table.read().withColumn("total", F.raise_error("disk on fire").cast("bigint")))
+        table.replace(table.read().withColumn("total", F.raise_error("disk on fire")))
     assert table.folder.names() == entries
     assert_same_rows(table.read(), [("a", 1)])
 
@@ -86,7 +86,8 @@ def test_expiry_rewrites_no_file(spark, workspace):
     schema = schema_of(at=TIMESTAMP)
     kept = [(utc(2024, 1, 2),), (utc(2024, 1, 3),), (None,)]
     table = workspace.append_table("shop.Visits", schema, dated_by="at")
-    table.insert(small_frame(spark, [(utc(1969, 1, 1),), (utc(2024, 1, 1, 23, 59),), *kept], schema))
+    old = [(utc(1969, 1, 1),), (utc(2024, 1, 1, 23, 59),)]
+    table.insert(small_frame(spark, old + kept, schema))
     files = set(table.read().inputFiles())
     table.expire(date(2024, 1, 2))
     assert_same_rows(table.read(), kept)
@@ -125,9 +126,16 @@ def test_odd_names_are_refused(workspace, name):
         workspace.append_table(name, PAIRS)
 
 
+def test_a_table_of_another_kind_is_not_taken_over(workspace, pairs):
+    pairs(("a", 1)).write.saveAsTable(workspace.catalog_name("shop.Sales"))
+    with pytest.raises(ValueError, match="is taken"):
+        workspace.append_table("shop.Sales", PAIRS)
+
+
 def test_only_scratch_workspaces_are_dropped(spark, workspace, tmp_path):
     scratch = workspace.append_table("shop.Sales", PAIRS)
-    lasting = Workspace(spark, str(tmp_path), suffix="_scratch_like").append_table("shop.Sales", PAIRS)
+    other = Workspace(spark, str(tmp_path), suffix="_scratch_like")
+    lasting = other.append_table("shop.Sales", PAIRS)
     drop_scratch_workspaces(spark)
     assert not spark.catalog.tableExists(scratch.name)
     assert spark.catalog.tableExists(lasting.name)

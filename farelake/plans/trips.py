@@ -13,6 +13,7 @@ from farelake.functions.instants import MINUTE, micros, micros_between, millis,
 
 SHORTEST_TIMED_TRIP = timedelta(minutes=1)
 LONGEST_TRIP = timedelta(hours=6)
+LONGEST_DELIVERY = timedelta(hours=720)
 MAX_MILES = 200
 MAX_FARE = 500
 MAX_PASSENGERS = 8

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake import schemas
 from farelake.medallion.layers import Layers
-from farelake.operators.decoding import is_blank, is_json, parse_json, parser_text
+from farelake.operators.decoding import computed_once, is_blank, is_json, parse_json, parser_text
 from farelake.sources.datasets import stream_dataset
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LiveResult, start_stream
@@ -38,8 +38,11 @@ def screen_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("bad_fields") != "", "mistyped")
         .when(F.col("trip.vendorID").isNull(), "no_vendor")
     )
-    verdict = {"reason": reason, "bad_fields": F.nullif("bad_fields", F.lit(""))}
-    return parsed.withColumns(verdict).drop("text")
+    return (
+        parsed.withColumn("reason", computed_once(reason))
+        .withColumn("bad_fields", F.nullif("bad_fields", F.lit("")))
+        .drop("text")
+    )
 
 
 def start_screened_bronze(

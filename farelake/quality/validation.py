@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import schemas
-from farelake.functions.instants import HOUR, micros, micros_between
+from farelake.functions.instants import micros, micros_between
 from farelake.functions.measures import finite_or_null
 from farelake.plans.layers import TOTAL
 from farelake.plans.trips import (
+    LONGEST_DELIVERY,
     MAX_PASSENGERS,
     is_plausible_distance,
     is_possible_duration,
@@ -24,8 +25,6 @@ from farelake.storage.workspace import Workspace
 
 CLEAN, REJECTED = "streaming_silver.TaxiClean", "streaming_silver.TaxiRejected"
 
-MAX_AGE_AT_INGESTION = 720 * HOUR
-
 
 def rule_breaches() -> dict[str, Column]:
     """When a row breaks each rule. A null, NaN or infinite value breaks only `missing_value`."""
@@ -36,7 +35,7 @@ def rule_breaches() -> dict[str, Column]:
     return {
         "missing_value": reduce(or_, map(F.isnull, values)),
         "bad_duration": ~is_possible_duration(silver_minutes()),
-        "bad_clock": ~age.between(0, micros(MAX_AGE_AT_INGESTION)),
+        "bad_clock": ~age.between(0, micros(LONGEST_DELIVERY)),
         "bad_distance": ~is_plausible_distance(distance),
         "bad_passengers": ~F.col("passenger_count").between(1, MAX_PASSENGERS),
         "negative_amount": (fare < 0) | (total < 0),

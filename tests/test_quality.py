@@ -14,6 +14,7 @@ from farelake.quality.drift import key_usage
 from farelake.quality.feed import sequence_gaps
 from farelake.quality.profile import profile_columns
 from farelake.quality.quarantine import screen_messages, start_screened_bronze
+from farelake.quality.repairs import salvaged_trips
 from farelake.quality.validation import separate_trips
 from farelake.quality.vendors import vendor_id_variants
 from farelake.sources.datasets import read_dataset, stream_dataset
@@ -60,6 +61,44 @@ def test_screening_takes_over_from_the_plain_hop_and_keeps_the_bytes(spark, work
     assert_same_rows(layers.bronze.read().select("vendorID"), [("before",), ("after",)])
 
 
+def test_only_trips_with_a_clear_meaning_are_salvaged(spark):
+    # Faulty bodies made up for the test.
+    clear = [
+        '{"VENDORID":"a","passengerCount":2.0}',
+        '{"vendorID":"b","VendorID":"x","passengerCount":" 3","totalAmount":{"value":1.5}}',
+        '{"vendorID":"c","tpepPickupDateTime":"1970-01-01T01:00:00.5+01:00","totalAmount":"2.5"}',
+        '[{"vendorID":"d"},{"passengerCount":1},{"vendorID":"e"}]',
+    ]
+    unclear = [
+        '{"vendorID":"f","passengerCount":1.5}',
+        '{"vendorID":"g","passengerCount":3000000000}',
+        '{"vendorID":"h","tpepPickupDateTime":"1970-01-01T00:00:00"}',
+        '{"vendorID":"i","totalAmount":"0,3"}',
+        '{"vendorID":"j"',
+        "null",
+    ]
+    bodies = [*clear, *unclear, '{"vendorID":"accepted in the first place"}']
+    trips = salvaged_trips(screen_messages(frame(spark, "trip_messages", map(message, bodies))))
+    assert_same_rows(
+        trips.select("vendorid", "item", "tpeppickupdatetime", "passengercount", "totalamount"),
+        [
+            ("a", 0, None, 2, None),
+            ("b", 0, None, 3, 1.5),
+            ("c", 0, 500, None, 2.5),
+            ("d", 0, None, None, None),
+            ("e", 2, None, None, None),
+        ],
+    )
+
+
+def test_digits_in_keys_and_broken_numbers_are_not_levelled(spark):
+    keys = ["lane 12", "v1.25", '12,"a', "-34", "56"]
+    broken = ['{"a":012}', '{"a":1.}', '{"a":"\\u12"}', '{"a":12 34}']
+    bodies = [dict.fromkeys(keys, 78), *broken]
+    usage = key_usage(frame(spark, "trip_messages", map(message, bodies)))
+    assert_same_rows(usage.select("json_key", "json_type"), [(key, "integer") for key in keys])
+
+
 def test_json_types_go_by_how_a_value_is_written(spark):
     values = {
         "integer": ["-0", "7", "9" * 60, "9" * 1500],

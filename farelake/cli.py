@@ -48,7 +48,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         workspace,
         every=args.every,
         start=args.start,
-        batch_size=args.batch_size,
+        batch_bytes=args.batch_bytes,
         probe=probe_input,
     )
     try:
@@ -154,7 +154,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--option", help="an option of the source, such as path=/feed", **pairs)
     run.add_argument("--every", help="run until stopped, with a batch every '30 seconds', say")
     run.add_argument("--start", choices=(EARLIEST, LATEST), default=EARLIEST)
-    run.add_argument("--batch-size", help="limit on a batch of silver and gold, such as 500g")
+    run.add_argument("--batch-bytes", type=int, help="the most that silver and gold read at once")
     show = add_on_layers("show", _show)
     show.add_argument("table", choices=("bronze", "silver", "gold", "progress"))
     show.add_argument("--rows", type=int, default=20)

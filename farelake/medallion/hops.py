@@ -6,6 +6,7 @@ and sized independently. `every` and `start` are explained at `streaming.runner.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,8 @@ from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import EARLIEST
 from farelake.streaming.sinks import append_sink, complete_sink
 
+_POLL_SECONDS = 0.2
+
 
 def start_bronze(
     messages: DataFrame, layers: Layers, every: str | None = None, start: str = EARLIEST
@@ -69,8 +72,11 @@ class Medallion:
 
     def keeps_running(self, seconds: float) -> bool:
         """Wait up to about this long. False if a hop has ended; raises its error if it failed."""
-        share = seconds / len(self.queries)
-        return not any(query.awaitTermination(share) for query in self.queries.values())
+        deadline = time.monotonic() + seconds
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in self.queries.values()):
+            if time.monotonic() >= deadline:
+                return True
+        return False
 
     def stop(self) -> None:
         """Stop all hops. They resume from their checkpoints when started again."""
@@ -84,18 +90,17 @@ def medallion_pipeline(
     names: LayerNames | None = None,
     every: str | None = None,
     start: str = EARLIEST,
-    batch_size: str | None = None,
+    batch_bytes: int | None = None,
     probe: Callable[[str, DataFrame], DataFrame] = lambda hop, source: source,
 ) -> Medallion:
     """Set up the layers if absent and run all three hops over a stream of messages.
 
     With `every`, the hops run side by side and this returns at once. Without, each runs in turn
-    until its input is used up. `batch_size`, such as "500g", bounds what silver and gold read in
-    one batch, so that a long backlog is committed in steps. `probe` may attach metrics to the input
-    of each hop.
+    until its input is used up. `batch_bytes` bounds what silver and gold read in one batch, so that
+    a long backlog is committed in steps. `probe` may attach metrics to the input of each hop.
     """
     layers = set_up_layers(workspace, names)
-    limit = {"maxBytesPerTrigger": batch_size} if batch_size else {}
+    limit = {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
     hops = {
         "bronze": (partial(start_bronze, start=start), messages),
         "silver": (start_silver, layers.bronze.stream(**limit)),

@@ -111,6 +111,24 @@ def test_hops_run_side_by_side_through_a_purge(lake):
     assert lake.state() == (1, 1, {"a": 10, "b": 6})
 
 
+def test_a_backlog_can_be_committed_in_steps(lake):
+    lake.send(("a", 1))
+    lake.send(("b", 2))
+    start_bronze(lake.feed(maxFilesPerTrigger="1"), lake.layers).awaitTermination()
+    assert lake.run(batch_bytes=1).layers.gold.last_batch() == 2
+    assert lake.state() == (4, 4, {"a": 11, "b": 7})
+
+
+def test_the_failure_of_one_hop_is_noticed(lake):
+    with crash_after_write("silver"):
+        medallion = lake.run(every="0.1 seconds")
+        try:
+            with pytest.raises(StreamingQueryException, match="made up"):
+                medallion.keeps_running(60)
+        finally:
+            medallion.stop()
+
+
 @pytest.mark.parametrize("layer", ["bronze", "silver", "gold"])
 def test_a_batch_replayed_after_a_crash_is_stored_once(lake, layer):
     lake.run()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -40,12 +40,14 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Stream a feed through bronze and silver to gold."""
-    workspace = _layers(spark, args).workspace
+    layers = _layers(spark, args)
     messages = message_stream(spark, args.format, dict(args.option))
-    log = ProgressLog(workspace)
+    if args.rejoin:
+        maintenance.rejoin_feed(layers, messages)
+    log = ProgressLog(layers.workspace)
     medallion = medallion_pipeline(
         messages,
-        workspace,
+        layers.workspace,
         every=args.every,
         start=args.start,
         batch_bytes=args.batch_bytes,
@@ -74,6 +76,11 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
     _layers(spark, args).purge()
 
 
+def _reset(spark: SparkSession, args: Namespace) -> None:
+    """Delete all rows and all progress, so that the next run reads the feed anew."""
+    maintenance.reset(_layers(spark, args))
+
+
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Delete the rows that reached bronze or silver before a UTC day. The hops may keep running."""
     _layers(spark, args).tables()[args.table].expire(args.before)
@@ -97,9 +104,11 @@ def _job(spark: SparkSession, args: Namespace) -> None:
     job = all_jobs().get(args.name)
     if job is None:
         raise SystemExit(f"there is no job {args.name!r}; `farelake jobs` lists them")
-    if args.root and "workspace" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.name} keeps no tables; use --output to save its result")
-    options = {"workspace": Workspace(spark, args.root)} if args.root else {}
+    options = {name: _parameter(job, name, text) for name, text in args.param}
+    if args.root:
+        if "workspace" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.name} keeps no tables; use --output to save its result")
+        options["workspace"] = Workspace(spark, args.root)
     try:
         rows = job(spark, args.data, **options)
         if args.output:
@@ -117,6 +126,22 @@ def _layers(spark: SparkSession, args: Namespace) -> Layers:
     return layers
 
 
+def _parameter(job: Callable, name: str, text: str) -> object:
+    """Read the text as a value of the same type as the parameter's default. Times are UTC."""
+    parameter = inspect.signature(job).parameters.get(name)
+    match parameter and parameter.default:
+        case datetime():
+            instant = datetime.fromisoformat(text)
+            return instant.replace(tzinfo=instant.tzinfo or timezone.utc)
+        case date():
+            return date.fromisoformat(text)
+        case int():
+            return int(text)
+        case str():
+            return text
+    raise SystemExit(f"{job.__name__} has no parameter {name!r} that can be set here")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -155,10 +180,12 @@ def _parser() -> ArgumentParser:
     run.add_argument("--every", help="run until stopped, with a batch every '30 seconds', say")
     run.add_argument("--start", choices=(EARLIEST, LATEST), default=EARLIEST)
     run.add_argument("--batch-bytes", type=int, help="the most that silver and gold read at once")
+    run.add_argument("--rejoin", action="store_true", help="skip all that bronze has yet to read")
     show = add_on_layers("show", _show)
     show.add_argument("table", choices=("bronze", "silver", "gold", "progress"))
     show.add_argument("--rows", type=int, default=20)
     add_on_layers("purge", _purge)
+    add_on_layers("reset", _reset)
     expire = add_on_layers("expire", _expire)
     expire.add_argument("table", choices=("bronze", "silver"))
     expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
@@ -169,6 +196,7 @@ def _parser() -> ArgumentParser:
     job = add("job", _job)
     job.add_argument("name")
     job.add_argument("--data", required=True, help="folder of the input tables")
+    job.add_argument("--param", help="a parameter of the job, such as stop_at=2025-01-31", **pairs)
     job.add_argument("--root", help="keep the job's tables here, so that another run resumes")
     job.add_argument("--output", help="write the result to this new Parquet folder")
     job.add_argument("--rows", type=int, default=20, help="rows to print without --output")

@@ -46,6 +46,11 @@ class Layers:
         """All three tables by layer, in the order in which rows reach them."""
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
 
+    def require_idle(self) -> None:
+        """Refuse to go on while this session runs any of the hops."""
+        for table in self.tables().values():
+            table.require_idle()
+
     def purge(self) -> None:
         """Empty all three tables. This is not a reset.
 

@@ -30,8 +30,7 @@ def backfill(layers: Layers, messages: DataFrame) -> None:
 
     The bronze hop keeps its place in the feed, so pass only messages that it will not read again.
     """
-    for table in layers.tables().values():
-        table.require_idle()
+    layers.require_idle()
     layers.gold.release_writer()
     with cached(bronze_trips(messages, layers.bronze.schema.names, ["enqueued_time"])) as trips:
         layers.bronze.replace(trips)
@@ -40,6 +39,23 @@ def backfill(layers: Layers, messages: DataFrame) -> None:
     layers.gold.replace(gold_vendor_totals(layers.silver.read()))
 
 
+def reset(layers: Layers) -> None:
+    """Empty all layers and forget all progress, so that the hops read the feed anew."""
+    layers.require_idle()
+    layers.purge()
+    for table in reversed(layers.tables().values()):
+        table.release_writer()
+
+
+def rejoin_feed(layers: Layers, messages: DataFrame) -> None:
+    """Move the bronze hop to the end of a feed, keeping all rows, as after losing its checkpoint.
+
+    Bronze does not record positions in the feed, so any messages that it had yet to read are
+    skipped. If the feed still has everything, `reset` loses nothing.
+    """
+    skip_to_end(messages, layers.bronze, layers.workspace.checkpoint(layers.bronze))
+
+
 def recover_silver(layers: Layers) -> bool:
     """Catch silver up, rebuilding it from bronze if its checkpoint is lost. True if it was.
 

@@ -2,11 +2,11 @@
 
 Run one before doing the same to tables that matter: it shows what a restart, purge, recovery, merge
 or clean-up would leave behind. All figures are read from the tables that the rehearsal stored.
+The moments at which things happen are parameters; choose ones that fall within your data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -225,7 +225,7 @@ def expire_old_silver_rows(
 
 
 def stream_hop_progress(
-    spark: SparkSession, data_dir: str, pauses: Sequence[datetime] = (MIDWEEK,)
+    spark: SparkSession, data_dir: str, pause_at: datetime = MIDWEEK
 ) -> DataFrame:
     """Run the hops side by side while the feed arrives; log their rates, backlogs and delays."""
     feed = FeedReplay(read_dataset(spark, data_dir, "trip_messages"))
@@ -233,7 +233,7 @@ def stream_hop_progress(
     log = ProgressLog(workspace)
     medallion = medallion_pipeline(feed.stream(), workspace, every="0.1 seconds", probe=probe_input)
     try:
-        for until in (*pauses, None):
+        for until in (pause_at, None):
             feed.deliver(until)
             log.flush(medallion)
         medallion.catch_up()

@@ -10,8 +10,8 @@ from farelake.operators.ordered import scan_in_order
 from farelake.operators.totals import group_totals
 from farelake.sources.datasets import read_dataset
 
-# A partition is searched for gaps in blocks of 2**12 sequence numbers.
-_BLOCK_BITS = 12
+# A partition is searched for gaps in blocks of 2**14 sequence numbers.
+_BLOCK_BITS = 14
 
 
 def sequence_gaps(messages: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def attach_table(
         f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({', '.join(partitioning)})"
     )
     spark.sql(f"ALTER TABLE {name} SET LOCATION {text_sql(folder.make().uri)}")
-    if folder.has_entries():
+    if any(folder):
         spark.catalog.recoverPartitions(name)
 
 

@@ -19,9 +19,14 @@ class DailyTable:
         self.day_column = day_column
         self.schema = StructType([*schema.toNullable(), StructField(day_column, DateType())])
         self.folder = table_folder(spark, name, suffix="_days")
+        self._own_entries = (f"{day_column}=", "_SUCCESS", "_temporary")
 
     def create(self) -> None:
         """Create the table if it is absent, keeping any rows that lie in its folder."""
+        # Replacing the rows empties the folder, so it must not hold anybody else's files.
+        foreign = [name for name in self.folder if not name.startswith(self._own_entries)]
+        if foreign:
+            raise ValueError(f"{self.folder.uri} holds {foreign[0]}, which is no part of the table")
         attach_table(self.spark, self.name, self.schema, [self.day_column], self.folder)
 
     def replace(self, rows: DataFrame) -> None:

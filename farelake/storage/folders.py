@@ -34,15 +34,16 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._path)
 
-    def has_entries(self) -> bool:
-        """Whether the folder is there and holds anything."""
-        return self.exists() and self._fs.listStatusIterator(self._path).hasNext()
+    def __iter__(self) -> Iterator[str]:
+        """The names of the folder's entries, fetched as they are needed; none if it is absent."""
+        if self.exists():
+            entries = self._fs.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def names(self) -> list[str]:
-        """The names of the folder's entries in ascending order; none if it is absent."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        """The names of all entries in ascending order."""
+        return sorted(self)
 
     def make(self) -> Folder:
         """Create the folder and its parents, if absent."""

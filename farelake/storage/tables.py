@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -252,7 +253,8 @@ class AppendTable(Table):
         today = staged / f"{DAY}={datetime.now(timezone.utc).date()}"
         rows.write.parquet(today.uri)
         # Only the first task leaves a file when it has no rows, so a second file proves rows.
-        if sum(name.endswith(".parquet") for name in today.names()) > 1:
+        files = (name for name in today if name.endswith(".parquet"))
+        if len(list(islice(files, 2))) == 2:
             return True
         return not self.spark.read.schema(rows.schema).parquet(today.uri).isEmpty()
 

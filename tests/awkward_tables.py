@@ -168,7 +168,7 @@ def _body(chance: random.Random, trip: dict) -> bytes | None:
 
 
 def _messages(chance: random.Random, trips: list[dict]) -> list[dict]:
-    numbers = {"0": 4090, "1": -70, "10": 2**40}
+    numbers = {"0": 16_380, "1": -70, "10": 2**40}
     messages = []
     for trip in trips:
         partition = chance.choice(["0", "0", "1", "10"])

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake import cli
+from farelake.functions.instants import utc
 from tests.support import add_file, message
 
 
@@ -22,9 +23,10 @@ def run(spark, monkeypatch, capsys):
 
 def test_the_layers_can_be_run_and_looked_after(run, tmp_path):
     lake = ("--root", tmp_path / "lake", "--suffix", "_cli")
+    feed = ("--option", f"path={tmp_path}/trip_messages.parquet")
     add_file(tmp_path, "trip_messages", [message({"vendorID": "acme", "totalAmount": 12.5})] * 2)
     assert "streaming_gold_cli.Taxi" in run("setup", *lake)
-    run("run", *lake, "--option", f"path={tmp_path}/trip_messages.parquet")
+    run("run", *lake, *feed)
     assert "25.0" in run("show", "gold", *lake)
     assert "silver" in run("show", "progress", *lake)
     run("restate", *lake)
@@ -38,6 +40,9 @@ def test_the_layers_can_be_run_and_looked_after(run, tmp_path):
     assert "tipAmount" in run("show", "bronze", *lake, "--all-fields")
     run("purge", *lake)
     assert "acme" not in run("show", "gold", *lake)
+    run("reset", *lake)
+    run("run", *lake, *feed)
+    assert "25.0" in run("show", "gold", *lake)
 
 
 def test_a_job_can_be_listed_and_saved(run, folders, tmp_path):
@@ -46,3 +51,11 @@ def test_a_job_can_be_listed_and_saved(run, folders, tmp_path):
     assert len(pq.read_table(tmp_path / "out")) == 7
     with pytest.raises(SystemExit, match="no job"):
         run("job", "unheard_of", "--data", folders["small"])
+
+
+def test_a_job_takes_parameters(run, folders, tmp_path):
+    job = ("job", "forecast_borough_demand", "--data", folders["small"], "--param")
+    run(*job, "week_start=2024-01-08", "--param", "weeks=4", "--output", tmp_path / "out")
+    assert min(pq.read_table(tmp_path / "out")["hour_start"].to_pylist()) == utc(2024, 1, 8)
+    with pytest.raises(SystemExit, match="no parameter"):
+        run(*job, "spark=1")

@@ -150,13 +150,24 @@ def test_a_replay_does_not_undo_a_purge(lake):
     assert lake.state() == (1, 1, {"a": 10, "b": 6})
 
 
-def test_a_foreign_checkpoint_is_refused(lake):
+@pytest.mark.parametrize("remedy", ["reset", "rejoin"])
+def test_the_loss_of_all_checkpoints_is_refused_until_remedied(lake, remedy):
     lake.run()
     lake.workspace = replace(lake.workspace, checkpoints=str(lake.folder / "elsewhere"))
     with pytest.raises(CheckpointMismatch):
         lake.run()
     assert lake.state() == (2, 2, {"a": 10, "b": 5})
 
+    layers = lake.layers
+    if remedy == "reset":
+        maintenance.reset(layers)
+    else:
+        maintenance.rejoin_feed(layers, lake.feed())
+        assert maintenance.recover_silver(layers)
+    lake.send(("b", 1))
+    lake.run()
+    assert lake.state() == (3, 3, {"a": 10, "b": 6})
+
 
 def test_silver_and_gold_recover_from_an_outdated_checkpoint(lake):
     lake.run()

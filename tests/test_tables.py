@@ -132,6 +132,14 @@ def test_a_table_of_another_kind_is_not_taken_over(workspace, pairs):
         workspace.append_table("shop.Sales", PAIRS)
 
 
+def test_a_daily_table_does_not_take_over_foreign_files(spark, tmp_path):
+    notes = tmp_path / "shop" / "sales_days" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.touch()
+    with pytest.raises(ValueError, match="notes.txt"):
+        Workspace(spark, str(tmp_path), suffix="_foreign").daily_table("shop.Sales", PAIRS, "day")
+
+
 def test_only_scratch_workspaces_are_dropped(spark, workspace, tmp_path):
     scratch = workspace.append_table("shop.Sales", PAIRS)
     other = Workspace(spark, str(tmp_path), suffix="_scratch_like")

@@ -45,12 +45,12 @@ def keep_gateway_alerts(
     activity = sessions.table(signs_of_life, workspace, "streaming_ops.GatewayActivity")
     alerts = workspace.snapshot_table("streaming_ops.GatewayAlerts", ALERTS)
 
-    def review(batch: DataFrame, label: str) -> None:
+    def refresh(batch: DataFrame, label: str) -> None:
         sessions.update(activity, batch, label)
         alerts.replace(silences(activity.read(), patience), label)
 
     checkpoint = workspace.checkpoint(alerts)
-    query = start_stream(signs_of_life, review, [alerts, activity], checkpoint, every=every)
+    query = start_stream(signs_of_life, refresh, [alerts, activity], checkpoint, every=every)
     return LiveResult(query, alerts.read)
 
 

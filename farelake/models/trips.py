@@ -1,7 +1,7 @@
 """Predictions for a single trip: how long it will take, and whether the rider will tip.
 
 Both models see only what is known at pickup. Training trips that look alike are merged into one
-weighted row first, so MLlib iterates over a few thousand rows whatever the size of the archive.
+weighted row first, so what MLlib iterates over stays small however large the archive is.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from farelake.operators.columns import conform_schema
+from farelake.operators.joins import join_null_safe
 from farelake.storage.catalog import attach_table, table_folder
 
 
@@ -29,14 +30,21 @@ class DailyTable:
             raise ValueError(f"{self.folder.uri} holds {foreign[0]}, which is no part of the table")
         attach_table(self.spark, self.name, self.schema, [self.day_column], self.folder)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, min_file_rows: int = 500_000) -> None:
         """Make `rows` the table's contents. It is empty while this runs.
 
-        Rebalancing sends a day to one task, unless the day is large: adaptive execution then splits
-        it into pieces of `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
+        A day goes to one task, unless it has more than a core's fair share of the rows and is then
+        salted. Adaptive execution splits whatever is still larger than
+        `spark.sql.adaptive.advisoryPartitionSizeInBytes`, which thereby sets the size of the files.
         """
-        by_day = conform_schema(rows, self.schema).hint("rebalance", self.day_column)
-        by_day.write.insertInto(self.name, overwrite=True)
+        rows = conform_schema(rows, self.schema)
+        salts = self._salts(rows, min_file_rows)
+        salted = (
+            join_null_safe(rows, F.broadcast(salts), [self.day_column], "left")
+            .withColumn("salt", F.spark_partition_id() % F.col("salts"))
+            .hint("rebalance", self.day_column, "salt")
+        )
+        salted.select(*self.schema.names).write.insertInto(self.name, overwrite=True)
 
     def read(self) -> DataFrame:
         """All rows. A filter on the day reads that day's folder alone."""
@@ -46,3 +54,10 @@ class DailyTable:
     def read_with_file(self) -> DataFrame:
         """All rows, with the `file` that holds each."""
         return self.read().withColumn("file", F.col("_metadata.file_name"))
+
+    def _salts(self, rows: DataFrame, min_file_rows: int) -> DataFrame:
+        """The days that need several tasks, of which there are fewer than cores, and how many."""
+        counts = rows.groupBy(self.day_column).count()
+        share = counts.agg(F.sum("count")).scalar() / self.spark.sparkContext.defaultParallelism
+        salts = F.ceil(F.col("count") / F.greatest(share, F.lit(min_file_rows)))
+        return counts.select(self.day_column, salts.alias("salts")).where(F.col("salts") > 1)

@@ -16,6 +16,7 @@ from datetime import date, datetime, timezone
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.functions.instants import utc_date
@@ -30,6 +31,7 @@ Partition = dict[str, str]
 
 _NO_WRITER = "none"
 _PARTITIONS_PER_STATEMENT = 500
+_SALTS_PER_DAY = 8
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -194,8 +196,10 @@ class AppendTable(Table):
     def insert(self, rows: DataFrame) -> None:
         """Add rows in bulk."""
         if self.dated_by:
-            # History spans many days. Without this, every task would write a small file for each.
-            rows = rows.withColumn(DAY, utc_date(self.dated_by)).hint("rebalance", DAY)
+            # History spans many days, and unshuffled, every task would write a small file for each.
+            # The salt keeps a dominant day from going to one task.
+            keys = {DAY: utc_date(self.dated_by), "salt": F.spark_partition_id() % _SALTS_PER_DAY}
+            rows = rows.withColumns(keys).hint("rebalance", *keys)
         self._publish(rows, f"bulk-{unique_name()}")
 
     def replace(self, rows: DataFrame) -> None:

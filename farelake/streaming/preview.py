@@ -32,7 +32,8 @@ def stream_preview(stream: DataFrame, mode: str = "append", limit: int = 100) ->
             # Sorting reads every partition, which the aggregate needs in order to save its state.
             shown[:] = [batch.orderBy(batch.columns[0]).limit(limit).toArrow()]
         elif wanted():
-            shown.append(batch.limit(wanted()).toArrow())
+            # One task reads partition after partition and stops early; the rest are never opened.
+            shown.append(batch.coalesce(1).limit(wanted()).toArrow())
 
     query = launch(stream, look, Folder(spark, scratch_path(spark)), mode)
     try:

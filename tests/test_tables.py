@@ -132,6 +132,26 @@ def test_a_table_of_another_kind_is_not_taken_over(workspace, pairs):
         workspace.append_table("shop.Sales", PAIRS)
 
 
+def test_only_a_dominant_day_is_written_by_several_tasks(spark, workspace):
+    number = F.when(F.col("id") % 20 == 0, F.col("id") % 60).otherwise(99)
+    rows = spark.range(0, 6000, numPartitions=8).select(
+        F.lit("copy").alias("name"),
+        F.lit(1).alias("total"),
+        F.date_from_unix_date(number.cast("int")).alias("day"),
+    )
+    table = workspace.daily_table("shop.Sales", PAIRS, "day")
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        table.replace(rows, min_file_rows=500)
+    files = table.read_with_file().groupBy("day").agg(F.count_distinct("file"))
+    *quiet_days, dominant_day = (count for _, count in sorted(files.collect()))
+    assert quiet_days == [1, 1, 1] and dominant_day > 1
+    assert_same_rows(table.read(), rows)
+
+
 def test_a_daily_table_does_not_take_over_foreign_files(spark, tmp_path):
     notes = tmp_path / "shop" / "sales_days" / "notes.txt"
     notes.parent.mkdir(parents=True)

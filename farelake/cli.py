@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from farelake.jobs import all_jobs
 from farelake.medallion import maintenance
-from farelake.medallion.hops import medallion_pipeline
+from farelake.medallion.hops import medallion_pipeline, start_bronze
 from farelake.medallion.layers import Layers, set_up_layers
 from farelake.medallion.progress import ProgressLog, probe_input
+from farelake.quality.quarantine import quarantine_table, start_screened_bronze
+from farelake.schemas import ARCHIVE
 from farelake.session import build_session
 from farelake.sources.feeds import message_stream
 from farelake.storage.workspace import Workspace, drop_scratch_workspaces
@@ -51,6 +53,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         every=args.every,
         start=args.start,
         batch_bytes=args.batch_bytes,
+        bronze_hop=start_screened_bronze if args.quarantine else start_bronze,
         probe=probe_input,
     )
     try:
@@ -62,10 +65,12 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
-    """Print rows of a layer, or the latest batches of the hops."""
+    """Print rows of a layer or of the quarantine, or the latest batches of the hops."""
     layers = _layers(spark, args)
     if args.table == "progress":
         rows = ProgressLog(layers.workspace).report().orderBy("started_at", ascending=False)
+    elif args.table == "quarantine":
+        rows = quarantine_table(layers.workspace).read()
     else:
         rows = layers.tables()[args.table].read()
     rows.show(args.rows, truncate=False)
@@ -86,6 +91,12 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     _layers(spark, args).tables()[args.table].expire(args.before)
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Insert the archived trips that silver lacks. Gold adds them with its next batch."""
+    archive = spark.read.schema(ARCHIVE).parquet(args.archive)
+    maintenance.merge_archive(_layers(spark, args), archive)
+
+
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Remove re-sent trips from silver and rebuild gold. Stop the hops first."""
     maintenance.restate_without_repeats(_layers(spark, args))
@@ -180,15 +191,17 @@ def _parser() -> ArgumentParser:
     run.add_argument("--every", help="run until stopped, with a batch every '30 seconds', say")
     run.add_argument("--start", choices=(EARLIEST, LATEST), default=EARLIEST)
     run.add_argument("--batch-bytes", type=int, help="the most that silver and gold read at once")
+    run.add_argument("--quarantine", action="store_true", help="keep bad messages out of bronze")
     run.add_argument("--rejoin", action="store_true", help="skip all that bronze has yet to read")
     show = add_on_layers("show", _show)
-    show.add_argument("table", choices=("bronze", "silver", "gold", "progress"))
+    show.add_argument("table", choices=("bronze", "silver", "gold", "quarantine", "progress"))
     show.add_argument("--rows", type=int, default=20)
     add_on_layers("purge", _purge)
     add_on_layers("reset", _reset)
     expire = add_on_layers("expire", _expire)
     expire.add_argument("table", choices=("bronze", "silver"))
     expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    add_on_layers("merge", _merge).add_argument("archive", help="Parquet file or folder of trips")
     add_on_layers("restate", _restate)
     add_on_layers("recover", _recover)
 

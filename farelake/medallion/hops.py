@@ -87,22 +87,25 @@ class Medallion:
 def medallion_pipeline(
     messages: DataFrame,
     workspace: Workspace,
+    *,
     names: LayerNames | None = None,
     every: str | None = None,
     start: str = EARLIEST,
     batch_bytes: int | None = None,
+    bronze_hop: Callable[..., StreamingQuery] = start_bronze,
     probe: Callable[[str, DataFrame], DataFrame] = lambda hop, source: source,
 ) -> Medallion:
     """Set up the layers if absent and run all three hops over a stream of messages.
 
     With `every`, the hops run side by side and this returns at once. Without, each runs in turn
     until its input is used up. `batch_bytes` bounds what silver and gold read in one batch, so that
-    a long backlog is committed in steps. `probe` may attach metrics to the input of each hop.
+    a long backlog is committed in steps. `bronze_hop` starts the first stream, and `probe` may
+    attach metrics to the input of each hop.
     """
     layers = set_up_layers(workspace, names)
     limit = {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
     hops = {
-        "bronze": (partial(start_bronze, start=start), messages),
+        "bronze": (partial(bronze_hop, start=start), messages),
         "silver": (start_silver, layers.bronze.stream(**limit)),
         "gold": (start_gold, layers.silver.stream(**limit)),
     }

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from farelake import schemas
 from farelake.medallion.layers import Layers
 from farelake.operators.decoding import computed_once, is_blank, is_json, parse_json, parser_text
+from farelake.schemas import MESSAGE, POSITION, STRING, TRIP, schema_of
 from farelake.sources.datasets import stream_dataset
+from farelake.storage.tables import AppendTable, table_scan
 from farelake.storage.workspace import Workspace
-from farelake.streaming.runner import LiveResult, start_stream
+from farelake.streaming.runner import EARLIEST, start_stream
 from farelake.streaming.sinks import cached
 
 QUARANTINE = "streaming_bronze.TaxiQuarantine"
-QUARANTINE_COLUMNS = (*schemas.MESSAGE.names, "reason", "bad_fields")
+QUARANTINE_SCHEMA = StructType([*MESSAGE, *schema_of(reason=STRING, bad_fields=STRING)])
 
 
 def screen_messages(messages: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     decoded = messages.withColumn("text", parser_text(F.col("body")))
-    parsed = parse_json(decoded, "text", schemas.TRIP, into="trip", mistyped="bad_fields")
+    parsed = parse_json(decoded, "text", TRIP, into="trip", mistyped="bad_fields")
     unreadable = (
         F.when(is_blank(text), "empty")
         .when(is_json(text), "not_object")
@@ -45,22 +48,26 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_table(workspace: Workspace) -> AppendTable:
+    """The table of bad messages, byte for byte, created if absent."""
+    return workspace.append_table(QUARANTINE, QUARANTINE_SCHEMA)
+
+
 def start_screened_bronze(
-    messages: DataFrame, layers: Layers, every: str | None = None
-) -> LiveResult:
-    """Append good messages to bronze and bad ones, byte for byte, to the quarantine, the result.
+    messages: DataFrame, layers: Layers, every: str | None = None, start: str = EARLIEST
+) -> StreamingQuery:
+    """Append good messages to bronze and bad ones to the quarantine.
 
-    It uses bronze's checkpoint, so it can take over from the plain hop in mid-feed.
+    It uses bronze's checkpoint, so it can take over from the plain hop in mid-feed. Pass it to
+    `medallion_pipeline` as `bronze_hop`.
     """
-    screened = screen_messages(messages)
-    bronze = layers.bronze
-    quarantine = layers.workspace.append_table(
-        QUARANTINE, schemas.pick(screened.schema, QUARANTINE_COLUMNS)
-    )
+    bronze, quarantine = layers.bronze, quarantine_table(layers.workspace)
     is_bad = F.col("reason").isNotNull()
     # A batch is cached for its two writes, and only bad messages need their bytes for that.
-    routed = screened.withColumn("body", F.when(is_bad, F.col("body"))).select(
-        *QUARANTINE_COLUMNS, *(f"trip.{name}" for name in bronze.schema.names)
+    routed = (
+        screen_messages(messages)
+        .withColumn("body", F.when(is_bad, F.col("body")))
+        .select(*QUARANTINE_SCHEMA.names, *(f"trip.{name}" for name in bronze.schema.names))
     )
 
     def route(batch: DataFrame, label: str) -> None:
@@ -69,15 +76,16 @@ def start_screened_bronze(
             bronze.append(batch.where(~is_bad), label)
 
     checkpoint = layers.workspace.checkpoint(bronze)
-    query = start_stream(routed, route, [bronze, quarantine], checkpoint, every=every)
-    return LiveResult(query, quarantine.read)
+    return start_stream(routed, route, [bronze, quarantine], checkpoint, every=every, start=start)
 
 
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Stream the feed into bronze, and list the messages that were set aside, with the reason."""
-    layers = Layers(workspace or Workspace.scratch(spark))
-    bad = start_screened_bronze(stream_dataset(spark, data_dir, "trip_messages"), layers).finish()
+    workspace = workspace or Workspace.scratch(spark)
+    messages = stream_dataset(spark, data_dir, "trip_messages")
+    start_screened_bronze(messages, Layers(workspace)).awaitTermination()
+    bad = table_scan(spark, workspace.catalog_name(QUARANTINE))
     size = F.octet_length("body").cast("bigint").alias("body_bytes")
-    return bad.select("partition_id", "sequence_number", "reason", "bad_fields", size)
+    return bad.select(*POSITION, "reason", "bad_fields", size)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from farelake import cli
 from farelake.functions.instants import utc
+from farelake.jobs import all_jobs
 from tests.support import add_file, message
 
 
@@ -45,6 +49,17 @@ def test_the_layers_can_be_run_and_looked_after(run, tmp_path):
     assert "25.0" in run("show", "gold", *lake)
 
 
+def test_gold_gets_good_messages_and_merged_trips(run, tmp_path):
+    lake = ("--root", tmp_path / "lake", "--suffix", "_screened")
+    add_file(tmp_path, "trip_messages", [message({"vendorID": "acme"}), message("[]")])
+    add_file(tmp_path, "trip_archive", [{"trip_id": 1, "vendorid": "bygone"}])
+    run("merge", tmp_path / "trip_archive.parquet", *lake)
+    run("run", *lake, "--quarantine", "--option", f"path={tmp_path}/trip_messages.parquet")
+    assert "not_object" in run("show", "quarantine", *lake)
+    vendors = re.findall(r"^\|(\w+)", run("show", "gold", *lake), re.MULTILINE)
+    assert sorted(vendors) == ["acme", "bygone", "vendor_Id"]
+
+
 def test_a_job_can_be_listed_and_saved(run, folders, tmp_path):
     assert "profile_bronze_columns: Profile every bronze column" in run("jobs")
     run("job", "profile_bronze_columns", "--data", folders["small"], "--output", tmp_path / "out")
@@ -59,3 +74,9 @@ def test_a_job_takes_parameters(run, folders, tmp_path):
     assert min(pq.read_table(tmp_path / "out")["hour_start"].to_pylist()) == utc(2024, 1, 8)
     with pytest.raises(SystemExit, match="no parameter"):
         run(*job, "spark=1")
+
+
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    jobs = {name for name, job in all_jobs().items() if "examples" not in job.__module__}
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == jobs

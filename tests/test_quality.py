@@ -13,7 +13,7 @@ from farelake.medallion.layers import Layers
 from farelake.quality.drift import key_usage
 from farelake.quality.feed import sequence_gaps
 from farelake.quality.profile import profile_columns
-from farelake.quality.quarantine import screen_messages, start_screened_bronze
+from farelake.quality.quarantine import quarantine_table, screen_messages, start_screened_bronze
 from farelake.quality.repairs import salvaged_trips
 from farelake.quality.validation import separate_trips
 from farelake.quality.vendors import vendor_id_variants
@@ -56,7 +56,8 @@ def test_screening_takes_over_from_the_plain_hop_and_keeps_the_bytes(spark, work
     start_bronze(feed, layers).awaitTermination()
     # The second body is junk made up for the test.
     add_file(tmp_path, "trip_messages", [message({"vendorID": "after"}), message(b"\xff\x00")])
-    quarantine = start_screened_bronze(feed, layers).finish()
+    start_screened_bronze(feed, layers).awaitTermination()
+    quarantine = quarantine_table(workspace).read()
     assert_same_rows(quarantine.select("body", "reason"), [(b"\xff\x00", "not_json")])
     assert_same_rows(layers.bronze.read().select("vendorID"), [("before",), ("after",)])
 

@@ -47,7 +47,7 @@ def score_trips(archive: DataFrame) -> DataFrame:
 
     A signal whose inputs are missing counts as 0, and a trip with none has no main signal.
     """
-    signals = archive.select("trip_id", "publisher", *_signals(archive))
+    signals = materialize(archive.select("trip_id", "publisher", *_signals(archive)))
     quartiles = signals.agg(
         *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MIN_SPREAD)
     ).first()
@@ -57,7 +57,7 @@ def score_trips(archive: DataFrame) -> DataFrame:
         spread = max((high - low) / _NORMAL_QUARTILE_RANGE, least_spread)
         deviations[name] = clamp(F.abs(F.col(name) - middle) / spread, 0.0, _MAX_DEVIATIONS)
 
-    score = F.sqrt(reduce(add, (F.zeroifnull(name) ** 2 for name in deviations)))
+    score = F.sqrt(reduce(add, (size * size for size in map(F.zeroifnull, deviations))))
     strongest = (F.when(F.col(name) == F.greatest(*deviations), name) for name in deviations)
     return signals.withColumns(deviations).select(
         "trip_id", "publisher", score.alias("score"), F.coalesce(*strongest).alias("main_signal")
@@ -81,7 +81,7 @@ def rank_cabs(scores: DataFrame) -> DataFrame:
 
 def unusual_trips(archive: DataFrame) -> DataFrame:
     """Every trip with its score, its rank, 1 being the most unusual, and its cab's standing."""
-    scores = materialize(score_trips(archive))
+    scores = score_trips(archive)
     cabs = Lookup(rank_cabs(scores), ["publisher"], weight="cab_trips")
     ranked = with_place(scores, [F.desc("score"), "trip_id"], "trip_rank")
     return cabs.join(ranked, spread_by="trip_id")
@@ -102,7 +102,8 @@ def _signals(archive: DataFrame) -> list[Column]:
     usual_price = size if curve.rmse is None else curve.slope_a * size + curve.slope_b * time
 
     east = (F.col("endlon") - F.col("startlon")) * F.cos(F.radians("startlat"))
-    straight = _MILES_PER_DEGREE * F.hypot(east, F.col("endlat") - F.col("startlat"))
+    north = F.col("endlat") - F.col("startlat")
+    straight = _MILES_PER_DEGREE * F.sqrt(east * east + north * north)
     on_map = CITY.holds("startlon", "startlat") & CITY.holds("endlon", "endlat")
     by_meter = ~F.coalesce(F.col("ratecodeid").isin(AIRPORT_RATE, AGREED_RATE), F.lit(False))
     signals = {

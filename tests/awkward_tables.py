@@ -26,6 +26,7 @@ MONEY = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.25, 500.0, 500.01, 9
 MILES = [None, math.nan, math.inf, 0.0, -0.0, -1.0, 200.0, 200.01]
 DURATIONS = [-MINUTE, 0, 1, 900, MINUTE - 1, MINUTE, HOUR, 2 * HOUR, 6 * HOUR, 6 * HOUR + 1000]
 CLOCKS = [None, 0, -1500, -HOUR, -1, 1_712_000_000, 1_712_000_000_000_000, 2**63 - 1, -(2**63)]
+CLOCKS += [epoch_millis(utc(*day)) for day in ((1, 1, 2), (1582, 10, 10), (9999, 12, 30))]
 PAYMENTS = ["1", "1", "1", "2", " CARD ", "Cash", "\t1", "", None]
 SURCHARGES = [" 0.30 ", "0,3", "", ".3", "3e-1", "0.3\n", None]
 MINUTES_TO_BROKER = [0, 30, 30, 90, 150, 180, 3000]
@@ -125,7 +126,7 @@ def _lower(trip: dict) -> dict:
 
 
 def _instant(millis: int | None):
-    if millis is None or abs(millis) > 10**14:
+    if millis is None or abs(millis) > 10**15:
         return None
     return EPOCH + timedelta(seconds=int(millis / 1000))
 

@@ -60,7 +60,7 @@ def test_active_cabs_are_within_five_percent(spark, folders, tmp_path, tables):
     cabs = defaultdict(list)
     for trip in read_rows(folder, "trip_archive"):
         pickup = trip["tpeppickupdatetime"]
-        if trip["publisher"] is not None and pickup is not None and abs(pickup) < 6e13:
+        if trip["publisher"] is not None and pickup is not None and abs(pickup) < 1e15:
             cabs[date(1970, 1, 1) + timedelta(days=pickup // DAY_MILLIS)].append(trip["publisher"])
 
     result = records(approx_active_cabs(spark, folder))

@@ -1,4 +1,4 @@
-"""Run the layers, look after them, or run a packaged job."""
+"""Run the layers, look after them, keep a live result, or run a packaged job."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.jobs import all_jobs
+from farelake.jobs import all_jobs, live_results
 from farelake.medallion import maintenance
 from farelake.medallion.hops import medallion_pipeline, start_bronze
+from farelake.medallion.inspection import reconcile_by_day
 from farelake.medallion.layers import Layers, set_up_layers
 from farelake.medallion.progress import ProgressLog, probe_input
 from farelake.quality.quarantine import quarantine_table, start_screened_bronze
-from farelake.schemas import ARCHIVE
+from farelake.schemas import ARCHIVE, ZONES
 from farelake.session import build_session
 from farelake.sources.feeds import message_stream
 from farelake.storage.workspace import Workspace, drop_scratch_workspaces
@@ -23,6 +25,15 @@ from farelake.streaming.runner import EARLIEST, LATEST
 
 LOG_EVERY_SECONDS = 30
 
+VIEWS: dict[str, Callable[[Layers], DataFrame]] = {
+    "bronze": lambda layers: layers.bronze.read(),
+    "silver": lambda layers: layers.silver.read(),
+    "gold": lambda layers: layers.gold.read(),
+    "quarantine": lambda layers: quarantine_table(layers.workspace).read(),
+    "progress": lambda layers: ProgressLog(layers.workspace).report().sort(F.desc("started_at")),
+    "reconciliation": lambda layers: reconcile_by_day(layers.bronze.read(), layers.silver.read()),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse a command line and run its command."""
@@ -64,16 +75,27 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         log.flush(medallion)
 
 
-def _show(spark: SparkSession, args: Namespace) -> None:
-    """Print rows of a layer or of the quarantine, or the latest batches of the hops."""
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live result current from the feed or from silver, and print it once caught up."""
     layers = _layers(spark, args)
-    if args.table == "progress":
-        rows = ProgressLog(layers.workspace).report().orderBy("started_at", ascending=False)
-    elif args.table == "quarantine":
-        rows = quarantine_table(layers.workspace).read()
-    else:
-        rows = layers.tables()[args.table].read()
-    rows.show(args.rows, truncate=False)
+    keep = live_results()[args.name]
+    wanted = inspect.signature(keep).parameters
+    if "zones" in wanted and not args.zones:
+        raise SystemExit(f"{args.name} needs --zones")
+    inputs = {
+        "messages": lambda: message_stream(spark, args.format, dict(args.option)),
+        "silver": layers.silver.stream,
+        "history": layers.silver.read,
+        "zones": lambda: spark.read.schema(ZONES).parquet(args.zones),
+    }
+    given = {name: open_input() for name, open_input in inputs.items() if name in wanted}
+    result = keep(**given, workspace=layers.workspace, every=args.every)
+    result.finish().show(args.rows, truncate=False)
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Print a layer, the quarantine, the hops' latest batches, or bronze against silver by day."""
+    VIEWS[args.table](_layers(spark, args)).show(args.rows, truncate=False)
 
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
@@ -184,18 +206,27 @@ def _parser() -> ArgumentParser:
         command.add_argument("--all-fields", action="store_true", help="widen bronze to 21 fields")
         return command
 
+    def add_on_feed(name: str, run: Callable) -> ArgumentParser:
+        command = add_on_layers(name, run)
+        command.add_argument("--format", default="parquet", help="streaming source, such as kafka")
+        command.add_argument("--option", help="a source option, such as path=/feed", **pairs)
+        command.add_argument("--every", help="keep running, with a batch every '1 minute', say")
+        return command
+
     add_on_layers("setup", _setup)
-    run = add_on_layers("run", _run)
-    run.add_argument("--format", default="parquet", help="Spark streaming source, such as kafka")
-    run.add_argument("--option", help="an option of the source, such as path=/feed", **pairs)
-    run.add_argument("--every", help="run until stopped, with a batch every '30 seconds', say")
+    run = add_on_feed("run", _run)
     run.add_argument("--start", choices=(EARLIEST, LATEST), default=EARLIEST)
     run.add_argument("--batch-bytes", type=int, help="the most that silver and gold read at once")
     run.add_argument("--quarantine", action="store_true", help="keep bad messages out of bronze")
     run.add_argument("--rejoin", action="store_true", help="skip all that bronze has yet to read")
+    live = add_on_feed("live", _live)
+    live.add_argument("name", choices=live_results())
+    live.add_argument("--zones", help="Parquet file or folder of zones, for borough_totals")
+    live.add_argument("--rows", type=int, default=20)
     show = add_on_layers("show", _show)
-    show.add_argument("table", choices=("bronze", "silver", "gold", "quarantine", "progress"))
+    show.add_argument("table", choices=VIEWS)
     show.add_argument("--rows", type=int, default=20)
+
     add_on_layers("purge", _purge)
     add_on_layers("reset", _reset)
     expire = add_on_layers("expire", _expire)

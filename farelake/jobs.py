@@ -1,32 +1,41 @@
-"""The packaged jobs by name. A job takes a session and a folder of tables, and returns rows."""
+"""The packaged jobs and live results by name, for the command line."""
 
 from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from farelake.streaming.runner import LiveResult
+
 JOB_PACKAGES = ("medallion", "quality", "live", "reports", "geo", "models", "examples")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages whose parameters begin with `spark, data_dir`."""
-    jobs = {}
-    for name in JOB_PACKAGES:
-        package = import_module(f"farelake.{name}")
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(import_module(found.name)).values()
-            jobs.update((job.__name__, job) for job in members if _is_job(job, found.name))
-    return jobs
-
-
-def _is_job(member: object, module: str) -> bool:
-    return (
-        inspect.isfunction(member)
-        and member.__module__ == module
-        and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    )
+    """The functions that take a session and a folder of input tables, `spark` and `data_dir`."""
+    return {
+        function.__name__: function
+        for function in _public_functions()
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def live_results() -> dict[str, Callable[..., LiveResult]]:
+    """The `keep_<name>` functions, which start a stream, by that name."""
+    return {
+        function.__name__.removeprefix("keep_"): function
+        for function in _public_functions()
+        if function.__name__.startswith("keep_")
+    }
+
+
+def _public_functions() -> Iterator[Callable]:
+    for package in (import_module(f"farelake.{name}") for name in JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(import_module(module.name)).items():
+                defined_here = inspect.isfunction(member) and member.__module__ == module.name
+                if defined_here and not name.startswith("_"):
+                    yield member

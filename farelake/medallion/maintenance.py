@@ -2,7 +2,7 @@
 
 A step that rewrites silver also gives gold a fresh checkpoint, since to the old one the rewritten
 rows would look new. Gold then covers what silver holds, and no longer any expired or purged rows.
-Stop the hops before such a step.
+Stop the hops before such a step, and start any other stream that reads silver afresh after it.
 """
 
 from __future__ import annotations

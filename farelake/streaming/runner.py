@@ -43,6 +43,8 @@ MOUNTED_FOLDER_DEFAULTS = {
     ),
 }
 
+_FEEDER_CHECK_SECONDS = 1
+
 _starting = threading.Lock()
 
 
@@ -59,9 +61,14 @@ class LiveResult:
     feeders: tuple[StreamingQuery, ...] = ()
 
     def finish(self) -> DataFrame:
-        """Wait until the stream ends, and return its result."""
-        for query in (*self.feeders, self.query):
-            query.awaitTermination()
+        """Wait until the stream ends, and return its result. A failed feeder ends it too."""
+        try:
+            while not self.query.awaitTermination(_FEEDER_CHECK_SECONDS):
+                for feeder in self.feeders:
+                    if error := feeder.exception():
+                        raise error
+        finally:
+            self.stop()
         return self.read()
 
     def stop(self) -> None:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelake.jobs import all_jobs
-from farelake.sources.datasets import DATASETS
+from farelake.live.cabs import keep_overlapping_trips
+from farelake.sources.datasets import DATASETS, stream_dataset
 from tests.crashes import crash_after_write
 from tests.support import add_file, assert_same_rows
 
@@ -50,3 +51,10 @@ def test_shuffled_batches_and_a_crash_equal_one_batch(spark, workspace, folders,
     with crash_after_write(), pytest.raises(StreamingQueryException, match="made up"):
         arrive_and_run(1)
     assert_same_rows(arrive_and_run(2), job(spark, folders["awkward"]))
+
+
+def test_a_failed_feeder_ends_a_running_result(spark, workspace, folders):
+    messages = stream_dataset(spark, folders["awkward"], "trip_messages")
+    with crash_after_write("cabtrips"), pytest.raises(StreamingQueryException, match="made up"):
+        keep_overlapping_trips(messages, workspace, every="1 minute").finish()
+    assert not spark.streams.active

@@ -10,7 +10,8 @@ import pytest
 
 from farelake import cli
 from farelake.functions.instants import utc
-from farelake.jobs import all_jobs
+from farelake.jobs import all_jobs, live_results
+from farelake.sources.datasets import dataset_pattern
 from tests.support import add_file, message
 
 
@@ -33,6 +34,7 @@ def test_the_layers_can_be_run_and_looked_after(run, tmp_path):
     run("run", *lake, *feed)
     assert "25.0" in run("show", "gold", *lake)
     assert "silver" in run("show", "progress", *lake)
+    assert run("show", "reconciliation", *lake).count("25.0") == 2
     run("restate", *lake)
     assert "12.5" in run("show", "gold", *lake)
     assert run("recover", *lake) == "silver: caught up\ngold: caught up\n"
@@ -60,6 +62,17 @@ def test_gold_gets_good_messages_and_merged_trips(run, tmp_path):
     assert sorted(vendors) == ["acme", "bygone", "vendor_Id"]
 
 
+@pytest.mark.parametrize("name", live_results())
+def test_a_live_result_runs_on_the_feed_and_the_real_silver(run, folders, tmp_path_factory, name):
+    lake = ("--root", tmp_path_factory.getbasetemp() / "live", "--suffix", "_live")
+    feed = ("--option", f"path={dataset_pattern(folders['small'], 'trip_messages')}")
+    if name in ("hourly_totals", "amount_quantiles", "fare_scores"):
+        run("run", *lake, *feed)
+    zones = f"{folders['small']}/taxi_zones.parquet"
+    shown = run("live", name, *lake, *feed, "--zones", zones, "--rows", 1)
+    assert "only showing top 1 row" in shown
+
+
 def test_a_job_can_be_listed_and_saved(run, folders, tmp_path):
     assert "profile_bronze_columns: Profile every bronze column" in run("jobs")
     run("job", "profile_bronze_columns", "--data", folders["small"], "--output", tmp_path / "out")

@@ -19,6 +19,8 @@ from farelake.medallion.layers import LayerNames, Layers, set_up_layers
 from farelake.medallion.rehearsals import medallion_purge_and_continue, stream_hop_progress
 from farelake.operators.decoding import decode_body
 from farelake.plans.layers import bronze_trips, gold_vendor_totals, silver_trips
+from farelake.quality.vendors import ingestion_lag
+from farelake.reports.vendors import daily_trend, largest_trips
 from farelake.sources.datasets import read_dataset, stream_dataset
 from farelake.sources.feeds import message_stream
 from farelake.storage.folders import unique_name
@@ -247,6 +249,14 @@ def test_layers_lie_under_their_names_and_locations(spark, tmp_path):
     assert (tmp_path / "fast" / "vendors").is_dir()
 
 
+def test_reports_read_the_stored_silver_table(spark, workspace, folders):
+    exported = read_dataset(spark, folders["awkward"], "silver_taxi")
+    table = Layers(workspace).silver
+    table.insert(exported)
+    for report in (daily_trend, largest_trips, ingestion_lag):
+        assert_same_rows(report(spark.table(table.name)), report(exported))
+
+
 def test_a_text_feed_has_one_message_on_each_line(spark, workspace, tmp_path):
     (tmp_path / "trips.jsonl").write_text('{"vendorID":"a"}\n{"vendorID":"b"}\n')
     layers = Layers(workspace)

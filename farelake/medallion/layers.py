@@ -55,7 +55,7 @@ class Layers:
         """Empty all three tables. This is not a reset.
 
         The hops keep their progress, so no message is read again, and gold's next batch brings back
-        totals that include the purged rows.
+        totals that include the purged rows, as far as they had reached it.
         """
         for table in self.tables().values():
             table.purge()

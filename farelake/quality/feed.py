@@ -15,25 +15,34 @@ _BLOCK_BITS = 14
 
 
 def sequence_gaps(messages: DataFrame) -> DataFrame:
-    """Each run of sequence numbers that a partition skips, and when the messages around it came."""
-    number, following = F.col("sequence_number"), F.col("next.sequence_number")
-    delivered = group_totals(
-        messages, ["partition_id", "sequence_number"], {"enqueued_time": F.min("enqueued_time")}
-    )
-    neighbours = scan_in_order(
-        delivered,
-        keys=["partition_id"],
-        order=["sequence_number"],
-        slice_by=F.shiftright(number, _BLOCK_BITS),
-        peek=["enqueued_time"],
+    """Each run of sequence numbers that a partition skips, and when the messages around it came.
+
+    A message marks the borders below and above its number. Only those that are marked from a single
+    side can lie at a gap, so only they have to be put in order.
+    """
+    number, time = F.col("sequence_number"), F.col("enqueued_time")
+
+    def mark(border: Column, before: Column, after: Column) -> Column:
+        return F.struct(border.alias("border"), before.alias("before"), after.alias("after"))
+
+    unknown = F.lit(None).cast("timestamp")
+    marks = F.array(mark(number, unknown, time), mark(F.try_add(number, F.lit(1)), time, unknown))
+    one_sided = (
+        messages.select("partition_id", F.inline(marks))
+        .dropna(subset=["border"])
+        .groupBy("partition_id", "border")
+        .agg(F.min("before").alias("before"), F.min("after").alias("after"))
+        .where(F.col("before").isNull() | F.col("after").isNull())
     )
-    return neighbours.where(following - 1 > number).select(
+    block = F.shiftright("border", _BLOCK_BITS)
+    paired = scan_in_order(one_sided, ["partition_id"], ["border"], block, peek=["after"])
+    return paired.where(F.col("next.after").isNotNull()).select(
         "partition_id",
-        (number + 1).alias("first_missing"),
-        (following - 1).alias("last_missing"),
-        F.try_subtract(following - 1, number).alias("missing_count"),
-        F.col("enqueued_time").alias("time_before"),
-        F.col("next.enqueued_time").alias("time_after"),
+        F.col("border").alias("first_missing"),
+        (F.col("next.border") - 1).alias("last_missing"),
+        F.try_subtract("next.border", "border").alias("missing_count"),
+        F.col("before").alias("time_before"),
+        F.col("next.after").alias("time_after"),
     )
 
 

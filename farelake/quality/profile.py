@@ -1,4 +1,4 @@
-"""A profile of a table's text and number columns."""
+"""A profile of a table's text and number columns, from one scan."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField
 
-from farelake.functions.measures import finite_or_null
+from farelake.functions.measures import finite_or_null, is_finite
+from farelake.operators.frames import small_frame
+from farelake.operators.totals import group_totals
+from farelake.schemas import BIGINT, INT, schema_of
 from farelake.sources.datasets import read_dataset
 
-# Distinct values are counted in a column of their own kind: as doubles, large integers collide.
+# Values are counted in a column of their own kind: as doubles, large integers would collide.
 _KINDS = {"string": StringType, "bigint": IntegralType, "double": FractionalType}
 
 
@@ -18,29 +21,28 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     The distinct count is exact. For text, the range and the mean describe the length.
     """
-    fields = rows.schema.fields
-    supported = tuple(_KINDS.values())
-    unsupported = [field.name for field in fields if not isinstance(field.dataType, supported)]
-    if unsupported:
-        raise TypeError(f"only text and number columns can be profiled, not {unsupported}")
-    summary = rows.agg(F.array(*map(_summary, fields)).alias("columns")).select(F.inline("columns"))
-    distinct = (
-        rows.select(F.inline(F.array(*(_cell(place, field) for place, field in enumerate(fields)))))
-        .dropna(how="all", subset=list(_KINDS))
-        .distinct()
-        .groupBy(F.lit(rows.columns)[F.col("place")].alias("column_name"))
-        .agg(F.count("*").alias("distinct_count"))
-    )
-    return summary.join(distinct, "column_name", "left").select(
-        "column_name",
-        "row_count",
-        "null_count",
-        "non_finite_count",
-        F.zeroifnull("distinct_count").alias("distinct_count"),
-        "min_value",
-        "max_value",
-        "mean_value",
-    )
+    cells = rows.select(F.inline(F.array(*(_cell(*column) for column in enumerate(rows.schema)))))
+    values = group_totals(cells, cells.columns, {"copies": F.count("*")})
+    # Zero copies of null change no figure, but give each column of an empty table its row.
+    zeros = [(place, 0) for place in range(len(rows.columns))]
+    padding = small_frame(rows.sparkSession, zeros, schema_of(place=INT, copies=BIGINT))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    size = F.coalesce("double", F.col("bigint").cast("double"), F.length("string").cast("double"))
+    usable = finite_or_null(size)
+    figures = {
+        "row_count": F.sum("copies"),
+        "null_count": rows_where(size.isNull()),
+        "non_finite_count": rows_where(~is_finite(size)),
+        "distinct_count": F.count(usable),
+        "min_value": F.min(usable),
+        "max_value": F.max(usable),
+        "mean_value": F.try_divide(F.sum(usable * F.col("copies")), rows_where(is_finite(size))),
+    }
+    name = F.lit(rows.columns)[F.col("place")].alias("column_name")
+    return group_totals(values.unionByName(padding, allowMissingColumns=True), [name], figures)
 
 
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,28 +50,12 @@ def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_dataset(spark, data_dir, "bronze_taxi"))
 
 
-def _usable(field: StructField) -> Column:
-    value = F.col(field.name)
-    return finite_or_null(value) if isinstance(field.dataType, FractionalType) else value
-
-
-def _summary(field: StructField) -> Column:
-    usable = _usable(field)
-    size = (F.length(usable) if isinstance(field.dataType, StringType) else usable).cast("double")
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(field.name)).alias("null_count"),
-        (F.count(field.name) - F.count(usable)).alias("non_finite_count"),
-        F.min(size).alias("min_value"),
-        F.max(size).alias("max_value"),
-        F.avg(size).alias("mean_value"),
-    )
-
-
 def _cell(place: int, field: StructField) -> Column:
-    values = (
-        (_usable(field) if isinstance(field.dataType, kind) else F.lit(None)).cast(name).alias(name)
-        for name, kind in _KINDS.items()
-    )
-    return F.struct(F.lit(place).alias("place"), *values)
+    if not isinstance(field.dataType, tuple(_KINDS.values())):
+        raise TypeError(f"only text and numbers can be profiled, not {field.simpleString()}")
+    slots = {
+        slot: F.col(field.name) if isinstance(field.dataType, kind) else F.lit(None)
+        for slot, kind in _KINDS.items()
+    }
+    typed = (value.cast(slot).alias(slot) for slot, value in slots.items())
+    return F.struct(F.lit(place).alias("place"), *typed)

@@ -13,6 +13,7 @@ from farelake.operators.ordered import scan_in_order
 from farelake.operators.totals import group_totals
 from farelake.plans.layers import TOTAL, finish_totals, gold_sums
 from farelake.sources.datasets import read_dataset
+from farelake.storage.scratch import materialize
 
 # How cabs write the two main ways of paying.
 PAYMENT_CODES = {"card": ("1", "card"), "cash": ("2", "cash")}
@@ -71,11 +72,10 @@ def period_rollup(silver: DataFrame) -> DataFrame:
 
 def daily_trend(silver: DataFrame) -> DataFrame:
     """Each vendor's days: market share, revenue, the trailing week's and that of a week before."""
-    days = group_totals(
-        silver.where(F.col("pickup_datetime").isNotNull()),
-        ["vendor_id", utc_date("pickup_datetime").alias("pickup_day")],
-        {"trips": F.count("*"), "revenue": finite_sum(TOTAL)},
-    )
+    dated = silver.where(F.col("pickup_datetime").isNotNull())
+    day = utc_date("pickup_datetime").alias("pickup_day")
+    measures = {"trips": F.count("*"), "revenue": finite_sum(TOTAL)}
+    days = materialize(group_totals(dated, ["vendor_id", day], measures))
     market = group_totals(days, ["pickup_day"], {"all_trips": F.sum("trips")})
     calendar = Window.partitionBy("vendor_id").orderBy(F.unix_date("pickup_day"))
     trailing_week, a_week_before = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-7, -7)

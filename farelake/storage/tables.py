@@ -62,16 +62,18 @@ class Table:
 
         An existing table keeps its columns, which then replace `schema`.
         """
-        known = self.spark.catalog.tableExists(self.name)
-        if known:
-            if not self.spark.catalog.tableExists(self._storage):
-                raise ValueError(f"{self.name} is taken by a table that is not written in loads")
-            self.schema = self.spark.table(self.name).schema
-        partitioning = [StructField(column, StringType()) for column in self.partition_columns]
-        columns = StructType([*self._stored_schema(), *partitioning])
-        attach_table(self.spark, self._storage, columns, self.partition_columns, self.folder)
-        if not known:
+        catalog = self.spark.catalog
+        if not catalog.tableExists(self.name):
+            partitioning = [StructField(name, StringType()) for name in self.partition_columns]
+            columns = StructType([*self._stored_schema(), *partitioning])
+            attach_table(self.spark, self._storage, columns, self.partition_columns, self.folder)
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view_query()}")
+        elif catalog.tableExists(self._storage):
+            self.schema = self.spark.table(self.name).schema
+            # A crash may have left a load in place but not yet registered.
+            catalog.recoverPartitions(self._storage)
+        else:
+            raise ValueError(f"{self.name} is taken by a table that is not written in loads")
 
     def read(self) -> DataFrame:
         """Every committed row, with the declared columns."""

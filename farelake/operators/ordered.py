@@ -7,8 +7,10 @@ slice, tells every slice what came before it and what comes after.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,21 @@ from farelake.storage.scratch import materialize
 
 SLICE = "_slice"
 
+_SLICES_PER_CORE = 4
+
+
+def with_even_slices(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
+    """Add `SLICE`, which rises with a numeric column and cuts it into a few slices for each core.
+
+    Unlike hours or days, these hold equally many rows however the values crowd together. The cuts
+    come from one pass over `like`, a cheaper frame with much the same values, or else over `rows`.
+    """
+    count = _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    shares = [step / count for step in range(1, count)]
+    cuts = (rows if like is None else like).approxQuantile(column, shares, 0.25 / count)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
+
 
 def scan_in_order(
     rows: DataFrame,

@@ -46,17 +46,19 @@ def exact_quantiles(
     )
     # A search says that a key's quantile is at `place` of the `size` values from `low` to `high`.
     searches = materialize(_first_searches(banded, keys, quantiles, sums))
-    too_large = (F.col("size") > sort_limit) & (F.col("low") < F.col("high"))
+    place, size, low, high = map(F.col, ("place", "size", "low", "high"))
+    settled = (place <= 1) | (place == size) | (low == high)
+    too_large = ~settled & (size > sort_limit)
     while not searches.where(too_large).isEmpty():
         narrowed = _narrow(banded, keys, searches.where(too_large))
         searches = materialize(searches.where(~too_large).unionByName(narrowed))
 
-    settled = F.col("low").eqNullSafe(F.col("high"))
-    known = searches.where(settled).withColumns({"value": F.col("low"), "copies": F.col("size")})
+    answer = F.when(place == size, high).otherwise(low)
+    known = searches.where(settled).withColumns({"value": answer, "copies": size})
     candidates = _values_in_range(banded, keys, searches.where(~settled)).unionByName(known)
     ascending = Window.partitionBy(*keys, "quantile").orderBy("value")
     ranked = candidates.repartition(*keys).withColumn("reach", F.sum("copies").over(ascending))
-    reached = F.col("reach") >= F.col("place")
+    reached = F.col("reach") >= place
     picks = {
         name: F.min(F.when(reached & (F.col("quantile") == number), F.col("value")))
         for number, name in enumerate(quantiles)

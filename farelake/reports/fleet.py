@@ -20,11 +20,10 @@ from farelake.functions.instants import (
     utc_date,
     weekday,
 )
-from farelake.operators.ordered import scan_in_order
+from farelake.operators.ordered import SLICE, scan_in_order, with_even_slices
 from farelake.operators.quantiles import exact_quantiles
 from farelake.operators.totals import group_totals
 from farelake.plans.trips import (
-    LONGEST_TRIP,
     is_plausible_distance,
     is_possible_duration,
     is_typical_duration,
@@ -99,14 +98,15 @@ def cab_waits(archive: DataFrame, longest_wait: timedelta = 2 * HOUR) -> DataFra
     A longer pause than `longest_wait` is a break, and a negative one an overlap.
     """
     times = ["tpeppickupdatetime", "tpepdropoffdatetime"]
+    reports = archive.dropna(subset=["publisher"]).where(is_possible_duration(reported_minutes()))
     trips = (
-        archive.where(F.col("publisher").isNotNull() & is_possible_duration(reported_minutes()))
-        .groupBy(*times, "publisher")
+        reports.groupBy(*times, "publisher")
         .agg(F.min_by(F.struct("pulocationid", "dolocationid"), "trip_id").alias("first_report"))
         .select("publisher", *times, "first_report.*")
     )
-    stretch = floor_div("tpeppickupdatetime", millis(LONGEST_TRIP))
-    chained = scan_in_order(trips, ["publisher"], times, stretch, peek=["pulocationid"])
+    # Fixed stretches of time would not do: a clock that counts seconds puts a year into nine hours.
+    sliced = with_even_slices(trips, "tpeppickupdatetime", like=reports)
+    chained = scan_in_order(sliced, ["publisher"], times, F.col(SLICE), peek=["pulocationid"])
     wait = millis_between("tpepdropoffdatetime", "next.tpeppickupdatetime")
     return chained.where(wait.between(0, millis(longest_wait))).select(
         F.col("dolocationid").alias("zone_id"),

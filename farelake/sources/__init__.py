@@ -1 +1,5 @@
 """Where rows come from: a live feed of messages, or a folder of exported tables."""
+
+# By default a file stream silently passes over a file that is a week older than the newest it has
+# seen, such as one that was copied in with its modification time.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import schemas
+from farelake.sources import FILES_OF_ANY_AGE
 
 DATASETS = {
     "trip_messages": schemas.MESSAGE,
@@ -35,5 +36,5 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, **options: str
     """
     # Opening the table as a batch reports a wrong path, which a glob would take for an idle feed.
     schema = read_dataset(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE | options)
     return reader.parquet(dataset_pattern(data_dir, name))

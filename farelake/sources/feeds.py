@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import schemas
+from farelake.sources import FILES_OF_ANY_AGE
 
-# File formats that hold whole messages, envelope included, and have to be told the schema.
-FILE_FORMATS = {"parquet", "orc", "json"}
+# Files hold whole messages, envelope included, except text files, which hold a body on each line.
+FILE_SCHEMAS = {
+    **dict.fromkeys(("parquet", "orc", "json"), schemas.MESSAGE),
+    "text": schemas.schema_of(value=schemas.STRING),
+}
 
 # What Spark's Kafka source calls each message column. The text source shares `value`.
 SOURCE_NAMES = {
@@ -26,10 +30,10 @@ def message_stream(
     spark: SparkSession, source_format: str, options: Mapping[str, str]
 ) -> DataFrame:
     """Open a feed. `options`, with any path, address or secret, go to the source untouched."""
-    reader = spark.readStream.format(source_format).options(**options)
-    if source_format.lower() in FILE_FORMATS:
-        reader = reader.schema(schemas.MESSAGE)
-    return as_messages(reader.load())
+    reader = spark.readStream.format(source_format)
+    if schema := FILE_SCHEMAS.get(source_format.lower()):
+        reader = reader.schema(schema).options(**FILES_OF_ANY_AGE)
+    return as_messages(reader.options(**options).load())
 
 
 def as_messages(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
@@ -29,7 +30,7 @@ from farelake.streaming.preview import stream_preview
 from farelake.streaming.runner import CheckpointMismatch
 from tests.awkward_tables import write_tables
 from tests.crashes import crash_after_write
-from tests.support import add_file, assert_same_rows, message, read_rows, records, tuples
+from tests.support import add_file, assert_same_rows, frame, message, read_rows, records, tuples
 
 
 class Lake:
@@ -257,13 +258,25 @@ def test_reports_read_the_stored_silver_table(spark, workspace, folders):
         assert_same_rows(report(spark.table(table.name)), report(exported))
 
 
-def test_a_text_feed_has_one_message_on_each_line(spark, workspace, tmp_path):
-    (tmp_path / "trips.jsonl").write_text('{"vendorID":"a"}\n{"vendorID":"b"}\n')
+@pytest.mark.parametrize("source_format", ["parquet", "orc", "json", "text"])
+def test_a_feed_can_be_any_kind_of_file(spark, workspace, tmp_path, source_format):
+    messages = frame(spark, "trip_messages", [message({"vendorID": name}) for name in "ab"])
+    written = decode_body(messages) if source_format == "text" else messages
+    written.write.save(str(tmp_path / "feed"), source_format)
+    feed = message_stream(spark, source_format, {"path": str(tmp_path / "feed")})
     layers = Layers(workspace)
-    start_bronze(message_stream(spark, "text", {"path": str(tmp_path)}), layers).awaitTermination()
+    start_bronze(feed, layers).awaitTermination()
     assert_same_rows(layers.bronze.read().select("vendorID"), [("a",), ("b",)])
 
 
+def test_a_file_with_an_old_modification_time_is_not_skipped(lake):
+    lake.run()
+    lake.send(("a", 1))
+    os.utime(max((lake.folder / "trip_messages.parquet").iterdir()), (0, 0))
+    lake.run()
+    assert lake.state() == (3, 3, {"a": 11, "b": 5})
+
+
 @pytest.mark.parametrize("job", [jobs.refine_bronze_to_silver, jobs.medallion_end_to_end])
 def test_a_batch_is_stamped_once_with_the_time_of_the_run(spark, folders, job):
     began = datetime.now(timezone.utc)

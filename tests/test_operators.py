@@ -19,7 +19,7 @@ from farelake.operators.frames import small_frame
 from farelake.operators.graphs import connected_components, pagerank
 from farelake.operators.intervals import overlapping_pairs
 from farelake.operators.joins import Lookup
-from farelake.operators.ordered import scan_in_order, with_place
+from farelake.operators.ordered import SLICE, scan_in_order, with_even_slices, with_place
 from farelake.operators.quantiles import exact_quantiles
 from farelake.operators.regression import fit_plane
 from farelake.schemas import BIGINT, DOUBLE, STRING, schema_of
@@ -81,6 +81,14 @@ def test_a_scan_carries_totals_and_next_rows_across_slices(spark, chance):
     assert_same_rows(scanned.select("key", "at", "x", "next.at").toDF(*"abcd"), expected)
 
 
+def test_slices_are_even_however_values_crowd(spark):
+    crowded = F.when(F.col("id") < 9000, F.col("id")).otherwise(F.col("id") * 10**12)
+    sliced = with_even_slices(spark.range(10_000).select(crowded.alias("at")), "at")
+    numbers = [row[SLICE] for row in sliced.orderBy("at").collect()]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < len(numbers) / spark.sparkContext.defaultParallelism
+
+
 def test_places_run_through_all_slices(spark, like_large_data):
     numbers = spark.range(1000).select((F.col("id") * 7 % 1000).alias("number"))
     assert_same_rows(with_place(numbers, ["number"], "place"), [(n, n + 1) for n in range(1000)])

@@ -176,9 +176,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_shared_folder(master: str) -> SimpleNamespace:
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
     )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_only_a_local_session_gets_a_shared_folder_of_its_own():
+    local = session_without_shared_folder("local[2]")
+    assert Path(shared_folder(local)).is_dir()
+    assert shared_folder(local) == shared_folder(local)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_shared_folder("yarn"))

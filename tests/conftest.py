@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         # saving time and an offset that is not a whole hour.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        # Tests run the same plans again and again; these let them reuse the generated code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

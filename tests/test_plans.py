@@ -9,11 +9,12 @@ import pytest
 from farelake.examples.transforms import bronze_as_batch, gold_as_batch, silver_as_batch
 from farelake.geo.zones import fill_missing_pickup_zones
 from farelake.jobs import all_jobs
+from farelake.operators import joins
 from farelake.plans.layers import bronze_trips
 from farelake.quality.feed import feed_sequence_gaps
 from farelake.reports.vendors import top_trips_per_vendor
 from farelake.sources.datasets import read_dataset
-from tests.support import physical_plan, settings
+from tests.support import assert_same_rows, physical_plan, settings, tuples
 
 REPORTS = {
     name: job
@@ -55,6 +56,23 @@ def test_trips_are_not_shuffled_to_find_their_zone(spark, folders):
     assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"] * 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fare_outliers_by_route",
+        "fill_missing_pickup_zones",
+        "stream_borough_totals",
+        "stream_fare_scoring",
+    ],
+)
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, folders, monkeypatch, name):
+    job = all_jobs()[name]
+    expected = tuples(job(spark, folders["awkward"]))
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows, limit_bytes: False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(job(spark, folders["awkward"]), expected)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_joins_without_keys_or_calls_python_row_by_row(spark, folders, name):
     plan = physical_plan(REPORTS[name](spark, folders["small"]))

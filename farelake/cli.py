@@ -113,6 +113,11 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     _layers(spark, args).tables()[args.table].expire(args.before)
 
 
+def _widen(spark: SparkSession, args: Namespace) -> None:
+    """Give bronze all 21 trip fields from the next run on. Stop the hops first."""
+    maintenance.widen_bronze(_layers(spark, args))
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Insert the archived trips that silver lacks. Gold adds them with its next batch."""
     archive = spark.read.schema(ARCHIVE).parquet(args.archive)
@@ -153,10 +158,7 @@ def _job(spark: SparkSession, args: Namespace) -> None:
 
 
 def _layers(spark: SparkSession, args: Namespace) -> Layers:
-    layers = set_up_layers(Workspace(spark, args.root, args.checkpoints, suffix=args.suffix))
-    if args.all_fields:
-        maintenance.widen_bronze(layers)
-    return layers
+    return set_up_layers(Workspace(spark, args.root, args.checkpoints, suffix=args.suffix))
 
 
 def _parameter(job: Callable, name: str, text: str) -> object:
@@ -203,7 +205,6 @@ def _parser() -> ArgumentParser:
         command.add_argument("--root", required=True, help="folder of the tables")
         command.add_argument("--checkpoints", help="folder of the checkpoints; by default in root")
         command.add_argument("--suffix", default="", help="added to the name of each namespace")
-        command.add_argument("--all-fields", action="store_true", help="widen bronze to 21 fields")
         return command
 
     def add_on_feed(name: str, run: Callable) -> ArgumentParser:
@@ -232,6 +233,7 @@ def _parser() -> ArgumentParser:
     expire = add_on_layers("expire", _expire)
     expire.add_argument("table", choices=("bronze", "silver"))
     expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    add_on_layers("widen", _widen)
     add_on_layers("merge", _merge).add_argument("archive", help="Parquet file or folder of trips")
     add_on_layers("restate", _restate)
     add_on_layers("recover", _recover)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.functions.instants import utc_date
 from farelake.operators.columns import conform_schema
+from farelake.operators.frames import small_frame
 from farelake.storage.catalog import attach_table, checked_name, table_folder, text_sql
 from farelake.storage.folders import Folder, unique_name
 
@@ -190,6 +191,13 @@ class AppendTable(Table):
     ):
         super().__init__(spark, name, schema)
         self.dated_by = dated_by
+        self._additions = self.folder / "_added_columns"
+
+    def create(self) -> None:
+        """Create the table if it is absent, with any columns that it has been widened by."""
+        super().create()
+        for name in self._additions.names():
+            self._add_columns(self.spark.read.parquet((self._additions / name).uri).schema)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add a batch, unshuffled, as the load `label`. If that is already stored, do nothing."""
@@ -226,13 +234,13 @@ class AppendTable(Table):
     def widen(self, schema: StructType) -> None:
         """Add the columns of `schema` that the table lacks. Old rows read as null in them."""
         self.require_idle()
-        stored = {name.lower() for name in self.spark.table(self._storage).columns}
-        added = StructType([field for field in schema if field.name.lower() not in stored])
+        added = _missing_from(self.schema.names, schema)
         if added:
-            columns = added.toNullable().toDDL()
-            self.spark.sql(f"ALTER TABLE {self._storage} ADD COLUMNS ({columns})")
-        self.schema = self.spark.table(self._storage).drop(*self.partition_columns).schema
-        self._update_view()
+            # A file without rows remembers the columns, in case the catalog is not persistent.
+            with self.folder.staging() as staged:
+                small_frame(self.spark, [], added).write.parquet(staged.uri)
+                staged.move_to(self._additions.make() / f"{len(self._additions.names()):04d}")
+            self._add_columns(added)
 
     def read_with_load(self) -> DataFrame:
         """Every committed row, with the `load_id` that brought it."""
@@ -251,6 +259,13 @@ class AppendTable(Table):
             .parquet(self.folder.uri)
         )
 
+    def _add_columns(self, columns: StructType) -> None:
+        absent = _missing_from(self.spark.table(self._storage).columns, columns)
+        if absent:
+            self.spark.sql(f"ALTER TABLE {self._storage} ADD COLUMNS ({absent.toDDL()})")
+        self.schema = self.spark.table(self._storage).drop(*self.partition_columns).schema
+        self._update_view()
+
     def _write(self, rows: DataFrame, staged: Folder) -> bool:
         """Empty loads are not published, so they wake no stream further down."""
         if self.dated_by:
@@ -268,6 +283,11 @@ class AppendTable(Table):
         return [{LOAD: load_id, DAY: day} for day in _days_in(folder)]
 
 
+def _missing_from(names: Iterable[str], schema: StructType) -> StructType:
+    present = {name.lower() for name in names}
+    return StructType([field for field in schema if field.name.lower() not in present]).toNullable()
+
+
 def _days_in(load: Folder) -> list[str]:
     return [name.split("=")[1] for name in load.names() if name.startswith(f"{DAY}=")]
 

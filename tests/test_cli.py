@@ -43,7 +43,8 @@ def test_the_layers_can_be_run_and_looked_after(run, tmp_path):
         assert "acme" in run("show", layer, *lake)
         run("expire", layer, *lake, "--before", "9999-01-01")
         assert "acme" not in run("show", layer, *lake)
-    assert "tipAmount" in run("show", "bronze", *lake, "--all-fields")
+    run("widen", *lake)
+    assert "tipAmount" in run("show", "bronze", *lake)
     run("purge", *lake)
     assert "acme" not in run("show", "gold", *lake)
     run("reset", *lake)

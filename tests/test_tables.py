@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -104,7 +105,10 @@ def test_widening_keeps_rows_and_is_remembered(spark, workspace, pairs):
     table.widen(wide)
     reopened = workspace.append_table("shop.Sales", PAIRS)
     reopened.insert(small_frame(spark, [("new", 2, 0.5)], wide))
-    assert_same_rows(reopened.read(), [("old", 1, None), ("new", 2, 0.5)])
+    # Under another namespace name, the catalog knows nothing about the table in this folder.
+    rediscovered = replace(workspace, suffix=f"{workspace.suffix}_again")
+    for found in (reopened, rediscovered.append_table("shop.Sales", PAIRS)):
+        assert_same_rows(found.read(), [("old", 1, None), ("new", 2, 0.5)])
 
 
 def test_tables_are_found_again_by_a_catalog_that_never_knew_them(spark, tmp_path, pairs):

@@ -132,9 +132,9 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver or gold from the layer before it, if its checkpoint is lost."""
     layers = _layers(spark, args)
-    steps = {"silver": maintenance.recover_silver, "gold": maintenance.recover_gold}
-    for layer, recover in steps.items():
-        print(f"{layer}: {'rebuilt' if recover(layers) else 'caught up'}")
+    outcome = {True: "rebuilt", False: "caught up"}
+    print(f"silver: {outcome[maintenance.recover_silver(layers, args.force)]}")
+    print(f"gold: {outcome[maintenance.recover_gold(layers)]}")
 
 
 def _job(spark: SparkSession, args: Namespace) -> None:
@@ -236,7 +236,8 @@ def _parser() -> ArgumentParser:
     add_on_layers("widen", _widen)
     add_on_layers("merge", _merge).add_argument("archive", help="Parquet file or folder of trips")
     add_on_layers("restate", _restate)
-    add_on_layers("recover", _recover)
+    recover = add_on_layers("recover", _recover)
+    recover.add_argument("--force", action="store_true", help="lose any rows that bronze lacks")
 
     commands.add_parser("jobs", help="List the packaged jobs.")
     job = add("job", _job)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farelake import schemas
 from farelake.functions.instants import utc_date
 from farelake.medallion.hops import catch_up_gold, catch_up_silver
+from farelake.medallion.inspection import reconcile_by_day
 from farelake.medallion.layers import Layers
 from farelake.operators.columns import conform_schema
 from farelake.plans.layers import bronze_trips, gold_vendor_totals, silver_trips, stamp_ingestion
@@ -56,7 +57,7 @@ def rejoin_feed(layers: Layers, messages: DataFrame) -> None:
     skip_to_end(messages, layers.bronze, layers.workspace.checkpoint(layers.bronze))
 
 
-def recover_silver(layers: Layers) -> bool:
+def recover_silver(layers: Layers, force: bool = False) -> bool:
     """Catch silver up, rebuilding it from bronze if its checkpoint is lost. True if it was.
 
     Rows have no key, so nothing short of a rebuild can tell which bronze rows silver already has.
@@ -64,14 +65,28 @@ def recover_silver(layers: Layers) -> bool:
     try:
         catch_up_silver(layers)
     except CheckpointMismatch:
-        layers.gold.release_writer()
-        layers.silver.purge()
-        layers.silver.release_writer()
-        catch_up_silver(layers)
+        rebuild_silver(layers, force)
         return True
     return False
 
 
+def rebuild_silver(layers: Layers, force: bool = False) -> None:
+    """Empty silver and stream all of bronze into it, on a fresh checkpoint.
+
+    Without `force`, this is refused if silver has more rows than bronze for any pickup day, as it
+    does after a merge or an expiry of bronze, since those rows would be lost.
+    """
+    if not force:
+        days = reconcile_by_day(layers.bronze.read(), layers.silver.read())
+        if surplus := days.where(F.col("silver_rows") > F.col("bronze_rows")).first():
+            raise RuntimeError(f"bronze cannot restore silver's rows of {surplus.pickup_day}")
+    layers.silver.require_idle()
+    layers.gold.release_writer()
+    layers.silver.purge()
+    layers.silver.release_writer()
+    catch_up_silver(layers)
+
+
 def recover_gold(layers: Layers) -> bool:
     """Catch gold up, rebuilding it from silver if its checkpoint is lost. True if it was."""
     try:

@@ -191,6 +191,17 @@ def test_silver_and_gold_recover_from_an_outdated_checkpoint(lake):
     assert lake.state() == (4, 4, {"a": 20, "b": 6})
 
 
+def test_silver_is_not_rebuilt_from_a_bronze_that_lacks_its_rows(lake):
+    layers = lake.run().layers
+    layers.bronze.purge()
+    with pytest.raises(RuntimeError, match="cannot restore"):
+        maintenance.rebuild_silver(layers)
+    assert lake.state() == (0, 2, {"a": 10, "b": 5})
+    maintenance.rebuild_silver(layers, force=True)
+    maintenance.rebuild_gold(layers)
+    assert lake.state() == (0, 0, {})
+
+
 def test_later_batches_add_to_restated_totals(lake):
     lake.send(("a", 10))
     lake.run()

@@ -102,7 +102,8 @@ def parse_json(
 
 
 def _is_object(text: Column) -> Column:
-    return text.rlike(r"\A[ \t\r\n]*\{") & F.try_parse_json(text).isNotNull()
+    in_braces = text.rlike(r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z")
+    return in_braces & F.try_parse_json(text).isNotNull()
 
 
 def _value_sql(field: StructField, column: str) -> str:

@@ -19,7 +19,8 @@ from tests.support import arrow_table, message
 
 MINUTE, HOUR = 60_000, 3_600_000
 
-VENDORS = ["17"] * 8 + ["4", "04", " 4", "４", "0", "00", "Zé", "Zé", "ZÉ", "", " ", None, None]
+VENDORS = ["17"] * 8 + ["4", "04", " 4", "\uff14", "0", "00", "Zé", "Ze\u0301", "ZÉ", "", " "]
+VENDORS += [None, None]
 CABS = ["busy"] * 4 + ["a", "b", "B", "", None]
 ZONE_IDS = ["1"] * 5 + ["2", "2", "10", "3", "5", "6", "999", "", None]
 MONEY = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.25, 500.0, 500.01, 9999.0]

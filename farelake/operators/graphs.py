@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from farelake.operators.frames import small_frame
 from farelake.schemas import DOUBLE, schema_of
-from farelake.storage.scratch import materialize
+from farelake.storage.scratch import Store, materialize, scratch_space
 
 LOCAL_LIMIT = 200_000
 
+_JUMPS_PER_STORE = 3
+
 
 def pagerank(
     nodes: DataFrame,
@@ -53,26 +55,34 @@ def pagerank(
     return scores.select("node", "score")
 
 
-def connected_components(edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for edges between `a` and `b`.
 
     Nodes that are their own root are left out.
     """
-    edges = materialize(
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    if edges.count() <= local_limit:
-        return _components_in_memory(edges)
+    with scratch_space(edges.sparkSession) as store:
+        return materialize(_roots(store(_simplified(edges)), store))
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+
 
-    # Hang each node under its smallest neighbour, flatten those trees by pointer doubling, and
+def _roots(edges: DataFrame, store: Store) -> DataFrame:
+    # Hang each node under its smallest neighbour, flatten those trees by pointer jumping, and
     # solve the smaller graph that is left between their roots.
-    merged = materialize(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
+    merged = store(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
     while not merged.select(F.col("root").alias("node")).join(merged, "node", "semi").isEmpty():
-        merged = materialize(_follow(merged, "root", merged))
-    rest = connected_components(_follow(_follow(edges, "a", merged), "b", merged), local_limit)
-    return materialize(rest.unionByName(_follow(merged, "root", rest)))
+        jumped = merged
+        for _ in range(_JUMPS_PER_STORE):
+            jumped = _follow(jumped, "root", merged)
+        merged = store(jumped)
+    between = store(_simplified(_follow(_follow(edges, "a", merged), "b", merged)))
+    if between.isEmpty():
+        return merged
+    rest = store(_roots(between, store))
+    return rest.unionByName(_follow(merged, "root", rest))
 
 
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -101,21 +111,3 @@ def _pagerank_in_memory(
         scores, moved = updated, np.abs(updated - scores).sum()
     schema = schema_of(node=nodes.schema["node"].dataType, score=DOUBLE)
     return small_frame(nodes.sparkSession, zip(names, scores.tolist()), schema)
-
-
-def _components_in_memory(edges: DataFrame) -> DataFrame:
-    parent: dict = {}
-
-    def root_of(node):
-        while node in parent:
-            parent[node] = parent.get(parent[node], parent[node])
-            node = parent[node]
-        return node
-
-    for a, b in edges.collect():
-        low, high = sorted((root_of(a), root_of(b)))
-        if low != high:
-            parent[high] = low
-    kind = edges.schema["a"].dataType
-    roots = [(node, root_of(node)) for node in parent]
-    return small_frame(edges.sparkSession, roots, schema_of(node=kind, root=kind))

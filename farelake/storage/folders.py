@@ -57,9 +57,12 @@ class Folder:
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
 
     @contextmanager
-    def staging(self) -> Iterator[Folder]:
-        """A new subfolder that Spark's readers ignore, removed at the end unless it was moved."""
-        staged = self / f"_staging-{unique_name()}"
+    def staging(self, prefix: str = "_staging") -> Iterator[Folder]:
+        """A new subfolder, removed at the end unless it was moved.
+
+        Under the default prefix, Spark's readers ignore it.
+        """
+        staged = self / f"{prefix}-{unique_name()}"
         try:
             yield staged
         finally:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from farelake.storage.folders import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _run_folders: dict[str, str] = {}
 
 
@@ -39,7 +43,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a cache it survives the loss of executors, and it gives the
     planner the true size of the result and lets later steps read only the columns they use.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _write_and_read(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize` for intermediate results, which are freed when the block ends.
+
+    Whatever leaves the block must therefore have been through `materialize` itself.
+    """
+    run_folder = scratch_path(spark).rpartition("/")[0]
+    with Folder(spark, run_folder).staging("step") as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder.uri}/{unique_name()}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -138,14 +138,13 @@ def test_pagerank_solves_its_equations(spark, local_limit):
     assert_same_rows(scores, enumerate(exact.tolist()))
 
 
-@pytest.mark.parametrize("local_limit", [0, 12, 1000])
-def test_components_follow_long_chains(spark, chance, local_limit):
+def test_components_follow_long_chains(spark, chance):
     nodes = chance.sample(range(1000), 60)
     chains = [nodes[:45], nodes[45:58], nodes[58:]]
     edges = [edge for chain in chains for edge in zip(chain, chain[1:])]
     table = small_frame(spark, [*edges, edges[0][::-1], (-1, -1)], schema_of(a=BIGINT, b=BIGINT))
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
-    assert_same_rows(connected_components(table, local_limit), expected)
+    assert_same_rows(connected_components(table), expected)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5, 9])

@@ -85,7 +85,8 @@ def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Batches:
     """Cut batches between rows, into slices with about `size` bytes in their `text` column."""
     for batch in batches:
-        chunk_of_row = offsets_of(as_numpy(pc.binary_length(batch["text"])))[:-1] // size
+        sizes = as_numpy(pc.binary_length(batch["text"]).fill_null(0))
+        chunk_of_row = offsets_of(sizes)[:-1] // size
         for start, end in pairwise([*np.flatnonzero(run_starts(chunk_of_row)), len(batch)]):
             yield batch.slice(start, end - start)
 

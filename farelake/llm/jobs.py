@@ -8,10 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.block_search import quantize, top_matches
+from farelake.llm.capture_index import capture_histories
+from farelake.llm.chat import format_conversations, loss_text, parse_turns
+from farelake.llm.fertility import COUNTS, MEASURES, judge_documents
+from farelake.llm.masked_lm import score_documents, train_model
+from farelake.llm.mixing import plan_mix
 from farelake.llm.packing import cut_documents, group_count, place_pieces
+from farelake.llm.pii import BASE_KINDS, find_personal_data, spans_as_text, train_tagger
+from farelake.llm.pii_examples import labelled_examples
 from farelake.llm.repeats import remove_repeats
 from farelake.llm.simhash import near_duplicate_groups
 from farelake.llm.tables import read_table
+from farelake.llm.warc import read_archives, write_archives
+from farelake.storage.scratch import scratch_path
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +51,70 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and tokeniser measures, and whether the quality rules keep it."""
+    judged = judge_documents(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "reason", "script", *MEASURES)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes from each document, when sources weigh 5, 2 and 1 in turn."""
+    plan = plan_mix(read_table(spark, data_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the patterns'."""
+    tagger = train_tagger(labelled_examples(spark))
+    found = find_personal_data(read_table(spark, data_dir, "documents"), tagger)
+    kinds = F.col("base_spans.kind")
+    counts = {kind: F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in BASE_KINDS}
+    return found.select(
+        "doc_id",
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
+        F.sha2(spans_as_text("base_spans"), 256).alias("base_sha256"),
+        spans_as_text("spans").alias("spans"),
+    )
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is to a masked model that was trained on all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, train_model(docs))
+
+
+def archived_captures(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the pages, in scratch space unless a new `folder` is given, and index the records."""
+    folder = folder or scratch_path(spark)
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = capture_histories(read_archives(spark, folder, payloads=False))
+    record = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return index.select(*record, "url_key", "position", "capture_number")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, query_step: int = 100) -> DataFrame:
+    """The ten best matches among all vectors, for those whose id `query_step` divides."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_matches(vectors.where(F.col("vec_id") % query_step == 0), vectors)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the learnt text that the output gives back."""
+    read_back = format_conversations(turns).withColumns(
+        {
+            "turns": parse_turns("formatted"),
+            "learnt": loss_text(F.col("formatted"), F.col("loss_spans")),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import inspect
+import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +16,15 @@ from farelake.jobs import all_jobs, live_results
 from farelake.medallion import maintenance
 from farelake.medallion.hops import medallion_pipeline, start_bronze
 from farelake.medallion.inspection import reconcile_by_day
+from farelake.medallion.intake import STAGES, preview_stages
 from farelake.medallion.layers import Layers, set_up_layers
 from farelake.medallion.progress import ProgressLog, probe_input
-from farelake.quality.quarantine import quarantine_table, start_screened_bronze
+from farelake.quality.quarantine import start_screened_bronze
 from farelake.schemas import ARCHIVE, ZONES
 from farelake.session import build_session
 from farelake.sources.feeds import message_stream
 from farelake.storage.workspace import Workspace, drop_scratch_workspaces
-from farelake.streaming.runner import EARLIEST, LATEST
+from farelake.streaming.runner import EARLIEST, LATEST, CheckpointMismatch, start_afresh
 
 LOG_EVERY_SECONDS = 30
 
@@ -29,7 +32,7 @@ VIEWS: dict[str, Callable[[Layers], DataFrame]] = {
     "bronze": lambda layers: layers.bronze.read(),
     "silver": lambda layers: layers.silver.read(),
     "gold": lambda layers: layers.gold.read(),
-    "quarantine": lambda layers: quarantine_table(layers.workspace).read(),
+    "quarantine": lambda layers: layers.quarantine.read(),
     "progress": lambda layers: ProgressLog(layers.workspace).report().sort(F.desc("started_at")),
     "reconciliation": lambda layers: reconcile_by_day(layers.bronze.read(), layers.silver.read()),
 }
@@ -54,25 +57,36 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Stream a feed through bronze and silver to gold."""
     layers = _layers(spark, args)
-    messages = message_stream(spark, args.format, dict(args.option))
+    messages = _feed(spark, args)
     if args.rejoin:
         maintenance.rejoin_feed(layers, messages)
     log = ProgressLog(layers.workspace)
-    medallion = medallion_pipeline(
-        messages,
-        layers.workspace,
-        every=args.every,
-        start=args.start,
-        batch_bytes=args.batch_bytes,
-        bronze_hop=start_screened_bronze if args.quarantine else start_bronze,
-        probe=probe_input,
-    )
-    try:
-        while medallion.keeps_running(LOG_EVERY_SECONDS):
-            log.flush(medallion)
-    finally:
-        medallion.stop()
-        log.flush(medallion)
+    with log.recording(layers):
+        medallion = medallion_pipeline(
+            messages,
+            layers.workspace,
+            every=args.every,
+            start=args.start,
+            batch_bytes=args.batch_bytes,
+            bronze_hop=start_screened_bronze if args.quarantine else start_bronze,
+            probe=probe_input,
+        )
+        compacted_at = time.monotonic()
+        try:
+            while medallion.keeps_running(LOG_EVERY_SECONDS):
+                log.flush()
+                if 0 < args.compact_minutes * 60 <= time.monotonic() - compacted_at:
+                    _compact(spark, args)
+                    compacted_at = time.monotonic()
+        finally:
+            medallion.stop()
+
+
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """Print some rows of a feed at each stage, without touching any table or checkpoint."""
+    for stage, rows in preview_stages(_feed(spark, args), args.stage or STAGES, args.rows).items():
+        print(stage)
+        rows.show(args.rows, truncate=args.width)
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -83,13 +97,20 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     if "zones" in wanted and not args.zones:
         raise SystemExit(f"{args.name} needs --zones")
     inputs = {
-        "messages": lambda: message_stream(spark, args.format, dict(args.option)),
+        "messages": lambda: _feed(spark, args),
         "silver": layers.silver.stream,
         "history": layers.silver.read,
         "zones": lambda: spark.read.schema(ZONES).parquet(args.zones),
     }
     given = {name: open_input() for name, open_input in inputs.items() if name in wanted}
-    result = keep(**given, workspace=layers.workspace, every=args.every)
+    start = partial(keep, **given, workspace=layers.workspace, every=args.every)
+    try:
+        result = start()
+    except CheckpointMismatch as refusal:
+        if not args.rebuild:
+            raise SystemExit(f"{refusal}; --rebuild computes the result anew") from None
+        start_afresh(refusal.tables)
+        result = start()
     result.finish().show(args.rows, truncate=False)
 
 
@@ -110,7 +131,24 @@ def _reset(spark: SparkSession, args: Namespace) -> None:
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Delete the rows that reached bronze or silver before a UTC day. The hops may keep running."""
-    _layers(spark, args).tables()[args.table].expire(args.before)
+    _layers(spark, args).tables()[args.table].expire(args.before, args.force)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that every stream has read. The hops may keep running."""
+    layers = _layers(spark, args)
+    maintenance.compact(layers)
+    ProgressLog(layers.workspace).table.compact()
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Delete the history of some vendors from all three layers. Stop the hops first."""
+    maintenance.erase_vendors(_layers(spark, args), args.vendor)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Replace all layers from what the feed holds; the hops go on from there. Stop them first."""
+    maintenance.backfill(_layers(spark, args), _feed(spark, args))
 
 
 def _widen(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +195,10 @@ def _job(spark: SparkSession, args: Namespace) -> None:
         drop_scratch_workspaces(spark)
 
 
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return message_stream(spark, args.format, dict(args.option), dict(args.column) or None)
+
+
 def _layers(spark: SparkSession, args: Namespace) -> Layers:
     return set_up_layers(Workspace(spark, args.root, args.checkpoints, suffix=args.suffix))
 
@@ -174,6 +216,8 @@ def _parameter(job: Callable, name: str, text: str) -> object:
             return int(text)
         case str():
             return text
+        case tuple():
+            return tuple(text.split(","))
     raise SystemExit(f"{job.__name__} has no parameter {name!r} that can be set here")
 
 
@@ -207,15 +251,25 @@ def _parser() -> ArgumentParser:
         command.add_argument("--suffix", default="", help="added to the name of each namespace")
         return command
 
-    def add_on_feed(name: str, run: Callable) -> ArgumentParser:
-        command = add_on_layers(name, run)
+    def with_feed(command: ArgumentParser) -> ArgumentParser:
         command.add_argument("--format", default="parquet", help="streaming source, such as kafka")
         command.add_argument("--option", help="a source option, such as path=/feed", **pairs)
+        command.add_argument("--column", help="the source's name for one, as in body=data", **pairs)
+        return command
+
+    def add_on_feed(name: str, run: Callable) -> ArgumentParser:
+        command = with_feed(add_on_layers(name, run))
         command.add_argument("--every", help="keep running, with a batch every '1 minute', say")
         return command
 
+    preview = with_feed(add("preview", _preview))
+    preview.add_argument("--stage", choices=STAGES, action="append", help="by default all five")
+    preview.add_argument("--rows", type=int, default=20)
+    preview.add_argument("--width", type=int, default=100, help="where to cut long values")
     add_on_layers("setup", _setup)
+    with_feed(add_on_layers("backfill", _backfill))
     run = add_on_feed("run", _run)
+    run.add_argument("--compact-minutes", type=float, default=60, help="how often; 0 for never")
     run.add_argument("--start", choices=(EARLIEST, LATEST), default=EARLIEST)
     run.add_argument("--batch-bytes", type=int, help="the most that silver and gold read at once")
     run.add_argument("--quarantine", action="store_true", help="keep bad messages out of bronze")
@@ -223,6 +277,7 @@ def _parser() -> ArgumentParser:
     live = add_on_feed("live", _live)
     live.add_argument("name", choices=live_results())
     live.add_argument("--zones", help="Parquet file or folder of zones, for borough_totals")
+    live.add_argument("--rebuild", action="store_true", help="start afresh if it cannot resume")
     live.add_argument("--rows", type=int, default=20)
     show = add_on_layers("show", _show)
     show.add_argument("table", choices=VIEWS)
@@ -233,6 +288,9 @@ def _parser() -> ArgumentParser:
     expire = add_on_layers("expire", _expire)
     expire.add_argument("table", choices=("bronze", "silver"))
     expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    expire.add_argument("--force", action="store_true", help="lose rows that are still unread")
+    add_on_layers("compact", _compact)
+    add_on_layers("erase", _erase).add_argument("vendor", nargs="+")
     add_on_layers("widen", _widen)
     add_on_layers("merge", _merge).add_argument("archive", help="Parquet file or folder of trips")
     add_on_layers("restate", _restate)

@@ -16,6 +16,10 @@ def expected_sql(job: Callable) -> str:
     return _load(job.__module__.rpartition(".")[0], job.__name__)
 
 
+def with_shared_pieces(sql: str) -> str:
+    """A statement with each `$name` spelt out."""
+    return re.sub(r"\$(\w+)", lambda piece: _load("farelake.plans", piece[1]), sql.strip())
+
+
 def _load(package: str, name: str) -> str:
-    text = (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\$(\w+)", lambda piece: _load("farelake.plans", piece[1]), text)
+    return with_shared_pieces((files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.medallion.layers import LayerNames, Layers, set_up_layers
-from farelake.plans.layers import bronze_trips, gold_vendor_totals, silver_trips
+from farelake.plans.layers import bronze_trips, combined_totals, gold_vendor_totals, silver_trips
 from farelake.storage.workspace import Workspace
-from farelake.streaming.runner import EARLIEST
+from farelake.streaming.runner import EARLIEST, start_stream
 from farelake.streaming.sinks import append_sink, complete_sink
 
 _POLL_SECONDS = 0.2
@@ -43,9 +43,15 @@ def start_silver(
 
 def start_gold(silver: DataFrame, layers: Layers, every: str | None = None) -> StreamingQuery:
     """Add a stream of silver rows to the vendor totals, and replace gold after each batch."""
-    table = layers.gold
+    table, checkpoint = layers.gold, layers.workspace.checkpoint(layers.gold)
     totals = gold_vendor_totals(silver)
-    return complete_sink(totals, table, layers.workspace.checkpoint(table), every)
+    if not layers.workspace.has_table(layers.names.carried):
+        return complete_sink(totals, table, checkpoint, every)
+
+    def replace(batch: DataFrame, label: str) -> None:
+        table.replace(combined_totals(batch, layers.carried.read()), label)
+
+    return start_stream(totals, replace, [table], checkpoint, "complete", every)
 
 
 def catch_up_silver(layers: Layers) -> None:

@@ -7,20 +7,23 @@ again, a stream resumes from its checkpoint and a rebuild replaces its earlier r
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.medallion.hops import medallion_pipeline, start_bronze, start_gold, start_silver
 from farelake.medallion.inspection import daily_layout
+from farelake.medallion.intake import preview_stages
 from farelake.medallion.layers import Layers
 from farelake.medallion.maintenance import backfill, compact_by_pickup_day
 from farelake.medallion.upsert import merge_vendor_totals
 from farelake.operators.columns import lowercase_columns
 from farelake.operators.decoding import utf8_text
-from farelake.plans.layers import bronze_trips, silver_trips
+from farelake.plans.layers import TOTAL, bronze_trips, silver_trips
 from farelake.schemas import POSITION, SILVER, TRIP_FIELDS
-from farelake.sources.datasets import read_dataset, stream_dataset
+from farelake.sources.datasets import dataset_pattern, read_dataset, stream_dataset
+from farelake.sources.feeds import message_stream
 from farelake.storage.workspace import Workspace
 from farelake.streaming.preview import stream_preview
 from farelake.streaming.sinks import keep_appended
@@ -126,3 +129,29 @@ def preview_message_stream(spark: SparkSession, data_dir: str, limit: int = 100)
     envelope = [*POSITION, "enqueued_time", "body_bytes"]
     trips = bronze_trips(sized, ["vendorID", "totalAmount"], keep=envelope)
     return stream_preview(trips.toDF(*envelope, "vendor_id", "total_amount"), limit=limit)
+
+
+def preview_feed_stages(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """Show a few rows of the feed raw, decoded, and as bronze, silver and gold, in one table."""
+    options = {"path": dataset_pattern(data_dir, "trip_messages")}
+    messages = message_stream(spark, "parquet", options)
+    shown = {
+        "raw": {name: name for name in POSITION},
+        "decoded": {"body_text": "body"},
+        "bronze": {
+            "vendor_id": "vendorID",
+            "pickup_millis": "tpepPickupDateTime",
+            "amount": "totalAmount",
+        },
+        "silver": {
+            "vendor_id": "vendor_id",
+            "pickup_millis": F.unix_millis("pickup_datetime"),
+            "amount": TOTAL,
+        },
+        "gold": {"vendor_id": "vendor_id", "amount": "total_amount_per_vendor"},
+    }
+    parts = (
+        rows.select(F.lit(stage), *shown[stage].values()).toDF("stage", *shown[stage])
+        for stage, rows in preview_stages(messages, limit=limit).items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from farelake import schemas
+from farelake.storage.appends import AppendTable
 from farelake.storage.results import SnapshotTable
-from farelake.storage.tables import AppendTable, Table
+from farelake.storage.tables import Table
 from farelake.storage.workspace import Workspace
 
 
@@ -19,6 +20,16 @@ class LayerNames:
     silver: str = "streaming_silver.Taxi"
     gold: str = "streaming_gold.Taxi"
 
+    @property
+    def quarantine(self) -> str:
+        """Where the bronze hop may set bad messages aside."""
+        return f"{self.bronze}Quarantine"
+
+    @property
+    def carried(self) -> str:
+        """Where gold may keep the totals of rows that are gone from silver."""
+        return f"{self.gold}Carried"
+
 
 class Layers:
     """Bronze, silver and gold. Each is created, with its namespace, when it is first needed."""
@@ -30,18 +41,30 @@ class Layers:
     @cached_property
     def bronze(self) -> AppendTable:
         """One row for each message, as it was sent."""
-        return self.workspace.append_table(self.names.bronze, schemas.BRONZE)
+        return self.workspace.append_table(self.names.bronze, schemas.BRONZE, awaits_reader=True)
 
     @cached_property
     def silver(self) -> AppendTable:
         """One row for each message, conformed, and divided by ingestion day for retention."""
-        return self.workspace.append_table(self.names.silver, schemas.SILVER, "ingestion_Date")
+        return self.workspace.append_table(
+            self.names.silver, schemas.SILVER, "ingestion_Date", awaits_reader=True
+        )
 
     @cached_property
     def gold(self) -> SnapshotTable:
         """One row for each vendor."""
         return self.workspace.snapshot_table(self.names.gold, schemas.GOLD)
 
+    @cached_property
+    def quarantine(self) -> AppendTable:
+        """Bad messages, byte for byte."""
+        return self.workspace.append_table(self.names.quarantine, schemas.QUARANTINE)
+
+    @cached_property
+    def carried(self) -> SnapshotTable:
+        """What gold adds to the running totals of its stream, after these had to start again."""
+        return self.workspace.snapshot_table(self.names.carried, schemas.GOLD)
+
     def tables(self) -> dict[str, Table]:
         """All three tables by layer, in the order in which rows reach them."""
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}

@@ -1,26 +1,45 @@
 """Upkeep of the layer tables. Each step leaves the hops able to continue, and is safe to repeat.
 
-A step that rewrites silver also gives gold a fresh checkpoint, since to the old one the rewritten
-rows would look new. Gold then covers what silver holds, and no longer any expired or purged rows.
-Stop the hops before such a step, and start any other stream that reads silver afresh after it.
+A step that replaces silver's rows also gives gold a fresh checkpoint, since to the old one they
+would look new. Gold then covers what silver holds, and no longer any expired or purged rows. Stop
+the hops before such a step. Any other stream that reads silver is refused until it starts afresh.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake import schemas
 from farelake.functions.instants import utc_date
+from farelake.functions.measures import finite_or_null
 from farelake.medallion.hops import catch_up_gold, catch_up_silver
 from farelake.medallion.inspection import reconcile_by_day
 from farelake.medallion.layers import Layers
 from farelake.operators.columns import conform_schema
-from farelake.plans.layers import bronze_trips, gold_vendor_totals, silver_trips, stamp_ingestion
+from farelake.operators.frames import small_frame
+from farelake.plans.layers import (
+    bronze_trips,
+    combined_totals,
+    gold_vendor_totals,
+    silver_trips,
+    stamp_ingestion,
+)
+from farelake.sources.feeds import require_columns
+from farelake.storage.appends import FILE_BYTES
 from farelake.storage.daily import DailyTable
 from farelake.storage.folders import unique_name
-from farelake.streaming.runner import CheckpointMismatch, skip_to_end
-from farelake.streaming.sinks import cached
+from farelake.storage.scratch import scratch_space
+from farelake.streaming.runner import (
+    UNKNOWN_POSITION,
+    CheckpointMismatch,
+    drain,
+    skip_to_end,
+    start_afresh,
+)
 
 # Silver rows that are equal in these columns are the same trip.
 TRIP_COLUMNS = tuple(name for name in schemas.SILVER.names if name != "ingestion_Date")
@@ -29,23 +48,74 @@ TRIP_COLUMNS = tuple(name for name in schemas.SILVER.names if name != "ingestion
 def backfill(layers: Layers, messages: DataFrame) -> None:
     """Replace all three layers from retained messages, with the broker's time as silver's clock.
 
-    The bronze hop keeps its place in the feed, so pass only messages that it will not read again.
+    Pass the feed itself, as a stream, and the hops go on exactly where this run ends. A batch of
+    messages tells no place in the feed, so the bronze hop is then refused until `rejoin_feed`.
     """
-    layers.require_idle()
-    layers.gold.release_writer()
-    with cached(bronze_trips(messages, layers.bronze.schema.names, ["enqueued_time"])) as trips:
-        layers.bronze.replace(trips)
-        layers.silver.replace(silver_trips(trips, clock=F.col("enqueued_time")))
-    skip_to_end(layers.bronze.stream(), layers.silver, layers.workspace.checkpoint(layers.silver))
-    layers.gold.replace(gold_vendor_totals(layers.silver.read()))
+    require_columns(messages, "enqueued_time")
+    _prepare(layers)
+    bronze, silver, workspace = layers.bronze, layers.silver, layers.workspace
+    parsed = bronze_trips(messages, bronze.schema.names, ["enqueued_time"])
+    with scratch_space(workspace.spark) as store:
+        if messages.isStreaming:
+            parts = [small_frame(workspace.spark, [], parsed.schema)]
+            checkpoint = workspace.checkpoint(bronze)
+            writer = drain(parsed, checkpoint, lambda rows: parts.append(store(rows)))
+        else:
+            parts, writer = [store(parsed)], UNKNOWN_POSITION
+        trips = reduce(DataFrame.union, parts)
+        # Should this break off, the hops are refused until it has been run again.
+        bronze.assign_writer(UNKNOWN_POSITION)
+        _forget_gold(layers)
+        bronze.replace(trips)
+        silver.replace(silver_trips(trips, clock=F.col("enqueued_time")))
+    skip_to_end(bronze.stream(), silver, workspace.checkpoint(silver))
+    rebuild_gold(layers)
+    bronze.assign_writer(writer)
 
 
 def reset(layers: Layers) -> None:
-    """Empty all layers and forget all progress, so that the hops read the feed anew."""
-    layers.require_idle()
-    layers.purge()
-    for table in reversed(layers.tables().values()):
-        table.release_writer()
+    """Empty all layers and the quarantine, and forget all progress: the feed is read anew."""
+    _prepare(layers)
+    for table in (layers.silver, layers.bronze):
+        table.replace(table.read().limit(0))
+    _forget_gold(layers)
+    tables = list(layers.tables().values())
+    if layers.workspace.has_table(layers.names.quarantine):
+        tables.append(layers.quarantine)
+    start_afresh(tables)
+
+
+def compact(layers: Layers, file_bytes: int = FILE_BYTES) -> None:
+    """Merge the small loads that bronze and silver have passed on. The hops may keep running."""
+    for table in (layers.bronze, layers.silver):
+        table.compact(file_bytes)
+    if layers.workspace.has_table(layers.names.quarantine):
+        layers.quarantine.compact(file_bytes)
+
+
+def erase_vendors(layers: Layers, vendors: Collection[str]) -> None:
+    """Delete all rows of these vendors from the three layers. Their later trips count from zero.
+
+    Gold's stream has their totals in its state, so it starts again from silver. What the other
+    vendors' totals owe to rows that have expired is carried over, to the cent. The old checkpoint,
+    the quarantine and results that other streams have drawn from the layers are left as they are.
+    """
+    _prepare(layers)
+    catch_up_gold(layers)
+    # What silver holds will be counted again. A total that is not finite stays so by itself.
+    totals = [name for name in schemas.GOLD.names if name.startswith("Total")]
+    recounted = gold_vendor_totals(layers.silver.read())
+    recounted = recounted.withColumns({name: -finite_or_null(name) for name in totals})
+    is_erased = F.coalesce(F.col("vendor_id").isin(*vendors), F.lit(False))
+    layers.carried.replace(combined_totals(layers.gold.read(), recounted).where(~is_erased))
+    layers.bronze.delete_where(F.col("vendorID").isin(*vendors))
+    layers.silver.delete_where(is_erased)
+    layers.gold.release_writer()
+    catch_up_gold(layers)
+    if layers.gold.last_batch() is None:
+        layers.gold.replace(layers.carried.read())
+    for table in (layers.gold, layers.carried):
+        table.drop_outdated()
 
 
 def rejoin_feed(layers: Layers, messages: DataFrame) -> None:
@@ -76,13 +146,14 @@ def rebuild_silver(layers: Layers, force: bool = False) -> None:
     Without `force`, this is refused if silver has more rows than bronze for any pickup day, as it
     does after a merge or an expiry of bronze, since those rows would be lost.
     """
+    layers.silver.finish_rewrite()
     if not force:
         days = reconcile_by_day(layers.bronze.read(), layers.silver.read())
         if surplus := days.where(F.col("silver_rows") > F.col("bronze_rows")).first():
             raise RuntimeError(f"bronze cannot restore silver's rows of {surplus.pickup_day}")
     layers.silver.require_idle()
-    layers.gold.release_writer()
-    layers.silver.purge()
+    _forget_gold(layers)
+    layers.silver.replace(layers.silver.read().limit(0))
     layers.silver.release_writer()
     catch_up_silver(layers)
 
@@ -99,7 +170,7 @@ def recover_gold(layers: Layers) -> bool:
 
 def rebuild_gold(layers: Layers) -> None:
     """Restart gold's running totals from the rows that silver holds now."""
-    layers.gold.release_writer()
+    _forget_gold(layers)
     catch_up_gold(layers)
     if layers.gold.last_batch() is None:
         # An empty silver brings no batch that would replace the old totals.
@@ -139,7 +210,9 @@ def without_repeats(silver: DataFrame) -> DataFrame:
 def restate_without_repeats(layers: Layers) -> None:
     """Remove re-sent trips from silver and restart gold's running totals from what is left."""
     layers.silver.require_idle()
-    layers.gold.release_writer()
+    layers.silver.require_unfollowed()
+    layers.silver.finish_rewrite()
+    _forget_gold(layers)
     layers.silver.replace(without_repeats(layers.silver.read()))
     rebuild_gold(layers)
 
@@ -148,3 +221,16 @@ def compact_by_pickup_day(silver: DataFrame, table: DailyTable) -> None:
     """Replace the rows of `table` with silver's, in a few well-sized files for each pickup day."""
     rows = conform_schema(silver, schemas.SILVER)
     table.replace(rows.withColumn(table.day_column, utc_date("pickup_Datetime")))
+
+
+def _prepare(layers: Layers) -> None:
+    layers.require_idle()
+    for table in (layers.bronze, layers.silver):
+        table.require_unfollowed()
+        table.finish_rewrite()
+
+
+def _forget_gold(layers: Layers) -> None:
+    layers.gold.release_writer()
+    if layers.workspace.has_table(layers.names.carried):
+        layers.carried.purge()

@@ -7,16 +7,21 @@ chain back from gold to the broker.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from queue import SimpleQueue
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import StreamingQueryListener, StreamingQueryProgress
 
-from farelake.functions.instants import SECOND, micros
-from farelake.medallion.hops import Medallion
+from farelake.functions.instants import DAY, SECOND, micros, period_number
+from farelake.medallion.layers import Layers
 from farelake.operators.frames import small_frame
+from farelake.operators.ordered import scan_in_order
 from farelake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
+from farelake.storage.scratch import materialize
 from farelake.storage.workspace import Workspace
 
 PROGRESS_LOG = "streaming_ops.HopProgress"
@@ -34,6 +39,7 @@ LOG_SCHEMA = schema_of(
 )
 
 _METRICS = "hop_input"
+_DELIVERY_MILLIS = 600_000
 
 
 def probe_input(hop: str, source: DataFrame) -> DataFrame:
@@ -55,27 +61,49 @@ def probe_input(hop: str, source: DataFrame) -> DataFrame:
     )
 
 
-class ProgressLog:
-    """Copies the progress of running hops into a table.
+class _Recorder(StreamingQueryListener):
+    """Queues an entry for every batch of the hops as it ends, however many there are."""
+
+    def __init__(self, hops: Mapping[str, str], entries: SimpleQueue):
+        self._hops, self._entries = hops, entries
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.name in self._hops and _METRICS in progress.observedMetrics:
+            self._entries.put(_entry(self._hops[progress.name], progress))
+
+    def onQueryStarted(self, event) -> None:
+        """Only batches are logged."""
+
+    def onQueryTerminated(self, event) -> None:
+        """Only batches are logged."""
 
-    Spark remembers a query's last hundred batches, so call `flush` more often than that.
-    """
+
+class ProgressLog:
+    """A table of the hops' batches."""
 
     def __init__(self, workspace: Workspace):
         self.table = workspace.append_table(PROGRESS_LOG, LOG_SCHEMA)
-        self._logged: dict[str, int] = {}
-
-    def flush(self, medallion: Medallion) -> None:
-        """Append the batches that finished since the last call."""
-        entries = [
-            _entry(hop, progress)
-            for hop, query in medallion.queries.items()
-            for progress in query.recentProgress
-            if progress.batchId > self._logged.get(hop, -1) and _METRICS in progress.observedMetrics
-        ]
-        if entries:
+        self._entries: SimpleQueue = SimpleQueue()
+
+    @contextmanager
+    def recording(self, layers: Layers) -> Iterator[None]:
+        """Note every batch that the hops finish inside the block, and `flush` at its end."""
+        spark = self.table.spark
+        hops = {table.name: hop for hop, table in layers.tables().items()}
+        recorder = _Recorder(hops, self._entries)
+        spark.streams.addListener(recorder)
+        try:
+            yield
+        finally:
+            spark._jsc.sc().listenerBus().waitUntilEmpty(_DELIVERY_MILLIS)
+            spark.streams.removeListener(recorder)
+            self.flush()
+
+    def flush(self) -> None:
+        """Append the batches that were noted since the last call."""
+        if entries := [self._entries.get() for _ in range(self._entries.qsize())]:
             self.table.insert(small_frame(self.table.spark, entries, LOG_SCHEMA).hint("rebalance"))
-            self._logged.update(entry[:2] for entry in entries)
 
     def report(self) -> DataFrame:
         """The `progress_report` of all that has been logged."""
@@ -83,12 +111,13 @@ class ProgressLog:
 
 
 def progress_report(log: DataFrame) -> DataFrame:
-    """One row for each logged batch.
+    """One row for each logged batch, and one without a batch for each hop that has rows waiting.
 
-    `backlog_rows` were waiting for the hop when the batch began, its own rows included; rows count
-    once some batch has read them. `broker_delay_seconds` runs from the enqueueing of the batch's
-    oldest message to the end of the batch, and `transit_seconds` from when bronze took that message
-    up. Both are null for rows that were inserted in bulk.
+    `backlog_rows` had been committed by the hop before and were not yet read when the batch began,
+    its own rows included; those that bronze set aside count until silver reads a later batch. The
+    broker's rows count once bronze has read them. `broker_delay_seconds` runs from the enqueueing
+    of the batch's oldest message to the end of the batch, and `transit_seconds` from when bronze
+    took that message up. Both are null for rows that were inserted in bulk.
     """
     bronze = log.where(F.col("hop") == "bronze").withColumns(
         {
@@ -99,7 +128,11 @@ def progress_report(log: DataFrame) -> DataFrame:
     )
     silver = _traced(log.where(F.col("hop") == "silver"), bronze)
     gold = _traced(log.where(F.col("hop") == "gold"), silver)
-    return _with_backlog(bronze.unionByName(silver).unionByName(gold)).select(
+    batches = materialize(bronze.unionByName(silver).unionByName(gold))
+    unread = _unread(batches, "bronze", "silver").union(_unread(batches, "silver", "gold"))
+    waiting = unread.groupBy("hop").agg(F.sum("change").alias("backlog_rows"))
+    waiting = waiting.where("backlog_rows > 0").withColumn("input_rows", F.lit(0))
+    return _with_backlog(batches, unread).unionByName(waiting, allowMissingColumns=True).select(
         "hop",
         "batch_id",
         "started_at",
@@ -141,7 +174,16 @@ def _traced(batches: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
-def _with_backlog(batches: DataFrame) -> DataFrame:
+def _unread(batches: DataFrame, before: str, hop: str) -> DataFrame:
+    """The rise of `hop`'s backlog by each batch of the hop `before` that it has not come to."""
+    reached = batches.where(F.col("hop") == hop).agg(F.max("ready_at")).scalar()
+    is_beyond = F.coalesce(F.col("finished_at") > reached, F.lit(True))
+    unread = batches.where((F.col("hop") == before) & is_beyond)
+    rises = unread.select(F.lit(hop), "finished_at", F.lit(False), "input_rows")
+    return rises.toDF("hop", "at", "begins", "change")
+
+
+def _with_backlog(batches: DataFrame, unread: DataFrame) -> DataFrame:
     """A batch's rows join the backlog once all are ready, and leave it as the batch begins."""
 
     def event(at: Column, begins: bool, change: Column) -> Column:
@@ -150,12 +192,11 @@ def _with_backlog(batches: DataFrame) -> DataFrame:
     rows = F.col("input_rows")
     joins = event(F.least("ready_at", "started_at"), False, rows)
     leaves = event(F.col("started_at"), True, -rows)
-    so_far = Window.partitionBy("hop").orderBy("at", "begins")
-    return (
-        batches.select("*", F.inline(F.array(joins, leaves)))
-        .withColumn("backlog_rows", F.sum("change").over(so_far) + rows)
-        .where("begins")
-    )
+    events = batches.select("*", F.inline(F.array(joins, leaves)))
+    events = events.unionByName(unread, allowMissingColumns=True)
+    day, order = period_number("at", DAY), ["at", "begins", "batch_id"]
+    summed = scan_in_order(events, ["hop"], order, day, running={"change": F.sum})
+    return summed.where("begins").withColumn("backlog_rows", F.col("change") + rows)
 
 
 def _seconds_since(instant: str) -> Column:

@@ -7,13 +7,14 @@ The moments at which things happen are parameters; choose ones that fall within
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.instants import epoch_millis, utc
+from farelake.functions.instants import HOUR, epoch_millis, utc
 from farelake.functions.measures import round_total, sum_measure
 from farelake.medallion import maintenance
 from farelake.medallion.hops import catch_up_gold, catch_up_silver, medallion_pipeline, start_bronze
@@ -35,14 +36,18 @@ from farelake.plans.layers import TOTAL, gold_vendor_totals
 from farelake.schemas import BIGINT, INT, STRING, TRIP_FIELDS, schema_of
 from farelake.sources.datasets import read_dataset, stream_dataset
 from farelake.sources.feeds import message_stream
+from farelake.storage.appends import DAY, table_stream
 from farelake.storage.folders import Folder
 from farelake.storage.scratch import materialize, scratch_path
 from farelake.storage.tables import LOAD
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LATEST
+from farelake.streaming.sinks import keep_appended
 
 MIDWEEK = utc(2024, 4, 4)
 
+_AT_ONCE = "0.1 seconds"
+
 COLUMN_LISTING = schema_of(
     layer=STRING,
     ordinal=INT,
@@ -187,7 +192,7 @@ def merge_archive_into_silver(
     archive = read_dataset(spark, data_dir, "trip_archive")
     load_id = maintenance.merge_archive(layers, archive, F.lit(clock))
     silver = layers.silver.read_with_load().withColumn("inserted", F.col(LOAD) == load_id)
-    return lowercase_columns(silver.drop(LOAD))
+    return lowercase_columns(silver.drop(LOAD, DAY))
 
 
 def restate_gold_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +229,100 @@ def expire_old_silver_rows(
     return gold_with_counts(layers, group_totals(layers.silver.read(), ["vendor_id"], kept))
 
 
+def hand_over_backfill_to_streams(
+    spark: SparkSession,
+    data_dir: str,
+    hand_over_at: datetime = MIDWEEK,
+    keep_from: date = date(2024, 4, 3),
+) -> DataFrame:
+    """Fill the layers in bulk, expire old silver rows, and let the hops go on with the feed."""
+    feed = FeedReplay(read_dataset(spark, data_dir, "trip_messages"))
+    layers = Layers(Workspace.scratch(spark))
+    feed.deliver(until=hand_over_at)
+    maintenance.backfill(layers, feed.stream())
+    layers.silver.expire(before=keep_from)
+    feed.deliver()
+    medallion_pipeline(feed.stream(), layers.workspace)
+    return gold_with_counts(layers, *stored_rows_per_vendor(layers))
+
+
+def compact_live_layers(
+    spark: SparkSession,
+    data_dir: str,
+    first_cut: datetime = utc(2024, 4, 1, 12),
+    hours_apart: int = 12,
+    loads: int = 15,
+) -> DataFrame:
+    """Stream many small loads, and merge their files halfway, with one unread, and at the end."""
+    feed = FeedReplay(read_dataset(spark, data_dir, "trip_messages"))
+    layers = set_up_layers(Workspace.scratch(spark))
+    cuts = [*(first_cut + load * hours_apart * HOUR for load in range(loads - 1)), None]
+
+    def carry_to_gold(stretches: list[datetime | None]) -> None:
+        medallion = medallion_pipeline(feed.stream(), layers.workspace, every=_AT_ONCE)
+        try:
+            medallion.catch_up()
+            for until in stretches:
+                feed.deliver(until)
+                medallion.catch_up()
+        finally:
+            medallion.stop()
+
+    def data_files() -> int:
+        return layers.bronze.files().union(layers.silver.files()).count()
+
+    carry_to_gold(cuts[: loads // 2])
+    feed.deliver(cuts[loads // 2])
+    start_bronze(feed.stream(), layers).awaitTermination()
+    maintenance.compact(layers)
+    carry_to_gold(cuts[loads // 2 + 1 :])
+    files = {"files_before": data_files()}
+    maintenance.compact(layers)
+    files["files_after"] = data_files()
+    medallion_pipeline(feed.stream(), layers.workspace)
+    report = gold_with_counts(layers, *stored_rows_per_vendor(layers))
+    return report.withColumns({name: F.lit(count).cast("bigint") for name, count in files.items()})
+
+
+def erase_vendors_from_layers(
+    spark: SparkSession,
+    data_dir: str,
+    vendors: Collection[str] = ("17", "KQX"),
+    erase_at: datetime = MIDWEEK,
+) -> DataFrame:
+    """Erase some vendors from all layers in mid-feed; only their later trips count after that."""
+    feed = FeedReplay(read_dataset(spark, data_dir, "trip_messages"))
+    workspace = Workspace.scratch(spark)
+    feed.deliver(until=erase_at)
+    layers = medallion_pipeline(feed.stream(), workspace).layers
+    maintenance.erase_vendors(layers, vendors)
+    feed.deliver()
+    medallion_pipeline(feed.stream(), workspace)
+    return gold_with_counts(layers, *stored_rows_per_vendor(layers))
+
+
+def subscribe_to_table_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    keep_from: date = date(2024, 2, 15),
+    expire_at: datetime = utc(2024, 3, 1),
+) -> DataFrame:
+    """Let one consumer follow silver by its name from before an expiry, and another from after."""
+    silver = read_dataset(spark, data_dir, "silver_taxi")
+    layers = Layers(Workspace.scratch(spark))
+
+    def catch_up(consumer: str) -> DataFrame:
+        rows = table_stream(spark, layers.silver.name)
+        stored = keep_appended(rows, layers.workspace, f"consumers.{consumer}").finish()
+        return stored.select(F.lit(consumer).alias("consumer"), "*")
+
+    layers.silver.insert(silver.where(F.col("ingestion_date") < expire_at))
+    catch_up("early")
+    layers.silver.expire(before=keep_from)
+    layers.silver.insert(silver.where(F.col("ingestion_date") >= expire_at))
+    return lowercase_columns(catch_up("early").union(catch_up("late")))
+
+
 def stream_hop_progress(
     spark: SparkSession, data_dir: str, pause_at: datetime = MIDWEEK
 ) -> DataFrame:
@@ -231,15 +330,14 @@ def stream_hop_progress(
     feed = FeedReplay(read_dataset(spark, data_dir, "trip_messages"))
     workspace = Workspace.scratch(spark)
     log = ProgressLog(workspace)
-    medallion = medallion_pipeline(feed.stream(), workspace, every="0.1 seconds", probe=probe_input)
-    try:
-        for until in (pause_at, None):
-            feed.deliver(until)
-            log.flush(medallion)
-        medallion.catch_up()
-    finally:
-        medallion.stop()
-    log.flush(medallion)
+    with log.recording(Layers(workspace)):
+        medallion = medallion_pipeline(feed.stream(), workspace, every=_AT_ONCE, probe=probe_input)
+        try:
+            for until in (pause_at, None):
+                feed.deliver(until)
+            medallion.catch_up()
+        finally:
+            medallion.stop()
     return log.report()
 
 

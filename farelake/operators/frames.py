@@ -1,4 +1,4 @@
-"""Small results that were put together in Python, as DataFrames."""
+"""Small results that were put together in Python, and the width of explicit shuffles."""
 
 from __future__ import annotations
 
@@ -14,3 +14,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A DataFrame of a few rows. Passing them through Arrow spares starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """A task count for `repartition`. Given one, adaptive execution cannot merge salts again."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

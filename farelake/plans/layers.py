@@ -7,6 +7,7 @@ aggregation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,3 +87,11 @@ def gold_vendor_totals(silver: DataFrame) -> DataFrame:
     measures = {**gold_sums(), "ingestion_date": latest_timestamp("ingestion_date")}
     sums = group_totals(silver, ["vendor_id"], measures)
     return conform_schema(finish_totals(sums), schemas.GOLD)
+
+
+def combined_totals(*golds: DataFrame) -> DataFrame:
+    """Gold's rows for the trips of several gold tables together."""
+    sums = gold_sums("total_amount_per_vendor", "total_trip_distance", "total_passengers")
+    measures = {**sums, "ingestion_date": latest_timestamp("ingestion_date")}
+    totals = group_totals(reduce(DataFrame.unionByName, golds), ["vendor_id"], measures)
+    return conform_schema(finish_totals(totals), schemas.GOLD)

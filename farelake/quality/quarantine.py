@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from farelake.medallion.layers import Layers
 from farelake.operators.decoding import computed_once, is_blank, is_json, parse_json, parser_text
-from farelake.schemas import MESSAGE, POSITION, STRING, TRIP, schema_of
+from farelake.schemas import POSITION, QUARANTINE, TRIP
 from farelake.sources.datasets import stream_dataset
-from farelake.storage.tables import AppendTable, table_scan
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import EARLIEST, start_stream
 from farelake.streaming.sinks import cached
 
-QUARANTINE = "streaming_bronze.TaxiQuarantine"
-QUARANTINE_SCHEMA = StructType([*MESSAGE, *schema_of(reason=STRING, bad_fields=STRING)])
-
 
 def screen_messages(messages: DataFrame) -> DataFrame:
     """Add the parsed `trip`, and for a bad message its `reason`, the first of these that applies.
@@ -48,11 +43,6 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_table(workspace: Workspace) -> AppendTable:
-    """The table of bad messages, byte for byte, created if absent."""
-    return workspace.append_table(QUARANTINE, QUARANTINE_SCHEMA)
-
-
 def start_screened_bronze(
     messages: DataFrame, layers: Layers, every: str | None = None, start: str = EARLIEST
 ) -> StreamingQuery:
@@ -61,13 +51,13 @@ def start_screened_bronze(
     It uses bronze's checkpoint, so it can take over from the plain hop in mid-feed. Pass it to
     `medallion_pipeline` as `bronze_hop`.
     """
-    bronze, quarantine = layers.bronze, quarantine_table(layers.workspace)
+    bronze, quarantine = layers.bronze, layers.quarantine
     is_bad = F.col("reason").isNotNull()
     # A batch is cached for its two writes, and only bad messages need their bytes for that.
     routed = (
         screen_messages(messages)
         .withColumn("body", F.when(is_bad, F.col("body")))
-        .select(*QUARANTINE_SCHEMA.names, *(f"trip.{name}" for name in bronze.schema.names))
+        .select(*QUARANTINE.names, *(f"trip.{name}" for name in bronze.schema.names))
     )
 
     def route(batch: DataFrame, label: str) -> None:
@@ -79,13 +69,18 @@ def start_screened_bronze(
     return start_stream(routed, route, [bronze, quarantine], checkpoint, every=every, start=start)
 
 
+def screened_quarantine(messages: DataFrame, workspace: Workspace) -> DataFrame:
+    """Catch bronze up with a stream of messages, and return the whole quarantine."""
+    layers = Layers(workspace)
+    start_screened_bronze(messages, layers).awaitTermination()
+    return layers.quarantine.read()
+
+
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Stream the feed into bronze, and list the messages that were set aside, with the reason."""
-    workspace = workspace or Workspace.scratch(spark)
     messages = stream_dataset(spark, data_dir, "trip_messages")
-    start_screened_bronze(messages, Layers(workspace)).awaitTermination()
-    bad = table_scan(spark, workspace.catalog_name(QUARANTINE))
+    bad = screened_quarantine(messages, workspace or Workspace.scratch(spark))
     size = F.octet_length("body").cast("bigint").alias("body_bytes")
     return bad.select(*POSITION, "reason", "bad_fields", size)

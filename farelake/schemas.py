@@ -49,6 +49,9 @@ MESSAGE = schema_of(
     body=BINARY,
 )
 
+# A message that was kept out of bronze, and why.
+QUARANTINE = StructType([*MESSAGE, *schema_of(reason=STRING, bad_fields=STRING)])
+
 # Deliveries that are equal in these columns are the same message.
 POSITION = ("partition_id", "sequence_number")
 

@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from farelake import schemas
 from farelake.sources import FILES_OF_ANY_AGE
 
-# Files hold whole messages, envelope included, except text files, which hold a body on each line.
-FILE_SCHEMAS = {
-    **dict.fromkeys(("parquet", "orc", "json"), schemas.MESSAGE),
-    "text": schemas.schema_of(value=schemas.STRING),
-}
+# Maps message columns to what a source calls them.
+Envelope = Mapping[str, str]
 
-# What Spark's Kafka source calls each message column. The text source shares `value`.
-SOURCE_NAMES = {
+KAFKA_ENVELOPE = {
     "sequence_number": "offset",
     "partition_id": "partition",
     "enqueued_time": "timestamp",
@@ -25,28 +23,86 @@ SOURCE_NAMES = {
     "body": "value",
 }
 
+# Brokers with these names also have an `offset`, which counts bytes and not messages.
+CAMEL_CASE_ENVELOPE = {
+    "sequence_number": "sequenceNumber",
+    "partition_id": "partition",
+    "enqueued_time": "enqueuedTime",
+    "partition_key": "partitionKey",
+    "publisher": "publisher",
+    "body": "body",
+}
+
+# Marks, in its metadata, a message column that is null because the source has none.
+_ABSENT = "absent_from_feed"
+
 
 def message_stream(
-    spark: SparkSession, source_format: str, options: Mapping[str, str]
+    spark: SparkSession,
+    source_format: str,
+    options: Mapping[str, str],
+    envelope: Envelope | None = None,
 ) -> DataFrame:
     """Open a feed. `options`, with any path, address or secret, go to the source untouched."""
     reader = spark.readStream.format(source_format)
-    if schema := FILE_SCHEMAS.get(source_format.lower()):
+    if schema := _file_schema(spark, source_format.lower(), options, envelope):
         reader = reader.schema(schema).options(**FILES_OF_ANY_AGE)
-    return as_messages(reader.options(**options).load())
+    return as_messages(reader.options(**options).load(), envelope)
+
+
+def as_messages(rows: DataFrame, envelope: Envelope | None = None) -> DataFrame:
+    """Give a source's rows the message schema. A column that `envelope` names must be there.
+
+    Without one, a known envelope applies only if the source has all of its columns; otherwise
+    columns count under the message's own names, and `value` as the body. The columns that are left
+    over are null, and `require_columns` refuses them.
+    """
+    present = set(rows.columns)
+    if envelope is None:
+        known = (one for one in (CAMEL_CASE_ENVELOPE, KAFKA_ENVELOPE) if present >= {*one.values()})
+        own = {name: name for name in schemas.MESSAGE.names if name in present}
+        envelope = next(known, {"body": "value"} | own)
+    if unknown := envelope.keys() - schemas.MESSAGE.names:
+        raise ValueError(f"a message has no column {min(unknown)}, only {schemas.MESSAGE.names}")
+    if envelope.get("body") not in present:
+        raise ValueError(f"the payload {envelope.get('body', 'body')} is not in {rows.columns}")
+    if absent := {*envelope.values()} - present:
+        raise ValueError(f"the source has no column {min(absent)}, only {rows.columns}")
+
+    def column(field: StructField) -> Column:
+        if field.name in envelope:
+            return F.col(f"`{envelope[field.name]}`").cast(field.dataType).alias(field.name)
+        return F.lit(None).cast(field.dataType).alias(field.name, metadata={_ABSENT: True})
+
+    return rows.select(*map(column, schemas.MESSAGE))
 
 
-def as_messages(rows: DataFrame) -> DataFrame:
-    """Give a source's rows the message schema. Envelope columns that it lacks are null."""
+def require_columns(messages: DataFrame, *names: str) -> None:
+    """Fail at once if the feed lacks one of these columns, in place of an empty result later."""
+    for name in names:
+        if name not in messages.columns or messages.schema[name].metadata.get(_ABSENT):
+            raise ValueError(f"this job needs the column {name}, which its feed lacks")
 
-    def source_of(name: str) -> Column:
-        for candidate in (name, SOURCE_NAMES.get(name)):
-            if candidate in rows.columns:
-                return F.col(candidate)
-        if name == "body":
-            raise ValueError(f"the source has no payload, `body` or `value`, in {rows.columns}")
-        return F.lit(None)
 
-    return rows.select(
-        *(source_of(field.name).cast(field.dataType).alias(field.name) for field in schemas.MESSAGE)
-    )
+def _file_schema(
+    spark: SparkSession, source_format: str, options: Mapping[str, str], envelope: Envelope | None
+) -> StructType | None:
+    """The columns of the files that are there, or the expected ones while there are none."""
+    if source_format == "text":
+        return schemas.schema_of(value=schemas.STRING)
+    if source_format not in ("parquet", "orc", "json"):
+        return None
+    names = envelope or {name: name for name in schemas.MESSAGE.names}
+    expected = {names[f.name]: f.dataType for f in schemas.MESSAGE if f.name in names}
+    if source_format == "json" and envelope is None:
+        return schemas.MESSAGE
+    try:
+        found = spark.read.format(source_format).options(**options).load().schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        return schemas.schema_of(**expected)
+    if source_format != "json":
+        return found
+    # JSON cannot tell that its texts are times or bytes.
+    return schemas.schema_of(**{f.name: expected.get(f.name, f.dataType) for f in found})

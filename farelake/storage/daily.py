@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from farelake.functions.measures import clamp
 from farelake.operators.columns import conform_schema
-from farelake.operators.joins import join_null_safe
+from farelake.operators.frames import shuffle_tasks
+from farelake.operators.joins import Lookup
 from farelake.storage.catalog import attach_table, table_folder
+from farelake.storage.scratch import materialize
 
 
 class DailyTable:
@@ -30,21 +33,22 @@ class DailyTable:
             raise ValueError(f"{self.folder.uri} holds {foreign[0]}, which is no part of the table")
         attach_table(self.spark, self.name, self.schema, [self.day_column], self.folder)
 
-    def replace(self, rows: DataFrame, min_file_rows: int = 500_000) -> None:
+    def replace(
+        self, rows: DataFrame, min_file_rows: int = 500_000, max_file_rows: int = 5_000_000
+    ) -> None:
         """Make `rows` the table's contents. It is empty while this runs.
 
-        A day goes to one task, unless it has more than a core's fair share of the rows and is then
-        salted. Adaptive execution splits whatever is still larger than
-        `spark.sql.adaptive.advisoryPartitionSizeInBytes`, which thereby sets the size of the files.
+        A day goes to one task and file, unless it has more than `max_file_rows` or a core's fair
+        share of the rows. Then it is salted.
         """
         rows = conform_schema(rows, self.schema)
-        salts = self._salts(rows, min_file_rows)
-        salted = (
-            join_null_safe(rows, F.broadcast(salts), [self.day_column], "left")
-            .withColumn("salt", F.spark_partition_id() % F.col("salts"))
-            .hint("rebalance", self.day_column, "salt")
+        salts = Lookup(self._salts(rows, min_file_rows, max_file_rows), [self.day_column])
+        salted = salts.join(rows.withColumn("salt", F.spark_partition_id()))
+        spread = salted.repartition(
+            shuffle_tasks(self.spark), self.day_column, F.col("salt") % F.col("salts")
         )
-        salted.select(*self.schema.names).write.insertInto(self.name, overwrite=True)
+        writer = spread.select(*self.schema.names).write.option("maxRecordsPerFile", max_file_rows)
+        writer.insertInto(self.name, overwrite=True)
 
     def read(self) -> DataFrame:
         """All rows. A filter on the day reads that day's folder alone."""
@@ -55,9 +59,9 @@ class DailyTable:
         """All rows, with the `file` that holds each."""
         return self.read().withColumn("file", F.col("_metadata.file_name"))
 
-    def _salts(self, rows: DataFrame, min_file_rows: int) -> DataFrame:
-        """The days that need several tasks, of which there are fewer than cores, and how many."""
+    def _salts(self, rows: DataFrame, min_rows: int, max_rows: int) -> DataFrame:
+        """The days that need several tasks, and how many: one row for `min_rows` at the most."""
         counts = rows.groupBy(self.day_column).count()
         share = counts.agg(F.sum("count")).scalar() / self.spark.sparkContext.defaultParallelism
-        salts = F.ceil(F.col("count") / F.greatest(share, F.lit(min_file_rows)))
-        return counts.select(self.day_column, salts.alias("salts")).where(F.col("salts") > 1)
+        salts = F.ceil(F.col("count") / clamp(share, min_rows, max_rows)).alias("salts")
+        return materialize(counts.select(self.day_column, salts).where(F.col("salts") > 1))

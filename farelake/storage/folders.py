@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,16 +16,20 @@ def unique_name() -> str:
 
 
 class Folder:
-    """A folder on any file system that the cluster can reach."""
+    """A folder, or a file, on any file system that the cluster can reach."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(self.uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri = f"{self.uri}/{name}".rstrip("/")
+        child._path = self._new_path(child.uri)
+        return child
 
     def absolute_uri(self) -> str:
         """The folder's full address, scheme included."""
@@ -51,22 +56,48 @@ class Folder:
             raise OSError(f"cannot create {self.uri}")
         return self
 
-    def move_to(self, target: Folder) -> None:
-        """Rename the folder. `target` must not exist."""
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._fs.open(self._path)) as source:
+            return bytes(source.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        with Folder(self.spark, self.uri.rpartition("/")[0]).staging() as staged:
+            with closing(self._fs.create(staged._path)) as target:
+                target.write(text.encode())
+            staged.rename(self)
+
+    def rename(self, target: Folder) -> None:
+        """Give the folder another name. `target` must not exist."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
 
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder into a parent that is created if absent."""
+        self._fs.mkdirs(target._path.getParent())
+        self.rename(target)
+
     @contextmanager
-    def staging(self, prefix: str = "_staging") -> Iterator[Folder]:
+    def staging(
+        self, prefix: str = "_staging", keep_if: Callable[[], bool] = bool
+    ) -> Iterator[Folder]:
         """A new subfolder, removed at the end unless it was moved.
 
-        Under the default prefix, Spark's readers ignore it.
+        Under the default prefix, Spark's readers ignore it. After an error it stays, as a sign of
+        unfinished work, if `keep_if` says so.
         """
-        staged = self / f"{prefix}-{unique_name()}"
+        staged, failed = self / f"{prefix}-{unique_name()}", True
         try:
             yield staged
+            failed = False
         finally:
-            self._fs.delete(staged._path, True)
+            if not (failed and keep_if()):
+                self._fs.delete(staged._path, True)
 
     def temporary(self, prefix: str) -> Folder:
         """A new subfolder that lasts until the application exits."""

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from farelake.functions.measures import add_totals
 from farelake.operators.joins import join_null_safe
 from farelake.storage.folders import unique_name
+from farelake.storage.scratch import scratch_space
 from farelake.storage.tables import LOAD, Table
 
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since"
 _REMOVED = "row_removed"
 
 
@@ -29,8 +30,14 @@ class SnapshotTable(Table):
         """Make `rows` the table's contents. A label that is already stored changes nothing."""
         self._store(rows, _WHOLE, label)
 
+    def drop_outdated(self) -> None:
+        """Delete earlier states now, and not just with the next write."""
+        loads = self._loads()
+        current = _current(loads)
+        self._drop({LOAD: load} for load in loads if load not in current)
+
     def _loads(self) -> list[str]:
-        """Load ids, oldest first, each `<number>-<whole or changes>-<label>`."""
+        """Load ids, oldest first, each `<number>-<kind>-<label>`."""
         prefix = f"{LOAD}="
         return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
 
@@ -38,8 +45,7 @@ class SnapshotTable(Table):
         loads = self._loads()
         load_id = next((load for load in loads if load.split("-", 2)[2] == label), None)
         if load_id is None:
-            current = _current(loads)
-            self._drop([{LOAD: load} for load in loads if load not in current])
+            self.drop_outdated()
             number = int(loads[-1].split("-")[0]) + 1 if loads else 0
             load_id = f"{number:010d}-{kind}-{label or unique_name()}"
         self._publish(rows, load_id)
@@ -58,7 +64,8 @@ class KeyedTable(SnapshotTable):
     """A table with one row for each key, null keys included.
 
     A write stores only the rows that changed, so its cost follows the batch and not the table. The
-    view picks each key's newest row. More than `max_loads` loads are folded into one.
+    view picks each key's newest row. Beyond `max_loads`, the newest loads are folded into one; an
+    older load joins them only once they are about as large, so history is seldom rewritten.
     """
 
     def __init__(
@@ -88,17 +95,25 @@ class KeyedTable(SnapshotTable):
         removed = F.col(delete_if) if delete_if else F.lit(False)
         self._store(rows.withColumn(_REMOVED, removed), _CHANGES, label)
         # Folding comes last, because `rows` may have been planned on the loads that it outdates.
-        if len(_current(self._loads())) > self.max_loads:
-            self.replace(self.read())
+        if len(loads := _current(self._loads())) > self.max_loads:
+            self._fold(loads)
 
     def accumulate(self, sums: DataFrame, label: str | None = None) -> None:
         """Add `sums`, one row for each key, to the stored totals. A stored label adds nothing."""
+        if not (loads := _current(self._loads())):
+            self.upsert(sums, label)
+            return
         measures = [name for name in self.schema.names if name not in self.keys]
-        stored = self.read().select(*self.keys, F.struct(*measures).alias("stored"))
-        totals = join_null_safe(sums, stored, self.keys, "left").withColumns(
-            {name: add_totals(F.col(f"stored.{name}"), F.col(name)) for name in measures}
-        )
-        self.upsert(totals, label)
+        with scratch_space(self.spark) as store:
+            # Stored, the batch has a known size, so that a small one filters history unshuffled.
+            sums = store(sums)
+            stored = join_null_safe(self._rows_of(loads), sums.select(self.keys), self.keys, "semi")
+            stored = self._newest(stored).where(~F.col(_REMOVED))
+            stored = stored.select(*self.keys, F.struct(*measures).alias("stored"))
+            totals = join_null_safe(sums, stored, self.keys, "left").withColumns(
+                {name: add_totals(F.col(f"stored.{name}"), F.col(name)) for name in measures}
+            )
+            self.upsert(totals, label)
 
     def read_where(self, condition: str) -> DataFrame:
         """The rows that meet an SQL condition, which is applied as the files are scanned.
@@ -107,6 +122,25 @@ class KeyedTable(SnapshotTable):
         """
         return self.spark.sql(self._view_query(condition))
 
+    def _rows_of(self, loads: list[str]) -> DataFrame:
+        return self.spark.sql(f"SELECT * FROM {self._current_rows_sql(loads)}")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD)))
+        return versions.withColumn("row_age", age).where("row_age = 1")
+
+    def _fold(self, loads: list[str]) -> None:
+        sizes = [(self.folder / f"{LOAD}={load}").size() for load in loads]
+        first = max(len(loads) - 2, 0)
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            self.replace(self.read())
+        else:
+            # Deletions stay, since the older loads may still hold their keys.
+            since = _SINCE + loads[first].split("-")[0]
+            self._store(self._newest(self._rows_of(loads[first:])), since, None)
+
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(_REMOVED, BooleanType())])
 
@@ -121,6 +155,12 @@ class KeyedTable(SnapshotTable):
 
 
 def _current(loads: list[str]) -> list[str]:
-    """The newest whole load and the changes since."""
-    wholes = [place for place, load in enumerate(loads) if load.split("-")[1] == _WHOLE]
-    return loads[max(wholes, default=0) :]
+    """The loads that no later one, whole or folded since their number, has taken the place of."""
+    current: list[str] = []
+    for load in loads:
+        kind = load.split("-")[1]
+        if kind != _CHANGES:
+            first_outdated = "" if kind == _WHOLE else kind.removeprefix(_SINCE)
+            current = [earlier for earlier in current if earlier < first_outdated]
+        current.append(load)
+    return current

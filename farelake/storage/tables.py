@@ -10,29 +10,23 @@ any session. Rows are only ever deleted by SQL statements on the managed table.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-from datetime import date, datetime, timezone
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farelake.functions.instants import utc_date
 from farelake.operators.columns import conform_schema
-from farelake.operators.frames import small_frame
 from farelake.storage.catalog import attach_table, checked_name, table_folder, text_sql
-from farelake.storage.folders import Folder, unique_name
+from farelake.storage.folders import Folder
 
 LOAD = "load_id"
-DAY = "load_day"
 
 Partition = dict[str, str]
 
+_WRITERS = "_writers"
 _NO_WRITER = "none"
 _PARTITIONS_PER_STATEMENT = 500
-_SALTS_PER_DAY = 8
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -46,6 +40,17 @@ def batch_label(writer: str, batch_id: int) -> str:
     return f"{writer}-{batch_id:010d}"
 
 
+def writer_of(table: Folder) -> str | None:
+    """The id of the stream that writes the table in a folder."""
+    writer = max(table / _WRITERS, default=f"0-{_NO_WRITER}").split("-")[1]
+    return None if writer == _NO_WRITER else writer
+
+
+def partition_at(path: str) -> Partition:
+    """The partition that has this path inside its table's folder."""
+    return dict(level.split("=") for level in path.split("/"))
+
+
 class Table:
     """What all kinds of table share. `name` is `namespace.table`; the namespace must exist."""
 
@@ -57,6 +62,7 @@ class Table:
         self.schema = schema.toNullable()
         self.folder = table_folder(spark, name)
         self._storage = f"{name}_loads"
+        self._attempts = self.folder / "_staging"
 
     def create(self) -> None:
         """Create the table if it is absent, keeping any rows that lie in its folder.
@@ -71,8 +77,8 @@ class Table:
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view_query()}")
         elif catalog.tableExists(self._storage):
             self.schema = self.spark.table(self.name).schema
-            # A crash may have left a load in place but not yet registered.
-            catalog.recoverPartitions(self._storage)
+            # An attempt that broke off may have put its load in place without registering it.
+            self._register(name.rpartition("-")[0] for name in self._attempts)
         else:
             raise ValueError(f"{self.name} is taken by a table that is not written in loads")
 
@@ -86,13 +92,11 @@ class Table:
 
     def writer(self) -> str | None:
         """The id of the stream that writes the table, which is also its checkpoint's name."""
-        claims = (self.folder / "_writers").names()
-        writer = claims[-1].split("-")[1] if claims else _NO_WRITER
-        return None if writer == _NO_WRITER else writer
+        return writer_of(self.folder)
 
     def assign_writer(self, writer: str) -> None:
         """Record which stream writes the table from now on."""
-        claims = self.folder / "_writers"
+        claims = self.folder / _WRITERS
         (claims / f"{len(claims.names()):06d}-{writer}").make()
 
     def release_writer(self) -> None:
@@ -107,12 +111,21 @@ class Table:
             raise RuntimeError(f"stop the stream that writes {self.name} first")
 
     def last_batch(self) -> int | None:
-        """The number of the newest batch that the current writer has stored."""
-        writer = self.writer()
-        if writer is None:
-            return None
-        labels = (re.search(rf"{writer}-(\d+)$", part[LOAD]) for part in self._partitions())
-        return max((int(label[1]) for label in labels if label), default=None)
+        """The number of the newest batch that the current writer has begun to store."""
+        return max(map(int, self._claim()), default=None)
+
+    def note_batch(self, batch_id: int) -> None:
+        """Record `last_batch`, as the name of the only entry of the writer's claim."""
+        claim = self._claim()
+        last = max(map(int, claim), default=None)
+        if last is None:
+            (claim / str(batch_id)).make()
+        elif last < batch_id:
+            (claim / str(last)).rename(claim / str(batch_id))
+
+    def _claim(self) -> Folder:
+        claims = self.folder / _WRITERS
+        return claims / max(claims, default=_NO_WRITER)
 
     def _stored_schema(self) -> StructType:
         return self.schema
@@ -126,9 +139,11 @@ class Table:
     def _update_view(self) -> None:
         self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query()}")
 
-    def _partitions(self) -> list[Partition]:
-        listing = self.spark.sql(f"SHOW PARTITIONS {self._storage}").collect()
-        return [dict(level.split("=") for level in row.partition.split("/")) for row in listing]
+    def _partitions(self) -> Iterator[Partition]:
+        """All partitions, found load by load as they are asked for."""
+        for name in self.folder:
+            if name.startswith(f"{LOAD}="):
+                yield from self._partitions_of(partition_at(name)[LOAD], self.folder / name)
 
     def _publish(self, rows: DataFrame, load_id: str) -> None:
         """Store `rows` as one load, unless an earlier attempt did.
@@ -136,12 +151,18 @@ class Table:
         The rows are computed even then, because a stateful stream saves its state while it does so.
         """
         target = self.folder / f"{LOAD}={checked_name(load_id, '[a-z0-9_-]+')}"
-        with self.folder.staging() as staged:
+        with self._attempts.staging(load_id, keep_if=target.exists) as attempt:
+            staged = attempt / "rows"
             worth_keeping = self._write(conform_schema(rows, self._stored_schema()), staged)
             if worth_keeping and not target.exists():
                 staged.move_to(target)
-        if target.exists():
-            self._alter("ADD IF NOT EXISTS", self._partitions_of(load_id, target), separator=" ")
+            self._register([load_id])
+
+    def _register(self, load_ids: Iterable[str]) -> None:
+        """Tell the catalog about those of these loads that are in place."""
+        folders = {load_id: self.folder / f"{LOAD}={load_id}" for load_id in load_ids}
+        found = (self._partitions_of(*load) for load in folders.items() if load[1].exists())
+        self._alter("ADD IF NOT EXISTS", (part for parts in found for part in parts), separator=" ")
 
     def _write(self, rows: DataFrame, staged: Folder) -> bool:
         """Write a load's files, and say whether they are worth publishing."""
@@ -159,137 +180,23 @@ class Table:
         """
         last_batch = self.last_batch()
         replayable = None if last_batch is None else batch_label(self.writer(), last_batch)
-        droppable = []
-        for partition in partitions:
-            if replayable and partition[LOAD].endswith(replayable):
-                self.spark.sql(f"TRUNCATE TABLE {self._storage} {_partition_sql(partition)}")
-            else:
-                droppable.append(partition)
-        self._drop(droppable)
-
-    def _drop(self, partitions: list[Partition]) -> None:
-        self._alter("DROP IF EXISTS", partitions, separator=", ")
-
-    def _alter(self, action: str, partitions: list[Partition], separator: str) -> None:
-        for first in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
-            specs = map(_partition_sql, partitions[first : first + _PARTITIONS_PER_STATEMENT])
-            self.spark.sql(f"ALTER TABLE {self._storage} {action} {separator.join(specs)}")
 
+        def droppable() -> Iterator[Partition]:
+            for partition in partitions:
+                if replayable and partition[LOAD].endswith(replayable):
+                    self.spark.sql(f"TRUNCATE TABLE {self._storage} {_partition_sql(partition)}")
+                else:
+                    yield partition
 
-class AppendTable(Table):
-    """A table that grows by loads and can itself be read as a stream.
-
-    Rows are filed under a UTC day: that of the timestamp column `dated_by`, or else the day on
-    which they are written. Old days can then be deleted without rewriting a file, so no stream
-    sees a kept row twice.
-    """
-
-    partition_columns = (LOAD, DAY)
-
-    def __init__(
-        self, spark: SparkSession, name: str, schema: StructType, dated_by: str | None = None
-    ):
-        super().__init__(spark, name, schema)
-        self.dated_by = dated_by
-        self._additions = self.folder / "_added_columns"
-
-    def create(self) -> None:
-        """Create the table if it is absent, with any columns that it has been widened by."""
-        super().create()
-        for name in self._additions.names():
-            self._add_columns(self.spark.read.parquet((self._additions / name).uri).schema)
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add a batch, unshuffled, as the load `label`. If that is already stored, do nothing."""
-        self._publish(rows, label)
-
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows in bulk."""
-        if self.dated_by:
-            # History spans many days, and unshuffled, every task would write a small file for each.
-            # The salt keeps a dominant day from going to one task.
-            keys = {DAY: utc_date(self.dated_by), "salt": F.spark_partition_id() % _SALTS_PER_DAY}
-            rows = rows.withColumns(keys).hint("rebalance", *keys)
-        self._publish(rows, f"bulk-{unique_name()}")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Swap all rows for `rows`, which may be computed from the table itself.
-
-        The old rows go only once the new ones are safe. To a stream, the new rows are an append.
-        """
-        self.require_idle()
-        earlier = self._partitions()
-        self.insert(rows)
-        self._delete(earlier)
-
-    def expire(self, before: date) -> None:
-        """Delete the rows that are filed under earlier days.
-
-        Streams may keep running. They retract nothing, and never see rows they had yet to read.
-        """
-        if isinstance(before, datetime):
-            raise TypeError("rows expire by whole days: pass a date")
-        self._delete(part for part in self._partitions() if part[DAY] < before.isoformat())
-
-    def widen(self, schema: StructType) -> None:
-        """Add the columns of `schema` that the table lacks. Old rows read as null in them."""
-        self.require_idle()
-        added = _missing_from(self.schema.names, schema)
-        if added:
-            # A file without rows remembers the columns, in case the catalog is not persistent.
-            with self.folder.staging() as staged:
-                small_frame(self.spark, [], added).write.parquet(staged.uri)
-                staged.move_to(self._additions.make() / f"{len(self._additions.names()):04d}")
-            self._add_columns(added)
-
-    def read_with_load(self) -> DataFrame:
-        """Every committed row, with the `load_id` that brought it."""
-        self.spark.catalog.refreshTable(self._storage)
-        return self.spark.table(self._storage).select(*self.schema.names, LOAD)
-
-    def stream(self, ignore_deletes: bool = True, **options: str) -> DataFrame:
-        """The existing rows, then each later load, once. Deleting rows never retracts them.
-
-        Without `ignore_deletes`, the stream fails if rows vanish from a batch that it has planned.
-        `options` go to Spark's file source.
-        """
-        return (
-            self.spark.readStream.schema(self.schema)
-            .options(recursiveFileLookup=True, ignoreMissingFiles=ignore_deletes, **options)
-            .parquet(self.folder.uri)
-        )
-
-    def _add_columns(self, columns: StructType) -> None:
-        absent = _missing_from(self.spark.table(self._storage).columns, columns)
-        if absent:
-            self.spark.sql(f"ALTER TABLE {self._storage} ADD COLUMNS ({absent.toDDL()})")
-        self.schema = self.spark.table(self._storage).drop(*self.partition_columns).schema
-        self._update_view()
-
-    def _write(self, rows: DataFrame, staged: Folder) -> bool:
-        """Empty loads are not published, so they wake no stream further down."""
-        if self.dated_by:
-            rows.withColumn(DAY, utc_date(self.dated_by)).write.partitionBy(DAY).parquet(staged.uri)
-            return bool(_days_in(staged))
-        today = staged / f"{DAY}={datetime.now(timezone.utc).date()}"
-        rows.write.parquet(today.uri)
-        # Only the first task leaves a file when it has no rows, so a second file proves rows.
-        files = (name for name in today if name.endswith(".parquet"))
-        if len(list(islice(files, 2))) == 2:
-            return True
-        return not self.spark.read.schema(rows.schema).parquet(today.uri).isEmpty()
-
-    def _partitions_of(self, load_id: str, folder: Folder) -> list[Partition]:
-        return [{LOAD: load_id, DAY: day} for day in _days_in(folder)]
-
-
-def _missing_from(names: Iterable[str], schema: StructType) -> StructType:
-    present = {name.lower() for name in names}
-    return StructType([field for field in schema if field.name.lower() not in present]).toNullable()
+        self._drop(droppable())
 
+    def _drop(self, partitions: Iterable[Partition]) -> None:
+        self._alter("DROP IF EXISTS", partitions, separator=", ")
 
-def _days_in(load: Folder) -> list[str]:
-    return [name.split("=")[1] for name in load.names() if name.startswith(f"{DAY}=")]
+    def _alter(self, action: str, partitions: Iterable[Partition], separator: str) -> None:
+        specs = map(_partition_sql, partitions)
+        while some := separator.join(islice(specs, _PARTITIONS_PER_STATEMENT)):
+            self.spark.sql(f"ALTER TABLE {self._storage} {action} {some}")
 
 
 def _partition_sql(partition: Partition) -> str:

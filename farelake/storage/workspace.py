@@ -9,12 +9,13 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from farelake.storage.catalog import create_namespace
+from farelake.storage.appends import AppendTable
+from farelake.storage.catalog import create_namespace, table_folder
 from farelake.storage.daily import DailyTable
 from farelake.storage.folders import unique_name
 from farelake.storage.results import KeyedTable, SnapshotTable
 from farelake.storage.scratch import scratch_path
-from farelake.storage.tables import AppendTable, Table
+from farelake.storage.tables import Table
 
 AnyTable = TypeVar("AnyTable", bound=Table | DailyTable)
 
@@ -43,10 +44,15 @@ class Workspace:
         return cls(spark, scratch_path(spark), suffix=_SCRATCH_MARK + unique_name())
 
     def append_table(
-        self, name: str, schema: StructType, dated_by: str | None = None
+        self,
+        name: str,
+        schema: StructType,
+        dated_by: str | None = None,
+        awaits_reader: bool = False,
     ) -> AppendTable:
         """The append-only table `namespace.table`, created if absent."""
-        return self._table(AppendTable, name, schema, dated_by=dated_by)
+        options = {"dated_by": dated_by, "awaits_reader": awaits_reader}
+        return self._table(AppendTable, name, schema, **options)
 
     def snapshot_table(self, name: str, schema: StructType) -> SnapshotTable:
         """The replace-on-write table `namespace.table`, created if absent."""
@@ -60,6 +66,10 @@ class Workspace:
         """The table `namespace.table` with one folder for each day, created if absent."""
         return self._table(DailyTable, name, schema, day_column=day_column)
 
+    def has_table(self, name: str) -> bool:
+        """Whether `namespace.table` has ever been created here, by this session or another."""
+        return table_folder(self.spark, self.catalog_name(name)).exists()
+
     def namespace(self, name: str) -> str:
         """Create a namespace if it is absent, and return its name in the catalog."""
         location = self.locations.get(name, f"{self.root}/{name}")

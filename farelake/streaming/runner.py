@@ -3,7 +3,8 @@
 Spark replays a batch that was written but not yet recorded, under the same number, and tables use
 that number to store it once. This only works while table and checkpoint belong together. So a table
 remembers its writer, the checkpoint is named after that writer, and a stream whose checkpoint is
-gone or out of date is refused before it can skip or double a row.
+gone or out of date is refused before it can skip or double a row. So is one whose source table has
+had its rows replaced.
 """
 
 from __future__ import annotations
@@ -17,10 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.storage.folders import Folder, unique_name
+from farelake.storage.readers import Reader, followed_tables
+from farelake.storage.rewrites import Rewrite
 from farelake.storage.tables import Table, batch_label
 
 EARLIEST, LATEST = "earliest", "latest"
 
+# Stands in for the writer of a table that was filled from an unknown stretch of its source.
+UNKNOWN_POSITION = "unknown"
+
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # What a stream runs with, unless the session says otherwise.
@@ -43,38 +49,35 @@ MOUNTED_FOLDER_DEFAULTS = {
     ),
 }
 
-_FEEDER_CHECK_SECONDS = 1
-
 _starting = threading.Lock()
 
 
 class CheckpointMismatch(RuntimeError):
-    """A table holds batches that the checkpoint offered for it knows nothing about."""
+    """The `tables` of a stream, its source and its checkpoint no longer belong together."""
+
+    def __init__(self, reason: str, tables: Sequence[Table]):
+        super().__init__(reason)
+        self.tables = tables
 
 
 @dataclass(frozen=True)
 class LiveResult:
-    """A running stream, any streams that feed it, and a way to read what it has stored so far."""
+    """A running stream, and a way to read what it has stored so far."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
-    feeders: tuple[StreamingQuery, ...] = ()
 
     def finish(self) -> DataFrame:
-        """Wait until the stream ends, and return its result. A failed feeder ends it too."""
+        """Wait until the stream ends, and return its result."""
         try:
-            while not self.query.awaitTermination(_FEEDER_CHECK_SECONDS):
-                for feeder in self.feeders:
-                    if error := feeder.exception():
-                        raise error
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
-        """Stop the stream and its feeders. They resume when started on the same workspace."""
-        for query in (*self.feeders, self.query):
-            query.stop()
+        """Stop the stream. It resumes when started on the same workspace."""
+        self.query.stop()
 
 
 def start_stream(
@@ -88,10 +91,10 @@ def start_stream(
 ) -> StreamingQuery:
     """Start or resume a stream that hands each batch, with its label, to `store`.
 
-    `tables` are those that `store` writes. With `every`, such as "30 seconds", the stream runs
-    until it is stopped; without, it ends when the input that is there now is used up. `start` is
-    where a stateless stream begins the first time, `earliest` or `latest`. After that, saved
-    progress overrides it.
+    `tables` are those that `store` writes, and the first of them decides which stream this is.
+    With `every`, such as "30 seconds", it runs until it is stopped; without, it ends when the input
+    that is there now is used up. `start` is where a stateless stream begins the first time,
+    `earliest` or `latest`. After that, saved progress overrides it.
     """
     if start not in (EARLIEST, LATEST):
         raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
@@ -99,11 +102,14 @@ def start_stream(
     writer = _known_writer(tables, checkpoints)
     if writer is None:
         writer = _new_writer(stream, checkpoints, start)
-    for table in tables:
-        if table.writer() is None:
+    _follow_sources(stream, tables, checkpoints, writer)
+    for table in reversed(tables):
+        if table.writer() != writer:
             table.assign_writer(writer)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        for table in tables:
+            table.note_batch(batch_id)
         store(batch, batch_label(writer, batch_id))
 
     return launch(stream, store_batch, checkpoints / writer, mode, every, name=tables[0].name)
@@ -112,7 +118,27 @@ def start_stream(
 def skip_to_end(stream: DataFrame, table: Table, checkpoint: str) -> None:
     """Give `table` a fresh checkpoint in which all that `stream` holds now counts as read."""
     table.require_idle()
-    table.assign_writer(_new_writer(stream, Folder(stream.sparkSession, checkpoint), LATEST))
+    checkpoints = Folder(stream.sparkSession, checkpoint)
+    writer = _new_writer(stream, checkpoints, LATEST)
+    _follow_sources(stream, [table], checkpoints, writer)
+    table.assign_writer(writer)
+
+
+def drain(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame], None]) -> str:
+    """Pass all that a stream holds now to `take`. Returns a writer that would go on from there."""
+    writer = unique_name()
+    folder = Folder(stream.sparkSession, checkpoint) / writer
+    launch(stream, lambda batch, batch_id: take(batch), folder.make()).awaitTermination()
+    return writer
+
+
+def start_afresh(tables: Sequence[Table]) -> None:
+    """Empty the tables of a stream and forget its progress, so that it reads its source anew."""
+    for table in tables:
+        table.require_idle()
+    for table in reversed(tables):
+        table.purge()
+        table.release_writer()
 
 
 def launch(
@@ -148,28 +174,43 @@ def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 
 def _known_writer(tables: Sequence[Table], checkpoints: Folder) -> str | None:
-    """The writer that the tables remember, once its checkpoint has proved to be up to date."""
-    writers = {table.writer() for table in tables} - {None}
-    if not writers:
+    """The writer that the first table remembers, once its checkpoint has proved up to date."""
+    table, writer = tables[0], tables[0].writer()
+    if writer is None:
         return None
-    names = " and ".join(table.name for table in tables)
-    if len(writers) > 1:
-        raise CheckpointMismatch(f"{names} were written by different streams")
-    writer = writers.pop()
     checkpoint = checkpoints / writer
-    if not checkpoint.exists():
-        raise CheckpointMismatch(f"the checkpoint of {names} is not at {checkpoint.uri}")
-    planned = [int(name) for name in (checkpoint / "offsets").names() if name.isdigit()]
-    stored = {table.last_batch() for table in tables} - {None}
-    if max(stored, default=-1) > max(planned, default=-1):
-        raise CheckpointMismatch(f"{checkpoint.uri} is older than batch {max(stored)} of {names}")
-    return writer
+    planned = max((int(name) for name in checkpoint / "offsets" if name.isdigit()), default=-1)
+    stored = table.last_batch()
+    if writer == UNKNOWN_POSITION:
+        fault = f"{table.name} was filled in bulk, so its stream does not know where to go on"
+    elif not checkpoint.exists():
+        fault = f"the checkpoint of {table.name} is not at {checkpoint.uri}"
+    elif stored is not None and stored > planned:
+        fault = f"{checkpoint.uri} is older than batch {stored} of {table.name}"
+    else:
+        return writer
+    raise CheckpointMismatch(fault, tables)
 
 
 def _new_writer(stream: DataFrame, checkpoints: Folder, start: str) -> str:
-    writer = unique_name()
-    checkpoint = (checkpoints / writer).make()
     if start == LATEST:
         # Batches are lazy: this moves the offsets past the backlog without reading a row of it.
-        launch(stream, lambda batch, batch_id: None, checkpoint).awaitTermination()
+        return drain(stream, checkpoints.uri, lambda batch: None)
+    writer = unique_name()
+    (checkpoints / writer).make()
     return writer
+
+
+def _follow_sources(
+    stream: DataFrame, tables: Sequence[Table], checkpoints: Folder, writer: str
+) -> None:
+    """Sign in with the tables that the stream reads, unless they were replaced since it began."""
+    name, checkpoint = tables[0].name, (checkpoints / writer).absolute_uri()
+    for number, source in followed_tables(stream).items():
+        rewrite = Rewrite(source)
+        if rewrite.is_unfinished():
+            raise RuntimeError(f"{source.uri} is being rewritten; if that broke off, run it again")
+        reader = Reader(name, tables[0].folder.uri, writer, checkpoint, number, rewrite.generation)
+        if reader.register(source) != rewrite.generation:
+            fault = f"the rows of {source.uri} were replaced, and {name} would count them again"
+            raise CheckpointMismatch(fault, tables)

@@ -11,8 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.storage.appends import AppendTable
 from farelake.storage.results import KeyedTable, SnapshotTable
-from farelake.storage.tables import AppendTable
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import EARLIEST, LiveResult, start_stream
 

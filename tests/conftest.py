@@ -10,6 +10,7 @@ import pytest
 from farelake.session import build_session
 from farelake.storage.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.lakes import Lake
 
 
 @pytest.fixture(scope="session")
@@ -36,13 +37,28 @@ def workspace(spark):
     return Workspace.scratch(spark)
 
 
+@pytest.fixture
+def lake(spark, tmp_path):
+    lake = Lake(spark, tmp_path)
+    lake.send(("a", 10), ("b", 5))
+    return lake
+
+
+class Folders(dict):
+    """Folders of input tables by name. Asking for a sample skips the test if there are none."""
+
+    SAMPLES = {"small": "sf0.001", "sample": "sf0.01"}
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"], self.SAMPLES[name]))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: the samples, a small set full of odd rows, and one with no rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(samples / "sf0.001"),
-        "sample": str(samples / "sf0.01"),
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return Folders(
+        awkward=write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )

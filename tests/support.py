@@ -49,6 +49,10 @@ def add_file(folder: Path, dataset: str, rows: Iterable[dict] | pa.Table) -> Non
     unfinished.rename(target)
 
 
+def stored_files(folder: str) -> set[Path]:
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
 def read_rows(folder: str, dataset: str) -> list[dict]:
     return pq.read_table(f"{folder}/{dataset}.parquet").to_pylist()
 

@@ -74,6 +74,26 @@ def test_a_live_result_runs_on_the_feed_and_the_real_silver(run, folders, tmp_pa
     assert "only showing top 1 row" in shown
 
 
+def test_a_feed_can_be_previewed_backfilled_compacted_and_erased(run, tmp_path):
+    lake = ("--root", tmp_path / "lake", "--suffix", "_upkeep")
+    feed = ("--option", f"path={tmp_path}/trip_messages.parquet")
+    trips = [{"vendorID": name, "totalAmount": 12.5} for name in ("acme", "acme", "other")]
+    add_file(tmp_path, "trip_messages", map(message, trips))
+    assert "25.0" in run("preview", *feed, "--stage", "gold", "--column", "body=body")
+    assert run("preview", *feed, "--rows", 1).count("acme") == 4
+    assert not (tmp_path / "lake").exists()
+    run("backfill", *lake, *feed)
+    run("run", *lake, *feed)
+    run("compact", *lake)
+    assert "|acme     |2 " in run("live", "amount_quantiles", *lake)
+    run("restate", *lake)
+    with pytest.raises(SystemExit, match="would count them again"):
+        run("live", "amount_quantiles", *lake)
+    assert "|acme     |1 " in run("live", "amount_quantiles", *lake, "--rebuild")
+    run("erase", "acme", *lake)
+    assert re.findall("acme|other", run("show", "gold", *lake)) == ["other"]
+
+
 def test_a_job_can_be_listed_and_saved(run, folders, tmp_path):
     assert "profile_bronze_columns: Profile every bronze column" in run("jobs")
     run("job", "profile_bronze_columns", "--data", folders["small"], "--output", tmp_path / "out")

@@ -23,6 +23,7 @@ OPEN_COLUMNS = {
     "refine_bronze_to_silver": ["ingestion_date"],
     "medallion_end_to_end": ["ingestion_date"],
     "compact_silver_by_day": ["file_count"],
+    "compact_live_layers": ["files_before", "files_after"],
 }
 
 # Jobs that have something to say even about tables without rows.

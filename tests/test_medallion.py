@@ -14,63 +14,22 @@ from pyspark.sql import functions as F
 
 from farelake import schemas
 from farelake.medallion import jobs, maintenance
-from farelake.medallion.hops import catch_up_gold, medallion_pipeline, start_bronze
-from farelake.medallion.inspection import layer_row_counts
+from farelake.medallion.hops import catch_up_gold, start_bronze
 from farelake.medallion.layers import LayerNames, Layers, set_up_layers
 from farelake.medallion.rehearsals import medallion_purge_and_continue, stream_hop_progress
 from farelake.operators.decoding import decode_body
 from farelake.plans.layers import bronze_trips, gold_vendor_totals, silver_trips
+from farelake.quality.quarantine import start_screened_bronze
 from farelake.quality.vendors import ingestion_lag
 from farelake.reports.vendors import daily_trend, largest_trips
-from farelake.sources.datasets import read_dataset, stream_dataset
+from farelake.sources.datasets import read_dataset
 from farelake.sources.feeds import message_stream
-from farelake.storage.folders import unique_name
 from farelake.storage.workspace import Workspace
 from farelake.streaming.preview import stream_preview
 from farelake.streaming.runner import CheckpointMismatch
 from tests.awkward_tables import write_tables
 from tests.crashes import crash_after_write
-from tests.support import add_file, assert_same_rows, frame, message, read_rows, records, tuples
-
-
-class Lake:
-    """A feed folder and its layers, with a short way to send (vendor, amount) messages."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark, self.folder = spark, folder
-        self.workspace = Workspace(spark, str(folder / "lake"), suffix=f"_{unique_name()}")
-        self.send()
-
-    @property
-    def layers(self) -> Layers:
-        return Layers(self.workspace)
-
-    def send(self, *trips: tuple[str, float]) -> None:
-        bodies = ({"vendorID": vendor, "totalAmount": total, "extra": 1} for vendor, total in trips)
-        add_file(self.folder, "trip_messages", map(message, bodies))
-
-    def feed(self, **options):
-        return stream_dataset(self.spark, str(self.folder), "trip_messages", **options)
-
-    def run(self, **options):
-        return medallion_pipeline(self.feed(), self.workspace, **options)
-
-    def state(self) -> tuple[int, int, dict]:
-        layers = self.layers
-        counts = layer_row_counts(layers)
-        gold = layers.gold.read().select("vendor_id", "total_amount_per_vendor")
-        return counts["bronze"], counts["silver"], dict(gold.collect())
-
-    def checkpoint_of(self, layer: str) -> Path:
-        table = self.layers.tables()[layer]
-        return Path(self.workspace.checkpoint(table)) / table.writer()
-
-
-@pytest.fixture
-def lake(spark, tmp_path):
-    lake = Lake(spark, tmp_path)
-    lake.send(("a", 10), ("b", 5))
-    return lake
+from tests.support import assert_same_rows, frame, message, read_rows, records, tuples
 
 
 def test_restarts_repeats_and_a_purge(lake):
@@ -153,12 +112,13 @@ def test_a_replay_does_not_undo_a_purge(lake):
     assert lake.state() == (1, 1, {"a": 10, "b": 6})
 
 
+@pytest.mark.parametrize("hop", [start_bronze, start_screened_bronze])
 @pytest.mark.parametrize("remedy", ["reset", "rejoin"])
-def test_the_loss_of_all_checkpoints_is_refused_until_remedied(lake, remedy):
-    lake.run()
+def test_the_loss_of_all_checkpoints_is_refused_until_remedied(lake, remedy, hop):
+    lake.run(bronze_hop=hop)
     lake.workspace = replace(lake.workspace, checkpoints=str(lake.folder / "elsewhere"))
     with pytest.raises(CheckpointMismatch):
-        lake.run()
+        lake.run(bronze_hop=hop)
     assert lake.state() == (2, 2, {"a": 10, "b": 5})
 
     layers = lake.layers
@@ -168,10 +128,18 @@ def test_the_loss_of_all_checkpoints_is_refused_until_remedied(lake, remedy):
         maintenance.rejoin_feed(layers, lake.feed())
         assert maintenance.recover_silver(layers)
     lake.send(("b", 1))
-    lake.run()
+    lake.run(bronze_hop=hop)
     assert lake.state() == (3, 3, {"a": 10, "b": 6})
 
 
+def test_a_reset_replays_the_feed_and_quarantines_no_row_twice(lake):
+    lake.send((None, 1))
+    maintenance.reset(lake.run(bronze_hop=start_screened_bronze).layers)
+    layers = lake.run(bronze_hop=start_screened_bronze).layers
+    assert lake.state() == (2, 2, {"a": 10, "b": 5})
+    assert_same_rows(layers.quarantine.read().select("reason"), [("no_vendor",)])
+
+
 def test_silver_and_gold_recover_from_an_outdated_checkpoint(lake):
     lake.run()
     lake.send(("a", 10))
@@ -213,10 +181,10 @@ def test_later_batches_add_to_restated_totals(lake):
     assert lake.state() == (4, 3, {"a": 11, "b": 5})
 
 
-def test_hops_continue_after_repeated_backfills(spark, lake):
+def test_hops_continue_after_repeated_backfills(lake):
     lake.run()
     for _ in range(2):
-        maintenance.backfill(lake.layers, read_dataset(spark, str(lake.folder), "trip_messages"))
+        maintenance.backfill(lake.layers, lake.feed())
         assert lake.state() == (2, 2, {"a": 10, "b": 5})
     lake.send(("b", 1))
     lake.run()

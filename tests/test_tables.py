@@ -15,7 +15,7 @@ from farelake.operators.frames import small_frame
 from farelake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from farelake.storage.scratch import materialize, shared_folder
 from farelake.storage.workspace import Workspace, drop_scratch_workspaces
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, settings, stored_files
 
 PAIRS = schema_of(name=STRING, total=BIGINT)
 
@@ -25,6 +25,10 @@ def pairs(spark):
     return lambda *rows: small_frame(spark, rows, PAIRS)
 
 
+def loads_of(table) -> list[str]:
+    return [name for name in table.folder.names() if name.startswith("load_id=")]
+
+
 def test_a_label_is_appended_once(workspace, pairs):
     table = workspace.append_table("shop.Sales", PAIRS)
     for label in ("first", "second", "first"):
@@ -43,10 +47,10 @@ def test_another_session_sees_each_load_and_only_declared_columns(spark, workspa
 def test_a_failed_write_leaves_the_table_as_it_was(workspace, pairs):
     table = workspace.snapshot_table("shop.Totals", PAIRS)
     table.replace(pairs(("a", 1)))
-    entries = table.folder.names()
+    entries = set(Path(table.folder.uri.removeprefix("file:")).rglob("*"))
     with pytest.raises(Exception, match="disk on fire"):
         table.replace(table.read().withColumn("total", F.raise_error("disk on fire")))
-    assert table.folder.names() == entries
+    assert set(Path(table.folder.uri.removeprefix("file:")).rglob("*")) == entries
     assert_same_rows(table.read(), [("a", 1)])
 
 
@@ -57,7 +61,7 @@ def test_a_snapshot_outlasts_one_replacement_and_is_then_dropped(workspace, pair
         table.replace(pairs(("a", total)))
     assert_same_rows(before, [("a", 2)])
     assert_same_rows(table.read(), [("a", 3)])
-    assert len(table.folder.names()) == 2
+    assert len(loads_of(table)) == 2
     table.replace(pairs())
     assert table.read().isEmpty()
 
@@ -71,7 +75,19 @@ def test_upserts_and_deletes_survive_folding(workspace, pairs):
         table.upsert(pairs((name, total)).withColumn("gone", F.col("total") < 0), delete_if="gone")
         expected[name] = total
         assert_same_rows(table.read(), [pair for pair in expected.items() if pair[1] >= 0])
-    assert len(table.folder.names()) <= 2 * table.max_loads
+    assert len(loads_of(table)) <= 2 * table.max_loads
+
+
+def test_small_changes_are_folded_without_rewriting_history(spark, workspace, pairs):
+    table = workspace.keyed_table("shop.Totals", PAIRS, ["name"])
+    table.max_loads = 3
+    table.replace(spark.range(20_000).selectExpr("string(id) AS name", "id AS total"))
+    history = stored_files(table.folder.uri)
+    table.upsert(pairs(("0", 0)).withColumn("gone", F.lit(True)), delete_if="gone")
+    for _ in range(7):
+        table.accumulate(pairs(("1", 1)))
+    assert history <= stored_files(table.folder.uri) and len(loads_of(table)) <= 6
+    assert_same_rows(table.read().where("name IN ('0', '1', '2')"), [("1", 8), ("2", 2)])
 
 
 def test_a_label_is_accumulated_once(workspace, pairs):

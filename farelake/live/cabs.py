@@ -4,26 +4,45 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.instants import HOUR, exact_timestamp
-from farelake.functions.measures import finite_sum, round_total
+from farelake.functions.instants import HOUR, epoch_millis, exact_timestamp, millis, utc, utc_date
+from farelake.functions.measures import clamp, finite_sum, round_total
 from farelake.operators.intervals import overlapping_pairs
 from farelake.plans.layers import bronze_trips
-from farelake.plans.trips import is_possible_duration, reported_minutes
+from farelake.plans.trips import LONGEST_TRIP, is_possible_duration, reported_minutes
+from farelake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from farelake.sources.datasets import stream_dataset
+from farelake.sources.feeds import require_columns
+from farelake.storage.appends import DAY, AppendTable
+from farelake.storage.scratch import scratch_space
+from farelake.storage.tables import LOAD
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LiveResult, start_stream
 from farelake.streaming.sessions import Sessions
-from farelake.streaming.sinks import arrivals_sink, keep_appended, keep_updated
-from farelake.streaming.state import first_arrivals, running_totals
+from farelake.streaming.sinks import keep_updated
+from farelake.streaming.state import running_totals
+
+CAB_TRIPS = schema_of(publisher=STRING, pickup=BIGINT, dropoff=BIGINT, filed_at=TIMESTAMP)
+OVERLAPS = schema_of(
+    publisher=STRING,
+    first_pickup=BIGINT,
+    first_dropoff=BIGINT,
+    second_pickup=BIGINT,
+    second_dropoff=BIGINT,
+    overlap_millis=BIGINT,
+)
+
+_TRIP = ("publisher", "pickup", "dropoff")
+_LAST_FILING_DAY = utc(2100, 1, 1)
 
 
 def keep_cab_shifts(
     messages: DataFrame, workspace: Workspace, every: str | None = None, rest: timedelta = 2 * HOUR
 ) -> LiveResult:
     """Each cab's shifts and takings. A pickup more than `rest` after the last begins a shift."""
+    require_columns(messages, "publisher")
     trips = (
         bronze_trips(messages, ["tpepPickupDateTime", "totalAmount"], keep=["publisher"])
         .withColumn("pickup", exact_timestamp("tpepPickupDateTime"))
@@ -49,6 +68,7 @@ def keep_latest_cab_state(
 ) -> LiveResult:
     """Each cab's last drop-off, ignoring any that a wrong clock dates after its own message."""
     tie_breakers = ["enqueued_time", "sequence_number", "partition_id"]
+    require_columns(messages, "publisher", "enqueued_time")
     state = {"vendorID": "vendor_id", "doLocationId": "zone_id", "endLon": "lon", "endLat": "lat"}
     dropoff = F.col("tpepDropoffDateTime")
     trips = bronze_trips(
@@ -71,34 +91,33 @@ def keep_overlapping_trips(
 ) -> LiveResult:
     """Each two trips of one cab that were under way at the same time, whenever they are reported.
 
-    One stream reduces the feed to a narrow table of distinct trips. A second joins that table to
-    itself, so messages are parsed once and a batch costs only the lookups of its own trips.
+    Distinct trips are kept by pickup day. A batch reads only the days within reach of its own
+    trips, so its cost does not grow with the history, and the stream has no state of its own.
     """
+    require_columns(messages, "publisher")
     times = ["tpepPickupDateTime", "tpepDropoffDateTime"]
-    from_cabs = messages.where(F.col("publisher").isNotNull())
     reported = (
-        bronze_trips(from_cabs, times, keep=["publisher"])
+        bronze_trips(messages.where(F.col("publisher").isNotNull()), times, keep=["publisher"])
         .where(is_possible_duration(reported_minutes()))
-        .toDF("publisher", "pickup", "dropoff")
-    )
-    trips = first_arrivals(reported, reported.columns)
-    known = workspace.append_table("streaming_silver.CabTrips", trips.schema)
-    feeder = arrivals_sink(trips, known, workspace.checkpoint(known), every)
-    if every is None:
-        feeder.awaitTermination()
-
-    overlap = F.least("first.dropoff", "second.dropoff") - F.col("second.pickup")
-    pairs = overlapping_pairs(known.stream(), "publisher", "pickup", "dropoff").select(
-        "publisher",
-        *(
-            F.col(f"{trip}.{end}").alias(f"{trip}_{end}")
-            for trip in ("first", "second")
-            for end in ("pickup", "dropoff")
-        ),
-        overlap.alias("overlap_millis"),
+        .toDF(*_TRIP)
     )
-    found = keep_appended(pairs, workspace, "streaming_gold.OverlappingTrips", every)
-    return LiveResult(found.query, found.read, feeders=(feeder,))
+    known = workspace.append_table("streaming_silver.CabTrips", CAB_TRIPS, dated_by="filed_at")
+    found = workspace.append_table("streaming_gold.OverlappingTrips", OVERLAPS)
+
+    def extend(batch: DataFrame, label: str) -> None:
+        with scratch_space(workspace.spark) as store:
+            trips = store(batch.distinct().withColumn("is_new", F.lit(True)))
+            if (near := _trips_within_reach(known, trips, label)) is not None:
+                both = trips.union(near.select(*_TRIP, F.lit(False)))
+                trips = store(both.groupBy(*_TRIP).agg(F.min("is_new").alias("is_new")))
+            pairs = overlapping_pairs(trips, *_TRIP, "is_new", store)
+            overlap = F.least("first.dropoff", "second.dropoff") - F.col("second.pickup")
+            pairs = pairs.select("publisher", "first.*", "second.*", overlap)
+            found.append(pairs.toDF(*OVERLAPS.names), label)
+            known.insert(trips.where("is_new").withColumn("filed_at", _filing_time(0)), label)
+
+    query = start_stream(reported, extend, [found, known], workspace.checkpoint(found), every=every)
+    return LiveResult(query, found.read)
 
 
 def stream_cab_shifts(
@@ -123,3 +142,19 @@ def stream_overlapping_trips(
     """Detect in the live feed when a cab reports two trips under way at the same time."""
     messages = stream_dataset(spark, data_dir, "trip_messages")
     return keep_overlapping_trips(messages, workspace or Workspace.scratch(spark)).finish()
+
+
+def _filing_time(shift: int) -> Column:
+    """The pickup, some milliseconds on. The wildest clocks share the first or the last day."""
+    pickup = clamp("pickup", 0, epoch_millis(_LAST_FILING_DAY))
+    return F.timestamp_millis(pickup + shift)
+
+
+def _trips_within_reach(known: AppendTable, trips: DataFrame, label: str) -> DataFrame | None:
+    """The same cabs' trips, of other batches, from the days on which an overlap could begin."""
+    reach = millis(LONGEST_TRIP)
+    around = F.array(*(utc_date(_filing_time(shift)).cast("string") for shift in (-reach, reach)))
+    cab_days = trips.select("publisher", F.explode(around).alias(DAY)).distinct()
+    days = [day for (day,) in cab_days.select(DAY).distinct().collect()]
+    earlier = known.read_with_load().where(F.col(DAY).isin(days) & (F.col(LOAD) != label))
+    return None if earlier.isEmpty() else earlier.join(cab_days, ["publisher", DAY], "semi")

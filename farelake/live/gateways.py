@@ -1,38 +1,83 @@
-"""Alerts for gateways that fall silent."""
+"""Alerts for gateways that fall silent.
+
+The table holds each gateway's *pauses*: the long ones between its messages, which are the closed
+alerts, and the two endless ones before its first message and after its last. A message can only cut
+the pause that it falls into, so a batch rewrites just those, however long the history is.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.instants import HOUR, SECOND, floor_div, micros, micros_between
-from farelake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
+from farelake.functions.instants import HOUR, SECOND, floor_div, micros
+from farelake.operators.joins import join_null_safe
+from farelake.schemas import BIGINT, STRING, schema_of
 from farelake.sources.datasets import stream_dataset
+from farelake.sources.feeds import require_columns
+from farelake.storage.results import KeyedTable
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LiveResult, start_stream
-from farelake.streaming.sessions import Sessions
+from farelake.streaming.sinks import cached
+
+# Times are epoch microseconds, with -ENDLESS and ENDLESS for the open ends.
+PAUSES = schema_of(partition_key=STRING, began=BIGINT, ended=BIGINT)
+ENDLESS = 2**61
+
+
+def cut_pauses(
+    table: KeyedTable, messages: DataFrame, patience: timedelta, label: str | None = None
+) -> None:
+    """Take a batch's signs of life out of the stored pauses, and keep the long remainders."""
+    # Messages within one period of `patience` leave no long pause between them.
+    time = F.unix_micros("enqueued_time")
+    spells = messages.groupBy("partition_key", floor_div(time, micros(patience)))
+    spells = spells.agg(F.min(time).alias("began"), F.max(time).alias("ended"))
+    with cached(spells.select(PAUSES.names)) as spells:
+        first, last = spells.agg(F.min("began"), F.max("ended")).first()
+        if first is None:
+            return
+        stored = table.read_where(f"ended >= {first} AND (began <= {last} OR ended = {ENDLESS})")
+        heard = spells.select("partition_key").distinct()
+        newcomers = join_null_safe(heard, stored, ["partition_key"], "anti")
+        pauses = stored.union(newcomers.select("*", F.lit(-ENDLESS), F.lit(ENDLESS)))
 
-ALERTS = schema_of(
-    partition_key=STRING, silent_from=TIMESTAMP, resumed_at=TIMESTAMP, silent_seconds=BIGINT
-)
+        # Walking along time, a gateway is silent where it is in a pause and in no spell.
+        in_order = Window.partitionBy("partition_key").orderBy("began")
+        remainders = (
+            _borders(pauses, 1)
+            .union(_borders(spells, -1))
+            .groupBy("partition_key", F.col("at").alias("began"))
+            .agg(F.sum("step").alias("step"))
+            .withColumn("ended", F.lead("began").over(in_order))
+            .withColumn("silent", F.sum("step").over(in_order) == 1)
+            .where(F.col("silent") & (F.col("ended") - F.col("began") > micros(patience)))
+        )
+        changes = (
+            stored.withColumn("outdated", F.lit(True))
+            .union(remainders.select(*PAUSES.names, F.lit(False)))
+            .groupBy(PAUSES.names)
+            .agg(F.max("outdated").alias("outdated"), F.count("*").alias("sides"))
+        )
+        table.upsert(changes.where("sides = 1"), label, delete_if="outdated")
 
 
-def silences(activity: DataFrame, patience: timedelta) -> DataFrame:
-    """The silences between and after each gateway's sessions of activity.
+def silences(pauses: DataFrame, patience: timedelta) -> DataFrame:
+    """The alerts among the stored pauses.
 
     An alert stays open, with a null `resumed_at`, until the gateway is heard from. It is measured
     up to the newest message of the whole feed, so a job that merely runs behind raises no alarm.
     """
-    next_session = F.lead("first_at").over(Window.partitionBy("partition_key").orderBy("first_at"))
-    pauses = activity.where(F.col("partition_key").isNotNull()).select(
-        "partition_key", F.col("last_at").alias("silent_from"), next_session.alias("resumed_at")
-    )
-    feed_clock = activity.agg(F.max("last_at")).scalar()
-    length = micros_between("silent_from", F.coalesce("resumed_at", feed_clock))
-    return pauses.where(length > micros(patience)).withColumn(
-        "silent_seconds", floor_div(length, micros(SECOND))
+    resumed = F.nullif("ended", F.lit(ENDLESS))
+    length = F.coalesce(resumed, pauses.agg(F.max("began")).scalar()) - F.col("began")
+    of_gateways = F.col("partition_key").isNotNull() & (F.col("began") > -ENDLESS)
+    return pauses.where(of_gateways & (length > micros(patience))).select(
+        "partition_key",
+        F.timestamp_micros("began").alias("silent_from"),
+        F.timestamp_micros(resumed).alias("resumed_at"),
+        floor_div(length, micros(SECOND)).alias("silent_seconds"),
     )
 
 
@@ -40,18 +85,15 @@ def keep_gateway_alerts(
     messages: DataFrame, workspace: Workspace, every: str | None = None, patience: timedelta = HOUR
 ) -> LiveResult:
     """Alerts for silences longer than `patience`. A late message can shorten or withdraw one."""
-    signs_of_life = messages.select("partition_key", "enqueued_time")
-    sessions = Sessions("partition_key", "enqueued_time", patience)
-    activity = sessions.table(signs_of_life, workspace, "streaming_ops.GatewayActivity")
-    alerts = workspace.snapshot_table("streaming_ops.GatewayAlerts", ALERTS)
+    require_columns(messages, "partition_key", "enqueued_time")
+    signs_of_life = messages.select("partition_key", "enqueued_time").dropna(subset="enqueued_time")
+    pauses = workspace.keyed_table("streaming_ops.GatewayPauses", PAUSES, PAUSES.names)
 
-    def refresh(batch: DataFrame, label: str) -> None:
-        sessions.update(activity, batch, label)
-        alerts.replace(silences(activity.read(), patience), label)
+    def cut(batch: DataFrame, label: str) -> None:
+        cut_pauses(pauses, batch, patience, label)
 
-    checkpoint = workspace.checkpoint(alerts)
-    query = start_stream(signs_of_life, refresh, [alerts, activity], checkpoint, every=every)
-    return LiveResult(query, alerts.read)
+    query = start_stream(signs_of_life, cut, [pauses], workspace.checkpoint(pauses), every=every)
+    return LiveResult(query, lambda: silences(pauses.read(), patience))
 
 
 def stream_gateway_silences(
@@ -60,3 +102,11 @@ def stream_gateway_silences(
     """Raise an alert when a gateway is silent for over an hour, and close it when it resumes."""
     messages = stream_dataset(spark, data_dir, "trip_messages")
     return keep_gateway_alerts(messages, workspace or Workspace.scratch(spark)).finish()
+
+
+def _borders(stretches: DataFrame, step: int) -> DataFrame:
+    def border(at: str, change: int) -> Column:
+        return F.struct(F.col(at).alias("at"), F.lit(change).alias("step"))
+
+    both = F.array(border("began", step), border("ended", -step))
+    return stretches.select("partition_key", F.inline(both))

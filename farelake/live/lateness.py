@@ -12,6 +12,7 @@ from farelake.functions.measures import finite_sum, round_total
 from farelake.operators.totals import group_totals
 from farelake.plans.layers import bronze_trips
 from farelake.sources.datasets import stream_dataset
+from farelake.sources.feeds import require_columns
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LiveResult, start_stream
 from farelake.streaming.sinks import cached
@@ -25,15 +26,17 @@ def keep_closing_hours(
     """Total each pickup hour until `grace` after its end, and store later trips one by one.
 
     The broker's time on the message decides, not a watermark, so a replay routes every trip alike.
-    The result has both kinds side by side.
+    A message without that time is late. The result has both kinds side by side.
     """
+    require_columns(messages, "enqueued_time")
     envelope = ["partition_id", "sequence_number", "enqueued_time", "publisher"]
     trips = (
         bronze_trips(messages, keep=envelope)
         .withColumn("hour_start", period_start(exact_timestamp("tpepPickupDateTime"), HOUR))
         .where(F.col("hour_start").isNotNull())
     )
-    is_late = micros_between("hour_start", "enqueued_time") >= micros(HOUR + grace)
+    delay = micros_between("hour_start", "enqueued_time")
+    is_late = delay.isNull() | (delay >= micros(HOUR + grace))
     hours = workspace.keyed_table(ON_TIME_HOURS, _hourly(trips, "on_time").schema, ["hour_start"])
     late_trips = workspace.append_table(LATE_TRIPS, trips.schema)
 

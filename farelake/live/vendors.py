@@ -10,6 +10,7 @@ from farelake.functions.measures import is_finite
 from farelake.operators.totals import group_totals
 from farelake.plans.layers import TOTAL, bronze_trips, finish_totals, gold_sums
 from farelake.sources.datasets import stream_dataset
+from farelake.sources.feeds import require_columns
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LiveResult, start_stream
 from farelake.streaming.sinks import keep_updated
@@ -28,6 +29,7 @@ def keep_deduplicated_totals(
 
     State holds a SHA-256 digest in place of each distinct body.
     """
+    require_columns(messages, "publisher")
     fields = ["vendorID", "totalAmount", "tripDistance", "passengerCount"]
     digested = messages.withColumn("digest", F.unhex(F.sha2("body", 256)))
     identity = ["publisher", "digest"]

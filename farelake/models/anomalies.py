@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.measures import clamp, finite_or_null
+from farelake.functions.measures import finite_or_null
 from farelake.operators.joins import Lookup
 from farelake.operators.ordered import with_place
 from farelake.operators.regression import fit_plane
@@ -33,7 +33,6 @@ PRIOR_TRIPS = 20
 
 _MILES_PER_DEGREE = 69.09
 _NORMAL_QUARTILE_RANGE = 1.349
-_MAX_DEVIATIONS = 100.0
 
 
 def score_trips(archive: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def score_trips(archive: DataFrame) -> DataFrame:
     for name, least_spread in MIN_SPREAD.items():
         low, middle, high = quartiles[name] or (0.0, 0.0, 0.0)
         spread = max((high - low) / _NORMAL_QUARTILE_RANGE, least_spread)
-        deviations[name] = clamp(F.abs(F.col(name) - middle) / spread, 0.0, _MAX_DEVIATIONS)
+        deviations[name] = F.abs(F.col(name) - middle) / spread
 
     score = F.sqrt(reduce(add, (size * size for size in map(F.zeroifnull, deviations))))
     strongest = (F.when(F.col(name) == F.greatest(*deviations), name) for name in deviations)

@@ -13,6 +13,7 @@ from farelake.plans.layers import bronze_trips
 from farelake.plans.trips import MAX_FARE, is_metered, reported_minutes, silver_minutes
 from farelake.schemas import BIGINT, BOOLEAN, DOUBLE, POSITION, STRING, schema_of
 from farelake.sources.datasets import read_dataset, stream_dataset
+from farelake.sources.feeds import require_columns
 from farelake.storage.workspace import Workspace
 from farelake.streaming.runner import LiveResult
 from farelake.streaming.sinks import arrivals_sink
@@ -100,6 +101,7 @@ def keep_fare_scores(
     messages: DataFrame, history: DataFrame, workspace: Workspace, every: str | None = None
 ) -> LiveResult:
     """Score each message once. The model is trained on `history` the first time, and then kept."""
+    require_columns(messages, *POSITION)
     model = workspace.snapshot_table(FARE_MODEL, MODEL_SCHEMA)
     if model.read().isEmpty():
         model.replace(train_fare_model(history))

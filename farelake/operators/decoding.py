@@ -10,7 +10,14 @@ from pyspark.sql.types import DoubleType, NumericType, StringType, StructField,
 
 # The parser's default limits would call a message broken for one long number or one deeply nested
 # value under a key that nobody reads.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "maxNumLen": "100000", "maxNestingDepth": "100000"}
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    **dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
+}
+
+# Spark has no option for the parser's limit on keys, so longer ones are shortened beforehand.
+_LONGEST_KEY = 50_000
+_LONG_KEY = rf'"(?=[^"]{{{_LONGEST_KEY}}})(?:[^"\\\x00-\x1f]|\\[^"])*+"(?=[ \t\r\n]*+:)'
 
 _FAULT = "_fault"
 _ATTEMPT = "_attempt"
@@ -61,9 +68,7 @@ def is_json(text: Column) -> Column:
     The parser ignores whatever follows the first value. No such remainder can close both an array
     and an object, so the text is tried inside each.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return in_array.isNotNull() & in_object.isNotNull()
+    return _is_member(text) & _is_member(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def parse_json(
@@ -83,7 +88,7 @@ def parse_json(
     by commas; it is empty text if there are none.
     """
     attempt = F.from_json(
-        column,
+        _with_short_keys(F.col(column)),
         StructType([*schema, StructField(_FAULT, StringType())]),
         {**JSON_OPTIONS, "columnNameOfCorruptRecord": _FAULT},
     )
@@ -103,7 +108,20 @@ def parse_json(
 
 def _is_object(text: Column) -> Column:
     in_braces = text.rlike(r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z")
-    return in_braces & F.try_parse_json(text).isNotNull()
+    return in_braces & _is_member(text)
+
+
+def _is_member(text: Column) -> Column:
+    """Whether the parser, skipping the text as a member of an object, arrives at the next one."""
+    wrapped = F.concat(F.lit('{"skipped":'), _with_short_keys(text), F.lit(',"arrived":true}'))
+    strict = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
+    outcome = F.from_json(wrapped, f"arrived boolean, {_FAULT} string", JSON_OPTIONS | strict)
+    return outcome.eqNullSafe(F.expr(f"struct(true AS arrived, string(NULL) AS {_FAULT})"))
+
+
+def _with_short_keys(text: Column) -> Column:
+    is_long = F.octet_length(text) > _LONGEST_KEY
+    return F.when(is_long, F.regexp_replace(text, _LONG_KEY, '"long key"')).otherwise(text)
 
 
 def _value_sql(field: StructField, column: str) -> str:
@@ -130,8 +148,9 @@ def _with_mistyped(
         F.expr(f"if(_texts.`{name}` IS NOT NULL AND `{into}`.`{name}` IS NULL, '{name}', NULL)")
         for name in numbers
     ]
+    texts = F.from_json(_with_short_keys(F.col(column)), as_text, JSON_OPTIONS)
     return (
-        parsed.withColumn("_texts", F.when(doubtful, F.from_json(column, as_text, JSON_OPTIONS)))
+        parsed.withColumn("_texts", F.when(doubtful, texts))
         .withColumn(mistyped, F.concat_ws(",", *refused))
         .drop("_texts")
     )

@@ -1,58 +1,51 @@
-"""PageRank and connected components.
-
-The graphs here come from aggregating many rows, and tend to be small. So each algorithm counts its
-graph first. Above `LOCAL_LIMIT` it iterates with joins, storing every step; at or below, where a
-step would take microseconds and a Spark job far longer, it finishes in this process.
-"""
+"""PageRank and connected components, by joins. Several steps run between two stored results."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import small_frame
-from farelake.schemas import DOUBLE, schema_of
 from farelake.storage.scratch import Store, materialize, scratch_space
 
-LOCAL_LIMIT = 200_000
-
+_STEPS_PER_STORE = 6
 _JUMPS_PER_STORE = 3
 
 
 def pagerank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    local_limit: int = LOCAL_LIMIT,
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """`node` and `score`, for distinct `node`s and links `source`, `target`, `weight` among them.
 
     A node without links out spreads its score evenly, so scores add up to 1. Iteration ends when
-    they move by less than `tolerance` in all. Both inputs are read repeatedly.
+    a step moves them by less than `tolerance` in all. Both inputs are read repeatedly.
     """
-    size = nodes.count()
+    size, score = nodes.count(), F.col("score")
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    if size + links.count() <= local_limit:
-        return _pagerank_in_memory(nodes, links, damping, tolerance)
-
-    weights = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight_out"))
-    scores = materialize(nodes.join(weights, "node", "left").withColumn("score", F.lit(1 / size)))
-    stranded_score = F.sum(F.when(F.col("weight_out").isNull(), F.col("score")).otherwise(0.0))
-    stranded, moved = scores.agg(stranded_score).first()[0], 1.0
-    while moved >= tolerance:
-        inflow = (
-            links.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("weight") / F.col("weight_out")).alias("inflow"))
-        )
-        score = (1 - damping + damping * stranded) / size + damping * F.zeroifnull("inflow")
-        step = {"score": score, "moved": F.abs(score - F.col("score"))}
-        scores = materialize(scores.join(inflow, "node", "left").withColumns(step).drop("inflow"))
-        stranded, moved = scores.agg(stranded_score, F.sum("moved")).first()
-    return scores.select("node", "score")
+    with scratch_space(nodes.sparkSession) as store:
+        outflows = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
+        share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+        shares = store(links.join(outflows, "source").select("source", "target", share))
+
+        def step(scores: DataFrame, even_part: float) -> DataFrame:
+            flows = shares.join(scores.withColumnRenamed("node", "source"), "source")
+            flows = flows.select("target", score * F.col("share"))
+            received = nodes.select("node", F.lit(even_part).alias("score")).union(flows)
+            return received.groupBy("node").agg(F.sum(score).alias("score"))
+
+        scores = nodes.select("node", F.lit(1.0).alias("score"))
+        while True:
+            # What the links do not pass on is spread evenly. That amount is held for some steps.
+            passed = step(scores, 0.0).withColumnRenamed("score", "passed")
+            state = store(scores.join(passed, "node"))
+            total, linked = state.agg(F.sum(score), F.sum("passed")).first()
+            even_part = (1 - linked / total) / size
+            stepped = F.col("passed") / total + even_part
+            scores = state.select("node", stepped.alias("score"))
+            if state.agg(F.sum(F.abs(stepped - score / total))).first()[0] < tolerance:
+                return materialize(scores)
+            for _ in range(_STEPS_PER_STORE):
+                scores = step(scores, even_part)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,24 +83,3 @@ def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     step = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
     joined = rows.join(step, column, "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
-
-
-def _pagerank_in_memory(
-    nodes: DataFrame, links: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    names = nodes.toArrow()["node"].to_pylist()
-    index = {name: place for place, name in enumerate(names)}
-    table = links.toArrow()
-    source, target = (
-        np.array([index[name] for name in table[end].to_pylist()], dtype=int)
-        for end in ("source", "target")
-    )
-    weight, size = table["weight"].to_numpy(), len(names)
-    share = weight / np.bincount(source, weight, size)[source]
-    scores, moved = np.full(size, 1 / size), 1.0
-    while moved >= tolerance:
-        passed_on = damping * np.bincount(target, scores[source] * share, size)
-        updated = passed_on + (1 - passed_on.sum()) / size
-        scores, moved = updated, np.abs(updated - scores).sum()
-    schema = schema_of(node=nodes.schema["node"].dataType, score=DOUBLE)
-    return small_frame(nodes.sparkSession, zip(names, scores.tolist()), schema)

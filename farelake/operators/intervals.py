@@ -5,16 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import Lookup
+from farelake.storage.scratch import Store, materialize
+
 # Grids of cells 2**bits wide: for milliseconds, about 0.06 s, 2 s, 1 minute and 35 minutes.
 GRID_BITS = (6, 11, 16, 21)
 
+# The residents of a cell are dealt out over one task for each so many.
+CELL_ROWS = 256
+
 
-def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def overlapping_pairs(
+    intervals: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    is_new: str | None = None,
+    store: Store = materialize,
+) -> DataFrame:
     """`key`, `first` and `second` for each two distinct intervals of a key that overlap.
 
     Intervals are half-open ranges of bigints, not empty, and at most a few dozen of the widest
-    cells long. `first` and `second` are structs of `start` and `end`, the smaller one first. Works
-    on streams.
+    cells long. They are read more than once. `first` and `second` are structs of `start` and `end`,
+    the smaller one first. With the column `is_new`, two old intervals are never even compared.
 
     Every interval lives on the finest grid whose cells are as wide as it is long, and looks for
     partners in the cells it touches on that grid and the coarser ones. What it meets there is about
@@ -24,7 +37,8 @@ def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> D
     length = F.col(end) - F.col(start)
     finer = (F.when(length <= 2**bits, bits) for bits in GRID_BITS[:-1])
     home = F.coalesce(*finer, F.lit(GRID_BITS[-1]))
-    spans = intervals.select(key, F.struct(start, end).alias("span"), home.alias("home"))
+    new = F.col(is_new) if is_new else F.lit(True)
+    spans = intervals.select(key, F.struct(start, end), home, new).toDF(key, "span", "home", "new")
 
     def cells(bits: Column) -> DataFrame:
         touched = f"sequence(shiftright(span.{start}, bits), shiftright(span.{end} - 1, bits))"
@@ -33,7 +47,15 @@ def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> D
 
     residents = cells(F.col("home")).drop("home").withColumnRenamed("span", "resident")
     seekers = cells(F.explode(F.lit(list(GRID_BITS)))).withColumnRenamed("span", "seeker")
-    met = residents.join(seekers, [key, "bits", "cell"])
+    sought = F.when(F.col("new"), F.lit([True, False])).otherwise(F.lit([True]))
+    seekers = seekers.withColumn("new", F.explode(sought))
+
+    place = [key, "bits", "cell", "new"]
+    sizes = residents.groupBy(place).agg(F.ceil(F.count("*") / CELL_ROWS).alias("salts"))
+    crowded, salts = Lookup(store(sizes.where("salts > 1")), place), F.coalesce("salts", F.lit(1))
+    residents = crowded.join(residents).withColumn("salt", F.pmod(F.xxhash64("resident"), salts))
+    seekers = crowded.join(seekers).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    met = residents.drop("salts").join(seekers.drop("salts"), [*place, "salt"])
 
     resident, seeker = F.col("resident"), F.col("seeker")
     overlap = (resident[start] < seeker[end]) & (seeker[start] < resident[end])

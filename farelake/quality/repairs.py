@@ -9,23 +9,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from farelake.functions.instants import DAY, exact_timestamp, floor_div, millis, millis_between
+from farelake.functions.instants import (
+    DAY,
+    MINUTE,
+    exact_timestamp,
+    floor_div,
+    millis,
+    millis_between,
+)
 from farelake.functions.text import ascii_lower
 from farelake.operators.decoding import JSON_OPTIONS, computed_once, parser_text
 from farelake.plans.layers import bronze_trips
 from farelake.plans.trips import LONGEST_DELIVERY, is_possible_duration, reported_minutes
-from farelake.quality.quarantine import screen_messages
+from farelake.quality.quarantine import screened_quarantine
 from farelake.schemas import BIGINT, BRONZE, DOUBLE, POSITION, STRING
-from farelake.sources.datasets import read_dataset
+from farelake.sources.datasets import read_dataset, stream_dataset
+from farelake.sources.feeds import require_columns
+from farelake.storage.workspace import Workspace
 
 _WHOLE_NUMBER = r"\A *(-?[0-9]+)(\.0*)? *\z"
+_DECIMAL = r"\A *-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z|\A(NaN|-?Infinity)\z"
 _ISO_INSTANT = r"\A[0-9]{4}-[0-9-]+T[0-9:.]+(Z|[+-][0-9:]+)\z"
 
 
 def salvaged_trips(quarantine: DataFrame) -> DataFrame:
     """Bronze's fields for the trips that a lenient reading finds in quarantined messages.
 
-    It accepts keys in the wrong case, numbers in quotes or wrapped as `{"value": ...}`, whole
+    It accepts keys in the wrong case, numbers in quotes, values wrapped as `{"value": ...}`, whole
     numbers with a point, ISO 8601 times with a zone, and arrays of trips, numbered by `item`. A
     trip is returned only if it then has a vendor and none of its values is left unread.
     """
@@ -48,43 +58,54 @@ def salvaged_trips(quarantine: DataFrame) -> DataFrame:
 
 
 def clock_repairs(messages: DataFrame) -> DataFrame:
-    """The messages whose pickup is nowhere near the broker's time, with the likely true times.
+    """The messages with a time that is nowhere near the broker's, with the likely true times.
 
-    `fault` is `seconds` or `microseconds` if the times fit once read in that unit. It is `offset`
-    if only the duration makes sense, and the trip is then taken to end as it was enqueued.
-    Otherwise it is `unknown`, with null times.
+    Each time is judged alone, and `wrong_time` is `pickup`, `dropoff` or `both`. `fault` is
+    `seconds`, `microseconds` or `mixed` if the wrong ones fit in such a unit and the trip then has
+    a possible duration. It is `offset` if only the duration makes sense, and the trip is then taken
+    to end as it was enqueued. Otherwise it is `unknown`, and a wrong time is null.
     """
-    times = ["tpepPickupDateTime", "tpepDropoffDateTime"]
-    pickup, dropoff = map(F.col, times)
+    require_columns(messages, "enqueued_time")
+    times = {"pickup": "tpepPickupDateTime", "dropoff": "tpepDropoffDateTime"}
     enqueued = F.unix_millis("enqueued_time")
+    first, second = F.col("pickup.unit"), F.col("dropoff.unit")
+    start, end = F.col("pickup.instant"), F.col("dropoff.instant")
 
-    def fits(instant: Column) -> Column:
-        return instant.between(enqueued - millis(LONGEST_DELIVERY), enqueued + millis(DAY))
-
-    def reading(fault: str, start: Column, end: Column) -> Column:
+    def repair(fault: Column | str, start: Column, end: Column) -> Column:
         return F.struct(F.lit(fault).alias("fault"), start.alias("start"), end.alias("end"))
 
-    from_seconds = [F.try_multiply(time, F.lit(1000)) for time in (pickup, dropoff)]
-    from_micros = [floor_div(time, 1000) for time in (pickup, dropoff)]
-    anchored = [enqueued - millis_between(pickup, dropoff), enqueued]
-    repair = (
-        F.when(fits(from_seconds[0]), reading("seconds", *from_seconds))
-        .when(fits(from_micros[0]), reading("microseconds", *from_micros))
-        .when(is_possible_duration(reported_minutes()), reading("offset", *anchored))
+    readable = ~first.eqNullSafe("unknown") & ~second.eqNullSafe("unknown")
+    lasts = F.coalesce(is_possible_duration((end - start) / millis(MINUTE)), F.lit(True))
+    unit = F.when(first != second, "mixed").otherwise(F.coalesce(first, second))
+    shifted = (first == "unknown") & (first == second) & is_possible_duration(reported_minutes())
+    best = (
+        F.when(readable & lasts, repair(unit, start, end))
+        .when(shifted, repair("offset", enqueued - millis_between(*times.values()), enqueued))
+        .otherwise(repair("unknown", F.when(first.isNull(), start), F.when(second.isNull(), end)))
     )
-    trips = bronze_trips(messages, times, keep=[*POSITION, "publisher", "enqueued_time"])
-    return trips.where(~fits(pickup)).select(
-        *POSITION,
-        "publisher",
-        F.coalesce(repair.fault, F.lit("unknown")).alias("fault"),
-        exact_timestamp(repair.start).alias("pickup_datetime"),
-        exact_timestamp(repair.end).alias("dropoff_datetime"),
+    wrong = F.when(second.isNull(), "pickup").when(first.isNull(), "dropoff").otherwise("both")
+    return (
+        bronze_trips(messages, [*times.values()], keep=[*POSITION, "publisher", "enqueued_time"])
+        .withColumns({name: _reading(F.col(field), enqueued) for name, field in times.items()})
+        .where(F.coalesce(first, second).isNotNull())
+        .withColumn("best", best)
+        .select(
+            *POSITION,
+            "publisher",
+            wrong.alias("wrong_time"),
+            "best.fault",
+            exact_timestamp("best.start").alias("pickup_datetime"),
+            exact_timestamp("best.end").alias("dropoff_datetime"),
+        )
     )
 
 
-def salvage_quarantined_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the trips of bad messages whose meaning is clear all the same."""
-    return salvaged_trips(screen_messages(read_dataset(spark, data_dir, "trip_messages")))
+def salvage_quarantined_trips(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Recover the trips of quarantined messages whose meaning is clear all the same."""
+    messages = stream_dataset(spark, data_dir, "trip_messages")
+    return salvaged_trips(screened_quarantine(messages, workspace or Workspace.scratch(spark)))
 
 
 def repair_trip_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +113,24 @@ def repair_trip_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_repairs(read_dataset(spark, data_dir, "trip_messages"))
 
 
+def _reading(time: Column, enqueued: Column) -> Column:
+    """The `unit` in which a time fits the broker's, null for milliseconds, and that `instant`."""
+
+    def read(unit: str | None, instant: Column) -> Column:
+        return F.struct(F.lit(unit).cast(STRING).alias("unit"), instant.alias("instant"))
+
+    candidates = {
+        None: time,
+        "seconds": F.try_multiply(time, F.lit(1000)),
+        "microseconds": floor_div(time, 1000),
+    }
+    reading = F.when(time.isNull(), read(None, time))
+    for unit, instant in candidates.items():
+        fits = instant.between(enqueued - millis(LONGEST_DELIVERY), enqueued + millis(DAY))
+        reading = reading.when(fits, read(unit, instant))
+    return reading.otherwise(read("unknown", F.lit(None).cast(BIGINT)))
+
+
 def _member(members: Column, key: str) -> Column:
     """The value under this key or, failing that, under the key in another case."""
     any_case = F.map_filter(members, lambda name, _: ascii_lower(name) == key.lower())
@@ -100,11 +139,11 @@ def _member(members: Column, key: str) -> Column:
 
 def _lenient(text: Column, field: StructField) -> Column:
     """A value of the field's type, or null if the text has no clear meaning as one."""
-    if field.dataType == STRING:
-        return text
     bare = F.when(text.startswith("{"), F.get_json_object(text, "$.value")).otherwise(text)
+    if field.dataType == STRING:
+        return F.when(~bare.rlike(r"\A[{\[]"), bare)
     if field.dataType == DOUBLE:
-        return bare.try_cast(DOUBLE)
+        return F.when(bare.rlike(_DECIMAL), bare.try_cast(DOUBLE))
     whole = F.regexp_extract(bare, _WHOLE_NUMBER, 1).try_cast(field.dataType)
     if field.dataType != BIGINT:
         return whole

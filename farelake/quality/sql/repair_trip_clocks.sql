@@ -1,30 +1,51 @@
-WITH trips AS (
+WITH clocks AS (
     SELECT
         *,
-        tpeppickupdatetime::HUGEINT AS pickup,
-        tpepdropoffdatetime::HUGEINT AS dropoff,
+        [tpeppickupdatetime, tpepdropoffdatetime]::HUGEINT[] AS sent,
         epoch_ms(enqueued_time) AS enqueued,
         enqueued - 30 * 86400000::BIGINT AS earliest,
-        enqueued + 86400000 AS latest,
+        enqueued + 86400000 AS latest
+    FROM ($parsed_messages)
+), readings AS (
+    SELECT
+        *,
+        [CASE
+            WHEN t IS NULL OR t BETWEEN earliest AND latest THEN {'unit': NULL, 'instant': t}
+            WHEN t * 1000 BETWEEN earliest AND latest THEN {'unit': 'seconds', 'instant': t * 1000}
+            WHEN t // 1000 BETWEEN earliest AND latest
+                THEN {'unit': 'microseconds', 'instant': t // 1000}
+            ELSE {'unit': 'unknown', 'instant': NULL}
+        END FOR t IN sent] AS reading
+    FROM clocks
+), trips AS (
+    SELECT
+        *,
+        reading[1].unit AS first_unit,
+        reading[2].unit AS second_unit,
         CASE
-            WHEN pickup * 1000 BETWEEN earliest AND latest THEN 'seconds'
-            WHEN pickup // 1000 BETWEEN earliest AND latest THEN 'microseconds'
-            WHEN dropoff - pickup BETWEEN 1 AND 6 * 3600000 THEN 'offset'
+            WHEN 'unknown' IS DISTINCT FROM first_unit AND 'unknown' IS DISTINCT FROM second_unit
+                AND coalesce(reading[2].instant - reading[1].instant BETWEEN 1 AND 6 * 3600000, true)
+                THEN if(first_unit <> second_unit, 'mixed', coalesce(first_unit, second_unit))
+            WHEN first_unit = 'unknown' AND second_unit = 'unknown'
+                AND sent[2] - sent[1] BETWEEN 1 AND 6 * 3600000 THEN 'offset'
             ELSE 'unknown'
         END AS fault,
         CASE fault
-            WHEN 'seconds' THEN [pickup * 1000, dropoff * 1000]
-            WHEN 'microseconds' THEN [pickup // 1000, dropoff // 1000]
-            WHEN 'offset' THEN [enqueued - dropoff + pickup, enqueued]
+            WHEN 'offset' THEN [enqueued - sent[2] + sent[1], enqueued]
+            WHEN 'unknown'
+                THEN [if(first_unit IS NULL, sent[1], NULL), if(second_unit IS NULL, sent[2], NULL)]
+            ELSE [reading[1].instant, reading[2].instant]
         END::BIGINT[] AS repaired
-    FROM ($parsed_messages)
+    FROM readings
 )
 SELECT
     partition_id,
     sequence_number,
     publisher,
+    CASE WHEN second_unit IS NULL THEN 'pickup' WHEN first_unit IS NULL THEN 'dropoff' ELSE 'both' END
+        AS wrong_time,
     fault,
     epoch_ms(repaired[1]) AT TIME ZONE 'UTC' AS pickup_datetime,
     epoch_ms(repaired[2]) AT TIME ZONE 'UTC' AS dropoff_datetime
 FROM trips
-WHERE pickup NOT BETWEEN earliest AND latest
+WHERE coalesce(first_unit, second_unit) IS NOT NULL

@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farelake.functions.instants import DAY, MINUTE, epoch_millis
 from farelake.jobs import all_jobs
-from farelake.live.cabs import keep_overlapping_trips
+from farelake.live.cabs import keep_overlapping_trips, stream_overlapping_trips
+from farelake.live.gateways import stream_gateway_silences
 from farelake.sources.datasets import DATASETS, stream_dataset
 from tests.crashes import crash_after_write
-from tests.support import add_file, assert_same_rows
+from tests.support import NOON, add_file, assert_same_rows, message, stored_files
 
 JOBS = all_jobs()
 
@@ -53,8 +55,33 @@ def test_shuffled_batches_and_a_crash_equal_one_batch(spark, workspace, folders,
     assert_same_rows(arrive_and_run(2), job(spark, folders["awkward"]))
 
 
-def test_a_failed_feeder_ends_a_running_result(spark, workspace, folders):
+def test_a_failed_write_ends_a_running_result(spark, workspace, folders):
     messages = stream_dataset(spark, folders["awkward"], "trip_messages")
     with crash_after_write("cabtrips"), pytest.raises(StreamingQueryException, match="made up"):
         keep_overlapping_trips(messages, workspace, every="1 minute").finish()
     assert not spark.streams.active
+
+
+def test_a_small_batch_does_not_rewrite_old_alerts(spark, workspace, tmp_path):
+    history = [message("{}", enqueued_time=NOON + day * DAY) for day in range(200)]
+    add_file(tmp_path, "trip_messages", history)
+    stream_gateway_silences(spark, str(tmp_path), workspace)
+    before = stored_files(workspace.root)
+    add_file(tmp_path, "trip_messages", [message("{}", enqueued_time=NOON + 70.5 * DAY)])
+    assert stream_gateway_silences(spark, str(tmp_path), workspace).count() == 200
+    written = stored_files(workspace.root) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 3
+
+
+def test_a_batch_of_trips_opens_only_the_days_near_its_own(spark, workspace, tmp_path):
+    def trip(day: int, minutes: int) -> dict:
+        times = (epoch_millis(NOON + day * DAY + length * MINUTE) for length in (0, minutes))
+        return message(dict(zip(["tpepPickupDateTime", "tpepDropoffDateTime"], times)))
+
+    add_file(tmp_path, "trip_messages", [trip(0, 10), trip(5, 10)])
+    stream_overlapping_trips(spark, str(tmp_path), workspace)
+    (far,) = (file for file in stored_files(workspace.root) if "day=2024-04-01" in str(file))
+    far.write_text("damage made up for the test")
+    add_file(tmp_path, "trip_messages", [trip(5, 10), trip(5, 20)])
+    pairs = stream_overlapping_trips(spark, str(tmp_path), workspace)
+    assert_same_rows(pairs.select("overlap_millis"), [(600_000,)])

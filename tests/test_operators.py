@@ -107,6 +107,14 @@ def test_overlaps_are_found_once_at_every_scale(spark, chance):
     assert_same_rows(pairs.toDF(*"abcde"), expected)
 
 
+def test_a_crowded_cell_is_dealt_out_and_old_pairs_are_left_alone(spark, like_large_data):
+    stuck = spark.range(900).selectExpr("'a' AS key", "0L AS begins", "70000 + id AS ends", "id")
+    pairs = overlapping_pairs(stuck.withColumn("id", F.col("id") >= 100), *stuck.columns)
+    by_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == (900 * 899 - 100 * 99) // 2
+    assert max(by_task) < 0.7 * sum(by_task)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_large_lookup_spreads_its_hot_key(spark, like_large_data, chance, how):
     facts = [(chance.choice(KEYS), number) for number in range(4000)]
@@ -124,17 +132,18 @@ def test_a_large_lookup_spreads_its_hot_key(spark, like_large_data, chance, how)
     assert len({row["task"] for row in records(joined) if row["key"] == "hot"}) == 12
 
 
-@pytest.mark.parametrize("local_limit", [0, 1000])
-def test_pagerank_solves_its_equations(spark, local_limit):
+@pytest.mark.parametrize("damping", [0.3, 0.85])
+def test_pagerank_solves_its_equations(spark, damping):
     links = [(0, 1, 5), (0, 2, 1), (1, 1, 2), (1, 2, 7), (2, 0, 1), (2, 3, 1)]
     moves = np.zeros((5, 5))
     for source, target, weight in links:
         moves[target, source] = weight
     moves[:, 3:] = 1
-    exact = np.linalg.solve(np.eye(5) - 0.3 * moves / moves.sum(axis=0), np.full(5, 0.7 / 5))
+    even_part = np.full(5, (1 - damping) / 5)
+    exact = np.linalg.solve(np.eye(5) - damping * moves / moves.sum(axis=0), even_part)
 
     table = small_frame(spark, links, schema_of(source=BIGINT, target=BIGINT, weight=BIGINT))
-    scores = pagerank(spark.range(5).toDF("node"), table, 0.3, 1e-9, local_limit)
+    scores = pagerank(spark.range(5).toDF("node"), table, damping, 1e-10)
     assert_same_rows(scores, enumerate(exact.tolist()))
 
 

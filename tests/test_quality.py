@@ -8,17 +8,18 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from farelake.functions.instants import MINUTE, epoch_millis
 from farelake.medallion.hops import start_bronze
 from farelake.medallion.layers import Layers
 from farelake.quality.drift import key_usage
 from farelake.quality.feed import sequence_gaps
 from farelake.quality.profile import profile_columns
-from farelake.quality.quarantine import quarantine_table, screen_messages, start_screened_bronze
-from farelake.quality.repairs import salvaged_trips
+from farelake.quality.quarantine import screen_messages, start_screened_bronze
+from farelake.quality.repairs import clock_repairs, salvaged_trips
 from farelake.quality.validation import separate_trips
 from farelake.quality.vendors import vendor_id_variants
 from farelake.sources.datasets import read_dataset, stream_dataset
-from tests.support import add_file, assert_same_rows, frame, message, read_rows
+from tests.support import NOON, add_file, assert_same_rows, frame, message, read_rows
 
 # Bodies made up for the test, most of them corrupted on purpose, with their reason and bad fields.
 VERDICTS = [
@@ -57,7 +58,7 @@ def test_screening_takes_over_from_the_plain_hop_and_keeps_the_bytes(spark, work
     # The second body is junk made up for the test.
     add_file(tmp_path, "trip_messages", [message({"vendorID": "after"}), message(b"\xff\x00")])
     start_screened_bronze(feed, layers).awaitTermination()
-    quarantine = quarantine_table(workspace).read()
+    quarantine = layers.quarantine.read()
     assert_same_rows(quarantine.select("body", "reason"), [(b"\xff\x00", "not_json")])
     assert_same_rows(layers.bronze.read().select("vendorID"), [("before",), ("after",)])
 
@@ -69,12 +70,16 @@ def test_only_trips_with_a_clear_meaning_are_salvaged(spark):
         '{"vendorID":"b","VendorID":"x","passengerCount":" 3","totalAmount":{"value":1.5}}',
         '{"vendorID":"c","tpepPickupDateTime":"1970-01-01T01:00:00.5+01:00","totalAmount":"2.5"}',
         '[{"vendorID":"d"},{"passengerCount":1},{"vendorID":"e"}]',
+        '{"vendorID":{"value":"17"},"totalAmount":"-1.5e1"}',
     ]
     unclear = [
         '{"vendorID":"f","passengerCount":1.5}',
         '{"vendorID":"g","passengerCount":3000000000}',
         '{"vendorID":"h","tpepPickupDateTime":"1970-01-01T00:00:00"}',
         '{"vendorID":"i","totalAmount":"0,3"}',
+        *(f'{{"vendorID":"k","totalAmount":"{text}"}}' for text in ("12d", "5f", "0x1p4", "inf")),
+        '{"vendorID":{"id":"17"},"totalAmount":"1"}',
+        '{"vendorID":["17"],"totalAmount":"1"}',
         '{"vendorID":"j"',
         "null",
     ]
@@ -88,10 +93,50 @@ def test_only_trips_with_a_clear_meaning_are_salvaged(spark):
             ("c", 0, 500, None, 2.5),
             ("d", 0, None, None, None),
             ("e", 2, None, None, None),
+            ("17", 0, None, None, -15.0),
         ],
     )
 
 
+def test_each_clock_is_judged_alone(spark):
+    start, end = NOON - 30 * MINUTE, NOON - 10 * MINUTE
+    began, ended, years = epoch_millis(start), epoch_millis(end), 10**11
+    cases = [
+        (began * 1000, ended, "pickup", "microseconds", start, end),
+        (began // 1000, ended, "pickup", "seconds", start, end),
+        (began, ended // 1000, "dropoff", "seconds", start, end),
+        (began // 1000, ended * 1000, "both", "mixed", start, end),
+        (began // 1000, None, "pickup", "seconds", start, None),
+        (began - years, ended - years, "both", "offset", NOON - 20 * MINUTE, NOON),
+        (began, 0, "dropoff", "unknown", start, None),
+        (ended // 1000, began, "pickup", "unknown", None, start),
+        (2**63 - 1, -(2**63), "both", "unknown", None, None),
+    ]
+    times = [case[:2] for case in cases] + [(began, ended), (None, ended), (None, None)]
+    bodies = (dict(tpepPickupDateTime=first, tpepDropoffDateTime=last) for first, last in times)
+    repairs = clock_repairs(frame(spark, "trip_messages", map(message, bodies, range(len(times)))))
+    expected = [(number, *case[2:]) for number, case in enumerate(cases)]
+    assert_same_rows(repairs.drop("partition_id", "publisher"), expected)
+
+
+@pytest.mark.parametrize(
+    "oddity",
+    [
+        f'"rateCodeId":{"9" * 1500}',
+        f'"deep":{"[" * 1500}{"]" * 1500}',
+        f'"{"k" * 60_000}":1',
+    ],
+    ids=["long number", "deep value", "long key"],
+)
+def test_size_alone_does_not_break_a_body(spark, oddity):
+    body = f'{{"vendorID":"a",{oddity},"passengerCount":"1","totalAmount":2}}'
+    screened = screen_messages(frame(spark, "trip_messages", map(message, [body, f"[{body}]"])))
+    assert_same_rows(
+        screened.select("reason", "trip.vendorID", "trip.totalAmount"),
+        [("mistyped", "a", 2.0), ("not_object", None, None)],
+    )
+
+
 def test_digits_in_keys_and_broken_numbers_are_not_levelled(spark):
     keys = ["lane 12", "v1.25", '12,"a', "-34", "56"]
     broken = ['{"a":012}', '{"a":1.}', '{"a":"\\u12"}', '{"a":12 34}']

@@ -54,7 +54,8 @@ def top_matches(
     Both sides are as `quantize` returns them. A query never finds its own id, ties go to the
     smaller id, and terms that a shorter vector lacks are zero. The sizes change no result.
     """
-    queries, documents = (materialize(side.select("vec_id", "terms")) for side in (queries, documents))
+    queries = materialize(queries.select("vec_id", "terms"))
+    documents = materialize(documents.select("vec_id", "terms"))
     cores = documents.sparkSession.sparkContext.defaultParallelism
     batches = max(math.ceil(queries.count() / batch_queries), 1)
     shards = max(math.ceil(documents.count() / shard_rows), math.ceil(cores / batches))

@@ -71,8 +71,9 @@ def capture_histories(records: DataFrame, range_rows: int = RANGE_ROWS) -> DataF
     # There are at most MAX_RANGES of these rows, of three numbers each.
     joined = merged.join(F.broadcast(_counts_before_ranges(merged)), "_range")
     continues = F.col("capture_number") == F.col("position")
+    earlier = F.when(continues, F.col("_earlier")).otherwise(0)
     counted = {
-        "capture_number": F.col("capture_number") + F.when(continues, F.col("_earlier")).otherwise(0),
+        "capture_number": F.col("capture_number") + earlier,
         "position": F.col("position") + F.col("_before"),
     }
     return joined.withColumns(counted).drop("_range", "_before", "_earlier")

@@ -172,7 +172,9 @@ def loss_text(formatted: Column, spans: Column) -> Column:
     return unescape(F.array_join(pieces.cast("array<string>"), ""))
 
 
-def _flat(text: Column, tokens: Column, kind: str | None = None, uri: Column | None = None) -> Column:
+def _flat(
+    text: Column, tokens: Column, kind: str | None = None, uri: Column | None = None
+) -> Column:
     return F.struct(
         text.alias("text"),
         F.lit(kind).cast("string").alias("kind"),

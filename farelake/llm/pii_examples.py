@@ -60,7 +60,8 @@ FORMS = {
 
 LOOK_ALIKES = (
     "9|99|999|9999|99999|999999|99999999|9999999999|9.99|9,999|999,999,999|$99.99|99%|(9999)|[99]",
-    "9999-99-99|99/99/9999|99.99.9999|99:99|99:99:99|9999-9999|99 ^ 9999|^ 99, 9999|99 99 99|9 + 99",
+    "9999-99-99|99/99/9999|99.99.9999|99:99|99:99:99|9999-9999|99 ^ 9999|^ 99, 9999|99 99 99",
+    "9 + 99",
     "version 9.9.9|release 9.99.9.9|ISBN 999-9-99-999999-9|order 9999999999|pages 999-9999|999 ^ ~",
     "https://~.com/~/9999|www.~.org|~.~|@~|~_~|~9|~ = 99|~ = ~|^ ^|^ ^ ^|^ ^, ^ 9.9|^-^-^: ^-9.9",
     "Copyright (c) 9999 ^ ^|commit " + "F" * 40 + "|checksum " + "F" * 32 + "|^ Street|99 ~ road",

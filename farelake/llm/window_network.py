@@ -94,9 +94,9 @@ class WindowNetwork:
     def _forward(self, contexts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(rows), -1)
         hidden = np.tanh(self.mixer @ inputs.T)
-        gates = self.gates.take(rows, axis=1)
+        gates, bias = self.gates.take(rows, axis=1), self.column_bias.take(rows, axis=1)
         of_rows = _softmax(self.row_weights @ hidden, self.row_bias)
-        of_columns = _softmax(self.column_weights @ (hidden * gates), self.column_bias.take(rows, 1))
+        of_columns = _softmax(self.column_weights @ (hidden * gates), bias)
         return inputs, hidden, gates, of_rows, of_columns
 
 

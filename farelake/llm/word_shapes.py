@@ -36,8 +36,8 @@ _CUE_KINDS = [*(kind for kind, words in CUES.items() for _ in words.split()), ""
 class _ShapeOfCharacter(dict):
     def __missing__(self, code: int) -> str:
         char = chr(code)
-        shape = "d" if char.isdigit() else "X" if char.isupper() else "x" if char.isalpha() else char
-        return self.setdefault(code, shape)
+        letter = "X" if char.isupper() else "x"
+        return self.setdefault(code, "d" if char.isdigit() else letter if char.isalpha() else char)
 
 
 def word_types(words: pa.Array) -> tuple[list[tuple[str, ...]], np.ndarray]:

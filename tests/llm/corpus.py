@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 from farelake.llm.tables import SCHEMAS
 from farelake.operators.frames import small_frame
 
-WORDS = (
-    "the of and to in that it was for on with as at by from river stone market winter garden letter "
-    "window engine harbour morning teacher village mountain carries opens follows builds remembers "
-    "quiet early narrow golden distant careful slowly often never between under across people water"
-).split()
+WORDS = """
+    the of and to in that it was for on with as at by from river stone market winter garden letter
+    window engine harbour morning teacher village mountain carries opens follows builds remembers
+    quiet early narrow golden distant careful slowly often never between under across people water
+""".split()
 
 # Names that the operators use for their own working columns and results.
 CLASHING = (

@@ -35,7 +35,8 @@ def test_ties_and_odd_vectors_across_many_tiles(spark):
     rows += [(400, []), (410, [2.0**21]), (411, [-(2.0**21)]), (420, [0.5] * 6)]
     unusable = [None, [None, 1.0], [math.nan], [math.inf], [1e30]]
     others = [*enumerate(unusable, 500), (None, [1.0] * 4), rows[0]]
-    vectors = quantize(table(spark, "embeddings", rows + others).withColumnRenamed("label", "terms"))
+    embeddings = table(spark, "embeddings", rows + others)
+    vectors = quantize(embeddings.withColumnRenamed("label", "terms"))
     queries = vectors.where("vec_id % 10 = 0")
     found = top_matches(queries, vectors, block_rows=8, shard_rows=90, batch_queries=20)
     terms = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in rows}

@@ -21,7 +21,8 @@ def read_back(conversations) -> dict:
 
 def test_no_text_can_imitate_the_template(spark):
     chance = random.Random(1)
-    bits = ["</turn>\n", "<turn>", "<says>", "<image>", "&lt;", "&amp;", *"&<>;\\\n é😀\x00", "lt;"]
+    bits = ["</turn>\n", "<turn>", "<says>", "<image>", "&lt;", "&amp;", "lt;"]
+    bits += "&<>;\\\n é😀\x00"
     roles = ["user", "assistant", "assistant", "<says>&", "", None]
     rows = [
         (

@@ -23,14 +23,15 @@ def test_measures_are_those_of_the_whole_text(spark, vocabularies):
         ids = model.encode(text)
         bits = -sum(n / len(ids) * math.log2(n / len(ids)) for n in Counter(ids).values())
         chars, fallbacks = len(text.replace(" ", "")), sum(model.is_byte(ids))
-        expected.append((doc_id, chars / len(ids), fallbacks / len(ids), bits / math.log2(len(ids))))
+        entropy = bits / math.log2(len(ids))
+        expected.append((doc_id, chars / len(ids), fallbacks / len(ids), entropy))
     docs = documents(spark, enumerate([*texts, None]))
     judged = judge_documents(docs, vocabularies=["piece_bpe_32k.model"])
     assert_same_rows(judged.select("doc_id", *MEASURES), [*expected, (3, 0.0, 0.0, 0.0)])
 
 
 def test_junk_goes_and_prose_of_any_script_stays(spark):
-    chance = random.Random(1)
+    chance, few_words = random.Random(1), "water stone river from with that".split()
     clean = [(number, prose(number, 20 + number * 10), "en") for number in range(60)]
     clean += [
         (60, "Река медленно течёт между старыми домами, и утром над водой стоит туман.", "ru"),
@@ -41,8 +42,7 @@ def test_junk_goes_and_prose_of_any_script_stays(spark):
     # Junk made up for the test, with the reason for which each piece should go.
     junk = [
         (0, prose(70).replace(" ", "#$% "), "en", "chars_per_token"),
-        (71, " ".join(chance.choices(["water", "stone", "river", *"from with that".split()], k=150)),
-         "en", "token_entropy"),
+        (71, " ".join(chance.choices(few_words, k=150)), "en", "token_entropy"),
         (72, " ".join(f"remembers{chr(0xA500 + n)}" for n in range(50)), "xx", "fallback_share"),
         (73, prose(73, 50) * 2, "en", "base"),
         (74, "Too short.", "en", "base"),

@@ -22,9 +22,10 @@ WITH clocks AS (
         *,
         reading[1].unit AS first_unit,
         reading[2].unit AS second_unit,
+        reading[2].instant - reading[1].instant AS duration,
         CASE
             WHEN 'unknown' IS DISTINCT FROM first_unit AND 'unknown' IS DISTINCT FROM second_unit
-                AND coalesce(reading[2].instant - reading[1].instant BETWEEN 1 AND 6 * 3600000, true)
+                AND coalesce(duration BETWEEN 1 AND 6 * 3600000, true)
                 THEN if(first_unit <> second_unit, 'mixed', coalesce(first_unit, second_unit))
             WHEN first_unit = 'unknown' AND second_unit = 'unknown'
                 AND sent[2] - sent[1] BETWEEN 1 AND 6 * 3600000 THEN 'offset'
@@ -42,8 +43,7 @@ SELECT
     partition_id,
     sequence_number,
     publisher,
-    CASE WHEN second_unit IS NULL THEN 'pickup' WHEN first_unit IS NULL THEN 'dropoff' ELSE 'both' END
-        AS wrong_time,
+    if(second_unit IS NULL, 'pickup', if(first_unit IS NULL, 'dropoff', 'both')) AS wrong_time,
     fault,
     epoch_ms(repaired[1]) AT TIME ZONE 'UTC' AS pickup_datetime,
     epoch_ms(repaired[2]) AT TIME ZONE 'UTC' AS dropoff_datetime

@@ -236,7 +236,8 @@ class AppendTable(Table):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*(f"{self.folder.uri}/{folder}" for folder in folders))
         rows = rows.where(keep).withColumn("_file", file_in_table("_metadata.file_path"))
-        rows = Lookup(numbers, ["_file"]).join(rows).drop("_file").repartition(len(groups), "_group")
+        rows = Lookup(numbers, ["_file"]).join(rows).drop("_file")
+        rows = rows.repartition(len(groups), "_group")
         with self.folder.staging() as staged:
             rows.write.option("maxRecordsPerFile", 0).partitionBy("_group").parquet(staged.uri)
             moves = {

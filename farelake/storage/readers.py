@@ -8,6 +8,7 @@ were replaced meanwhile, so that it would count them twice.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,9 +70,11 @@ def followed_tables(stream: DataFrame) -> dict[int, Folder]:
     """The folders of the tables that a stream reads, by their number among its sources."""
     leaves = stream._jdf.queryExecution().analyzed().collectLeaves().distinct()
     sources = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.isStreaming())
-    folders = {
-        number: Folder(stream.sparkSession, source.sourceName()[len("FileSource[") : -1])
-        for number, source in enumerate(sources)
-        if source.nodeName() == "StreamingRelation" and source.sourceName().startswith("FileSource[")
-    }
-    return {number: folder for number, folder in folders.items() if (folder / NOTES).exists()}
+    tables = {}
+    for number, source in enumerate(sources):
+        name = source.sourceName() if source.nodeName() == "StreamingRelation" else ""
+        if path := re.fullmatch(r"FileSource\[(.*)\]", name):
+            folder = Folder(stream.sparkSession, path[1])
+            if (folder / NOTES).exists():
+                tables[number] = folder
+    return tables

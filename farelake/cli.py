@@ -6,6 +6,7 @@ import inspect
 import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -23,6 +24,7 @@ from farelake.quality.quarantine import start_screened_bronze
 from farelake.schemas import ARCHIVE, ZONES
 from farelake.session import build_session
 from farelake.sources.feeds import message_stream
+from farelake.storage.appends import UnreadRows
 from farelake.storage.workspace import Workspace, drop_scratch_workspaces
 from farelake.streaming.runner import EARLIEST, LATEST, CheckpointMismatch, start_afresh
 
@@ -76,7 +78,9 @@ def _run(spark: SparkSession, args: Namespace) -> None:
             while medallion.keeps_running(LOG_EVERY_SECONDS):
                 log.flush()
                 if 0 < args.compact_minutes * 60 <= time.monotonic() - compacted_at:
-                    _compact(spark, args)
+                    # A new reader only puts compaction off until the next time.
+                    with suppress(UnreadRows):
+                        _compact(spark, args)
                     compacted_at = time.monotonic()
         finally:
             medallion.stop()

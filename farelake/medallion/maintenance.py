@@ -100,6 +100,8 @@ def erase_vendors(layers: Layers, vendors: Collection[str]) -> None:
     vendors' totals owe to rows that have expired is carried over, to the cent. The old checkpoint,
     the quarantine and results that other streams have drawn from the layers are left as they are.
     """
+    if isinstance(vendors, str):
+        raise TypeError("pass a collection of vendor ids, not a single text")
     _prepare(layers)
     catch_up_gold(layers)
     # What silver holds will be counted again. A total that is not finite stays so by itself.

@@ -21,7 +21,7 @@ from farelake.operators.joins import Lookup
 from farelake.schemas import INT, STRING, schema_of
 from farelake.sources import FILES_OF_ANY_AGE
 from farelake.storage.folders import Folder, unique_name
-from farelake.storage.readers import NOTES, file_in_table, readers_of
+from farelake.storage.readers import NOTES, Reader, file_in_table, readers_of
 from farelake.storage.rewrites import Rewrite
 from farelake.storage.tables import LOAD, Partition, Table, partition_at
 
@@ -33,7 +33,7 @@ _SALTS_PER_DAY = 8
 
 
 class UnreadRows(RuntimeError):
-    """Rows were to be deleted before a stream that follows their table had read them."""
+    """Files were to be taken away before a stream that follows their table had read them."""
 
 
 def table_stream(
@@ -103,8 +103,9 @@ class AppendTable(Table):
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Merge each day's small files, as far as all streams have read them, which may run on."""
         self.finish_rewrite()
+        readers = readers_of(self.folder)
         small = self.files().where(F.col("bytes") < file_bytes / 2)
-        passed = small.join(self.unread_files(), "file", "anti").orderBy(DAY, "file")
+        passed = small.join(self.unread_files(), [LOAD, DAY], "anti").orderBy(DAY, "file")
         groups, day, room = [], None, 0
         for file in passed.toLocalIterator():
             if file[DAY] != day or file.bytes > room:
@@ -112,7 +113,7 @@ class AppendTable(Table):
                 day, room = file[DAY], file_bytes
             groups[-1].append(file.file)
             room -= file.bytes
-        self._rewrite([group for group in groups if len(group) > 1], keep=F.lit(True))
+        self._rewrite([group for group in groups if len(group) > 1], F.lit(True), readers)
 
     def delete_where(self, condition: Column) -> None:
         """Rewrite the files that hold such rows, without them. No stream reads a row again."""
@@ -120,7 +121,7 @@ class AppendTable(Table):
         self.finish_rewrite()
         touched = self._stored_with_file().where(condition).select("_file").distinct()
         groups = [[file] for (file,) in touched.toLocalIterator()]
-        self._rewrite(groups, keep=~F.coalesce(condition, F.lit(False)))
+        self._rewrite(groups, ~F.coalesce(condition, F.lit(False)), readers_of(self.folder))
 
     def finish_rewrite(self) -> None:
         """Complete an exchange of files that has begun, if there is one."""
@@ -184,10 +185,11 @@ class AppendTable(Table):
         )
 
     def files(self) -> DataFrame:
-        """Each data `file`, by its path inside the table's folder, with its day and `bytes`."""
+        """Each data `file`, by its path inside the table's folder; its load, day and `bytes`."""
         listed = self.spark.read.load(self.folder.uri, "binaryFile", recursiveFileLookup=True)
-        day = F.regexp_extract("path", rf"/{DAY}=([^/]+)/[^/]+$", 1).alias(DAY)
-        return listed.select(file_in_table("path"), day, F.col("length").alias("bytes"))
+        files = listed.select(file_in_table("path"), F.col("length").alias("bytes"))
+        levels = F.str_to_map("file", F.lit("/"), F.lit("="))
+        return files.withColumns({name: levels[name] for name in self.partition_columns})
 
     def unread_files(self) -> DataFrame:
         """The `files` that some stream which follows the table has yet to get past."""
@@ -219,22 +221,21 @@ class AppendTable(Table):
         file = file_in_table("_metadata.file_path").alias("_file")
         return self.spark.table(self._storage).select(*self.schema.names, file)
 
-    def _rewrite(self, groups: Sequence[list[str]], keep: Column) -> None:
+    def _rewrite(self, groups: Sequence[list[str]], keep: Column, readers: set[Reader]) -> None:
         """Turn each group of files into one, under the first one's path, with the rows to `keep`.
 
-        Partitions are emptied as a whole, so their other files are carried over as they are.
+        This is given up if a stream beyond `readers` has begun to read the old files meanwhile.
         """
         folders = sorted({file.rpartition("/")[0] for group in groups for file in group})
         if not folders:
             return
         grouped = {file for group in groups for file in group}
         files = (f"{folder}/{name}" for folder in folders for name in self.folder / folder)
-        others = (file for file in files if file.endswith(".parquet") and file not in grouped)
-        groups = [*groups, *([file] for file in others)]
+        spared = [file for file in files if file.endswith(".parquet") and file not in grouped]
         numbers = ((file, number) for number, group in enumerate(groups) for file in group)
         numbers = small_frame(self.spark, numbers, schema_of(_file=STRING, _group=INT))
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(f"{self.folder.uri}/{folder}" for folder in folders))
+        paths = (f"{self.folder.uri}/{file}" for file in grouped)
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         rows = rows.where(keep).withColumn("_file", file_in_table("_metadata.file_path"))
         rows = Lookup(numbers, ["_file"]).join(rows).drop("_file")
         rows = rows.repartition(len(groups), "_group")
@@ -246,10 +247,20 @@ class AppendTable(Table):
                 for name in staged / f"_group={number}"
                 if name.endswith(".parquet")
             }
+            if newcomers := readers_of(self.folder) - readers:
+                raise UnreadRows(f"{newcomers.pop().name} has begun to read {self.name}; try again")
             old = [partition_at(folder) for folder in folders]
-            Rewrite(self.folder).begin_next(staged, old, moves, new_rows=False)
+            Rewrite(self.folder).begin_next(staged, old, moves, spared)
         self.finish_rewrite()
 
+    def _drop(self, partitions: Iterable[Partition]) -> None:
+        """Dropping leaves the loads' empty folders, which are set aside where no stream looks."""
+        super()._drop(partitions)
+        aside = self.folder / "_emptied" / unique_name()
+        for name in self.folder:
+            if name.startswith(f"{LOAD}=") and not _days_in(self.folder / name):
+                (self.folder / name).rename(aside.make() / name)
+
     def _announce(self, loads: set[str]) -> None:
         self._register(partition_at(load)[LOAD] for load in loads)
         self._update_view()

@@ -84,7 +84,7 @@ class Folder:
 
     @contextmanager
     def staging(
-        self, prefix: str = "_staging", keep_if: Callable[[], bool] = bool
+        self, prefix: str = "_staging", keep_if: Callable[[], bool] = lambda: False
     ) -> Iterator[Folder]:
         """A new subfolder, removed at the end unless it was moved.
 

@@ -59,11 +59,11 @@ def file_in_table(path: str) -> Column:
     return F.substring_index(path, "/", -3).alias("file")
 
 
-def readers_of(table: Folder) -> list[Reader]:
+def readers_of(table: Folder) -> set[Reader]:
     """The streams that follow a table and have not been replaced by others since."""
     notes = table / NOTES
     readers = (Reader(**json.loads((notes / name).read_text())) for name in notes if name[0] != "_")
-    return [one for one in readers if writer_of(Folder(table.spark, one.folder)) == one.writer]
+    return {one for one in readers if writer_of(Folder(table.spark, one.folder)) == one.writer}
 
 
 def followed_tables(stream: DataFrame) -> dict[int, Folder]:

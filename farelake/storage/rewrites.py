@@ -7,7 +7,7 @@ replace. Its appearance is the point of no return, and each later step leaves a
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from farelake.storage.folders import Folder
 from farelake.storage.tables import Partition
@@ -29,13 +29,20 @@ class Rewrite:
         return self._number > 0 and not (self._folder / "filled").exists()
 
     def begin_next(
-        self, staged: Folder, old: list[Partition], moves: Mapping[str, str], new_rows: bool
+        self,
+        staged: Folder,
+        old: list[Partition],
+        moves: Mapping[str, str],
+        spared: Sequence[str] = (),
+        new_rows: bool = False,
     ) -> None:
         """Commit to emptying `old`, and to moving paths inside `staged` to paths in the table.
 
-        With `new_rows`, streams would take the result for an append, and the generation rises.
+        The `spared` files of `old` wait here meanwhile, and then return. With `new_rows`, streams
+        would take the result for an append, and the generation rises.
         """
-        (staged / "plan").write_text(json.dumps({"old": old, "moves": moves}))
+        spared = {f"spared/{number}": file for number, file in enumerate(spared)}
+        (staged / "plan").write_text(json.dumps({"old": old, "spared": spared, "moves": moves}))
         name = f"{self._number + 1:010d}-{self.generation + new_rows}"
         staged.move_to(self._table / _REWRITES / name)
 
@@ -45,10 +52,14 @@ class Rewrite:
         """Do the steps that are left. `announce` gets the folders of the loads that were filled."""
         plan = json.loads((self._folder / "plan").read_text())
         if not (self._folder / "cleared").exists():
+            for place, file in plan["spared"].items():
+                if not (self._folder / place).exists():
+                    (self._table / file).move_to(self._folder / place)
             clear(plan["old"])
             (self._folder / "cleared").make()
-        for source, target in plan["moves"].items():
+        moves = plan["moves"] | plan["spared"]
+        for source, target in moves.items():
             if (self._folder / source).exists():
                 (self._folder / source).move_to(self._table / target)
-        announce({target.partition("/")[0] for target in plan["moves"].values()})
+        announce({target.partition("/")[0] for target in moves.values()})
         (self._folder / "filled").make()

@@ -184,6 +184,7 @@ class Table:
         def droppable() -> Iterator[Partition]:
             for partition in partitions:
                 if replayable and partition[LOAD].endswith(replayable):
+                    self._register([partition[LOAD]])
                     self.spark.sql(f"TRUNCATE TABLE {self._storage} {_partition_sql(partition)}")
                 else:
                     yield partition

@@ -138,6 +138,20 @@ def test_old_and_new_readers_get_each_compacted_row_once(spark, lake):
     assert_same_rows(copied, lake.layers.silver.read())
 
 
+def test_compaction_spares_large_files_and_leaves_few_folders_to_list(spark, workspace):
+    table = workspace.append_table("shop.Numbers", spark.range(0).schema)
+    table.append(spark.range(50_000, numPartitions=1).union(spark.range(1)), "first")
+    large = max(stored_files(table.folder.uri), key=os.path.getsize)
+    written = large.stat()
+    for number in range(5):
+        table.append(spark.range(number, number + 1), f"small{number}")
+    rows = tuples(table.read())
+    table.compact(file_bytes=100_000)
+    assert tuples(table.read()) == rows and large.stat().st_ino == written.st_ino
+    assert len(stored_files(table.folder.uri)) == 2
+    assert [name for name in table.folder if name[0] != "_"] == ["load_id=first"]
+
+
 @pytest.mark.parametrize("moves", [0, 1, 3])
 def test_a_broken_compaction_can_be_run_again(lake, moves):
     lake.run()

@@ -29,6 +29,12 @@ class Ragged:
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         return cls(np.fromiter(chain.from_iterable(rows), np.uint32, lengths.sum()), lengths)
 
+    @classmethod
+    def stacked(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The rows of all parts in turn."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls(np.concatenate(values), np.concatenate(lengths))
+
     @property
     def offsets(self) -> np.ndarray:
         """Where each row starts, and then where the last one ends."""
@@ -43,10 +49,15 @@ class Ragged:
         """Each row's sum of the whole `amounts`, which has an entry for each value."""
         return np.diff(offsets_of(amounts)[self.offsets])
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        """The rows with these numbers."""
+        lengths = self.lengths[rows]
+        return Ragged(self.values[ranges(self.offsets[rows], lengths)], lengths)
+
     def expand(self, table: Ragged) -> Ragged:
         """Replace each value by the row of `table` that has this number."""
-        sizes = table.lengths[self.values]
-        return Ragged(table.values[ranges(table.offsets[self.values], sizes)], self.total(sizes))
+        taken = table.take(self.values)
+        return Ragged(taken.values, self.total(taken.lengths))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -82,11 +93,11 @@ def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Batches:
-    """Cut batches between rows, into slices with about `size` bytes in their `text` column."""
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Cut batches between rows, into slices with about `CHUNK_BYTES` in their `text` column."""
     for batch in batches:
         sizes = as_numpy(pc.binary_length(batch["text"]).fill_null(0))
-        chunk_of_row = offsets_of(sizes)[:-1] // size
+        chunk_of_row = offsets_of(sizes)[:-1] // CHUNK_BYTES
         for start, end in pairwise([*np.flatnonzero(run_starts(chunk_of_row)), len(batch)]):
             yield batch.slice(start, end - start)
 

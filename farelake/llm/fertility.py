@@ -25,10 +25,9 @@ from farelake.llm.arrays import (
     ranges,
     run_starts,
     split_words,
-    text_chunks,
     with_columns,
 )
-from farelake.llm.tables import keyed_texts, whole_row
+from farelake.llm.tables import keyed_texts, map_texts, whole_row
 from farelake.llm.text_counts import base_counts, main_scripts
 from farelake.llm.vocabularies import ByteVocabulary, load_byte_vocabulary, vocabulary_path
 from farelake.operators.joins import Lookup
@@ -87,13 +86,15 @@ def judge_documents(
     """
     paths = [vocabulary_path(name) for name in vocabularies]
     fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in MEASURES]
-    measured = keyed_texts(docs, "lang").mapInArrow(
+    measured = map_texts(
+        keyed_texts(docs, "lang"),
         partial(_measure_texts, paths=paths),
         ", ".join(["doc_id long, text_hash long, lang string, script string", *fields]),
     )
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    measured = materialize(measured.withColumn("base_failed", (words < rules.min_words) | repetitive))
+    base_failed = (words < rules.min_words) | repetitive
+    measured = materialize(measured.withColumn("base_failed", base_failed))
 
     norms = Lookup(materialize(_language_norms(measured, rules)), _GROUP, weight="texts")
     reason = F.when(F.col("base_failed"), "base")
@@ -142,9 +143,9 @@ def _in_band(measure: str, rules: Rules) -> Column:
     return F.when(usual.isNull(), fixed).otherwise(learnt)
 
 
-def _measure_texts(batches: Batches, paths: list[str]) -> Batches:
+def _measure_texts(chunks: Batches, paths: list[str]) -> Batches:
     vocabularies = [load_byte_vocabulary(path) for path in paths]
-    for chunk in text_chunks(batches):
+    for chunk in chunks:
         distinct, words = split_words(chunk["text"])
         counts = base_counts(chunk["text"], distinct, words)
         parts, parts_of_word = _short_parts(distinct)

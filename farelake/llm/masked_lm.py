@@ -23,17 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import (
-    CHUNK_BYTES,
     Batches,
     Ragged,
     as_numpy,
     offsets_of,
     run_starts,
     split_words,
-    text_chunks,
     with_columns,
 )
-from farelake.llm.tables import keyed_texts
+from farelake.llm.tables import keyed_texts, map_texts
 from farelake.llm.window_network import CELLS, OUTSIDE, RADIUS, WindowNetwork
 from farelake.storage.scratch import materialize
 
@@ -64,8 +62,8 @@ class Cells:
     def entries(self, words: pa.Array) -> np.ndarray:
         """Each word's index into `of_entry`."""
         found = pc.index_in(words, self.frequent.cast(words.type))
-        entries = as_numpy(found.fill_null(0)).astype(np.int64)
-        entries[as_numpy(found.is_null())] = len(self.frequent) + _forms(words.filter(found.is_null()))
+        entries, is_rare = as_numpy(found.fill_null(0)).astype(np.int64), found.is_null()
+        entries[as_numpy(is_rare)] = len(self.frequent) + _forms(words.filter(is_rare))
         return entries
 
 
@@ -78,14 +76,16 @@ class MaskedModel:
     counts: DataFrame
 
 
-def train_model(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, seed: int = 0) -> MaskedModel:
+def train_model(
+    docs: DataFrame, frequent_words: int = FREQUENT_WORDS, seed: int = 0
+) -> MaskedModel:
     """Count and learn from every `text`. Nulls are empty, and repeated rows count again.
 
     Texts are tiled with windows whose middle word is masked, so each word is in one example. The
     result is the same in every run over equally partitioned rows.
     """
     texts = keyed_texts(docs)
-    counts = texts.select("text").mapInArrow(_count_words, "word string, form long, count long")
+    counts = map_texts(texts.select("text"), _count_words, "word string, form long, count long")
     counts = materialize(counts.groupBy("word", "form").agg(F.sum("count").alias("count")))
     cells = _assign_cells(counts, frequent_words)
     values = WindowNetwork.untrained(cells.totals, seed).values
@@ -93,7 +93,7 @@ def train_model(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, seed: int
     for first, end in pairwise(_SHARES):
         share = texts.where(turn.between(first, end - 1)).select("text")
         train = partial(_train_copy, values=values, cells=cells, seed=seed)
-        changes = share.mapInArrow(train, "examples long, changes array<long>")
+        changes = map_texts(share, train, "examples long, changes array<long>")
         weighted = F.sum(F.col("col").cast("decimal(18)") * F.col("examples")) / F.sum("examples")
         mean = changes.select("examples", F.posexplode("changes")).groupBy("pos")
         mean = mean.agg(weighted.cast("double").alias("change")).toArrow()
@@ -109,10 +109,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     once. A null or empty text has a likelihood of 0 and no perplexity.
     """
     predict = partial(_score_texts, values=model.values, cells=model.cells)
-    predicted = keyed_texts(docs).drop("text_hash")
-    predicted = predicted.mapInArrow(
-        predict, "doc_id long, n_tokens long, log_likelihood double, rare array<string>"
-    )
+    schema = "doc_id long, n_tokens long, log_likelihood double, rare array<string>"
+    predicted = map_texts(keyed_texts(docs).drop("text_hash"), predict, schema)
     predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()))
     # No rare word is a hot key, since each of the frequent ones is at least as common.
     rare = predicted.select("row", F.explode("rare").alias("word"))
@@ -149,8 +147,8 @@ def _forms(words: pa.Array) -> np.ndarray:
     return sum(is_set.astype(np.int64) << bit for bit, is_set in enumerate(bits))
 
 
-def _count_words(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
+def _count_words(chunks: Batches) -> Batches:
+    for chunk in chunks:
         distinct, words = split_words(chunk["text"])
         counts = np.bincount(words.values)
         yield pa.record_batch({"word": distinct, "form": _forms(distinct), "count": counts})
@@ -164,10 +162,10 @@ def _contexts(cells: Ragged) -> np.ndarray:
     return np.stack([spaced[places + step] for step in range(-RADIUS, RADIUS + 1) if step], axis=1)
 
 
-def _train_copy(batches: Batches, values: np.ndarray, cells: Cells, seed: int) -> Batches:
+def _train_copy(chunks: Batches, values: np.ndarray, cells: Cells, seed: int) -> Batches:
     network, squares = WindowNetwork(values), np.full_like(values, 1e-4)
     chance, examples = np.random.default_rng(seed), 0
-    for chunk in text_chunks(batches):
+    for chunk in chunks:
         distinct, words = split_words(chunk["text"])
         in_cell = cells.of_entry[cells.entries(distinct)][words.values]
         contexts = _contexts(Ragged(in_cell, words.lengths))
@@ -181,11 +179,11 @@ def _train_copy(batches: Batches, values: np.ndarray, cells: Cells, seed: int) -
         yield pa.record_batch({"examples": [examples], "changes": [changes]})
 
 
-def _score_texts(batches: Batches, values: np.ndarray, cells: Cells) -> Batches:
+def _score_texts(chunks: Batches, values: np.ndarray, cells: Cells) -> Batches:
     network = WindowNetwork(values)
     # The counts of rare words are added later.
     in_its_cell = np.log(np.append(cells.counts, np.ones(_FORMS)) / cells.totals[cells.of_entry])
-    for chunk in text_chunks(batches):
+    for chunk in chunks:
         distinct, words = split_words(chunk["text"])
         entries = cells.entries(distinct)[words.values]
         in_cell, logs = cells.of_entry[entries], in_its_cell[entries]

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.llm.arrays import Batches, text_chunks
-from farelake.llm.tables import keyed_texts, or_empty
+from farelake.llm.arrays import Batches
+from farelake.llm.tables import keyed_texts, map_texts, or_empty
 from farelake.llm.vocabularies import text_encoder, vocabulary_path
 
 CAPACITY = 2048
@@ -62,7 +62,7 @@ def cut_documents(
     """
     path = vocabulary_path(tokenizer)
     cut = partial(_cut_texts, path=path, capacity=capacity, end_id=end_id, seed=seed)
-    return keyed_texts(docs).mapInArrow(cut, _PIECES)
+    return map_texts(keyed_texts(docs), cut, _PIECES)
 
 
 def group_count(docs: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> int:
@@ -134,9 +134,9 @@ def _pack(group: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def _cut_texts(batches: Batches, path: str, capacity: int, end_id: int, seed: int) -> Batches:
+def _cut_texts(chunks: Batches, path: str, capacity: int, end_id: int, seed: int) -> Batches:
     encode, copies = text_encoder(path), Counter()
-    for chunk in text_chunks(batches):
+    for chunk in chunks:
         tokens, pieces = encode(chunk["text"]), []
         keys = zip(chunk["doc_id"].to_pylist(), chunk["text_hash"].to_pylist())
         for key, ids in zip(keys, np.split(tokens.values, tokens.offsets[1:-1])):

@@ -27,11 +27,10 @@ from farelake.llm.arrays import (
     offsets_of,
     split_lines,
     split_words,
-    text_chunks,
     with_columns,
 )
 from farelake.llm.crf import Crf, Features, train_crf
-from farelake.llm.tables import or_empty, whole_row
+from farelake.llm.tables import map_texts, or_empty, whole_row
 from farelake.llm.word_shapes import WRAPPING, word_types
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -79,7 +78,7 @@ def find_personal_data(docs: DataFrame, tagger: Crf) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     schema = f"doc_id long, base_spans {_SPANS}, spans {_SPANS}"
-    return texts.mapInArrow(partial(_find_in_texts, tagger=tagger), schema)
+    return map_texts(texts, partial(_find_in_texts, tagger=tagger), schema)
 
 
 def mask_personal_data(docs: DataFrame, tagger: Crf) -> DataFrame:
@@ -89,9 +88,8 @@ def mask_personal_data(docs: DataFrame, tagger: Crf) -> DataFrame:
     column, is recounted where the text has changed.
     """
     rows = docs.select(whole_row().withField("text", F.lit("")).alias("row"), "text")
-    masked = rows.mapInArrow(
-        partial(_mask_texts, tagger=tagger), StructType([*rows.schema]).add("changed", "boolean")
-    )
+    schema = StructType([*rows.schema]).add("changed", "boolean")
+    masked = map_texts(rows, partial(_mask_texts, tagger=tagger), schema)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         recounted = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars"))
@@ -186,15 +184,15 @@ def _spans_of(texts: pa.Array, tagger: Crf) -> tuple[list[list[Span]], list[list
     return base, every
 
 
-def _find_in_texts(batches: Batches, tagger: Crf) -> Batches:
+def _find_in_texts(chunks: Batches, tagger: Crf) -> Batches:
     kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-    for chunk in text_chunks(batches):
+    for chunk in chunks:
         base, every = _spans_of(chunk["text"], tagger)
         yield with_columns(chunk, base_spans=pa.array(base, kind), spans=pa.array(every, kind))
 
 
-def _mask_texts(batches: Batches, tagger: Crf) -> Batches:
-    for chunk in text_chunks(batches):
+def _mask_texts(chunks: Batches, tagger: Crf) -> Batches:
+    for chunk in chunks:
         texts = chunk["text"]
         _, found = _spans_of(texts.fill_null(""), tagger)
         masked = [text and _masked(text, spans) for text, spans in zip(texts.to_pylist(), found)]

@@ -26,9 +26,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import Batches, ranges, run_starts, text_chunks
+from farelake.llm.arrays import Batches, ranges, run_starts
 from farelake.llm.suffix_array import PART_ROWS, rank_suffixes
-from farelake.llm.tables import keyed_texts
+from farelake.llm.tables import keyed_texts, map_texts
 from farelake.operators.joins import Lookup
 from farelake.operators.ordered import scan_in_order
 from farelake.storage.scratch import Store, materialize, scratch_space
@@ -90,7 +90,7 @@ def _shared_phrases(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame
     reached = F.collect_list("following").over(along_string.rangeBetween(0, reach - 1))
     with scratch_space(texts.sparkSession) as keep:
         parse = partial(_parse_texts, context=min_bytes // 2)
-        phrases = keep(texts.mapInArrow(parse, _longs(_PHRASE)))
+        phrases = keep(map_texts(texts, parse, _longs(_PHRASE)))
         # Only a phrase of periodic text is longer than the reach, and it may repeat within itself.
         occurrences = F.sum(F.when(F.col("length") > reach, 2).otherwise(1)).alias("occurrences")
         shared = phrases.groupBy("mark").agg(occurrences).where("occurrences > 1")
@@ -137,11 +137,8 @@ def _lone_windows(texts: DataFrame, variants: DataFrame, min_bytes: int, store:
     rivals = variants.join(variants.where("not settled").select("mark"), "mark", "semi")
     wanted = F.collect_list(F.struct("start", "windows", "mark", "settled")).alias("phrases")
     wanted = store(rivals.groupBy(*_TEXT_KEY).agg(wanted))
-    windows = (
-        Lookup(wanted, _TEXT_KEY)
-        .join(texts, "inner")
-        .mapInArrow(partial(_digest_windows, min_bytes=min_bytes), _longs(_WINDOW))
-    )
+    digest = partial(_digest_windows, min_bytes=min_bytes)
+    windows = map_texts(Lookup(wanted, _TEXT_KEY).join(texts, "inner"), digest, _longs(_WINDOW))
     place = (F.min(name).alias(name) for name in (*_TEXT_KEY, "start"))
     counted = windows.groupBy("mark", "digest").agg(F.sum("count").alias("count"), *place)
     return counted.where(F.col("count") == 1).select(*_TEXT_KEY, "start")
@@ -169,7 +166,7 @@ def _removed_spans(phrases: DataFrame, lone: DataFrame, min_bytes: int) -> DataF
 def _between_spans() -> Column:
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
     ends = F.concat(F.col("spans.start"), F.array("n_bytes"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start))
+    pieces = F.zip_with(starts, ends, lambda at, end: F.substring("text", at + 1, end - at))
     return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
 
 
@@ -190,8 +187,8 @@ def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (digests >> np.uint64(1)).view(np.int64)
 
 
-def _parse_texts(batches: Batches, context: int) -> Batches:
-    for chunk in text_chunks(batches):
+def _parse_texts(chunks: Batches, context: int) -> Batches:
+    for chunk in chunks:
         texts, found = chunk["text"].to_pylist(), []
         factors = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
         powers = np.cumprod(np.repeat(factors, max(map(len, texts)), axis=1), axis=1)
@@ -217,8 +214,8 @@ def _marks(text: bytes, context: int, powers: np.ndarray) -> np.ndarray:
     return least
 
 
-def _digest_windows(batches: Batches, min_bytes: int) -> Batches:
-    for chunk in text_chunks(batches):
+def _digest_windows(chunks: Batches, min_bytes: int) -> Batches:
+    for chunk in chunks:
         found = []
         for text, phrases in zip(chunk["text"].to_pylist(), chunk["phrases"].to_pylist()):
             first, windows, marks, settled = np.array([[*row.values()] for row in phrases]).T

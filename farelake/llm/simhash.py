@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import Batches, as_numpy, ranges, run_starts, text_chunks, with_columns
-from farelake.llm.tables import DOCUMENT_KEY, keyed_texts, whole_row
+from farelake.llm.arrays import Batches, as_numpy, ranges, run_starts, with_columns
+from farelake.llm.tables import DOCUMENT_KEY, keyed_texts, map_texts, whole_row
 from farelake.operators.graphs import connected_components
 from farelake.operators.joins import Lookup
 from farelake.storage.scratch import Store, materialize, scratch_space
@@ -42,7 +42,8 @@ def near_duplicate_groups(
 
     A null text is empty. Texts without words have the fingerprint zero and so form one group.
     """
-    prints = keyed_texts(docs).mapInArrow(
+    prints = map_texts(
+        keyed_texts(docs),
         partial(_fingerprint_texts, shingle_words=shingle_words),
         "doc_id long, text_hash long, fingerprint long",
     )
@@ -161,8 +162,8 @@ def _bits_of(words: np.ndarray) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), bitorder="little").reshape(-1, _BITS)
 
 
-def _fingerprint_texts(batches: Batches, shingle_words: int) -> Batches:
-    for chunk in text_chunks(batches):
+def _fingerprint_texts(chunks: Batches, shingle_words: int) -> Batches:
+    for chunk in chunks:
         texts = chunk["text"].cast(pa.large_binary()).to_pylist()
         prints = [fingerprint(text, shingle_words) for text in texts]
         yield with_columns(chunk, fingerprint=pa.array(prints, pa.int64()))

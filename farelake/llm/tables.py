@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from farelake.llm.arrays import CHUNK_BYTES, Batches, text_chunks
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -15,6 +20,8 @@ SCHEMAS = {
 # Ids may be null or repeat, so a document is known by its id together with its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of `SCHEMAS`, kept as `<name>.parquet`. It may have further columns."""
@@ -36,3 +43,17 @@ def keyed_texts(docs: DataFrame, *carried: str | Column) -> DataFrame:
 def whole_row() -> Column:
     """All columns as one struct, `row`, in which no name can clash with a working column."""
     return F.struct("*").alias("row")
+
+
+def map_texts(
+    texts: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow`, with batches that have about `CHUNK_BYTES` in their column `text`.
+
+    Spark's own batches are far larger by default, and both sides buffer several outside the heap.
+    So unless the session has chosen their size, this lowers it for the rest of the session.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
+    return texts.mapInArrow(lambda batches: function(text_chunks(batches)), schema)

@@ -9,11 +9,11 @@ import base64
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -22,8 +22,8 @@ from farelake.llm.arrays import Ragged, as_numpy, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A task forgets the words that it has seen once they are more than this.
-CACHED_WORDS = 600_000
+# A task forgets the words that it has seen once they and their ids take more room than this.
+CACHE_BYTES = 32 << 20
 
 _WORDS_PER_CALL = 256
 
@@ -43,22 +43,26 @@ class WordCache:
 
     def __init__(self, encode: Callable[[list[str]], Ragged]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def ids_of(self, words: pa.Array) -> Ragged:
-        """A row of token ids for each word."""
-        known, wanted = self._known, as_numpy(words).tolist()
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = [word for word in wanted if word not in known]
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            some = new[at : at + _WORDS_PER_CALL]
-            ids = self._encode(some)
-            raw, bounds = ids.values.tobytes(), pairwise((4 * ids.offsets).tolist())
-            known.update(zip(some, [raw[start:end] for start, end in bounds]))
-        packed = [known[word] for word in wanted]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return Ragged(np.frombuffer(b"".join(packed), np.uint32), sizes // 4)
+        """A row of token ids for each of some distinct words."""
+        if self._words.nbytes + self._ids.values.nbytes > CACHE_BYTES:
+            self._forget()
+        words, rows = words.cast(self._words.type), np.full(len(words), -1)
+        # Looking up the many known words among the few wanted ones needs only a small hash table.
+        places = pc.index_in(self._words, words)
+        rows[as_numpy(places.drop_null())] = np.flatnonzero(as_numpy(places.is_valid()))
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        encoded = (self._encode(as_numpy(some).tolist()) for some in calls)
+        self._ids = Ragged.stacked([self._ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(rows)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), Ragged.of([])
 
 
 def text_encoder(path: str) -> Callable[[pa.Array], Ragged]:

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.llm.arrays import Batches, text_chunks
-from farelake.llm.tables import or_empty
+from farelake.llm.arrays import Batches
+from farelake.llm.tables import map_texts, or_empty
 from farelake.operators.joins import Lookup
 from farelake.storage.folders import Folder
 from farelake.storage.scratch import scratch_space
@@ -85,7 +85,7 @@ def write_archives(
         )
         lookup = Lookup(originals, ["digest"], weight="copies")
         write = partial(_write_files, folder=folder, archive_bytes=archive_bytes)
-        files = lookup.join(payloads, spread_by="capture").mapInArrow(write, _MANIFEST)
+        files = map_texts(lookup.join(payloads, spread_by="capture"), write, _MANIFEST)
         files.write.parquet(f"{folder}/manifest")
 
 
@@ -139,9 +139,9 @@ def _record(capture: dict, original: dict | None, payload: bytes, digest: bytes)
     return _header("WARC/1.1", fields) + block + _GAP
 
 
-def _write_files(batches: Batches, folder: str, archive_bytes: int) -> Batches:
+def _write_files(chunks: Batches, folder: str, archive_bytes: int) -> Batches:
     members, size = [], 0
-    for chunk in text_chunks(batches):
+    for chunk in chunks:
         for row in chunk.to_pylist():
             record = _record(row["capture"], row["original"], row["text"], row["digest"])
             members.append(zlib.compress(record, _COMPRESSION_LEVEL, _GZIP))

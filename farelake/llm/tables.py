@@ -20,12 +20,23 @@ SCHEMAS = {
 # Ids may be null or repeat, so a document is known by its id together with its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+# Below the first size, more tasks cost more than they save. From the second, Spark splits a file.
+_FEW_BYTES, _SPLIT_BYTES = 2 << 20, 128 << 20
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of `SCHEMAS`, kept as `<name>.parquet`. It may have further columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables of `SCHEMAS`, kept as `<name>.parquet`. It may have further columns.
+
+    A small table in a single file would keep just one core busy, so it is dealt out by its id.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    if not _FEW_BYTES < size < _SPLIT_BYTES or len(rows.inputFiles()) > 1:
+        return rows
+    key = SCHEMAS[name].split()[0]
+    return rows.repartition(spark.sparkContext.defaultParallelism, key).sortWithinPartitions(key)
 
 
 def or_empty(column: str | Column) -> Column:

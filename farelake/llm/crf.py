@@ -18,7 +18,7 @@ OFFSETS = (-2, -1, 0, 1, 2)
 
 _FORBIDDEN = -1e4
 _BATCH_SEQUENCES = 64
-_STEP_SIZE = 0.5
+_STEP_SIZE = 0.3
 _WEIGHT_DECAY = 2e-4
 
 Features = Sequence[Sequence[str]]
@@ -68,7 +68,7 @@ class Crf:
 
 
 def train_crf(
-    types: Features, sequences: Ragged, labels: np.ndarray, allowed: np.ndarray, epochs: int = 6
+    types: Features, sequences: Ragged, labels: np.ndarray, allowed: np.ndarray, epochs: int = 5
 ) -> Crf:
     """Maximise the conditional likelihood of `labels`, one for each word, by AdaGrad.
 

@@ -61,13 +61,14 @@ FORMS = {
 LOOK_ALIKES = (
     "9|99|999|9999|99999|999999|99999999|9999999999|9.99|9,999|999,999,999|$99.99|99%|(9999)|[99]",
     "9999-99-99|99/99/9999|99.99.9999|99:99|99:99:99|9999-9999|99 ^ 9999|^ 99, 9999|99 99 99",
-    "9 + 99",
+    "~.~|~.~.~|^.~|~-~|~'~|~/~|(~)|[~]|~ (~) ~|9 + 99|9999 ^ ^|999 ^ ^|99 ^ ^|9 ^ ^|^. ^ ^|^: ^",
     "version 9.9.9|release 9.99.9.9|ISBN 999-9-99-999999-9|order 9999999999|pages 999-9999|999 ^ ~",
     "https://~.com/~/9999|www.~.org|~.~|@~|~_~|~9|~ = 99|~ = ~|^ ^|^ ^ ^|^ ^, ^ 9.9|^-^-^: ^-9.9",
     "Copyright (c) 9999 ^ ^|commit " + "F" * 40 + "|checksum " + "F" * 32 + "|^ Street|99 ~ road",
     "the key ~|a secret ~|token ~|call ~|card ~|name ~|name is ~|dear ~|miss ~|phone. ^|name. ^",
 )
 
+_RUNS = (1, 1, 1, 2, 7)
 _ALPHABETS = {
     "9": string.digits,
     "F": string.hexdigits[:16],
@@ -75,7 +76,7 @@ _ALPHABETS = {
 }
 
 
-def labelled_examples(spark: SparkSession, lines: int = 3000, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, lines: int = 5000, seed: int = 0) -> DataFrame:
     """Made-up lines of `text` with their `spans`, in code points and with exclusive ends."""
     chance = random.Random(seed)
     return small_frame(spark, (_line(chance) for _ in range(lines)), StructType.fromDDL(EXAMPLES))
@@ -85,6 +86,8 @@ def _line(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     kind, cue = chance.choice([*FORMS, *[None] * 6]), []
     if kind is None:
         form = chance.choice("|".join(LOOK_ALIKES).split("|"))
+        # Words come in runs, as in lists of files. A run of numbers might be a card or a phone.
+        form = form if "9" in form else " ".join([form] * chance.choice(_RUNS))
     else:
         plain, cued, cues = (forms.split("|") if forms else [] for forms in FORMS[kind])
         form = chance.choice(plain + cued)

@@ -32,6 +32,7 @@ MASKED = {
 UNTOUCHED = [
     "In 1998, some 12,500 people paid $4.50 each. New Harbour opened on 2001-05-17.",
     "Copyright (c) 2021 The Example Authors. SPDX-License-Identifier: Apache-2.0",
+    "See " + "notes.txt setup.cfg index.html " * 20,
 ]
 
 

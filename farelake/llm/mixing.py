@@ -22,9 +22,6 @@ from farelake.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Keys are summed in slices of their logarithm, none of which has more than 0.15% of a source.
-_SLICES_PER_LOG_UNIT = 256
-
 _LEAST_QUALITY = 1e-9
 
 
@@ -96,15 +93,17 @@ def _budgets(draws: DataFrame, recipe: Recipe) -> DataFrame:
     left = F.col("target") - F.col("epochs") * F.col("source_size")
 
     steps = draws.groupBy("source", "key").agg(F.sum("size").alias("size"))
+    steps = Lookup(sources, ["source"], weight="rows").join(steps, spread_by="key")
+    # Keys are summed in slices of their logarithm. At this width, a source of n rows has about as
+    # many slices as its largest slice has rows: twice the square root of n.
     summed = scan_in_order(
-        steps.withColumn("so_far", F.col("size")),
+        steps.select("source", "key", "rows", "size", left.alias("left"), F.expr("size AS so_far")),
         ["source"],
         ["key"],
-        slice_by=F.floor(F.log("key") * _SLICES_PER_LOG_UNIT),
+        slice_by=F.floor(F.log("key") * F.sqrt("rows") / 5),
         running={"so_far": F.sum},
     )
-    summed = Lookup(sources, ["source"], weight="rows").join(summed, spread_by="key")
-    taken = summed.where(F.col("so_far") - F.col("size") / 2 < left)
+    taken = summed.where(F.col("so_far") - F.col("size") / 2 < F.col("left"))
     cutoffs = taken.groupBy("source").agg(F.max("key").alias("cutoff"))
     return materialize(join_null_safe(sources, cutoffs, ["source"], "left"))
 

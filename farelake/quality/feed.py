@@ -2,47 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.instants import HOUR, period_start
+from farelake.operators.joins import Lookup
 from farelake.operators.ordered import scan_in_order
 from farelake.operators.totals import group_totals
+from farelake.schemas import POSITION
 from farelake.sources.datasets import read_dataset
+from farelake.storage.scratch import materialize
 
-# A partition is searched for gaps in blocks of 2**14 sequence numbers.
-_BLOCK_BITS = 14
+# A partition is searched for gaps in blocks of 2**20 sequence numbers.
+_BLOCK_BITS = 20
 
 
 def sequence_gaps(messages: DataFrame) -> DataFrame:
     """Each run of sequence numbers that a partition skips, and when the messages around it came.
 
-    A message marks the borders below and above its number. Only those that are marked from a single
-    side can lie at a gap, so only they have to be put in order.
+    Gaps are found in bitmaps of 64 numbers, so the shuffle has one row for that many messages. A
+    second scan of the envelopes fetches the times of the few messages at their edges.
     """
-    number, time = F.col("sequence_number"), F.col("enqueued_time")
-
-    def mark(border: Column, before: Column, after: Column) -> Column:
-        return F.struct(border.alias("border"), before.alias("before"), after.alias("after"))
-
-    unknown = F.lit(None).cast("timestamp")
-    marks = F.array(mark(number, unknown, time), mark(F.try_add(number, F.lit(1)), time, unknown))
-    one_sided = (
-        messages.select("partition_id", F.inline(marks))
-        .dropna(subset=["border"])
-        .groupBy("partition_id", "border")
-        .agg(F.min("before").alias("before"), F.min("after").alias("after"))
-        .where(F.col("before").isNull() | F.col("after").isNull())
+    number, seen = F.col("sequence_number"), F.col("seen")
+    below, above = F.col("below"), F.col("above")
+
+    def numbers(bits: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.getbit(bits, at) == 1)
+        return F.transform(places, lambda at: F.col("base") + at)
+
+    base = number.bitwiseAND(-64).alias("base")
+    bitmaps = group_totals(messages, ["partition_id", base], {"seen": _bitmap()})
+    firsts = numbers(seen.bitwiseAND(F.bitwise_not(F.shiftleft(seen, 1)))).alias("first")
+    lasts = numbers(seen.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(seen, 1)))).alias("last")
+    runs = bitmaps.select("partition_id", F.inline(F.arrays_zip(firsts, lasts)))
+    block = F.shiftright("first", _BLOCK_BITS)
+    edges = materialize(
+        scan_in_order(runs, ["partition_id"], ["first"], block, peek=[])
+        .select("partition_id", F.col("last").alias("below"), F.col("next.first").alias("above"))
+        .where(above - 1 > below)
+        .withColumn("sequence_number", F.explode(F.array(below, above)))
     )
-    block = F.shiftright("border", _BLOCK_BITS)
-    paired = scan_in_order(one_sided, ["partition_id"], ["border"], block, peek=["after"])
-    return paired.where(F.col("next.after").isNotNull()).select(
+    times = {
+        "time_before": F.min(F.when(number == below, F.col("enqueued_time"))),
+        "time_after": F.min(F.when(number == above, F.col("enqueued_time"))),
+    }
+    at_edges = Lookup(edges, POSITION).join(messages.select(*POSITION, "enqueued_time"), "inner")
+    return group_totals(at_edges, ["partition_id", below, above], times).select(
         "partition_id",
-        F.col("border").alias("first_missing"),
-        (F.col("next.border") - 1).alias("last_missing"),
-        F.try_subtract("next.border", "border").alias("missing_count"),
-        F.col("before").alias("time_before"),
-        F.col("next.after").alias("time_after"),
+        (below + 1).alias("first_missing"),
+        (above - 1).alias("last_missing"),
+        F.try_subtract(above - 1, below).alias("missing_count"),
+        *times,
     )
 
 
@@ -56,7 +66,7 @@ def partition_load(messages: DataFrame) -> DataFrame:
         [*slot, "partition_key", F.shiftright("sequence_number", 6)],
         {
             "deliveries": F.count("*"),
-            "seen": F.bit_or(F.expr("shiftleft(1L, int(sequence_number & 63))")),
+            "seen": _bitmap(),
             "body_bytes": F.sum(F.zeroifnull(F.octet_length("body"))),
         },
     ).withColumn("redeliveries", F.col("deliveries") - F.bit_count("seen"))
@@ -78,3 +88,8 @@ def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure hourly volume, redelivery and skew for each broker partition."""
     return partition_load(read_dataset(spark, data_dir, "trip_messages"))
+
+
+def _bitmap() -> Column:
+    """Which of 64 neighbouring sequence numbers a group holds."""
+    return F.bit_or(F.expr("shiftleft(1L, int(sequence_number & 63))"))

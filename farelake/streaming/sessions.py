@@ -64,8 +64,8 @@ class Sessions:
             "reach_from": F.unix_micros(F.min("first_at")) - micros(self.gap),
             "reach_to": F.unix_micros(F.max("last_at")) + micros(self.gap),
         }
-        touches = "unix_micros(last_at) >= {} AND unix_micros(first_at) <= {}".format
-        # History far from the batch is not even shuffled. The batch's extent is taken for each era,
+        touches = "last_at >= timestamp_micros({}) AND first_at <= timestamp_micros({})".format
+        # The scan skips history far from the batch. The batch's extent is taken for each era,
         # so that a few rows from 1970 do not stretch it over everything.
         era = clamp(period_number("first_at", _ERA), 0, _ERAS)
         extents = group_totals(pieces, [era], extent).select(*extent).collect()

@@ -62,9 +62,10 @@ def drop_near_duplicates(
     with scratch_space(docs.sparkSession) as store:
         members = groups.where(F.col("group_size") > 1).groupBy("group", *DOCUMENT_KEY)
         members = store(members.agg(F.count("*").alias("copies")))
-        firsts = members.groupBy("group").agg(F.min(place).alias("first"))
+        firsts = members.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n"))
         affected = materialize(
-            members.join(firsts, "group")
+            Lookup(store(firsts), ["group"], weight="n")
+            .join(members, spread_by="doc_id")
             .withColumn("stays", place.eqNullSafe(F.col("first")))
             .where(~F.col("stays") | (F.col("copies") > 1))
             .select(*DOCUMENT_KEY, "stays")
@@ -95,13 +96,19 @@ def link_fingerprints(
             .mapInArrow(partial(_link_buckets, radius=radius), "a long, b long")
         )
         roots = connected_components(edges).withColumnRenamed("node", "fingerprint")
-        nodes = nodes.join(roots, "fingerprint", "left")
-        nodes = nodes.withColumn("group", F.coalesce("root", "fingerprint"))
+        # Most fingerprints belong to one document and have no link. They need no further work.
+        linked = roots.union(roots.select("root", "root").distinct())
+        shared = store(
+            nodes.join(linked, "fingerprint", "left")
+            .where(F.col("root").isNotNull() | (F.col("copies") > 1))
+            .withColumn("group", F.coalesce("root", "fingerprint"))
+        )
         summary = F.sum("copies").alias("group_size"), F.min("first_id").alias("component_id")
-        groups = nodes.groupBy("group").agg(*summary)
-        classes = materialize(nodes.drop("root", "first_id").join(groups, "group"))
-    lookup = Lookup(classes, ["fingerprint"], weight="copies")
-    return lookup.join(prints, "inner", spread_by="doc_id").drop("copies")
+        groups = Lookup(store(shared.groupBy("group").agg(*summary)), ["group"], "group_size")
+        classes = materialize(groups.join(shared, spread_by="fingerprint").drop("root", "first_id"))
+    joined = Lookup(classes, ["fingerprint"], weight="copies").join(prints, spread_by="doc_id")
+    alone = {"group": F.col("fingerprint"), "group_size": F.lit(1), "component_id": F.col("doc_id")}
+    return joined.drop("copies").withColumns({name: F.ifnull(name, alone[name]) for name in alone})
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

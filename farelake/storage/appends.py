@@ -20,6 +20,7 @@ from farelake.operators.frames import shuffle_tasks, small_frame
 from farelake.operators.joins import Lookup
 from farelake.schemas import INT, STRING, schema_of
 from farelake.sources import FILES_OF_ANY_AGE
+from farelake.storage.catalog import text_sql
 from farelake.storage.folders import Folder, unique_name
 from farelake.storage.readers import NOTES, Reader, file_in_table, readers_of
 from farelake.storage.rewrites import Rewrite
@@ -73,10 +74,13 @@ class AppendTable(Table):
 
     def create(self) -> None:
         """Create the table if it is absent, with any columns that it has been widened by."""
+        is_known = self.spark.catalog.tableExists(self.name)
         super().create()
         (self.folder / NOTES).make()
         for name in self._additions.names():
             self._add_columns(self.spark.read.parquet((self._additions / name).uri).schema)
+        if not is_known and Rewrite(self.folder).is_unfinished():
+            self._refuse_queries()
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add a batch, unshuffled, as the load `label`. If that is already stored, do nothing."""
@@ -119,7 +123,7 @@ class AppendTable(Table):
         """Rewrite the files that hold such rows, without them. No stream reads a row again."""
         self.require_unfollowed()
         self.finish_rewrite()
-        touched = self._stored_with_file().where(condition).select("_file").distinct()
+        touched = self._read_files(self.folder.uri).where(condition).select("_file").distinct()
         groups = [[file] for (file,) in touched.toLocalIterator()]
         self._rewrite(groups, ~F.coalesce(condition, F.lit(False)), readers_of(self.folder))
 
@@ -127,8 +131,7 @@ class AppendTable(Table):
         """Complete an exchange of files that has begun, if there is one."""
         rewrite = Rewrite(self.folder)
         if rewrite.is_unfinished():
-            refusal = f"assert_true(false, '{self.name} is being rewritten') IS NULL"
-            self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query()} WHERE {refusal}")
+            self._refuse_queries()
             rewrite.finish(self._delete, self._announce)
 
     def expire(self, before: date, force: bool = False) -> None:
@@ -216,10 +219,13 @@ class AppendTable(Table):
         salted = rows.withColumn("_salt", salt)
         return salted.repartition(tasks, utc_date(self.dated_by), "_salt").drop("_salt")
 
-    def _stored_with_file(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self._storage)
-        file = file_in_table("_metadata.file_path").alias("_file")
-        return self.spark.table(self._storage).select(*self.schema.names, file)
+    def _read_files(self, *paths: str) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return rows.withColumn("_file", file_in_table("_metadata.file_path"))
+
+    def _refuse_queries(self) -> None:
+        error = f"{self.name} is being rewritten"
+        self.spark.sql(f"ALTER VIEW {self.name} AS {_failing_query(self.schema, error)}")
 
     def _rewrite(self, groups: Sequence[list[str]], keep: Column, readers: set[Reader]) -> None:
         """Turn each group of files into one, under the first one's path, with the rows to `keep`.
@@ -234,9 +240,7 @@ class AppendTable(Table):
         spared = [file for file in files if file.endswith(".parquet") and file not in grouped]
         numbers = ((file, number) for number, group in enumerate(groups) for file in group)
         numbers = small_frame(self.spark, numbers, schema_of(_file=STRING, _group=INT))
-        paths = (f"{self.folder.uri}/{file}" for file in grouped)
-        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        rows = rows.where(keep).withColumn("_file", file_in_table("_metadata.file_path"))
+        rows = self._read_files(*(f"{self.folder.uri}/{file}" for file in grouped)).where(keep)
         rows = Lookup(numbers, ["_file"]).join(rows).drop("_file")
         rows = rows.repartition(len(groups), "_group")
         with self.folder.staging() as staged:
@@ -291,6 +295,12 @@ class AppendTable(Table):
         return [{LOAD: load_id, DAY: day} for day in _days_in(folder)]
 
 
+def _failing_query(schema: StructType, message: str) -> str:
+    error = f"raise_error({text_sql(message)})"
+    columns = (f"CAST({error} AS {one.dataType.simpleString()}) AS `{one.name}`" for one in schema)
+    return f"SELECT {', '.join(columns)} WHERE {error} IS NULL"
+
+
 def _missing_from(names: Iterable[str], schema: StructType) -> StructType:
     present = {name.lower() for name in names}
     return StructType([field for field in schema if field.name.lower() not in present]).toNullable()

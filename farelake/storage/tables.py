@@ -11,7 +11,7 @@ any session. Rows are only ever deleted by SQL statements on the managed table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -162,7 +162,8 @@ class Table:
         """Tell the catalog about those of these loads that are in place."""
         folders = {load_id: self.folder / f"{LOAD}={load_id}" for load_id in load_ids}
         found = (self._partitions_of(*load) for load in folders.items() if load[1].exists())
-        self._alter("ADD IF NOT EXISTS", (part for parts in found for part in parts), separator=" ")
+        for specs in _statements_worth(chain.from_iterable(found)):
+            self.spark.sql(f"ALTER TABLE {self._storage} ADD IF NOT EXISTS {' '.join(specs)}")
 
     def _write(self, rows: DataFrame, staged: Folder) -> bool:
         """Write a load's files, and say whether they are worth publishing."""
@@ -192,12 +193,16 @@ class Table:
         self._drop(droppable())
 
     def _drop(self, partitions: Iterable[Partition]) -> None:
-        self._alter("DROP IF EXISTS", partitions, separator=", ")
+        for specs in _statements_worth(partitions):
+            # Another process may have written some, and dropping an unknown one would do nothing.
+            self.spark.sql(f"ALTER TABLE {self._storage} ADD IF NOT EXISTS {' '.join(specs)}")
+            self.spark.sql(f"ALTER TABLE {self._storage} DROP IF EXISTS {', '.join(specs)}")
 
-    def _alter(self, action: str, partitions: Iterable[Partition], separator: str) -> None:
-        specs = map(_partition_sql, partitions)
-        while some := separator.join(islice(specs, _PARTITIONS_PER_STATEMENT)):
-            self.spark.sql(f"ALTER TABLE {self._storage} {action} {some}")
+
+def _statements_worth(partitions: Iterable[Partition]) -> Iterator[list[str]]:
+    specs = map(_partition_sql, partitions)
+    while some := list(islice(specs, _PARTITIONS_PER_STATEMENT)):
+        yield some
 
 
 def _partition_sql(partition: Partition) -> str:

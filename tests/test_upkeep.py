@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
 
@@ -152,6 +153,26 @@ def test_compaction_spares_large_files_and_leaves_few_folders_to_list(spark, wor
     assert [name for name in table.folder if name[0] != "_"] == ["load_id=first"]
 
 
+def test_catalogs_that_do_not_share_their_partitions_agree_on_a_compaction(spark, workspace):
+    def opened_by(process: str):
+        own_catalog = replace(workspace, suffix=f"{workspace.suffix}_{process}")
+        return own_catalog.append_table("shop.Numbers", spark.range(0).schema)
+
+    first, second = opened_by("first"), opened_by("second")
+    for table in (first, second, second):
+        table.insert(spark.range(1))
+    first.compact()
+    assert opened_by("third").read().count() == 3
+    second.insert(spark.range(1))
+    with crash_at_move(1), pytest.raises(RuntimeError, match="made up"):
+        first.compact()
+    restarted = opened_by("restarted")
+    with pytest.raises(Exception, match="being rewritten"):
+        spark.table(restarted.name).collect()
+    restarted.compact()
+    assert restarted.read().count() == 4
+
+
 @pytest.mark.parametrize("moves", [0, 1, 3])
 def test_a_broken_compaction_can_be_run_again(lake, moves):
     lake.run()

@@ -134,7 +134,8 @@ def _distinct_prefixes(phrases: DataFrame, ranks: DataFrame, store: Store) -> Da
 
 def _lone_windows(texts: DataFrame, variants: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     """The text and `start` of each window of an unsettled phrase that occurs nowhere else."""
-    rivals = variants.join(variants.where("not settled").select("mark"), "mark", "semi")
+    unsettled = store(variants.where("not settled").select("mark").distinct())
+    rivals = variants.join(unsettled, "mark", "semi")
     wanted = F.collect_list(F.struct("start", "windows", "mark", "settled")).alias("phrases")
     wanted = store(rivals.groupBy(*_TEXT_KEY).agg(wanted))
     digest = partial(_digest_windows, min_bytes=min_bytes)

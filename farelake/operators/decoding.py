@@ -15,9 +15,14 @@ JSON_OPTIONS = {
     **dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
 }
 
-# Spark has no option for the parser's limit on keys, so longer ones are shortened beforehand.
+# Spark has no option for the parser's limit on keys, so those that might reach it are renamed
+# beforehand. The limit counts UTF-16 units, of which a character may take two.
 _LONGEST_KEY = 50_000
-_LONG_KEY = rf'"(?=[^"]{{{_LONGEST_KEY}}})(?:[^"\\\x00-\x1f]|\\[^"])*+"(?=[ \t\r\n]*+:)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY = rf'(?={_STRING}[ \t\r\n]*+:)"{_CHARACTER}{{{_LONGEST_KEY // 2},}}+"'
+# Passing over whole strings on the way tells the quotes that open a key from all others.
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY}){_STRING})*+)({_LONG_KEY})'
 
 _FAULT = "_fault"
 _ATTEMPT = "_attempt"
@@ -71,6 +76,23 @@ def is_json(text: Column) -> Column:
     return _is_member(text) & _is_member(F.concat(F.lit("["), text, F.lit("]")))
 
 
+def with_short_keys(text: Column) -> Column:
+    """JSON text in which all keys that are too long for the parser have one short name."""
+    shortened = F.regexp_replace(text, _UP_TO_LONG_KEY, '$1"long key"')
+    return F.when(F.octet_length(text) > _LONGEST_KEY, shortened).otherwise(text)
+
+
+def with_numbered_keys(text: Column) -> tuple[Column, Column]:
+    """JSON text in which keys that are too long are named "0", "1" and so on; and their list."""
+    pattern, is_long = F.lit(_UP_TO_LONG_KEY), F.octet_length(text) > _LONGEST_KEY
+    between, keys = (F.regexp_extract_all(text, pattern, group) for group in (1, 2))
+    pieces = F.transform(between, lambda before, number: F.format_string('%s"%s"', before, number))
+    numbered = F.concat(F.array_join(pieces, ""), F.regexp_replace(text, pattern, ""))
+    listed = F.format_string("[%s]", F.array_join(keys, ","))
+    names = F.from_json(listed, "array<string>", JSON_OPTIONS)
+    return F.when(is_long, numbered).otherwise(text), F.when(is_long, names)
+
+
 def parse_json(
     rows: DataFrame,
     column: str,
@@ -88,7 +110,7 @@ def parse_json(
     by commas; it is empty text if there are none.
     """
     attempt = F.from_json(
-        _with_short_keys(F.col(column)),
+        with_short_keys(F.col(column)),
         StructType([*schema, StructField(_FAULT, StringType())]),
         {**JSON_OPTIONS, "columnNameOfCorruptRecord": _FAULT},
     )
@@ -113,17 +135,12 @@ def _is_object(text: Column) -> Column:
 
 def _is_member(text: Column) -> Column:
     """Whether the parser, skipping the text as a member of an object, arrives at the next one."""
-    wrapped = F.concat(F.lit('{"skipped":'), _with_short_keys(text), F.lit(',"arrived":true}'))
+    wrapped = F.concat(F.lit('{"skipped":'), with_short_keys(text), F.lit(',"arrived":true}'))
     strict = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
     outcome = F.from_json(wrapped, f"arrived boolean, {_FAULT} string", JSON_OPTIONS | strict)
     return outcome.eqNullSafe(F.expr(f"struct(true AS arrived, string(NULL) AS {_FAULT})"))
 
 
-def _with_short_keys(text: Column) -> Column:
-    is_long = F.octet_length(text) > _LONGEST_KEY
-    return F.when(is_long, F.regexp_replace(text, _LONG_KEY, '"long key"')).otherwise(text)
-
-
 def _value_sql(field: StructField, column: str) -> str:
     """A field's value, without the spellings of infinity that only Spark's parser knows."""
     value = f"{_ATTEMPT}.`{field.name}`"
@@ -148,7 +165,7 @@ def _with_mistyped(
         F.expr(f"if(_texts.`{name}` IS NOT NULL AND `{into}`.`{name}` IS NULL, '{name}', NULL)")
         for name in numbers
     ]
-    texts = F.from_json(_with_short_keys(F.col(column)), as_text, JSON_OPTIONS)
+    texts = F.from_json(with_short_keys(F.col(column)), as_text, JSON_OPTIONS)
     return (
         parsed.withColumn("_texts", F.when(doubtful, texts))
         .withColumn(mistyped, F.concat_ws(",", *refused))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.text import ascii_lower
-from farelake.operators.decoding import JSON_OPTIONS, computed_once, parser_text
+from farelake.operators.decoding import JSON_OPTIONS, computed_once, parser_text, with_numbered_keys
 from farelake.operators.totals import group_totals
 from farelake.schemas import TRIP_FIELDS
 from farelake.sources.datasets import read_dataset
@@ -41,12 +41,21 @@ def key_usage(messages: DataFrame) -> DataFrame:
 
     # Read as a map of texts, "7" and 7 look alike. So every string, keys too, is marked beforehand.
     marked = F.regexp_replace("shape", _JSON_STRING, f'"{_STRING_MARK}$1')
-    parsed = computed_once(F.from_json(marked, "map<string, string>", JSON_OPTIONS))
-    keys = F.map_keys("object")
+    numbered, long_keys = with_numbered_keys(F.col("marked"))
+    parsed = F.from_json(numbered, "map<string, string>", JSON_OPTIONS)
+
+    def in_full(key: Column) -> Column:
+        restored = F.get("long_keys", key.try_cast("int"))
+        return F.when(key.startswith(_STRING_MARK), key).otherwise(restored)
+
+    pairs = F.arrays_zip("keys", F.map_values("object"))
     members = (
-        shapes.withColumn("object", parsed)
-        .where(F.array_size(F.array_distinct(keys)) == F.array_size(keys))
-        .select("*", F.explode("object"))
+        shapes.withColumn("marked", computed_once(marked))
+        .withColumn("long_keys", long_keys)
+        .withColumn("object", computed_once(parsed))
+        .withColumn("keys", computed_once(F.transform(F.map_keys("object"), in_full)))
+        .where(F.array_size(F.array_distinct("keys")) == F.array_size("keys"))
+        .select("*", F.inline(pairs).alias("key", "value"))
     )
     usage = group_totals(
         members,

@@ -18,7 +18,7 @@ from farelake.functions.instants import (
     millis_between,
 )
 from farelake.functions.text import ascii_lower
-from farelake.operators.decoding import JSON_OPTIONS, computed_once, parser_text
+from farelake.operators.decoding import JSON_OPTIONS, computed_once, parser_text, with_short_keys
 from farelake.plans.layers import bronze_trips
 from farelake.plans.trips import LONGEST_DELIVERY, is_possible_duration, reported_minutes
 from farelake.quality.quarantine import screened_quarantine
@@ -39,7 +39,7 @@ def salvaged_trips(quarantine: DataFrame) -> DataFrame:
     numbers with a point, ISO 8601 times with a zone, and arrays of trips, numbered by `item`. A
     trip is returned only if it then has a vendor and none of its values is left unread.
     """
-    text = parser_text(F.col("body"))
+    text = with_short_keys(parser_text(F.col("body")))
     as_array = F.when(F.col("reason") == "not_object", text).otherwise(
         F.concat(F.lit("["), text, F.lit("]"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -164,6 +165,22 @@ def test_json_types_go_by_how_a_value_is_written(spark):
     )
 
 
+def test_keys_beyond_the_limit_of_the_parser_hide_nothing(spark):
+    keys = ["k" * 60_000, 'say "' * 12_000 + "\\", "\U0001f695" * 26_000]
+    trip = {"vendorID": "a", **dict.fromkeys(keys, True), "totalAmount": "2.5"}
+    # Seen from a closing quote, the long array looks like a key.
+    lookalike = {"vendorID": "b", "stops,": [0] * 30_000, ":": None, "totalAmount": "3.5"}
+    bodies = [trip, json.dumps(trip, ensure_ascii=False), lookalike]
+    messages = frame(spark, "trip_messages", map(message, bodies))
+    screened = screen_messages(messages)
+    verdicts = screened.select("trip.vendorID", "reason")
+    assert_same_rows(verdicts, [(vendor, "mistyped") for vendor in "aab"])
+    salvaged = salvaged_trips(screened).select("vendorid", "totalamount")
+    assert_same_rows(salvaged, [("a", 2.5), ("a", 2.5), ("b", 3.5)])
+    counts = {"vendorID": 3, "totalAmount": 3, "stops,": 1, ":": 1, **dict.fromkeys(keys, 2)}
+    assert_same_rows(key_usage(messages).select("json_key", "messages"), counts.items())
+
+
 def test_only_ascii_case_makes_a_key_wrongly_cased(spark):
     statuses = {"extra": "declared", "EXTRA": "wrong_case", "vendorİD": "unknown", "": "unknown"}
     usage = key_usage(frame(spark, "trip_messages", [message(dict.fromkeys(statuses, 1))]))

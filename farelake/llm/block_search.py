@@ -3,13 +3,15 @@
 Documents are dealt into shards, and a shard is cut into blocks of neighbouring ids. A block knows
 each term's greatest and least weight, and their sum under a query's weights bounds every score in
 it. A query visits the blocks in the order of their bounds, scores each through the block's forward
-index, and stops at the first bound below its k-th best score. Every batch of queries meets every
-shard in a task of bounded size, and the shards' lists are merged.
+index, and stops once the bounds fall below its k-th best score. Queries advance together, in steps
+of a few blocks, so that those which have come to the same block score it in one matrix product.
+Each batch of queries meets each shard in a task of bounded size, and the shards' lists are merged.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import as_numpy
+from farelake.llm.arrays import as_numpy, run_starts
 from farelake.storage.scratch import materialize
 
 BLOCK_ROWS = 32
 SHARD_ROWS = 32_768
 BATCH_QUERIES = 16_384
 
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 1024
+_LONGEST_STEP = 128
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -91,31 +94,51 @@ class BlockIndex:
 
     def search(self, own_ids: np.ndarray, terms: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The query's id, the document's id and the score of the best `k` for each query."""
-        bounds = self._bounds(terms.astype(float))
+        weights = terms.astype(float)
+        reach = np.abs(weights) @ np.maximum(self._highest, -self._lowest)
+        bounds = weights.clip(min=0) @ self._highest + weights.clip(max=0) @ self._lowest
+        # Doubles multiply far faster than integers, but round sums beyond 2**53.
+        bounds += 1e-9 * reach
+        weights = weights if reach.max() < 2**52 else terms
+
         scores, ids = np.full((len(terms), k), _NO_SCORE), np.zeros((len(terms), k), np.int64)
-        active = np.arange(len(terms))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, blocks[active]] >= scores[active, -1]]
-            if not len(active):
-                break
-            blocks = blocks[active]
-            self.blocks_scored += len(blocks)
-            new = np.einsum("qrt,qt->qr", self._forward[blocks], terms[active])
-            new[~self._is_real[blocks] | (self._ids[blocks] == own_ids[active, None])] = _NO_SCORE
-            gains = new.max(axis=1) >= scores[active, -1]
-            gainers = active[gains]
-            both_scores = np.hstack([scores[gainers], new[gains]])
-            both_ids = np.hstack([ids[gainers], self._ids[blocks[gains]]])
-            best = np.lexsort((both_ids, ~both_scores))[:, :k]
-            scores[gainers] = np.take_along_axis(both_scores, best, axis=1)
-            ids[gainers] = np.take_along_axis(both_ids, best, axis=1)
+        waiting, step = np.argsort(-bounds, axis=1), 1
+        while (hopeful := np.take_along_axis(bounds, waiting[:, :step], 1) >= scores[:, -1:]).any():
+            blocks = waiting[:, :step][hopeful]
+            by_block = np.argsort(blocks)
+            queries, blocks = np.nonzero(hopeful)[0][by_block], blocks[by_block]
+            new = self._score(weights, queries, blocks)
+            visit, row = np.nonzero((new >= scores[queries, -1:]) & self._is_real[blocks])
+            queries, new_ids = queries[visit], self._ids[blocks[visit], row]
+            others = new_ids != own_ids[queries]
+            new = new[visit, row].astype(np.int64)
+            scores, ids = _best_of(scores, ids, queries[others], new[others], new_ids[others])
+            waiting, step = waiting[:, step:], min(2 * step, _LONGEST_STEP)
         found = scores != _NO_SCORE
         return own_ids[np.nonzero(found)[0]], ids[found], scores[found]
 
-    def _bounds(self, terms: np.ndarray) -> np.ndarray:
-        bounds = terms.clip(min=0) @ self._highest + terms.clip(max=0) @ self._lowest
-        # The margin covers the rounding of sums beyond 2**53.
-        return bounds + 1e-9 * np.abs(terms) @ np.maximum(self._highest, -self._lowest)
+    def _score(self, weights: np.ndarray, queries: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """A row of scores for each visit of a query to a block. Visits are sorted by block."""
+        self.blocks_scored += len(blocks)
+        scores = np.empty((len(blocks), self._ids.shape[1]), weights.dtype)
+        for start, end in pairwise([*np.flatnonzero(run_starts(blocks)), len(blocks)]):
+            forward = self._forward[blocks[start]].astype(weights.dtype)
+            np.matmul(weights[queries[start:end]], forward.T, out=scores[start:end])
+        return scores
+
+
+def _best_of(
+    scores: np.ndarray, ids: np.ndarray, queries: np.ndarray, new: np.ndarray, new_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's row of best `scores` and `ids`, after some `queries` have met new documents."""
+    count, k = scores.shape
+    last = scores[queries, -1]
+    gains = (new > last) | ((new == last) & (new_ids < ids[queries, -1]))
+    queries = np.append(np.repeat(np.arange(count), k), queries[gains])
+    scores, ids = np.append(scores, new[gains]), np.append(ids, new_ids[gains])
+    order = np.lexsort((ids, ~scores, queries))
+    best = order[np.flatnonzero(run_starts(queries[order]))[:, None] + np.arange(k)]
+    return scores[best], ids[best]
 
 
 def _search_tile(queries: pa.Table, shard: pa.Table, k: int, block_rows: int) -> pa.Table:

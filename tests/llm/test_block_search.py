@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from farelake.llm.block_search import BlockIndex, quantize, top_matches
 from tests.llm.corpus import table
@@ -28,6 +29,17 @@ def test_most_blocks_of_a_topical_collection_are_never_scored():
     assert index.blocks_scored <= 8 * 100 / 10
 
 
+@pytest.mark.parametrize("offset", [0, 2**29], ids=["small", "beyond doubles"])
+def test_dense_scores_are_exact_when_a_third_of_the_vectors_are_copies(offset):
+    chance, ids = np.random.default_rng(3), np.arange(1501)
+    terms = offset + chance.integers(-9, 9, (1501, 6))
+    terms[::3] = terms[0]
+    found = zip(*BlockIndex(ids, terms, block_rows=4).search(ids[::100], terms[::100], 10))
+    vectors = dict(enumerate(terms.tolist()))
+    expected = (row for query in range(0, 1501, 100) for row in plain_top(vectors, query, 10))
+    assert list(found) == [(query, doc, score) for query, _, doc, score in expected]
+
+
 def test_ties_and_odd_vectors_across_many_tiles(spark):
     chance = random.Random(2)
     rows = [(n - 50, chance.choices([-0.75, -0.0001, 0.0, 0.5], k=4)) for n in range(300)]

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Unlike INT96, these carry statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream lists its table for every batch, and would start a task for each load to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording a Python call site for every Column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,13 +4,17 @@ Prose of one language has a steady number of characters to a token, seldom needs
 fallback to bytes, and varies its tokens. Symbol noise, broken encodings and loops do not. Each
 measure is averaged over the vocabularies and must lie in a band around the median of the document's
 language and script, taken over the whole corpus.
+
+Junk must not set its own standard. A first median, which lies among the prose as long as that is
+the majority, singles out the typical texts, and only these give a band its centre and spread.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +32,10 @@ from farelake.llm.arrays import (
     with_columns,
 )
 from farelake.llm.tables import keyed_texts, map_texts, whole_row
-from farelake.llm.text_counts import base_counts, main_scripts
+from farelake.llm.text_counts import LETTERLESS, base_counts, main_scripts
 from farelake.llm.vocabularies import ByteVocabulary, load_byte_vocabulary, vocabulary_path
-from farelake.operators.joins import Lookup
-from farelake.storage.scratch import materialize
+from farelake.operators.joins import Lookup, join_null_safe
+from farelake.storage.scratch import materialize, scratch_space
 
 VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 
@@ -60,8 +64,9 @@ class Rules:
     """What a document must meet.
 
     A band reaches `deviations` robust standard deviations from the median, and at least as far as
-    the measure's leeway; that of characters per token is a share of the median. It widens for texts
-    below `steady_words`, whose measures are noisy. It takes `min_group` different texts.
+    the measure's leeway; that of characters per token is a share of the median. It reaches at most
+    `max_leeways` times as far, and then widens for texts below `steady_words`, whose measures are
+    noisy. It takes `min_group` different texts.
     """
 
     min_words: int = 10
@@ -72,6 +77,7 @@ class Rules:
     entropy_leeway: float = 0.06
     steady_words: int = 150
     min_group: int = 30
+    max_leeways: float = 1.5
 
 
 def judge_documents(
@@ -82,7 +88,8 @@ def judge_documents(
     `base_failed` marks too few words, or too many in repeated five-word windows; a null or empty
     text has no words, and its measures are zero. Otherwise `reason` is the first measure outside
     its band, or null. A null `lang` is a language of its own. Copies get one verdict and count once
-    towards the bands.
+    towards the bands. Letterless texts count towards none: they get the bands of their language's
+    main script, or else of the corpus's largest group. Failing both, their `reason` is `script`.
     """
     paths = [vocabulary_path(name) for name in vocabularies]
     fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in MEASURES]
@@ -96,8 +103,9 @@ def judge_documents(
     base_failed = (words < rules.min_words) | repetitive
     measured = materialize(measured.withColumn("base_failed", base_failed))
 
-    norms = Lookup(materialize(_language_norms(measured, rules)), _GROUP, weight="texts")
+    norms = Lookup(_language_norms(measured, rules), _GROUP, weight="texts")
     reason = F.when(F.col("base_failed"), "base")
+    reason = reason.when((F.col("script") == LETTERLESS) & F.col("usual").isNull(), "script")
     for measure in MEASURES:
         reason = reason.when(~_in_band(measure, rules), measure)
     judged = norms.join(measured, spread_by="doc_id").withColumn("reason", reason)
@@ -116,31 +124,68 @@ def drop_rejected(
 
 
 def _language_norms(measured: DataFrame, rules: Rules) -> DataFrame:
-    """Quartiles of each measure. Rounding bounds the values that a task has to count."""
-    texts = measured.where("not base_failed").select("text_hash", *_GROUP, *MEASURES).distinct()
-    quartiles = (
-        F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75]).alias(f"usual_{measure}")
-        for measure in MEASURES
-    )
-    norms = texts.groupBy(*_GROUP).agg(F.count("*").alias("texts"), *quartiles)
-    return norms.where(F.col("texts") >= rules.min_group)
+    """A stored row for each group: its `texts`, and each measure's `usual` centre and spread."""
+    texts = measured.where("not base_failed").select("text_hash", "n_words", *_GROUP, *MEASURES)
+    with scratch_space(measured.sparkSession) as store:
+        texts = store(texts.distinct())
+        lettered = texts.where(F.col("script") != LETTERLESS)
+        rough = Lookup(store(_group_norms(lettered, F.lit(True))), _GROUP, weight="texts")
+        narrowest = replace(rules, deviations=0.0)
+        typical = reduce(and_, (_in_band(measure, narrowest) for measure in MEASURES))
+        norms = _group_norms(rough.join(lettered, spread_by="text_hash"), typical)
+        norms = store(norms.where(F.col("texts") >= rules.min_group))
+        borrowed = _borrowed_norms(texts.where(F.col("script") == LETTERLESS), norms)
+        return materialize(norms.unionByName(borrowed))
+
+
+def _group_norms(texts: DataFrame, typical: Column) -> DataFrame:
+    """Norms from each group's `typical` texts. A group without any has the median of all its texts.
+
+    Rounding bounds the values that a task has to count.
+    """
+    texts = texts.withColumn("typical", typical)
+    texts = texts.withColumns({measure: F.round(measure, 3) for measure in MEASURES})
+    usual = []
+    for measure in MEASURES:
+        # Of two middle values, this takes the one that is more like prose.
+        order = "ASC" if measure == "fallback_share" else "DESC"
+        median = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {measure} {order})"
+        centre = F.expr(f"coalesce({median} FILTER (WHERE typical), {median})")
+        quartiles = F.percentile(F.when(F.col("typical"), F.col(measure)), [0.25, 0.75])
+        spread = F.zeroifnull(quartiles[1] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
+        usual.append(F.struct(centre.alias("centre"), spread.alias("spread")).alias(measure))
+    return texts.groupBy(*_GROUP).agg(F.count("*").alias("texts"), F.struct(*usual).alias("usual"))
+
+
+def _borrowed_norms(letterless: DataFrame, norms: DataFrame) -> DataFrame:
+    """For each language's letterless texts, the norms of its largest group or of the corpus's."""
+    largest = F.max_by("usual", F.struct("texts", *_GROUP))
+    groups = letterless.groupBy(*_GROUP).agg(F.count("*").alias("texts"))
+    of_language = norms.groupBy("lang").agg(largest.alias("of_language"))
+    groups = join_null_safe(groups, of_language, ["lang"], "left")
+    groups = groups.crossJoin(F.broadcast(norms.agg(largest.alias("of_corpus"))))
+    return groups.select(*_GROUP, "texts", F.coalesce("of_language", "of_corpus").alias("usual"))
 
 
 def _in_band(measure: str, rules: Rules) -> Column:
-    value, usual, place = F.col(measure), F.col(f"usual_{measure}"), MEASURES.index(measure)
+    value, usual, place = F.col(measure), F.col("usual")[measure], MEASURES.index(measure)
+    centre = usual["centre"]
     # Neither little fallback nor much variety is a fault.
     excess, leeway = {
-        "chars_per_token": (F.abs(value - usual[1]), rules.chars_per_token_leeway * usual[1]),
-        "fallback_share": (value - usual[1], F.lit(rules.fallback_leeway)),
-        "token_entropy": (usual[1] - value, F.lit(rules.entropy_leeway)),
+        "chars_per_token": (F.abs(value - centre), rules.chars_per_token_leeway * centre),
+        "fallback_share": (value - centre, F.lit(rules.fallback_leeway)),
+        "token_entropy": (centre - value, F.lit(rules.entropy_leeway)),
     }[measure]
-    spread = rules.deviations * (usual[2] - usual[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
+    reach = _clamp(rules.deviations * usual["spread"], leeway, rules.max_leeways * leeway)
     shortness = F.greatest(F.try_divide(F.lit(rules.steady_words), "n_words"), F.lit(1.0))
     fixed = value.between(*ANY_SCRIPT_BAND[place])
     for script, bands in SCRIPT_BANDS.items():
         fixed = F.when(F.col("script") == script, value.between(*bands[place])).otherwise(fixed)
-    learnt = excess <= F.greatest(spread, leeway) * F.sqrt(shortness)
-    return F.when(usual.isNull(), fixed).otherwise(learnt)
+    return F.when(usual.isNull(), fixed).otherwise(excess <= reach * F.sqrt(shortness))
+
+
+def _clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
 def _measure_texts(chunks: Batches, paths: list[str]) -> Batches:

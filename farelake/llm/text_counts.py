@@ -24,6 +24,7 @@ SCRIPTS = (
     "Han",
 )
 OTHER_SCRIPT = "Other"
+LETTERLESS = "Letterless"
 
 
 def base_counts(texts: pa.Array, distinct: pa.Array, words: Ragged) -> dict[str, np.ndarray]:
@@ -39,15 +40,18 @@ def base_counts(texts: pa.Array, distinct: pa.Array, words: Ragged) -> dict[str,
 
 
 def main_scripts(distinct: pa.Array, words: Ragged) -> list[str]:
-    """The script of most words of each text. A word has the first of `SCRIPTS` that it uses."""
-    names = [*SCRIPTS, OTHER_SCRIPT]
-    scripts, unknown = np.full(len(distinct), len(SCRIPTS)), np.arange(len(distinct))
-    for script, name in enumerate(SCRIPTS):
+    """The script of most words of each text, or `LETTERLESS` unless most words have a letter.
+
+    A word has the first of `SCRIPTS` that it uses, or with any other letter `OTHER_SCRIPT`.
+    """
+    names = [*SCRIPTS, OTHER_SCRIPT, LETTERLESS]
+    scripts, unknown = np.full(len(distinct), len(names) - 1), np.arange(len(distinct))
+    for script, name in enumerate([*SCRIPTS, "L"]):
         uses = as_numpy(pc.match_substring_regex(distinct.take(unknown), rf"\p{{{name}}}"))
         scripts[unknown[uses]], unknown = script, unknown[~uses]
     cells = words.owners * len(names) + scripts[words.values]
     votes = np.bincount(cells, minlength=len(words.lengths) * len(names)).reshape(-1, len(names))
-    return [names[row[:-1].argmax()] if row[:-1].any() else OTHER_SCRIPT for row in votes]
+    return [names[row[:-1].argmax()] if row[:-1].sum() > row[-1] else LETTERLESS for row in votes]
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:

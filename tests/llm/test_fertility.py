@@ -52,3 +52,35 @@ def test_junk_goes_and_prose_of_any_script_stays(spark):
     rejected = judge_documents(docs).where("not kept").select("doc_id", "reason")
     assert_same_rows(rejected, [(row[0], row[3]) for row in junk])
     assert_same_rows(drop_rejected(docs), documents(spark, clean))
+
+
+def _junk(seed: int) -> str:
+    """Prose corrupted for the test, with pipes or symbols between its words."""
+    return prose(seed).replace(" ", (" | ", "### ", "$$$ ")[seed % 3])
+
+
+def _noise(seed: int) -> str:
+    """Letterless noise made up for the test."""
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("#*$%&|<>0123456789", k=5)) for _ in range(200))
+
+
+def _kept_ids(spark, rows: list[tuple]) -> set[int]:
+    return {row.doc_id for row in judge_documents(documents(spark, rows)).where("kept").collect()}
+
+
+def test_a_junk_source_with_a_third_of_the_rows_goes(spark):
+    clean = [(number, prose(number), "en", "books") for number in range(120)]
+    junk = [(number, _junk(number), "en", "poor") for number in range(120, 180)]
+    assert _kept_ids(spark, clean + junk) == set(range(120))
+
+
+def test_letterless_noise_is_not_its_own_norm(spark):
+    clean = [(number, prose(number), "en") for number in range(40)]
+    # Made up for the test: prose in Georgian letters, a script that has no name of its own here.
+    georgian = {ord("a") + number: 0x10D0 + number for number in range(26)}
+    clean += [(number, prose(number).lower().translate(georgian), "en") for number in range(40, 70)]
+    noise = [(number, _noise(number), ("en", None)[number % 2]) for number in range(100, 220)]
+    noise += [(number, _noise(number) + " λ", "en") for number in range(220, 260)]
+    assert _kept_ids(spark, clean + noise) == set(range(70))
+    assert _kept_ids(spark, noise) == set()

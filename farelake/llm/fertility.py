@@ -7,6 +7,7 @@ language and script, taken over the whole corpus.
 
 Junk must not set its own standard. A first median, which lies among the prose as long as that is
 the majority, singles out the typical texts, and only these give a band its centre and spread.
+Both are drawn towards those of the whole script, the more so the fewer texts the language has.
 """
 
 from __future__ import annotations
@@ -42,13 +43,20 @@ VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
-# The lowest and highest value of each measure, for languages with too few documents for a band.
+# The lowest and highest plausible centre of each measure, since a few texts may all be junk.
 SCRIPT_BANDS = {
     "Latin": ((1.5, 8.0), (0.0, 0.25), (0.5, 1.0)),
     "Cyrillic": ((1.2, 7.0), (0.0, 0.25), (0.5, 1.0)),
 }
 ANY_SCRIPT_BAND = ((0.25, 7.0), (0.0, 1.0), (0.35, 1.0))
 
+# Against a group's own texts, the nearest plausible centre counts as this many.
+_PLAUSIBLE_TEXTS = 10
+
+# And the norm of its script as this many. Languages of one script are alike in entropy, but differ
+# far more in characters per token than the texts of one language do.
+_SCRIPT_TEXTS = {"chars_per_token": 0.1, "fallback_share": 0.5, "token_entropy": 2.0}
+
 # Entropy is taken over stretches of this many tokens, so that it does not rise with length.
 _STRETCH_TOKENS = 128
 
@@ -66,7 +74,7 @@ class Rules:
     A band reaches `deviations` robust standard deviations from the median, and at least as far as
     the measure's leeway; that of characters per token is a share of the median. It reaches at most
     `max_leeways` times as far, and then widens for texts below `steady_words`, whose measures are
-    noisy. It takes `min_group` different texts.
+    noisy.
     """
 
     min_words: int = 10
@@ -76,7 +84,6 @@ class Rules:
     fallback_leeway: float = 0.05
     entropy_leeway: float = 0.06
     steady_words: int = 150
-    min_group: int = 30
     max_leeways: float = 1.5
 
 
@@ -90,6 +97,7 @@ def judge_documents(
     its band, or null. A null `lang` is a language of its own. Copies get one verdict and count once
     towards the bands. Letterless texts count towards none: they get the bands of their language's
     main script, or else of the corpus's largest group. Failing both, their `reason` is `script`.
+    A text wholly in capitals is tokenised in lower case.
     """
     paths = [vocabulary_path(name) for name in vocabularies]
     fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in MEASURES]
@@ -105,7 +113,7 @@ def judge_documents(
 
     norms = Lookup(_language_norms(measured, rules), _GROUP, weight="texts")
     reason = F.when(F.col("base_failed"), "base")
-    reason = reason.when((F.col("script") == LETTERLESS) & F.col("usual").isNull(), "script")
+    reason = reason.when(F.col("usual").isNull(), "script")
     for measure in MEASURES:
         reason = reason.when(~_in_band(measure, rules), measure)
     judged = norms.join(measured, spread_by="doc_id").withColumn("reason", reason)
@@ -129,11 +137,11 @@ def _language_norms(measured: DataFrame, rules: Rules) -> DataFrame:
     with scratch_space(measured.sparkSession) as store:
         texts = store(texts.distinct())
         lettered = texts.where(F.col("script") != LETTERLESS)
-        rough = Lookup(store(_group_norms(lettered, F.lit(True))), _GROUP, weight="texts")
+        rough = store(_shrunk(_group_norms(lettered, F.lit(True))))
+        lettered = Lookup(rough, _GROUP, weight="texts").join(lettered, spread_by="text_hash")
         narrowest = replace(rules, deviations=0.0)
         typical = reduce(and_, (_in_band(measure, narrowest) for measure in MEASURES))
-        norms = _group_norms(rough.join(lettered, spread_by="text_hash"), typical)
-        norms = store(norms.where(F.col("texts") >= rules.min_group))
+        norms = store(_shrunk(_group_norms(lettered, typical)))
         borrowed = _borrowed_norms(texts.where(F.col("script") == LETTERLESS), norms)
         return materialize(norms.unionByName(borrowed))
 
@@ -157,6 +165,29 @@ def _group_norms(texts: DataFrame, typical: Column) -> DataFrame:
     return texts.groupBy(*_GROUP).agg(F.count("*").alias("texts"), F.struct(*usual).alias("usual"))
 
 
+def _shrunk(norms: DataFrame) -> DataFrame:
+    """Draw each group's norms towards its script's: the median of the groups, weighed by texts."""
+
+    def towards(own: Column, other: Column, weight: float) -> Column:
+        return own + (other - own) * weight / (F.col("texts") + weight)
+
+    of_script, usual = [], []
+    for place, measure in enumerate(MEASURES):
+        drawn = []
+        for part in ("centre", "spread"):
+            own, name = F.col("usual")[measure][part], f"{measure}_{part}"
+            of_script.append(F.percentile(F.round(own, 3), 0.5, F.col("texts")).alias(name))
+            drawn.append(towards(own, F.col(name), _SCRIPT_TEXTS[measure]))
+        centre, spread = drawn
+        limits = F.lit(list(ANY_SCRIPT_BAND[place]))
+        for script, bands in SCRIPT_BANDS.items():
+            limits = F.when(F.col("script") == script, F.lit(list(bands[place]))).otherwise(limits)
+        centre = towards(centre, _clamp(centre, limits[0], limits[1]), _PLAUSIBLE_TEXTS)
+        usual.append(F.struct(centre.alias("centre"), spread.alias("spread")).alias(measure))
+    norms = norms.join(F.broadcast(norms.groupBy("script").agg(*of_script)), "script")
+    return norms.select(*_GROUP, "texts", F.struct(*usual).alias("usual"))
+
+
 def _borrowed_norms(letterless: DataFrame, norms: DataFrame) -> DataFrame:
     """For each language's letterless texts, the norms of its largest group or of the corpus's."""
     largest = F.max_by("usual", F.struct("texts", *_GROUP))
@@ -168,7 +199,7 @@ def _borrowed_norms(letterless: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _in_band(measure: str, rules: Rules) -> Column:
-    value, usual, place = F.col(measure), F.col("usual")[measure], MEASURES.index(measure)
+    value, usual = F.col(measure), F.col("usual")[measure]
     centre = usual["centre"]
     # Neither little fallback nor much variety is a fault.
     excess, leeway = {
@@ -178,10 +209,7 @@ def _in_band(measure: str, rules: Rules) -> Column:
     }[measure]
     reach = _clamp(rules.deviations * usual["spread"], leeway, rules.max_leeways * leeway)
     shortness = F.greatest(F.try_divide(F.lit(rules.steady_words), "n_words"), F.lit(1.0))
-    fixed = value.between(*ANY_SCRIPT_BAND[place])
-    for script, bands in SCRIPT_BANDS.items():
-        fixed = F.when(F.col("script") == script, value.between(*bands[place])).otherwise(fixed)
-    return F.when(usual.isNull(), fixed).otherwise(excess <= reach * F.sqrt(shortness))
+    return excess <= reach * F.sqrt(shortness)
 
 
 def _clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
@@ -193,6 +221,7 @@ def _measure_texts(chunks: Batches, paths: list[str]) -> Batches:
     for chunk in chunks:
         distinct, words = split_words(chunk["text"])
         counts = base_counts(chunk["text"], distinct, words)
+        distinct, words = _lower_capital_texts(chunk["text"], distinct, words)
         parts, parts_of_word = _short_parts(distinct)
         measures = np.zeros((len(MEASURES), len(chunk)))
         for vocabulary in vocabularies:
@@ -206,6 +235,18 @@ def _measure_texts(chunks: Batches, paths: list[str]) -> Batches:
         )
 
 
+def _lower_capital_texts(
+    texts: pa.Array, distinct: pa.Array, words: Ragged
+) -> tuple[pa.Array, Ragged]:
+    """Lower the words of texts wholly in capitals, in which even prose is cut as finely as junk."""
+    in_capitals = np.repeat(as_numpy(pc.utf8_is_upper(texts)), words.lengths)
+    used, places = np.unique(words.values[in_capitals], return_inverse=True)
+    values = words.values.copy()
+    values[in_capitals] = len(distinct) + places
+    lowered = pc.utf8_lower(distinct.take(used))
+    return pa.concat_arrays([distinct, lowered]), Ragged(values, words.lengths)
+
+
 def _short_parts(words: pa.Array) -> tuple[pa.Array, Ragged]:
     """Strings of at most `_WORD_CHARS`, and each word as a row of indexes into them."""
     sizes = -(-as_numpy(pc.utf8_length(words)) // _WORD_CHARS)

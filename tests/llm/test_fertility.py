@@ -84,3 +84,19 @@ def test_letterless_noise_is_not_its_own_norm(spark):
     noise += [(number, _noise(number) + " λ", "en") for number in range(220, 260)]
     assert _kept_ids(spark, clean + noise) == set(range(70))
     assert _kept_ids(spark, noise) == set()
+
+
+@pytest.mark.parametrize("size", [15, 29, 300])
+def test_the_same_junk_goes_from_a_group_of_any_size(spark, size):
+    junk = [(number, _junk(number), "en") for number in range(5)]
+    clean = [(number, prose(number), "en") for number in range(6, size)]
+    clean.append((5, prose(5).upper(), "en"))
+    assert _kept_ids(spark, junk + clean) == set(range(5, size))
+
+
+def test_a_rare_language_keeps_its_own_fertility_but_not_its_junk(spark):
+    clean = [(number, prose(number), "en") for number in range(40)]
+    # Languages made up for the test: spelt backwards, words fall into far more tokens.
+    clean += [(40 + n, prose(n)[::-1], lang) for n, lang in enumerate(["aa", "bb", "bb", "cc"])]
+    junk = [(51, _junk(51)[::-1], "cc"), (54, _junk(54), "dd")]
+    assert _kept_ids(spark, clean + junk) == set(range(44))

@@ -81,8 +81,8 @@ def train_model(
 ) -> MaskedModel:
     """Count and learn from every `text`. Nulls are empty, and repeated rows count again.
 
-    Texts are tiled with windows whose middle word is masked, so each word is in one example. The
-    result is the same in every run over equally partitioned rows.
+    Every word of every text is masked once, and predicted from its neighbours. The result is the
+    same in every run over equally partitioned rows.
     """
     texts = keyed_texts(docs)
     counts = map_texts(texts.select("text"), _count_words, "word string, form long, count long")
@@ -169,7 +169,7 @@ def _train_copy(chunks: Batches, values: np.ndarray, cells: Cells, seed: int) ->
         distinct, words = split_words(chunk["text"])
         in_cell = cells.of_entry[cells.entries(distinct)][words.values]
         contexts = _contexts(Ragged(in_cell, words.lengths))
-        masked = chance.permutation(np.arange(0, len(in_cell), 2 * RADIUS + 1))
+        masked = chance.permutation(len(in_cell))
         for at in range(0, len(masked), _TRAINING_BATCH):
             chosen = masked[at : at + _TRAINING_BATCH]
             network.learn(contexts[chosen], in_cell[chosen], squares)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farelake.llm.masked_lm import score_documents, train_model
+from farelake.llm.masked_lm import _train_copy, score_documents, train_model
 from farelake.llm.window_network import CELLS, OUTSIDE, WindowNetwork
 from tests.llm.corpus import ODD_DOCUMENTS, WORDS, by_id, documents
 from tests.support import records, tuples
@@ -38,6 +38,16 @@ def test_the_gradient_agrees_with_finite_differences(network):
         assert network.gradient(contexts, cells) @ step == pytest.approx((below - above) / 2, 1e-3)
 
 
+def test_every_position_is_a_training_target_once(spark, monkeypatch):
+    texts = [" ".join(WORDS[:23] * 30), "", "river", " ".join(WORDS[23:])]
+    model, targets = train_model(documents(spark, enumerate(texts))), []
+    monkeypatch.setattr(WindowNetwork, "learn", lambda self, _, cells, __: targets.extend(cells))
+    (trained,) = _train_copy([pa.record_batch({"text": texts})], model.values, model.cells, 0)
+    words = pa.array(" ".join(texts).split())
+    assert sorted(targets) == sorted(model.cells.of_entry[model.cells.entries(words)])
+    assert trained["examples"].to_pylist() == [len(words)]
+
+
 def test_words_are_predicted_from_either_side_in_held_out_text(spark):
     chance = random.Random(3)
 

@@ -6,11 +6,11 @@ table already had*: a stream that has read those passes over the result, and a n
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,12 +18,12 @@ from farelake.functions.instants import utc_date
 from farelake.operators.columns import conform_schema
 from farelake.operators.frames import shuffle_tasks, small_frame
 from farelake.operators.joins import Lookup
-from farelake.schemas import INT, STRING, schema_of
 from farelake.sources import FILES_OF_ANY_AGE
 from farelake.storage.catalog import text_sql
 from farelake.storage.folders import Folder, unique_name
 from farelake.storage.readers import NOTES, Reader, file_in_table, readers_of
 from farelake.storage.rewrites import Rewrite
+from farelake.storage.scratch import scratch_space
 from farelake.storage.tables import LOAD, Partition, Table, partition_at
 
 DAY = "load_day"
@@ -105,27 +105,28 @@ class AppendTable(Table):
         self.finish_rewrite()
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
-        """Merge each day's small files, as far as all streams have read them, which may run on."""
+        """Merge each day's small files, as far as all streams have read them, which may run on.
+
+        A new file begins wherever the day's running sum of bytes passes a multiple of `file_bytes`.
+        """
         self.finish_rewrite()
         readers = readers_of(self.folder)
         small = self.files().where(F.col("bytes") < file_bytes / 2)
-        passed = small.join(self.unread_files(), [LOAD, DAY], "anti").orderBy(DAY, "file")
-        groups, day, room = [], None, 0
-        for file in passed.toLocalIterator():
-            if file[DAY] != day or file.bytes > room:
-                groups.append([])
-                day, room = file[DAY], file_bytes
-            groups[-1].append(file.file)
-            room -= file.bytes
-        self._rewrite([group for group in groups if len(group) > 1], F.lit(True), readers)
+        passed = small.join(self.unread_files(), [LOAD, DAY], "anti")
+        before = F.sum("bytes").over(Window.partitionBy(DAY).orderBy("file")) - F.col("bytes")
+        group = Window.partitionBy(DAY, "number")
+        files = passed.withColumn("number", F.floor(before / file_bytes)).withColumns(
+            {"target": F.min("file").over(group), "members": F.count("*").over(group)}
+        )
+        self._rewrite(files.where("members > 1").select("file", "target"), F.lit(True), readers)
 
     def delete_where(self, condition: Column) -> None:
         """Rewrite the files that hold such rows, without them. No stream reads a row again."""
         self.require_unfollowed()
         self.finish_rewrite()
         touched = self._read_files(self.folder.uri).where(condition).select("_file").distinct()
-        groups = [[file] for (file,) in touched.toLocalIterator()]
-        self._rewrite(groups, ~F.coalesce(condition, F.lit(False)), readers_of(self.folder))
+        targets = touched.selectExpr("_file AS file", "_file AS target")
+        self._rewrite(targets, ~F.coalesce(condition, F.lit(False)), readers_of(self.folder))
 
     def finish_rewrite(self) -> None:
         """Complete an exchange of files that has begun, if there is one."""
@@ -227,33 +228,45 @@ class AppendTable(Table):
         error = f"{self.name} is being rewritten"
         self.spark.sql(f"ALTER VIEW {self.name} AS {_failing_query(self.schema, error)}")
 
-    def _rewrite(self, groups: Sequence[list[str]], keep: Column, readers: set[Reader]) -> None:
-        """Turn each group of files into one, under the first one's path, with the rows to `keep`.
+    def _plan_rewrite(self, targets: DataFrame) -> DataFrame:
+        """Every file of the folders that `targets` touch. Those that are spared have no `target`.
+
+        `source` is the path to read: the whole folder, unless some of its files are spared.
+        """
+        files = self.files().join(targets, "file", "left")
+        files = files.withColumn("folder", F.substring_index("file", "/", 2))
+        in_folder, is_spared = Window.partitionBy("folder"), F.col("target").isNull()
+        source = F.when(F.some(is_spared).over(in_folder), F.col("file")).otherwise(F.col("folder"))
+        untouched = F.every(is_spared).over(in_folder)
+        files = files.withColumns({"source": source, "untouched": untouched}).where("NOT untouched")
+        return files.select("file", "folder", "source", "target", F.md5("target").alias("_group"))
+
+    def _rewrite(self, targets: DataFrame, keep: Column, readers: set[Reader]) -> None:
+        """Put the rows to `keep` of each `file` into one file under the path of its `target`.
 
         This is given up if a stream beyond `readers` has begun to read the old files meanwhile.
         """
-        folders = sorted({file.rpartition("/")[0] for group in groups for file in group})
-        if not folders:
-            return
-        grouped = {file for group in groups for file in group}
-        files = (f"{folder}/{name}" for folder in folders for name in self.folder / folder)
-        spared = [file for file in files if file.endswith(".parquet") and file not in grouped]
-        numbers = ((file, number) for number, group in enumerate(groups) for file in group)
-        numbers = small_frame(self.spark, numbers, schema_of(_file=STRING, _group=INT))
-        rows = self._read_files(*(f"{self.folder.uri}/{file}" for file in grouped)).where(keep)
-        rows = Lookup(numbers, ["_file"]).join(rows).drop("_file")
-        rows = rows.repartition(len(groups), "_group")
-        with self.folder.staging() as staged:
+        with scratch_space(self.spark) as store, self.folder.staging() as staged:
+            plan = store(self._plan_rewrite(targets))
+            merged = plan.where(F.col("target").isNotNull())
+            groups = merged.where("file = target").select("_group", "target").collect()
+            if not groups:
+                return
+            sources = (f"{self.folder.uri}/{source}" for source in _values_of(merged, "source"))
+            group_of = Lookup(merged.selectExpr("file AS _file", "_group"), ["_file"])
+            rows = group_of.join(self._read_files(*sources).where(keep)).drop("_file")
+            rows = rows.repartition(len(groups), "_group")
             rows.write.option("maxRecordsPerFile", 0).partitionBy("_group").parquet(staged.uri)
             moves = {
-                f"_group={number}/{name}": group[0]
-                for number, group in enumerate(groups)
-                for name in staged / f"_group={number}"
+                f"_group={group}/{name}": target
+                for group, target in groups
+                for name in staged / f"_group={group}"
                 if name.endswith(".parquet")
             }
+            old = [partition_at(folder) for folder in _values_of(plan, "folder")]
+            spared = _values_of(plan.where(F.col("target").isNull()), "file")
             if newcomers := readers_of(self.folder) - readers:
                 raise UnreadRows(f"{newcomers.pop().name} has begun to read {self.name}; try again")
-            old = [partition_at(folder) for folder in folders]
             Rewrite(self.folder).begin_next(staged, old, moves, spared)
         self.finish_rewrite()
 
@@ -301,6 +314,10 @@ def _failing_query(schema: StructType, message: str) -> str:
     return f"SELECT {', '.join(columns)} WHERE {error} IS NULL"
 
 
+def _values_of(rows: DataFrame, column: str) -> list[str]:
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
+
+
 def _missing_from(names: Iterable[str], schema: StructType) -> StructType:
     present = {name.lower() for name in names}
     return StructType([field for field in schema if field.name.lower() not in present]).toNullable()

@@ -153,6 +153,28 @@ def test_compaction_spares_large_files_and_leaves_few_folders_to_list(spark, wor
     assert [name for name in table.folder if name[0] != "_"] == ["load_id=first"]
 
 
+def test_compaction_fetches_only_the_names_of_the_files_that_it_leaves(spark, workspace):
+    rows, fetched = spark.range(4000, numPartitions=40), []
+    table = workspace.append_table("shop.Numbers", rows.schema)
+    table.append(rows, "first")
+    small = stored_files(table.folder.uri)
+
+    def recording(method: str):
+        fetch = getattr(type(rows), method)
+
+        def fetch_and_record(frame):
+            fetched.append(list(fetch(frame)))
+            return fetched[-1]
+
+        return patch.object(type(rows), method, fetch_and_record)
+
+    with recording("collect"), recording("toLocalIterator"):
+        table.compact(file_bytes=sum(map(os.path.getsize, small)) // 4)
+    assert_same_rows(table.read(), rows)
+    named = {file for file in small if file.name in str(fetched)}
+    assert len(named) == 4 and named == stored_files(table.folder.uri)
+
+
 def test_catalogs_that_do_not_share_their_partitions_agree_on_a_compaction(spark, workspace):
     def opened_by(process: str):
         own_catalog = replace(workspace, suffix=f"{workspace.suffix}_{process}")

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
+import time
+import timeit
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,22 @@ def test_the_gradient_agrees_with_finite_differences(network):
         assert network.gradient(contexts, cells) @ step == pytest.approx((below - above) / 2, 1e-3)
 
 
+def test_weights_that_were_sent_to_a_task_learn_the_same_and_as_fast():
+    chance = np.random.default_rng(4)
+    contexts, cells = chance.integers(0, CELLS, (512, 4)), chance.integers(0, CELLS, 512)
+    values = WindowNetwork.untrained(np.ones(CELLS), 0).values
+    local, sent = WindowNetwork(values), WindowNetwork(pickle.loads(pickle.dumps(values)))
+
+    def seconds(network: WindowNetwork) -> float:
+        step = partial(network.learn, contexts, cells, np.ones_like(network.values))
+        return timeit.timeit(step, timer=time.thread_time, number=5)
+
+    ratios = [seconds(sent) / seconds(local) for _ in range(21)]
+    assert np.array_equal(sent.values, local.values) and not np.array_equal(local.values, values)
+    assert np.median(ratios) < 1.4
+    assert sent.values.dtype is np.dtype(np.float32)
+
+
 def test_every_position_is_a_training_target_once(spark, monkeypatch):
     texts = [" ".join(WORDS[:23] * 30), "", "river", " ".join(WORDS[23:])]
     model, targets = train_model(documents(spark, enumerate(texts))), []

@@ -5,18 +5,22 @@ from __future__ import annotations
 import math
 import pickle
 import random
+import re
 import time
 import timeit
+from collections import Counter
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from farelake.llm import masked_lm
 from farelake.llm.masked_lm import _train_copy, score_documents, train_model
 from farelake.llm.window_network import CELLS, OUTSIDE, WindowNetwork
 from tests.llm.corpus import ODD_DOCUMENTS, WORDS, by_id, documents
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 
 
 @pytest.fixture
@@ -68,6 +72,44 @@ def test_every_position_is_a_training_target_once(spark, monkeypatch):
     assert trained["examples"].to_pylist() == [len(words)]
 
 
+def test_forms_agree_with_the_patterns_which_only_see_ends_beyond_ascii(monkeypatch):
+    ends = [*map(chr, range(128)), *"Éé漢Ж😀…"]
+    words = ["skipped", *ends, *map("".join, product(ends, ["", "a.", "ü"], ends))]
+    words, matched = pa.array(words).slice(1), masked_lm._matched_forms
+    assert np.array_equal(masked_lm._forms(words), matched(words))
+    assert len(masked_lm._forms(words.slice(0, 0))) == 0
+    seen = []
+    monkeypatch.setattr(masked_lm, "_matched_forms", lambda few: seen.extend(few) or matched(few))
+    masked_lm._forms(pa.array(["River", "grün.", "Über", "café"]))
+    assert [word.as_py() for word in seen] == ["Über", "café"]
+
+
+def test_a_task_sends_each_word_once_unless_it_has_too_much_text(monkeypatch):
+    texts = [" ".join(WORDS[at:]) for at in range(10)] + ["", " "]
+    chunks = [pa.record_batch({"text": [text]}) for text in texts]
+    expected = Counter(" ".join(texts).split())
+
+    def sent() -> list[tuple]:
+        rows = pa.Table.from_batches(masked_lm._count_words(chunks)).to_pylist()
+        return [(row["word"], row["count"]) for row in rows]
+
+    assert sorted(sent()) == sorted(expected.items())
+    monkeypatch.setattr(masked_lm, "_COUNTED_BYTES", 1000)
+    assert len(sent()) > len(expected)
+    assert Counter(word for word, count in sent() for _ in range(count)) == expected
+
+
+def test_rare_words_are_looked_up_unsorted_in_parts_that_follow_the_vocabulary(spark, monkeypatch):
+    docs = documents(spark, [(n, " ".join(f"w{at}" for at in range(n, 100))) for n in range(3)])
+    model = train_model(docs, frequent_words=5)
+    scores = score_documents(docs, model)
+    assert "ShuffledHashJoin [word" in physical_plan(scores)
+    monkeypatch.setattr(masked_lm, "_PART_WORDS", 10)
+    in_parts = score_documents(docs, model)
+    assert re.findall(r"hashpartitioning\(word#\d+, (\d+)", physical_plan(in_parts)) == ["10", "10"]
+    assert by_id(tuples(in_parts)) == by_id(tuples(scores))
+
+
 def test_words_are_predicted_from_either_side_in_held_out_text(spark):
     chance = random.Random(3)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -67,6 +68,23 @@ def test_job_copes_with_empty_tables(spark, vocabularies, empty, job):
     assert job(spark, empty).collect() == []
 
 
+def test_shared_passages_go_by_their_bytes_and_not_their_words(spark, tmp_path):
+    # The texts are made up for the test. Both passages have over 50 words.
+    long, short = prose(50)[:400], prose(51)[:399]
+    assert min(len(long.split()), len(short.split())) > 50
+    cut = [(1, f"é<{long}>", "é<>"), (2, f"[{long}]", "[]")]
+    whole = [(3, f"({short})"), (4, f"*{short}*"), (5, prose(52)), (6, None)]
+    folder = write_corpus(spark, tmp_path, documents=[*(row[:2] for row in cut), *whole])
+
+    def summary(doc_id: int, text: str, kept: str, spans: int) -> tuple:
+        return doc_id, len(text.encode()), 400 * spans, spans, sha256(kept.encode()).hexdigest()
+
+    assert sorted(map(tuple, jobs.repeated_passages(spark, folder).collect())) == [
+        *(summary(*row, 1) for row in cut),
+        *(summary(doc_id, text or "", text or "", 0) for doc_id, text in whole),
+    ]
+
+
 def test_no_turns_make_no_conversations(spark):
     assert jobs.chat_digests(table(spark, "conversations", [])).collect() == []
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
+from functools import reduce
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,14 +112,16 @@ class AppendTable(Table):
         """
         self.finish_rewrite()
         readers = readers_of(self.folder)
-        small = self.files().where(F.col("bytes") < file_bytes / 2)
-        passed = small.join(self.unread_files(), [LOAD, DAY], "anti")
-        before = F.sum("bytes").over(Window.partitionBy(DAY).orderBy("file")) - F.col("bytes")
+        files = self.files()
+        unread = self.unread_files(files).select(LOAD, DAY).distinct()
+        files = files.join(unread.withColumn("unread", F.lit(True)), [LOAD, DAY], "left")
+        # Large files and those of unread loads get no size, and hence no number and no target.
+        size = F.when((F.col("bytes") < file_bytes / 2) & F.isnull("unread"), F.col("bytes"))
+        before = F.sum(size).over(Window.partitionBy(DAY).orderBy("file")) - size
+        files = files.withColumn("number", F.floor(before / file_bytes))
         group = Window.partitionBy(DAY, "number")
-        files = passed.withColumn("number", F.floor(before / file_bytes)).withColumns(
-            {"target": F.min("file").over(group), "members": F.count("*").over(group)}
-        )
-        self._rewrite(files.where("members > 1").select("file", "target"), F.lit(True), readers)
+        target = F.when(F.count("number").over(group) > 1, F.min("file").over(group))
+        self._rewrite(files.withColumn("target", target), F.lit(True), readers)
 
     def delete_where(self, condition: Column) -> None:
         """Rewrite the files that hold such rows, without them. No stream reads a row again."""
@@ -126,7 +129,8 @@ class AppendTable(Table):
         self.finish_rewrite()
         touched = self._read_files(self.folder.uri).where(condition).select("_file").distinct()
         targets = touched.selectExpr("_file AS file", "_file AS target")
-        self._rewrite(targets, ~F.coalesce(condition, F.lit(False)), readers_of(self.folder))
+        files = self.files().join(targets, "file", "left")
+        self._rewrite(files, ~F.coalesce(condition, F.lit(False)), readers_of(self.folder))
 
     def finish_rewrite(self) -> None:
         """Complete an exchange of files that has begun, if there is one."""
@@ -195,14 +199,16 @@ class AppendTable(Table):
         levels = F.str_to_map("file", F.lit("/"), F.lit("="))
         return files.withColumns({name: levels[name] for name in self.partition_columns})
 
-    def unread_files(self) -> DataFrame:
-        """The `files` that some stream which follows the table has yet to get past."""
+    def unread_files(self, files: DataFrame | None = None) -> DataFrame:
+        """The `files` that some stream which follows the table has yet to get past.
+
+        Pass the table's `files` if you have them, and it is not listed again.
+        """
         passed = [reader.files_passed(self.spark) for reader in readers_of(self.folder)]
-        files = self.files()
-        unread = files.where(F.lit(self.awaits_reader and not passed))
-        for seen in passed:
-            unread = unread.union(files.join(seen, "file", "anti"))
-        return unread.distinct()
+        files = self.files() if files is None else files
+        if not passed:
+            return files.where(F.lit(self.awaits_reader))
+        return files.join(reduce(DataFrame.intersect, passed), "file", "anti")
 
     def require_unfollowed(self) -> None:
         """Refuse to go on while a stream of this session reads the table."""
@@ -228,12 +234,11 @@ class AppendTable(Table):
         error = f"{self.name} is being rewritten"
         self.spark.sql(f"ALTER VIEW {self.name} AS {_failing_query(self.schema, error)}")
 
-    def _plan_rewrite(self, targets: DataFrame) -> DataFrame:
-        """Every file of the folders that `targets` touch. Those that are spared have no `target`.
+    def _plan_rewrite(self, files: DataFrame) -> DataFrame:
+        """Every file of the folders in which one has a `target`. Those without one are spared.
 
         `source` is the path to read: the whole folder, unless some of its files are spared.
         """
-        files = self.files().join(targets, "file", "left")
         files = files.withColumn("folder", F.substring_index("file", "/", 2))
         in_folder, is_spared = Window.partitionBy("folder"), F.col("target").isNull()
         source = F.when(F.some(is_spared).over(in_folder), F.col("file")).otherwise(F.col("folder"))
@@ -241,30 +246,34 @@ class AppendTable(Table):
         files = files.withColumns({"source": source, "untouched": untouched}).where("NOT untouched")
         return files.select("file", "folder", "source", "target", F.md5("target").alias("_group"))
 
-    def _rewrite(self, targets: DataFrame, keep: Column, readers: set[Reader]) -> None:
+    def _rewrite(self, files: DataFrame, keep: Column, readers: set[Reader]) -> None:
         """Put the rows to `keep` of each `file` into one file under the path of its `target`.
 
+        `files` must list the whole table, with a null `target` for each file that stays as it is.
         This is given up if a stream beyond `readers` has begun to read the old files meanwhile.
         """
         with scratch_space(self.spark) as store, self.folder.staging() as staged:
-            plan = store(self._plan_rewrite(targets))
-            merged = plan.where(F.col("target").isNotNull())
-            groups = merged.where("file = target").select("_group", "target").collect()
+            plan = store(self._plan_rewrite(files))
+            # A folder that is rewritten whole comes down to one step for each of its targets.
+            steps = plan.drop("file").distinct().collect()
+            merges = [step for step in steps if step["target"]]
+            groups = {step["_group"]: step["target"] for step in merges}
             if not groups:
                 return
-            sources = (f"{self.folder.uri}/{source}" for source in _values_of(merged, "source"))
+            sources = (f"{self.folder.uri}/{source}" for source in _values_of(merges, "source"))
+            merged = plan.where(F.col("target").isNotNull())
             group_of = Lookup(merged.selectExpr("file AS _file", "_group"), ["_file"])
             rows = group_of.join(self._read_files(*sources).where(keep)).drop("_file")
             rows = rows.repartition(len(groups), "_group")
             rows.write.option("maxRecordsPerFile", 0).partitionBy("_group").parquet(staged.uri)
             moves = {
                 f"_group={group}/{name}": target
-                for group, target in groups
+                for group, target in groups.items()
                 for name in staged / f"_group={group}"
                 if name.endswith(".parquet")
             }
-            old = [partition_at(folder) for folder in _values_of(plan, "folder")]
-            spared = _values_of(plan.where(F.col("target").isNull()), "file")
+            old = [partition_at(folder) for folder in _values_of(steps, "folder")]
+            spared = _values_of((step for step in steps if not step["target"]), "source")
             if newcomers := readers_of(self.folder) - readers:
                 raise UnreadRows(f"{newcomers.pop().name} has begun to read {self.name}; try again")
             Rewrite(self.folder).begin_next(staged, old, moves, spared)
@@ -314,8 +323,8 @@ def _failing_query(schema: StructType, message: str) -> str:
     return f"SELECT {', '.join(columns)} WHERE {error} IS NULL"
 
 
-def _values_of(rows: DataFrame, column: str) -> list[str]:
-    return sorted(value for (value,) in rows.select(column).distinct().collect())
+def _values_of(rows: Iterable[Row], column: str) -> list[str]:
+    return sorted({row[column] for row in rows})
 
 
 def _missing_from(names: Iterable[str], schema: StructType) -> StructType:

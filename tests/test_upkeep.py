@@ -175,6 +175,43 @@ def test_compaction_fetches_only_the_names_of_the_files_that_it_leaves(spark, wo
     assert len(named) == 4 and named == stored_files(table.folder.uri)
 
 
+def test_compaction_lists_the_table_once_and_fetches_its_plan_once(spark, workspace):
+    rows = spark.range(10)
+    table = workspace.append_table("shop.Numbers", rows.schema)
+    for label in ("first", "second"):
+        table.append(rows, label)
+    fetching = patch.object(type(rows), "collect", autospec=True, side_effect=type(rows).collect)
+    with patch.object(table, "files", wraps=table.files) as listing, fetching as fetch:
+        table.compact()
+    assert len(stored_files(table.folder.uri)) == 1
+    assert listing.call_count == 1
+    # The other fetch is a single number, which decides whether the plan may be broadcast.
+    assert fetch.call_count == 2
+
+
+def test_compaction_waits_for_the_slowest_reader_and_keeps_odd_rows(spark, workspace):
+    rows = spark.sql("VALUES (1, 'a'), (1, 'a'), (2, ''), (NULL, NULL) AS t(id, word)").coalesce(1)
+    table = workspace.append_table("shop.Words", rows.schema, awaits_reader=True)
+
+    def follow(name: str):
+        return keep_appended(table.stream(), workspace, f"shop.{name}").finish()
+
+    table.compact()
+    for label in ("a", "c"):
+        table.append(rows, label)
+    table.compact()
+    assert table.unread_files().count() == table.files().count() == 2
+    follow("Slow")
+    table.append(rows, "b")
+    follow("Fast")
+    table.append(rows, "d")
+    table.compact()
+    assert tuples(table.files().select("load_id")) == [("a",), ("b",), ("d",)]
+    assert tuples(table.unread_files().select("load_id")) == [("b",), ("d",)]
+    for stored in (table.read(), follow("Slow"), follow("Fast")):
+        assert_same_rows(stored, tuples(rows) * 4)
+
+
 def test_catalogs_that_do_not_share_their_partitions_agree_on_a_compaction(spark, workspace):
     def opened_by(process: str):
         own_catalog = replace(workspace, suffix=f"{workspace.suffix}_{process}")

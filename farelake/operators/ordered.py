cab_idle_time_by_zone: shuffle an ordinary cab's trips once

Symptom: The idle-time report shuffled nearly four times the size of the archive.
Evidence: On 700,000 trips it wrote 82 MB of shuffle and read 109 MB. Dropping repeats wrote 27 MB, linking every cab's time slices 17 MB and ordering the trips 34 MB, though no cab was large enough to need slices.
Fix: Count rows to find the hot cabs, and slice only those. For all others, one shuffle and one sort by cab both drop the repeats and order the trips.
Effect: at 1 GB of input CPU 317 -> 223 s, shuffle 0.94 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 103 MB; at 6 GB of input CPU 818 -> 443 s, shuffle 6.09 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 296 -> 225 s, shuffle 0.94 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 103 MB.

@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.frames import shuffle_tasks
+from farelake.operators.joins import HOT_KEYS
 from farelake.operators.totals import group_totals
 from farelake.storage.scratch import materialize
 
@@ -21,6 +23,25 @@ SLICE = "_slice"
 
 _SLICES_PER_CORE = 4
 
+# Whole keys even out over the tasks as long as it takes this many of them to fill one.
+_KEYS_PER_TASK = 16
+# With so many buckets for each key that could be hot, small keys seldom add up to a hot one.
+_BUCKETS_PER_HOT_KEY = 64
+
+
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key has so many of `rows` that it must be sliced to keep tasks even.
+
+    One pass counts the rows by buckets of keys, whose number is bounded whatever the input. A small
+    key that shares the bucket of a hot one counts as hot too.
+    """
+    most = min(_KEYS_PER_TASK * shuffle_tasks(rows.sparkSession), HOT_KEYS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_HOT_KEY * most))
+    sizes = rows.select(bucket.alias("bucket")).rollup("bucket").count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(most + 1))
+    total = largest.pop(None, 0)
+    return bucket.isin([number for number, size in largest.items() if size > total / most])
+
 
 def with_even_slices(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
     """Add `SLICE`, which rises with a numeric column and cuts it into a few slices for each core.
@@ -39,7 +60,7 @@ def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_by: Column,
+    slice_by: Column | None,
     running: Mapping[str, Callable[[str], Column]] | None = None,
     peek: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -49,9 +70,19 @@ def scan_in_order(
     aggregate over the rows so far; the function must be able to combine its own results, as `sum`
     can. With `peek`, the struct `next` holds the next row's `order` and `peek` columns, and is null
     on a key's last row.
+
+    Where no key is hot, pass None for `slice_by`. Each key then stays whole and needs no summary,
+    and rows that are already partitioned by key are not shuffled again.
     """
     running = running or {}
     peeked = None if peek is None else F.struct(*order, *peek)
+    if slice_by is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        results = {name: combine(name).over(whole) for name, combine in running.items()}
+        if peeked is not None:
+            results["next"] = F.lead(peeked).over(whole)
+        return rows.withColumns(results)
+
     # Spark sorts fastest when the first column alone, as eight bytes, tells most rows apart.
     sliced = rows.withColumn(SLICE, slice_by).withColumn("_hash", F.xxhash64(*keys, SLICE))
     same_slice = ["_hash", *keys, SLICE]

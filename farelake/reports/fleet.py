@@ -20,7 +20,7 @@ from farelake.functions.instants import (
     utc_date,
     weekday,
 )
-from farelake.operators.ordered import SLICE, scan_in_order, with_even_slices
+from farelake.operators.ordered import SLICE, is_hot_key, scan_in_order, with_even_slices
 from farelake.operators.quantiles import exact_quantiles
 from farelake.operators.totals import group_totals
 from farelake.plans.trips import (
@@ -97,16 +97,18 @@ def cab_waits(archive: DataFrame, longest_wait: timedelta = 2 * HOUR) -> DataFra
 
     A longer pause than `longest_wait` is a break, and a negative one an overlap.
     """
-    times = ["tpeppickupdatetime", "tpepdropoffdatetime"]
+    cab, times = ["publisher"], ["tpeppickupdatetime", "tpepdropoffdatetime"]
     reports = archive.dropna(subset=["publisher"]).where(is_possible_duration(reported_minutes()))
-    trips = (
-        reports.groupBy(*times, "publisher")
-        .agg(F.min_by(F.struct("pulocationid", "dolocationid"), "trip_id").alias("first_report"))
-        .select("publisher", *times, "first_report.*")
-    )
+    is_hot = is_hot_key(reports, cab)
+    hot, ordinary = reports.where(is_hot), reports.where(~is_hot)
+    # One shuffle and one sort by cab serve both to drop the repeats and to order the trips.
+    whole = _first_reports(ordinary.repartition(*cab), [*cab, *times])
+    # A hot cab's repeats merge before they are shuffled, and its trips are cut into slices.
     # Fixed stretches of time would not do: a clock that counts seconds puts a year into nine hours.
-    sliced = with_even_slices(trips, "tpeppickupdatetime", like=reports)
-    chained = scan_in_order(sliced, ["publisher"], times, F.col(SLICE), peek=["pulocationid"])
+    sliced = with_even_slices(_first_reports(hot, [*times, *cab]), "tpeppickupdatetime", like=hot)
+    chained = scan_in_order(whole, cab, times, slice_by=None, peek=["pulocationid"]).unionByName(
+        scan_in_order(sliced, cab, times, F.col(SLICE), peek=["pulocationid"])
+    )
     wait = millis_between("tpepdropoffdatetime", "next.tpeppickupdatetime")
     return chained.where(wait.between(0, millis(longest_wait))).select(
         F.col("dolocationid").alias("zone_id"),
@@ -175,3 +177,9 @@ def cab_idle_time_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different cabs worked on each day, in the trailing week and so far."""
     return active_cabs(read_dataset(spark, data_dir, "trip_archive"))
+
+
+def _first_reports(reports: DataFrame, trip: list[str]) -> DataFrame:
+    """One row for the reports that are equal in `trip`, with the zones of the first of them."""
+    zones = F.min_by(F.struct("pulocationid", "dolocationid"), "trip_id")
+    return reports.groupBy(*trip).agg(zones.alias("first_report")).select(*trip, "first_report.*")

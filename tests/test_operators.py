@@ -81,6 +81,17 @@ def test_a_scan_carries_totals_and_next_rows_across_slices(spark, chance):
     assert_same_rows(scanned.select("key", "at", "x", "next.at").toDF(*"abcd"), expected)
 
 
+def test_a_scan_of_whole_keys_gives_the_rows_of_a_sliced_one(spark, chance):
+    times = chance.sample(range(-2000, 2000), 300)
+    rows = [(chance.choice(KEYS), at, chance.choice([None, 1, 2])) for at in times]
+    table = small_frame(spark, rows, schema_of(key=STRING, at=BIGINT, x=BIGINT))
+    whole, sliced = (
+        scan_in_order(table, ["key"], ["at"], slice_by, {"x": F.sum}, peek=["key"]).orderBy("at")
+        for slice_by in (None, F.shiftright("at", 6))
+    )
+    assert records(whole) == records(sliced)
+
+
 def test_slices_are_even_however_values_crowd(spark):
     crowded = F.when(F.col("id") < 9000, F.col("id")).otherwise(F.col("id") * 10**12)
     sliced = with_even_slices(spark.range(10_000).select(crowded.alias("at")), "at")
